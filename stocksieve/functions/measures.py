@@ -36,3 +36,14 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The array of the names whose condition holds, in the given order."""
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
+def first_where(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The first name whose condition holds."""
+    named = [F.when(holds, name) for name, holds in conditions.items()]
+    return F.coalesce(*named, F.lit(otherwise))

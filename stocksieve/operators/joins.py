@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tables of a few fixed-width columns stay below about 100 MB at this length.
@@ -41,6 +42,12 @@ def flag_members(
     return attach(rows, marked, on).withColumn(flag, F.isnotnull(flag))
 
 
+def constant_rows(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few fixed rows, such as the lines that a report must show even when they count nothing."""
+    cells = zip(*rows, strict=True)
+    return spark.createDataFrame(pa.table(list(map(list, cells)), names=columns.split(", ")))
+
+
 def sized(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Mark a counted table of narrow rows for a broadcast if it is short, else for a shuffle."""
     return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else lookup.hint("merge")

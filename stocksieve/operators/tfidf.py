@@ -73,15 +73,21 @@ def term_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
-    """Checkpoint distinct ``texts`` with their ``terms``, as 64-bit hashes, and their ``block``.
+def with_terms(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the ``terms`` of ``text`` as 64-bit hashes, repeats included.
 
     Texts that differ in the ``scope`` columns share no term, so each scope is a corpus alone.
     """
     hashed = texts.withColumn("terms", F.transform(words("text"), lambda w: F.xxhash64(*scope, w)))
-    if word_pairs:
-        paired = _with_pairs(F.col("terms"), lambda first, second: F.xxhash64(first, second))
-        hashed = hashed.withColumn("terms", paired)
+    if not word_pairs:
+        return hashed
+    paired = _with_pairs(F.col("terms"), lambda first, second: F.xxhash64(first, second))
+    return hashed.withColumn("terms", paired)
+
+
+def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
+    """Checkpoint distinct ``texts`` with their ``terms`` and the ``block`` they belong to."""
+    hashed = with_terms(texts, word_pairs, scope)
     # Neighbours of like length form a block: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(_BLOCK_BITS - length_bits, F.lit(0)).cast("int")

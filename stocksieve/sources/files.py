@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import hashlib
 import re
 import uuid
 
@@ -29,6 +30,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A short name for an input as it stands. It changes with the input's path, size or time."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    size = file_system.getContentSummary(location).getLength()
+    facts = f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+    return hashlib.sha256(facts.encode()).hexdigest()[:16]
+
+
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,13 +1,27 @@
-"""Stored tables with one row per key, kept current by a series of loads."""
+"""Stored tables that a series of loads keeps current and free of repeats."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stocksieve.session import materialize
 from stocksieve.sources.store import Store
 
 
+def accumulate(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Append to a growing list the distinct ``rows`` that it lacks, and return the list.
+
+    The list is created if it is absent and left untouched if there is nothing to add.
+    """
+    if not store.has(name):
+        return store.save(name, rows.distinct())
+    new = materialize(rows.subtract(store.read(name)))
+    if not new.isEmpty():
+        store.commit(append={name: new})
+    return store.read(name)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table into which loads are merged at a cost that follows the load, not the table.

@@ -1,5 +1,11 @@
 """The columns of the input and master tables."""
 
+MATERIALS = "validated_materials"
+LINKS = "material_characteristics"
+PAIRS = "characteristic_value_mappings"
+VALUES = "characteristic_values"
+HISTORY = "diagnostic_history"
+
 CATALOG_FIELDS = (
     "material_id",
     "desc_larga",

@@ -103,6 +103,11 @@ class Store:
         }
         self._publish(run_together(self.spark, writers), append, {step: number} if step else {})
 
+    def save(self, name: str, output: DataFrame | Output) -> DataFrame:
+        """Replace one table and read it back."""
+        self.commit(replace={name: output})
+        return self.read(name)
+
     def last_written(self, name: str) -> DataFrame:
         """The rows that the table's latest commit wrote."""
         entry = self._entry(name)

@@ -27,6 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The default run id of a job: it tells a restart from a run on new input."""
+    return files.version_of(spark, table_path(data_dir, name))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None
 ) -> DataFrame:
