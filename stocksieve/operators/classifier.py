@@ -19,7 +19,9 @@ _EVIDENCE_UNIT = 1e-6
 
 
 def _explode_terms(rows: DataFrame, *kept: str) -> DataFrame:
-    listed = tfidf.with_terms(rows.select(*kept, fold("text").alias("text")), word_pairs=True)
+    # Going through upper case also unites letters with two lower-case forms, such as 'ß' and 'ss'.
+    folded = rows.select(*kept, fold(F.upper("text")).alias("text"))
+    listed = tfidf.with_terms(folded, word_pairs=True)
     return listed.select(*kept, F.explode(F.array_distinct("terms")).alias("term"))
 
 

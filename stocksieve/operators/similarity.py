@@ -24,7 +24,7 @@ TILE_POSTINGS = 2048
 CROWDED_POSTINGS = 512
 SPOT_CHECK_SHARE = 1 / 32
 
-_LEADERS = 16
+LEADERS = 16
 _SCOUTING_TERMS = 6
 
 
@@ -134,7 +134,7 @@ def leaders(postings: DataFrame) -> DataFrame:
         postings.where("indexed")
         .withColumns({"_weight": F.get("weights", "place"), "floor": F.lit(None).cast("double")})
         .withColumn("_rank", F.row_number().over(by_weight))
-        .where(F.col("_rank") <= _LEADERS)
+        .where(F.col("_rank") <= LEADERS)
         .drop("_weight", "_rank")
     )
 

@@ -23,7 +23,7 @@ from stocksieve.session import materialize
 VECTOR_COLUMNS = "terms array<bigint>, weights array<double>, rests array<double>"
 
 # A block holds at most 2 ** 22 term occurrences.
-_BLOCK_BITS = 22
+BLOCK_BITS = 22
 _SHORT_TEXT_TERMS = 128
 
 
@@ -90,7 +90,7 @@ def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> D
     hashed = with_terms(texts, word_pairs, scope)
     # Neighbours of like length form a block: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
-    row_bits = F.greatest(_BLOCK_BITS - length_bits, F.lit(0)).cast("int")
+    row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
     run = F.call_function("shiftright", F.monotonically_increasing_id(), row_bits)
     return materialize(hashed.withColumn("block", F.xxhash64(run, row_bits)))
 

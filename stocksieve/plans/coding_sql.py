@@ -17,7 +17,7 @@ def best_matches(similarities: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) = 1)"""
 
 
-def _uncoded_similarities(catalog: str) -> str:
+def uncoded_similarities(catalog: str) -> str:
     corpus = f"""
         SELECT 0, 'row', row_id, {sql.DESCRIPTION}, true FROM {catalog} WHERE {UNCODED}
         UNION ALL
@@ -30,7 +30,7 @@ def suggestions(catalog: str) -> str:
     """The best material for each uncoded row of ``catalog``."""
     return f"""
     SELECT row_id, master_id, codigo_sugerido, similarity
-    FROM {catalog} LEFT JOIN {best_matches(_uncoded_similarities(catalog))} USING (row_id)
+    FROM {catalog} LEFT JOIN {best_matches(uncoded_similarities(catalog))} USING (row_id)
     WHERE {UNCODED}"""
 
 
@@ -60,7 +60,7 @@ CODE_SUGGESTION_TOP3 = f"""
 SELECT a AS row_id,
        (row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b))::INTEGER AS choice,
        codigo AS codigo_sugerido, similarity
-FROM (SELECT * FROM {_uncoded_similarities("catalog_rows")} JOIN validated_materials ON id = b
+FROM (SELECT * FROM {uncoded_similarities("catalog_rows")} JOIN validated_materials ON id = b
       QUALIFY row_number() OVER (PARTITION BY a, codigo ORDER BY similarity DESC, b) = 1)
 QUALIFY choice <= 3
 """

@@ -48,9 +48,9 @@ def read_csv(
     a quoted empty field is the empty text instead of null.
     """
     files.require(spark, path)
-    options = {**_DIALECT, "multiLine": True}
-    header = spark.read.options(**options).csv(files.literal(path)).columns
+    header = spark.read.options(**_DIALECT).csv(files.literal(path)).columns
     require_columns(header, columns if required is None else required, path)
+    options = {**_DIALECT, "multiLine": True}
     if keep_empty:
         # Only a bare empty field is null once the null marker is a text that no cell holds.
         options["nullValue"] = uuid.uuid4().hex

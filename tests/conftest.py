@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stocksieve.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import Awkward
+from tests.support import make_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +41,23 @@ def tiny_dir(samples: Path) -> str:
 @pytest.fixture(scope="session")
 def small_dir(samples: Path) -> str:
     return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return Awkward(7).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward_tables: dict) -> str:
+    return make_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return make_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "results")

@@ -1,17 +1,22 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stocksieve.sources import files
 from stocksieve.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -97,3 +102,32 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Expect a job to die at its commit ``number``, after writing but before publishing."""
+    publish, commits = files.publish_text, count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        if next(commits) >= number:
+            raise Stopped("stopped before a commit")
+        publish(*arguments)
+
+    with (
+        mock.patch.object(files, "publish_text", publish_or_stop),
+        pytest.raises(Exception, match="stopped before a commit"),
+    ):
+        yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that was in force after running ``rows``."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
