@@ -9,21 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksieve.functions.measures import total
-from stocksieve.operators import clustering, similarity, tfidf
+from stocksieve.operators import clustering, tfidf
 from stocksieve.operators.components import connected_components
 from stocksieve.operators.joins import attach
 from stocksieve.session import materialize
 
 
 class GroupIndex(NamedTuple):
-    """What is kept between loads. A load adds to the first three tables and renews the others."""
+    """What is kept between loads. A load adds to the first three tables and renews the last."""
 
     terms: DataFrame
     vectors: DataFrame
     members: DataFrame
     groups: DataFrame
-    corpus: DataFrame
 
     def grouped_rows(self) -> DataFrame:
         """(row_id, group_id, previous_group_id), the last as it was before the latest load."""
@@ -41,18 +39,18 @@ def _members(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _groups(vectors: DataFrame, components: DataFrame) -> DataFrame:
     linked = clustering.linked_texts(vectors.select("text_id", "copies"), components)
-    return clustering.name_groups(linked).select("text_id", "group_id")
+    named = attach(linked, clustering.describe_groups(linked), "component", "inner")
+    return named.select("text_id", "group_id")
 
 
-def first_load(rows: DataFrame, threshold: float = clustering.SIMILAR) -> GroupIndex:
+def first_load(rows: DataFrame) -> GroupIndex:
     """Index and group the (row_id, text) ``rows`` that form the corpus."""
     texts = tfidf.tokenize(tfidf.distinct_texts(rows), word_pairs=True)
-    corpus = texts.agg(total("copies").alias("size"), F.lit(threshold).alias("threshold"))
-    terms = materialize(tfidf.vocabulary(texts, corpus.first().size))
+    terms = materialize(tfidf.vocabulary(texts))
     vectors = _vectors(texts, terms)
-    _, components = clustering.connect(similarity.post(vectors, threshold), connected_components)
+    _, components = clustering.connect(vectors, clustering.SIMILAR)
     groups = _groups(vectors, components).withColumn("previous_group_id", F.lit(None).cast("long"))
-    return GroupIndex(terms, vectors, _members(rows, texts), groups, corpus)
+    return GroupIndex(terms, vectors, _members(rows, texts), groups)
 
 
 def next_load(index: GroupIndex, rows: DataFrame) -> GroupIndex | None:
@@ -61,18 +59,15 @@ def next_load(index: GroupIndex, rows: DataFrame) -> GroupIndex | None:
     texts = tfidf.tokenize(tfidf.distinct_texts(rows), word_pairs=True)
     if texts.isEmpty():
         return None
-    size, threshold = index.corpus.first()
-    unseen = tfidf.vocabulary(texts, size, in_corpus=False).join(index.terms, "term", "anti")
+    unseen = tfidf.vocabulary(texts, in_corpus=False).join(index.terms, "term", "anti")
     terms = materialize(unseen)
     vectors = _vectors(texts, index.terms.unionByName(terms))
 
-    # Old texts look for new ones but cannot be found, so no two of them are compared.
-    postings = similarity.post(vectors, threshold).unionByName(
-        similarity.post(index.vectors, threshold, indexed=False)
-    )
+    both = index.vectors.withColumn("old", F.lit(True))
+    both = both.unionByName(vectors.withColumn("old", F.lit(False)))
     before = index.groups.select("text_id", F.col("group_id").alias("previous_group_id"))
     _, components = clustering.connect(
-        postings, lambda links: connected_components(links.union(before))
+        both, clustering.SIMILAR, lambda links: connected_components(links.union(before)), old="old"
     )
-    groups = _groups(index.vectors.unionByName(vectors), components).join(before, "text_id", "left")
-    return GroupIndex(terms, vectors, _members(rows, texts), groups, index.corpus)
+    groups = _groups(both, components).join(before, "text_id", "left")
+    return GroupIndex(terms, vectors, _members(rows, texts), groups)

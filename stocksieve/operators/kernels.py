@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,15 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SIMILARITY_DECIMALS = 10
+# Terms fall into this many bands of like rarity, each with one 64-bit mask in a vector.
+BANDS = 8
 
+# Similarities are rounded to ten decimals, so that ties do not hang on the order of summation.
+_SIMILARITY_STEPS = 1e10
 # Added to squared norms, so that float error and rounding cannot make a bound too tight.
-_BOUND_MARGIN = 1e-8
-_PRODUCTS_PER_STEP = 1 << 17
+_BOUND_MARGIN = 1e-6
+_TERMS_PER_STEP = 512
+_PRODUCTS_PER_STEP = 1 << 16
 _EDGES_PER_STEP = 1 << 23
 
 
@@ -23,42 +28,123 @@ def _array(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The concatenation of ``range(start, start + length)`` for each start and length."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+class _Vectors:
+    """Sparse vectors from Arrow lists, as flat arrays with each element's ``row``."""
 
+    def __init__(self, table: pa.Table):
+        self.sizes = pc.list_value_length(table["terms"]).to_numpy()
+        self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.row = np.repeat(np.arange(len(table)), self.sizes)
+        self.terms = pc.list_flatten(table["terms"]).to_numpy()
+        self.weights = pc.list_flatten(table["weights"]).to_numpy()
 
-def weigh_block(texts: pa.Table, statistics: pa.Table) -> pa.Table:
-    """Turn a block's term lists into unit TF-IDF vectors, rarest term first.
+    def elements(self, rows: np.ndarray) -> np.ndarray:
+        """The positions of all elements of ``rows``, row after row."""
+        sizes = self.sizes[rows]
+        return np.repeat(self.offsets[rows + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
-    ``rests`` holds, for each position, the norm of the vector from there on. Terms that are not
-    matchable count in the scaling and are then dropped; terms without statistics are ignored.
-    """
+    def span(self, start: int, stop: int) -> slice:
+        """The elements of the rows from ``start`` to ``stop``."""
+        return slice(self.offsets[start], self.offsets[stop])
+
+    def dense(self, start: int, stop: int, columns: np.ndarray) -> np.ndarray:
+        """Those rows as a matrix over the sorted terms ``columns``."""
+        span = self.span(start, stop)
+        place = np.searchsorted(columns[:-1], self.terms[span])
+        hit = columns[place] == self.terms[span]
+        matrix = np.zeros((stop - start, len(columns)))
+        matrix[self.row[span][hit] - start, place[hit]] = self.weights[span][hit]
+        return matrix
+
+
+def _count_cells(lists: pa.ListArray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Given each list element's column, or -1: the sorted (row, column) cells and their counts."""
+    cells = pc.list_parent_indices(lists).to_numpy() << 32 | columns
+    cells, counts = np.unique(cells[columns >= 0], return_counts=True)
+    return cells >> 32, cells & 0xFFFFFFFF, counts
+
+
+def sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and term, sum the columns after (block, terms) over the texts with the term."""
+    for batch in batches:
+        for block in batch["block"].unique():
+            texts = batch.filter(pc.equal(batch["block"], block))
+            encoded = texts["terms"].flatten().dictionary_encode()
+            row, term, _ = _count_cells(texts["terms"], encoded.indices.to_numpy())
+            sums = {
+                name: np.bincount(term, texts[name].to_numpy()[row]).astype(np.int64)
+                for name in batch.schema.names[2:]
+            }
+            terms = encoded.dictionary
+            yield pa.record_batch({"block": pa.repeat(block, len(terms)), "term": terms, **sums})
+
+
+def weigh_block(texts: pa.Table, statistics: pa.Table) -> pa.Table:
+    """Turn a block's term lists into the vectors that ``tfidf.vectorize`` describes."""
     statistics = statistics.sort_by([("n_texts", "ascending"), ("term", "ascending")])
     lists = texts["terms"].combine_chunks()
-    rank = pc.index_in(lists.flatten(), statistics["term"]).fill_null(-1).to_numpy()
-    cells = pc.list_parent_indices(lists).to_numpy() << 32 | rank
-    cells, counts = np.unique(cells[rank >= 0], return_counts=True)
-    row, rank = cells >> 32, cells & 0xFFFFFFFF
-
-    weights = counts * _array(statistics, "idf")[rank]
+    ranks = pc.index_in(lists.flatten(), statistics["term"]).fill_null(-1).to_numpy().copy()
+    log_df = np.log1p(_array(statistics, "df"))
+    markers = lists.offsets.to_numpy()[:-1]
+    log_size = np.append(log_df, 0)[ranks[markers]]
+    ranks[markers] = -1
+    row, rank, counts = _count_cells(lists, ranks)
+
+    weights = counts * (log_size[row] - log_df[rank] + 1)
     weights /= np.sqrt(np.bincount(row, weights**2))[row]
     kept = _array(statistics, "matchable")[rank]
     row, rank, weights = row[kept], rank[kept], weights[kept]
+    terms, squares = _array(statistics, "term")[rank], weights**2
 
     offsets = np.searchsorted(row, np.arange(len(texts) + 1))
-    before = np.concatenate([[0], np.cumsum(weights**2)])
-    rests = np.sqrt(before[offsets[row + 1]] - before[:-1] + _BOUND_MARGIN)
+    before = np.concatenate([[0], np.cumsum(squares)])
+    rests = np.sqrt(before[offsets[row + 1]] - before[:-1] + _BOUND_MARGIN).astype(np.float32)
+
+    band_offsets = np.arange(len(texts) + 1) * BANDS
+    slot = row * BANDS + (BANDS * log_df[rank] / (log_size[row] + 0.01)).astype(np.int64)
+    masks, lightest = np.zeros(band_offsets[-1], np.int64), np.ones(band_offsets[-1])
+    np.bitwise_or.at(masks, slot, 1 << (terms & 63))
+    np.minimum.at(lightest, slot, squares)
 
     vectors = texts.drop_columns(["block", "terms"])
-    values = {"terms": _array(statistics, "term")[rank], "weights": weights, "rests": rests}
-    for name, flat in values.items():
-        vectors = vectors.append_column(name, pa.ListArray.from_arrays(offsets, flat))
+    for name, starts, values in [
+        ("terms", offsets, terms),
+        ("weights", offsets, weights),
+        ("rests", offsets, rests),
+        ("masks", band_offsets, masks),
+        ("lightest", band_offsets, lightest.astype(np.float32)),
+    ]:
+        vectors = vectors.append_column(name, pa.ListArray.from_arrays(starts, values))
     return vectors
 
 
-def compare_tiles(batches: Iterator[pa.RecordBatch], keep: int | None) -> Iterator[pa.RecordBatch]:
-    """Compare the postings within each tile of a partition that is sorted by tile."""
+def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
+    """The similarity of each (left_id, right_id), given the vectors of all their ``ends``."""
+    ends = ends.sort_by([("is_left", "descending"), ("text_id", "ascending")])
+    pairs = pairs.select(["left_id", "right_id"]).sort_by("left_id")
+    ids, n_left = _array(ends, "text_id"), np.count_nonzero(_array(ends, "is_left"))
+    left = np.searchsorted(ids[:n_left], _array(pairs, "left_id"))
+    right = n_left + np.searchsorted(ids[n_left:], _array(pairs, "right_id"))
+    vectors = _Vectors(ends)
+
+    dots = np.zeros(len(pairs))
+    steps = np.cumsum(vectors.sizes[right]) // _PRODUCTS_PER_STEP
+    for step in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(steps)) + 1):
+        own, theirs = vectors.elements(np.unique(left[step])), vectors.elements(right[step])
+        pair = np.repeat(np.arange(len(step)), vectors.sizes[right[step]])
+        # Terms are 64-bit hashes; mixing in the row number keys them per left vector.
+        keys = pa.array(vectors.terms[own] ^ vectors.row[own])
+        place = pc.index_in(vectors.terms[theirs] ^ left[step][pair], keys).fill_null(-1)
+        products = vectors.weights[theirs] * np.append(vectors.weights[own], 0)[place.to_numpy()]
+        dots[step] = np.bincount(pair, products, len(step))
+    return pairs.append_column("similarity", [np.rint(dots * _SIMILARITY_STEPS) / _SIMILARITY_STEPS])
+
+
+def search_tiles(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
+    """In a partition sorted by tile, find each query's best ``keep`` labels within its tile.
+
+    Queries are the postings that have a ``floor``; matches below it are not reported.
+    """
     pending = None
     for batch in batches:
         postings = pa.Table.from_batches([batch])
@@ -67,67 +153,54 @@ def compare_tiles(batches: Iterator[pa.RecordBatch], keep: int | None) -> Iterat
         tiles = _array(postings, "tile")
         last_tile = np.searchsorted(tiles, tiles[-1])
         if last_tile:
-            yield from _compare(postings.slice(0, last_tile), keep)
+            yield from _search(postings.slice(0, last_tile), keep)
         pending = postings.slice(last_tile)
     if pending is not None:
-        yield from _compare(pending, keep)
-
-
-def _partners(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each posting, the start and length of the run of indexed postings it must meet.
-
-    They stand before it in its tile, and their ``rest`` times its own reaches its ``floor``.
-    """
-    tiles, rests = _array(postings, "tile"), _array(postings, "rest")
-    first = np.searchsorted(tiles, tiles)
-    least_rest = np.fmin(_array(postings, "floor") / rests, 2)
-    ladder = 4 * first + np.where(_array(postings, "indexed"), -rests, 1)
-    end = np.searchsorted(ladder, 4 * first - least_rest, side="right")
-    return first, np.minimum(end, np.arange(len(tiles))) - first
-
-
-def _compare(postings: pa.Table, keep: int | None) -> Iterator[pa.RecordBatch]:
-    descending = [(name, "descending") for name in ("indexed", "rest", "text_id")]
-    postings = postings.sort_by([("tile", "ascending"), *descending])
+        yield from _search(pending, keep)
+
+
+def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Row ranges to multiply: some queries of a tile, and the candidates that they can reach."""
+    tiles, reach, asks = (_array(postings, name) for name in ("tile", "reach", "asks"))
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
+        start = first_query = end - np.count_nonzero(asks[first:end])
+        while start < end:
+            stop = min(np.searchsorted(offsets, offsets[start] + _TERMS_PER_STEP), end)
+            reached = np.searchsorted(reach[first:first_query], reach[stop - 1], side="right")
+            if reached:
+                yield start, stop, first, first + reached
+            start = stop
+
+
+def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
+    floors, rests = _array(postings, "floor"), _array(postings, "rest")
+    asks = ~np.isnan(floors)
+    # A query needs the candidates whose rest is at least floor / rest; negated, that ascends.
+    postings = postings.append_column("reach", [-np.where(asks, floors / rests, rests)])
+    postings = postings.append_column("asks", [asks])
+    postings = postings.sort_by([(name, "ascending") for name in ("tile", "asks", "reach")])
     ids, labels, floors = (_array(postings, name) for name in ("text_id", "label", "floor"))
-    terms, weights = (pc.list_flatten(postings[name]).to_numpy() for name in ("terms", "weights"))
-    sizes = pc.list_value_length(postings["terms"]).to_numpy().astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-
-    first, n_partners = _partners(postings)
-    spans = offsets[first + n_partners] - offsets[first]
-    busy = np.flatnonzero(n_partners)
-    step = np.cumsum(spans[busy] + sizes[busy]) // _PRODUCTS_PER_STEP
-    for probes in filter(len, np.split(busy, np.flatnonzero(np.diff(step)) + 1)):
-        own = _ranges(offsets[probes], sizes[probes])
-        theirs = _ranges(offsets[first[probes]], spans[probes])
-        # Terms are 64-bit hashes; mixing in the probe's position keys them per probe.
-        shared = pc.index_in(
-            terms[theirs] ^ np.repeat(probes, spans[probes]),
-            pa.array(terms[own] ^ np.repeat(probes, sizes[probes])),
-        )
-        products = weights[theirs] * np.append(weights[own], 0)[shared.fill_null(-1).to_numpy()]
-
-        probe = np.repeat(probes, n_partners[probes])
-        match = _ranges(first[probes], n_partners[probes])
-        dots = np.add.reduceat(products, np.cumsum(sizes[match]) - sizes[match])
-        dots = dots.round(SIMILARITY_DECIMALS)
-        hits = np.flatnonzero(dots >= floors[probe])
-        if keep:
-            hits = hits[np.lexsort((ids[match[hits]], -dots[hits], probe[hits]))]
-            hits = hits[_first_labels(probe[hits], labels[match[hits]], keep)]
-        probe, match = probe[hits], match[hits]
+    vectors = _Vectors(postings)
+
+    found = []
+    for start, stop, first, last in _steps(postings, vectors.offsets):
+        columns = np.unique(vectors.terms[vectors.span(start, stop)])
+        # With the candidates in id order, argmax settles ties for the lowest id.
+        by_id = np.argsort(ids[first:last])
+        queries = vectors.dense(start, stop, columns) * _SIMILARITY_STEPS
+        steps = queries @ vectors.dense(first, last, columns)[by_id].T
+        np.rint(steps, out=steps)
+        for choice in range(keep):
+            best = first + by_id[steps.argmax(axis=1)]
+            found.append((np.arange(start, stop), best, steps.max(axis=1) / _SIMILARITY_STEPS))
+            if choice + 1 < keep:
+                steps[labels[best, None] == labels[first + by_id]] = -1
+    if found:
+        query, match, similarity = map(np.concatenate, zip(*found, strict=True))
         yield pa.record_batch(
-            [ids[probe], ids[match], labels[match], dots[hits]],
+            [ids[query], ids[match], labels[match], similarity],
             names=["text_id", "match_id", "label", "similarity"],
-        )
-
-
-def _first_labels(groups: np.ndarray, labels: np.ndarray, limit: int) -> np.ndarray:
-    """Where each sorted group shows its first ``limit`` distinct labels."""
-    firsts = np.sort(np.unique(labels ^ groups, return_index=True)[1])
-    place = np.arange(len(firsts)) - np.searchsorted(groups[firsts], groups[firsts])
-    return firsts[place < limit]
+        ).filter(similarity >= floors[query])
 
 
 def local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -1,176 +1,160 @@
-"""Cosine search over TF-IDF vectors without comparing all pairs.
+"""All pairs of TF-IDF vectors whose cosine reaches a threshold, without comparing all pairs.
 
-All vectors list their terms in one order, rarest first. If the first term that two vectors
-share leaves them with the norms ``rest`` and ``rest'``, their cosine is at most
-``rest * rest'`` (Bayardo et al. 2007; Anastasiu and Karypis 2014). So a text is *posted* only
-under the few rare terms at which its rest still reaches the similarity sought. Spark groups the
-postings by term, and within a group only pairs that pass the bound are multiplied.
-
-A posting has two roles. If it is ``indexed`` it can be found; if it has a ``floor`` it looks for
-indexed postings at least that similar.
+Each text is posted under a few rare terms, with a fixed-size signature in place of its vector.
+Postings are joined on the term, and two exact upper bounds in the join's condition discard
+nearly every pair before it becomes a row. Only the survivors are given their vectors.
 """
 
+import math
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksieve.operators.joins import sized
-from stocksieve.operators.kernels import compare_tiles
+from stocksieve.functions.measures import as_rows
+from stocksieve.operators.joins import attach, sized
+from stocksieve.operators.kernels import BANDS, pair_cosines
+from stocksieve.operators.postings import Grid, explode_prefixes
 from stocksieve.session import materialize
 
-TILE_POSTINGS = 2048
 CROWDED_POSTINGS = 512
-SPOT_CHECK_SHARE = 1 / 32
+CELL_PAIRS = 20_000
+SPOT_CHECK_ONE_IN = 32
 
-LEADERS = 16
-_SCOUTING_TERMS = 6
+# A spot check is trusted only if the allowance would show as at least this many pairs.
+_LEAST_EXPECTED_PAIRS = 16
 
 
-def post(
-    vectors: DataFrame,
-    floor: Column | float,
-    indexed: Column | bool = True,
-    probes: bool = True,
-    label: str = "text_id",
-) -> DataFrame:
-    """Post each vector under the terms at which a match of similarity ``floor`` could begin."""
-    floor = F.lit(floor).cast("double")
-    prefix = F.filter("rests", lambda rest: rest >= floor)
-    return vectors.select("*", F.posexplode(prefix).alias("place", "rest")).select(
-        F.get("terms", "place").alias("term"),
+def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
+    """The narrow postings of ``vectors`` for a search at ``threshold``."""
+    return explode_prefixes(vectors, threshold).selectExpr(
+        "term",
         "text_id",
-        F.xxhash64(label).alias("label"),
-        "place",
         "rest",
-        F.when(F.lit(probes), floor).alias("floor"),
-        F.lit(indexed).alias("indexed"),
-        "terms",
-        "weights",
+        "rests[0] * rests[0] AS mass",
+        *[f"masks[{band}] AS mask{band}" for band in range(BANDS)],
+        *[f"lightest[{band}] AS lightest{band}" for band in range(BANDS)],
+        *carried,
     )
 
 
-def compare(postings: DataFrame, keep: int | None = None, bounded: bool = False) -> DataFrame:
-    """(text_id, match_id, label, similarity) for postings of a term that reach their floor.
+def _shared_mass(own: str, other: str) -> str:
+    """SQL for an upper bound on the squared weight of the terms that ``own`` shares.
 
-    A pair is reported under every term at which it meets. With ``keep``, a posting reports only
-    the best match of its best ``keep`` labels. Unless the caller knows the terms to be
-    ``bounded``, long ones are split into tiles first.
+    Each bit that only its mask has proves a term that the other text lacks, and that term weighs
+    at least the lightest of its band: a weighted bitmap filter (Sandes et al. 2020).
     """
-    tiles = postings.withColumn("tile", F.col("term")) if bounded else _split_into_tiles(postings)
-    return (
-        tiles.select("tile", "text_id", "label", "rest", "floor", "indexed", "terms", "weights")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(
-            partial(compare_tiles, keep=keep),
-            "text_id bigint, match_id bigint, label bigint, similarity double",
-        )
+    lacking = " + ".join(
+        f"bit_count({own}.mask{band} & ~{other}.mask{band}) * double({own}.lightest{band})"
+        for band in range(BANDS)
     )
+    return f"least({own}.rest * {own}.rest, {own}.mass - ({lacking}))"
 
 
-def _long_terms(postings: DataFrame, limit: int) -> DataFrame | None:
-    """The terms with more than ``limit`` postings in one role, ready to join; None if none."""
-    counts = postings.groupBy("term").agg(
-        F.count_if("indexed").alias("n_indexed"), F.count("floor").alias("n_probes")
+def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
+    """(left_id, right_id) for postings of one term whose texts may reach ``threshold``."""
+    if tiled:
+        left, right = Grid(left, right).tile(left, right)
+    key = "tile" if tiled else "term"
+    condition = F.expr(
+        f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D"
+        f" AND {_shared_mass('l', 'r')} * {_shared_mass('r', 'l')} >= {threshold**2}D"
     )
-    long = materialize(counts.where(F.greatest("n_indexed", "n_probes") > limit))
-    n_terms = long.count()
-    return sized(long, n_terms) if n_terms else None
+    met = left.alias("l").join(right.alias("r").hint("merge"), condition)
+    return met.selectExpr("l.text_id AS left_id", "r.text_id AS right_id")
 
 
-def _split_into_tiles(postings: DataFrame) -> DataFrame:
-    """Spread each long term over a grid, so that no task gets an unbounded share of its work.
+def candidates(
+    postings: DataFrame, threshold: float, passive: Column | None = None, tiled: bool = True
+) -> DataFrame:
+    """The pairs of posted texts that may reach ``threshold``, lower id first, with repeats.
 
-    An indexed posting fills one row of the grid and a probing one a column, so any two meet in
-    one tile. A posting in both roles needs only the upper part of its column.
+    Two postings that are both ``passive`` never meet. Only postings known to have no crowded
+    term may go without being ``tiled``.
     """
-    long = _long_terms(postings, TILE_POSTINGS)
-    if long is None:
-        return postings.withColumn("tile", F.col("term"))
-
-    def strips(count: str) -> Column:
-        return F.greatest(F.ceil(F.col(count) / TILE_POSTINGS), F.lit(1))
-
-    row, column, width, height = map(F.col, ("row", "column", "width", "height"))
-    own_row = F.sequence(row * width, (row + 1) * width - 1)
-    last_row = F.when(F.col("indexed"), row).otherwise(height - 1)
-    own_column = F.sequence(column, last_row * width + column, width)
-    cells = F.array_union(
-        F.when(F.col("indexed"), own_row).otherwise(F.array()),
-        F.when(F.isnotnull("floor"), own_column).otherwise(F.array()),
-    )
-    cell = F.col("cell")
+    # Of two rests whose product reaches the threshold, one reaches its square root.
+    strong = postings.where(F.col("rest") >= threshold**0.5)
+    if passive is not None:
+        # Passive postings wait under the term's complement, which only active ones visit.
+        term, aside = F.col("term"), F.bitwise_not("term")
+        strong = strong.withColumn("term", F.when(passive, aside).otherwise(term))
+        visited = F.when(passive, F.array(term)).otherwise(F.array(term, aside))
+        postings = postings.withColumn("term", F.explode(visited))
     return (
-        postings.join(long, "term", "left")
-        .where(~F.least("n_indexed", "n_probes").eqNullSafe(0))
-        .withColumns({"height": strips("n_indexed"), "width": strips("n_probes")})
-        .withColumn("row", F.pmod(F.xxhash64("text_id"), height))
-        .withColumn("column", F.pmod(F.xxhash64("text_id", "term"), width))
-        .withColumn("cell", F.explode(cells))
-        .withColumns(
-            {
-                "tile": F.xxhash64("term", cell),
-                "indexed": F.col("indexed") & (cell - cell % width == row * width),
-                "floor": F.when(cell % width == column, F.col("floor")),
-            }
-        )
+        _meet(postings, strong, threshold, tiled)
+        .where("left_id != right_id")
+        .selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
     )
 
 
-def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The postings of terms that are cheap to search in full, and those of the others, if any."""
-    crowded = _long_terms(postings, CROWDED_POSTINGS)
-    if crowded is None:
-        return postings, None
-    return postings.join(crowded, "term", "anti"), postings.join(crowded, "term", "semi")
-
+def verify(
+    pairs: DataFrame, vectors: DataFrame, threshold: float, side: str | None = None
+) -> DataFrame:
+    """The distinct ``pairs`` that do reach ``threshold``, with their ``similarity``.
 
-def leaders(postings: DataFrame) -> DataFrame:
-    """Per term, the few indexed postings in which it weighs most: cheap, likely matches."""
-    by_weight = Window.partitionBy("term").orderBy(F.desc("_weight"), "text_id")
-    return (
-        postings.where("indexed")
-        .withColumns({"_weight": F.get("weights", "place"), "floor": F.lit(None).cast("double")})
-        .withColumn("_rank", F.row_number().over(by_weight))
-        .where(F.col("_rank") <= LEADERS)
-        .drop("_weight", "_rank")
+    Pairs are dealt into a square of cells by their two ids, and a vector is sent once to each
+    cell that needs it. A long text with many partners is thus not copied for each of them.
+    If ids are unique only within a side, the column ``side`` is true for the left vectors.
+    """
+    pairs = materialize(pairs.select("left_id", "right_id").distinct())
+    n_pairs = pairs.count()
+    width = math.isqrt(n_pairs // CELL_PAIRS) + 1
+    row, column = (F.pmod(F.xxhash64(end), width) for end in pairs.columns)
+    cell = row * width + column
+    ends = as_rows({"is_left": end == "left_id", "text_id": F.col(end)} for end in pairs.columns)
+    needed = pairs.select(cell.alias("to_cell"), ends).distinct()
+    sides = [F.col(side).alias("is_left")] if side else []
+    sent = vectors.select("text_id", "terms", "weights", *sides).join(
+        sized(needed, 2 * n_pairs), ["text_id", "is_left"] if side else "text_id"
     )
+    measured = (
+        pairs.withColumn("cell", cell)
+        .groupBy("cell")
+        .cogroup(sent.groupBy("to_cell"))
+        .applyInArrow(pair_cosines, "left_id bigint, right_id bigint, similarity double")
+    )
+    return measured.where(F.col("similarity") >= threshold)
 
 
-def unordered_pairs(matches: DataFrame) -> DataFrame:
-    """The result of :func:`compare` as (left_id, right_id, similarity), each pair once."""
-    left, right = F.least("text_id", "match_id"), F.greatest("text_id", "match_id")
-    return (
-        matches.where(left < right)
-        .groupBy(left.alias("left_id"), right.alias("right_id"))
-        .agg(F.max("similarity").alias("similarity"))
-    )
+def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(left_id, right_id, similarity) of every two ``vectors`` that reach ``threshold``."""
+    return verify(candidates(post(vectors, threshold), threshold), vectors, threshold)
+
+
+def similar_across(vectors: DataFrame, side: str, threshold: float) -> DataFrame:
+    """Like :func:`similar_pairs`, from the vectors for which ``side`` is true to the others."""
+    postings = post(vectors, threshold, side)
+    met = _meet(postings.where(F.col(side)), postings.where(~F.col(side)), threshold, tiled=True)
+    return verify(met, vectors, threshold, side)
+
+
+def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The postings of terms that are cheap to search in full, and those of the others, if any."""
+    counts = postings.groupBy("term").count()
+    terms = materialize(counts.where(F.col("count") > CROWDED_POSTINGS).select("term"))
+    n_terms = terms.count()
+    if not n_terms:
+        return postings, None
+    terms = sized(terms, n_terms)
+    return attach(postings, terms, "term", "anti"), materialize(attach(postings, terms, "term", "semi"))
 
 
 def search_unless_negligible(
-    postings: DataFrame, count_new: Callable[[DataFrame], int], allowance: float
+    search: Callable[[Column], DataFrame], count_news: Callable[[DataFrame], int], allowance: float
 ) -> DataFrame:
-    """All pairs among ``postings``, unless a spot check shows that few of them are news.
+    """The pairs of a full ``search``, unless a spot check shows that it would add little.
 
-    The check searches in full for a fixed random share of the texts. If what ``count_new`` makes
-    of its pairs, scaled up, stays within ``allowance``, only those pairs are returned.
+    ``search`` takes a condition that makes postings passive. The check leaves a fixed random
+    share of the texts active. If ``count_news`` of their pairs, scaled up, stays within
+    ``allowance``, only those pairs are returned.
     """
-    # With a smaller allowance, an empty sample would prove nothing.
-    if allowance * SPOT_CHECK_SHARE >= 8:
-        drawn = F.pmod(F.hash("text_id"), round(1 / SPOT_CHECK_SHARE)) == 0
-        sample = postings.withColumn("indexed", F.col("indexed") & drawn)
-        found = materialize(unordered_pairs(compare(sample)))
-        # A pair is seen when either of its texts is drawn.
-        if count_new(found) <= 2 * SPOT_CHECK_SHARE * allowance:
+    # A pair is seen when either of its texts is drawn.
+    allowed_in_sample = 2 * allowance / SPOT_CHECK_ONE_IN
+    if allowed_in_sample >= _LEAST_EXPECTED_PAIRS:
+        found = materialize(search(F.pmod(F.hash("text_id"), SPOT_CHECK_ONE_IN) > 0))
+        if count_news(found) <= allowed_in_sample:
             return found
-    return unordered_pairs(compare(postings))
-
-
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of vectors with a cosine of at least ``threshold``."""
-    return unordered_pairs(compare(post(vectors, threshold)))
+    return materialize(search(F.lit(False)))
 
 
 def most_similar_pairs(
@@ -183,62 +167,16 @@ def most_similar_pairs(
     ``certain``, unless a spot check finds that too much would be lost.
     """
     calm, crowded = split_crowded(post(vectors, threshold))
+    likely = candidates(calm, threshold, tiled=False)
     if crowded is None:
-        return unordered_pairs(compare(calm, bounded=True))
-    close = crowded.where(F.col("rest") >= certain).withColumn("floor", F.lit(certain))
-    pairs = materialize(unordered_pairs(compare(calm.unionByName(close))))
-
-    def news(found: DataFrame) -> DataFrame:
-        return found.join(pairs.hint("merge"), ["left_id", "right_id"], "anti")
-
-    allowance = tolerance * pairs.count()
-    more = search_unless_negligible(crowded, lambda found: news(found).count(), allowance)
-    return pairs.unionByName(news(more))
+        return verify(likely, vectors, threshold)
+    close = candidates(crowded.where(F.col("rest") >= certain), certain)
+    pairs = materialize(verify(likely.union(close), vectors, threshold))
 
+    def search(passive: Column) -> DataFrame:
+        further = candidates(crowded, threshold, passive)
+        unseen = further.join(pairs.hint("merge"), further.columns, "anti")
+        return verify(unseen, vectors, threshold)
 
-def _rank(matches: DataFrame, k: int) -> DataFrame:
-    """Per text, its best ``k`` labels by ``choice``, each with its best match."""
-    best = F.min(F.struct(F.negative("similarity"), "match_id", "similarity")).alias("best")
-    choice = F.row_number().over(Window.partitionBy("text_id").orderBy("best"))
-    return (
-        matches.repartition("text_id")
-        .groupBy("text_id", "label")
-        .agg(best)
-        .select("text_id", "best.match_id", "label", "best.similarity", choice.alias("choice"))
-        .where(F.col("choice") <= k)
-    )
-
-
-def best_above(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """Each query's most similar candidate, the lowest id on ties, if it reaches ``threshold``."""
-    asking = post(queries, threshold, indexed=False)
-    offered = post(candidates, threshold, probes=False)
-    return _rank(compare(asking.unionByName(offered), keep=1), 1)
-
-
-def nearest(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int = 1,
-    label: str = "text_id",
-    quality: float = 1.0,
-) -> DataFrame:
-    """Each query's most similar candidates under ``k`` different values of ``label``.
-
-    There is no threshold to prune with, so a first search makes one: each query meets the
-    leaders of its rarest terms. The second search then covers everything that could equal what
-    the first one found. With a ``quality`` below 1 it skips small gains, and every answer still
-    has at least that share of the best possible similarity. Ties go to the lowest id.
-    """
-    offered = post(candidates, 0, probes=False, label=label)
-    scouts = post(queries, 0, indexed=False).where(F.col("place") < _SCOUTING_TERMS)
-    scouted = materialize(_rank(compare(scouts.unionByName(leaders(offered)), keep=k), k))
-
-    to_beat = scouted.where(F.col("choice") == k).select("text_id", "similarity")
-    floor = F.coalesce(F.col("similarity") / quality, F.lit(0))
-    asking = post(queries.join(to_beat, "text_id", "left"), floor, indexed=False)
-    # A pair's whole similarity lies at and after its first shared term, where it is sure to
-    # meet. The terms before a posting's own need not be shuffled.
-    tails = {name: F.slice(name, F.col("place") + 1, F.size(name)) for name in ("terms", "weights")}
-    found = compare(asking.unionByName(offered).withColumns(tails), keep=k)
-    return _rank(found.unionByName(scouted.drop("choice")), k)
+    more = search_unless_negligible(search, lambda found: found.count(), tolerance * pairs.count())
+    return pairs.union(more)

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from stocksieve.functions.descriptions import description
 from stocksieve.functions.text import words
 from stocksieve.operators.joins import attach
-from stocksieve.operators.kernels import weigh_block
+from stocksieve.operators.kernels import sum_by_term, weigh_block
 from stocksieve.session import materialize
 
-VECTOR_COLUMNS = "terms array<bigint>, weights array<double>, rests array<double>"
+_VECTOR_COLUMNS = (
+    "terms array<bigint>, weights array<double>, rests array<float>, "
+    "masks array<bigint>, lightest array<float>"
+)
 
-# A block holds at most 2 ** 22 term occurrences.
-BLOCK_BITS = 22
+# A block holds at most 2 ** 21 term occurrences.
+BLOCK_BITS = 21
 _SHORT_TEXT_TERMS = 128
 
 
@@ -40,11 +43,6 @@ def distinct_texts(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def idf(df: Column, corpus_size: Column) -> Column:
-    """The smoothed inverse document frequency."""
-    return F.ln((1 + corpus_size) / (1 + df)) + 1
-
-
 def _with_pairs(singles: Column, join) -> Column:
     n_pairs = F.greatest(F.size(singles) - 1, F.lit(0))
     pairs = F.zip_with(F.slice(singles, 1, n_pairs), F.slice(singles, 2, n_pairs), join)
@@ -61,14 +59,14 @@ def term_weights(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("df"))
     )
     occurrences = listed.select("row_id", F.explode(terms).alias("term"))
-    corpus_size = rows.agg(F.count("*")).scalar()
+    idf = F.ln((1 + rows.agg(F.count("*")).scalar()) / (1 + F.col("df"))) + 1
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("row_id")))
     return (
         attach(occurrences, frequencies.hint("shuffle_hash"), "term", "inner")
         .repartition("row_id")
         .groupBy("row_id", "term")
         .agg(F.count("*").alias("term_count"), F.max("df").alias("df"))
-        .withColumn("weight", F.col("term_count") * idf(F.col("df"), corpus_size))
+        .withColumn("weight", F.col("term_count") * idf)
         .withColumn("weight", F.col("weight") / norm)
     )
 
@@ -86,8 +84,13 @@ def with_terms(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) ->
 
 
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
-    """Checkpoint distinct ``texts`` with their ``terms`` and the ``block`` they belong to."""
-    hashed = with_terms(texts, word_pairs, scope)
+    """Checkpoint distinct ``texts`` with their ``terms`` and the ``block`` they belong to.
+
+    The terms are led by a marker that all texts of a corpus share. It is counted like any term,
+    which makes its df the size of the corpus.
+    """
+    marked = F.concat(F.array(F.xxhash64(*scope, F.lit("?"))), "terms")
+    hashed = with_terms(texts, word_pairs, scope).withColumn("terms", marked)
     # Neighbours of like length form a block: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
@@ -95,59 +98,51 @@ def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> D
     return materialize(hashed.withColumn("block", F.xxhash64(run, row_bits)))
 
 
-def block_terms(texts: DataFrame, *measures: Column) -> DataFrame:
-    """Per block and term: ``df`` rows and ``n_texts`` distinct texts that hold the term."""
-    return (
-        texts.withColumn("term", F.explode(F.array_distinct("terms")))
-        .groupBy("block", "term")
-        .agg(F.sum("copies").alias("df"), F.count("*").alias("n_texts"), *measures)
-    )
+def has_terms() -> Column:
+    """Whether a tokenized text has any term besides the marker."""
+    return F.size("terms") > 1
 
 
-def own_statistics(
-    texts: DataFrame, scope: Sequence[str] = (), sides: str | None = "text_id"
-) -> DataFrame:
-    """(block, term, idf, n_texts, matchable) with the tokenized ``texts`` as their own corpus.
+def _block_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
+    """(block, term) with partial sums of ``amounts`` over the term's texts, before any shuffle."""
+    columns = [amount.cast("bigint").alias(name) for name, amount in amounts.items()]
+    schema = ", ".join(f"{name} bigint" for name in ("block", "term", *amounts))
+    return texts.select("block", "terms", *columns).mapInArrow(sum_by_term, schema)
 
-    A term is matchable if it occurs under two values of the column ``sides``: only then can it
-    add to a similarity that is asked for. With ``sides=None`` every term is.
+
+def own_statistics(texts: DataFrame, side: str | None = None, keep_all: bool = False) -> DataFrame:
+    """What :func:`vectorize` needs to know, with the tokenized ``texts`` as their own corpus.
+
+    Unless told to ``keep_all``, a term is matchable only if it can add to a similarity: if two
+    texts have it or, given the boolean column ``side``, texts of both sides.
     """
-    if scope:
-        sizes = texts.groupBy(*scope).agg(F.sum("copies").alias("corpus_size"))
-        texts = attach(texts, sizes, scope, nulls_match=True)
-    else:
-        texts = texts.withColumn("corpus_size", texts.agg(F.sum("copies")).scalar())
-    measures = [F.max("corpus_size").alias("corpus_size")]
-    all_blocks = Window.partitionBy("term")
-    matchable = F.lit(True)
-    if sides:
-        measures += [F.min(sides).alias("least"), F.max(sides).alias("greatest")]
-        matchable = F.min("least").over(all_blocks) != F.max("greatest").over(all_blocks)
-    return block_terms(texts, *measures).select(
-        "block",
-        "term",
-        idf(F.sum("df").over(all_blocks), F.col("corpus_size")).alias("idf"),
-        F.sum("n_texts").over(all_blocks).alias("n_texts"),
-        matchable.alias("matchable"),
-    )
+    amounts = {"df": F.col("copies"), "n_texts": F.lit(1)} | ({"n_side": F.col(side)} if side else {})
+    sums = {name: F.sum(name).over(Window.partitionBy("term")) for name in amounts}
+    matchable = "true" if keep_all else "n_side BETWEEN 1 AND n_texts - 1" if side else "n_texts > 1"
+    return _block_sums(texts, **amounts).withColumns(sums).withColumn("matchable", F.expr(matchable))
 
 
-def vocabulary(texts: DataFrame, corpus_size: int, in_corpus: bool = True) -> DataFrame:
-    """(term, idf, n_texts) to store for later texts. Outside the corpus, a term's df is 0."""
-    counts = block_terms(texts.withColumn("block", F.lit(0)))
-    df = F.col("df") if in_corpus else F.lit(0)
-    return counts.select("term", idf(df, F.lit(corpus_size)).alias("idf"), "n_texts")
+def vocabulary(texts: DataFrame, in_corpus: bool = True) -> DataFrame:
+    """The terms of tokenized ``texts``, to store for later ones. Outside the corpus df is 0."""
+    partial_sums = _block_sums(texts, df=F.col("copies") if in_corpus else F.lit(0), n_texts=F.lit(1))
+    return partial_sums.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("df", "n_texts")])
 
 
 def stored_statistics(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
-    """Statistics for the tokenized ``texts`` from a stored :func:`vocabulary`."""
-    needed = block_terms(texts).select("block", "term")
+    """What :func:`vectorize` needs to know, from a stored :func:`vocabulary`."""
+    needed = _block_sums(texts)
     return needed.join(known_terms.hint("merge"), "term").withColumn("matchable", F.lit(True))
 
 
 def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFrame:
-    """One vector per tokenized text, with its ``text_id`` and the ``carried`` columns."""
-    schema = f"{texts.select('text_id', *carried).schema.toNullable().toDDL()}, {VECTOR_COLUMNS}"
+    """One unit vector per tokenized text, with its ``text_id`` and the ``carried`` columns.
+
+    ``terms`` and ``weights`` run from the rarest term to the commonest, in the same order in all
+    vectors, and ``rests`` is the vector's norm from each position on. Per band of rarity,
+    ``masks`` has a hashed bit for each term, and ``lightest`` is the least squared weight.
+    Unmatchable terms count in the scaling and are then dropped; unknown terms are ignored.
+    """
+    schema = f"{texts.select('text_id', *carried).schema.toNullable().toDDL()}, {_VECTOR_COLUMNS}"
     blocks = texts.select("block", "text_id", *carried, "terms").groupBy("block")
     renamed = statistics.withColumnRenamed("block", "of_block")
     return blocks.cogroup(renamed.groupBy("of_block")).applyInArrow(weigh_block, schema)

@@ -63,6 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before heavy work on each row, deal the rows of a few files out over all cores.
+
+    A table with more files than there are cores is busy enough and is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) <= cores else rows
+
+
 def run_together(
     spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

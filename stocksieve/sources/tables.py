@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksieve.session import run_together
+from stocksieve import session
 from stocksieve.sources import files
 from stocksieve.sources.schemas import TABLES, ddl
 
@@ -46,20 +46,13 @@ def read_table(
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, listing their files and checking their columns at the same time."""
     readers = {name: partial(read_table, spark, data_dir, name) for name in names}
-    return list(run_together(spark, readers).values())
+    return list(session.run_together(spark, readers).values())
 
 
 def read_catalog(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """Read ``catalog_rows``.
-
-    Jobs with heavy text work ask to ``spread`` the rows: a table of very few files is then
-    dealt out over all cores first. A table of many files is never shuffled for this.
-    """
+    """Read ``catalog_rows``; jobs with heavy text work ask to ``spread`` it over all cores."""
     rows = read_table(spark, data_dir, "catalog_rows")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, "row_id")
-    return rows
+    return session.spread(rows, "row_id") if spread else rows
 
 
 def stream_table(
