@@ -13,7 +13,8 @@ from stocksieve.sources.csv import read_csv
 from stocksieve.sources.keyed import KeyedTable
 from stocksieve.sources.schemas import CATALOG_FIELDS, TABLES
 from stocksieve.sources.store import Output, Store
-from stocksieve.sources.tables import read_catalog, read_table, table_version
+from stocksieve.sources.tables import read_catalog, read_table, table_path, table_version
+from stocksieve.sources.workbooks import read_workbooks
 
 CURRENT_MATERIALS = KeyedTable("current_materials", versions.current_versions)
 UNIDENTIFIED_ROWS = KeyedTable("rows_without_material_id", lambda rows: rows.distinct())
@@ -21,6 +22,15 @@ UNIDENTIFIED_ROWS = KeyedTable("rows_without_material_id", lambda rows: rows.dis
 _LOAD_CUTOFFS = (datetime(2024, 9, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC))
 
 
+def workbook_import(spark: SparkSession, data_dir: str, workbooks: str) -> DataFrame:
+    """Add the .xlsx files at or below ``workbooks`` to the table ``sheet_rows``, and return it.
+
+    Importing a file again only repeats its rows, and all jobs count repeated rows once.
+    """
+    read_workbooks(spark, workbooks).write.mode("append").parquet(table_path(data_dir, "sheet_rows"))
+    return read_table(spark, data_dir, "sheet_rows")
+
+
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for every header cell of every worksheet, which catalogue field it is taken for."""
     return sheets.map_headers(read_table(spark, data_dir, "sheet_rows"))
