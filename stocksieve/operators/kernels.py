@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,30 @@ BANDS = 8
 _SIMILARITY_STEPS = 1e10
 # Added to squared norms, so that float error and rounding cannot make a bound too tight.
 _BOUND_MARGIN = 1e-6
+# Work is cut into steps of these sizes, which bound the memory that a task needs.
+_POSTINGS_PER_STEP = 64
 _TERMS_PER_STEP = 512
 _PRODUCTS_PER_STEP = 1 << 16
-_EDGES_PER_STEP = 1 << 23
+_BYTES_PER_RUN = 1 << 26
 
 
 def _array(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
 
 
+def _bounded_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A partition's batches, gathered into as few tables as fit comfortably in memory."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_RUN:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class _Vectors:
     """Sparse vectors from Arrow lists, as flat arrays with each element's ``row``."""
 
@@ -66,42 +82,76 @@ def _count_cells(lists: pa.ListArray, columns: np.ndarray) -> tuple[np.ndarray,
 
 def sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block and term, sum the columns after (block, terms) over the texts with the term."""
-    for batch in batches:
-        for block in batch["block"].unique():
-            texts = batch.filter(pc.equal(batch["block"], block))
-            encoded = texts["terms"].flatten().dictionary_encode()
-            row, term, _ = _count_cells(texts["terms"], encoded.indices.to_numpy())
+    for run in _bounded_runs(batches):
+        for block in run["block"].unique():
+            texts = run.filter(pc.equal(run["block"], block))
+            lists = texts["terms"].combine_chunks()
+            encoded = lists.flatten().dictionary_encode()
+            row, term, _ = _count_cells(lists, encoded.indices.to_numpy())
             sums = {
-                name: np.bincount(term, texts[name].to_numpy()[row]).astype(np.int64)
-                for name in batch.schema.names[2:]
+                name: np.bincount(term, _array(texts, name)[row]).astype(np.int64)
+                for name in run.column_names[2:]
             }
             terms = encoded.dictionary
             yield pa.record_batch({"block": pa.repeat(block, len(terms)), "term": terms, **sums})
 
 
-def weigh_block(texts: pa.Table, statistics: pa.Table) -> pa.Table:
-    """Turn a block's term lists into the vectors that ``tfidf.vectorize`` describes."""
-    statistics = statistics.sort_by([("n_texts", "ascending"), ("term", "ascending")])
+class _Cells(NamedTuple):
+    """A block's TF-IDF matrix: one entry per text (``row``) and distinct term (``rank``)."""
+
+    row: np.ndarray
+    rank: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+    bands: np.ndarray
+
+
+def _weigh(texts: pa.Table, statistics: pa.Table) -> _Cells:
+    """Unit-length weights, in the order of the texts and, within a text, of ``statistics``."""
     lists = texts["terms"].combine_chunks()
     ranks = pc.index_in(lists.flatten(), statistics["term"]).fill_null(-1).to_numpy().copy()
-    log_df = np.log1p(_array(statistics, "df"))
+    log_dfs = np.log1p(_array(statistics, "df"))
+    # A text's first term is the marker, whose df is the size of its corpus.
     markers = lists.offsets.to_numpy()[:-1]
-    log_size = np.append(log_df, 0)[ranks[markers]]
+    log_sizes = np.append(log_dfs, 0)[ranks[markers]]
     ranks[markers] = -1
     row, rank, counts = _count_cells(lists, ranks)
 
-    weights = counts * (log_size[row] - log_df[rank] + 1)
+    log_size, log_df = log_sizes[row], log_dfs[rank]
+    weights = counts * (log_size - log_df + 1)
     weights /= np.sqrt(np.bincount(row, weights**2))[row]
-    kept = _array(statistics, "matchable")[rank]
-    row, rank, weights = row[kept], rank[kept], weights[kept]
-    terms, squares = _array(statistics, "term")[rank], weights**2
+    bands = (BANDS * log_df / (log_size + 0.01)).astype(np.int8)
+    return _Cells(row, rank, counts, weights, bands)
+
+
+def list_weights(texts: pa.Table, statistics: pa.Table) -> pa.Table:
+    """A block's weights as (text_id, term, term_count, df, weight) rows."""
+    cells = _weigh(texts, statistics)
+    return pa.table(
+        {
+            "text_id": texts["text_id"].take(cells.row),
+            "term": statistics["term"].take(cells.rank),
+            "term_count": cells.counts,
+            "df": statistics["df"].take(cells.rank),
+            "weight": cells.weights,
+        }
+    )
+
+
+def build_vectors(texts: pa.Table, statistics: pa.Table) -> pa.Table:
+    """Turn a block's term lists into the vectors that ``tfidf.vectorize`` describes."""
+    statistics = statistics.sort_by([("n_texts", "ascending"), ("term", "ascending")])
+    cells = _weigh(texts, statistics)
+    kept = _array(statistics, "matchable")[cells.rank]
+    row, weights = cells.row[kept], cells.weights[kept]
+    terms, squares = _array(statistics, "term")[cells.rank[kept]], weights**2
 
     offsets = np.searchsorted(row, np.arange(len(texts) + 1))
     before = np.concatenate([[0], np.cumsum(squares)])
     rests = np.sqrt(before[offsets[row + 1]] - before[:-1] + _BOUND_MARGIN).astype(np.float32)
 
     band_offsets = np.arange(len(texts) + 1) * BANDS
-    slot = row * BANDS + (BANDS * log_df[rank] / (log_size[row] + 0.01)).astype(np.int64)
+    slot = row * BANDS + cells.bands[kept]
     masks, lightest = np.zeros(band_offsets[-1], np.int64), np.ones(band_offsets[-1])
     np.bitwise_or.at(masks, slot, 1 << (terms & 63))
     np.minimum.at(lightest, slot, squares)
@@ -120,11 +170,8 @@ def weigh_block(texts: pa.Table, statistics: pa.Table) -> pa.Table:
 
 def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
     """The similarity of each (left_id, right_id), given the vectors of all their ``ends``."""
-    ends = ends.sort_by([("is_left", "descending"), ("text_id", "ascending")])
     pairs = pairs.select(["left_id", "right_id"]).sort_by("left_id")
-    ids, n_left = _array(ends, "text_id"), np.count_nonzero(_array(ends, "is_left"))
-    left = np.searchsorted(ids[:n_left], _array(pairs, "left_id"))
-    right = n_left + np.searchsorted(ids[n_left:], _array(pairs, "right_id"))
+    left, right = (pc.index_in(ids, ends["text_id"]).to_numpy() for ids in pairs.columns)
     vectors = _Vectors(ends)
 
     dots = np.zeros(len(pairs))
@@ -137,7 +184,8 @@ def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
         place = pc.index_in(vectors.terms[theirs] ^ left[step][pair], keys).fill_null(-1)
         products = vectors.weights[theirs] * np.append(vectors.weights[own], 0)[place.to_numpy()]
         dots[step] = np.bincount(pair, products, len(step))
-    return pairs.append_column("similarity", [np.rint(dots * _SIMILARITY_STEPS) / _SIMILARITY_STEPS])
+    rounded = np.rint(dots * _SIMILARITY_STEPS) / _SIMILARITY_STEPS
+    return pairs.append_column("similarity", [rounded])
 
 
 def search_tiles(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
@@ -159,10 +207,29 @@ def search_tiles(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Re
         yield from _search(pending, keep)
 
 
+def _arrange(postings: pa.Table) -> pa.Table:
+    """Sort whole tiles into lots: candidates before queries, each by ascending ``reach``.
+
+    Tiny tiles share a lot. That adds products between tiles, which are harmless: none exceeds
+    its pair's similarity.
+    """
+    tiles, floors, rests = (_array(postings, name) for name in ("tile", "floor", "rest"))
+    asks = ~np.isnan(floors)
+    keys = {
+        "lot": np.searchsorted(tiles, tiles) // _POSTINGS_PER_STEP,
+        "asks": asks,
+        # A query needs the candidates whose rest is at least floor / rest; negated, that ascends.
+        "reach": -np.where(asks, floors / rests, rests),
+    }
+    for name, values in keys.items():
+        postings = postings.append_column(name, [values])
+    return postings.sort_by([(name, "ascending") for name in keys])
+
+
 def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Row ranges to multiply: some queries of a tile, and the candidates that they can reach."""
-    tiles, reach, asks = (_array(postings, name) for name in ("tile", "reach", "asks"))
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
+    """Row ranges to multiply: some queries of a lot, and the candidates that they can reach."""
+    lots, reach, asks = (_array(postings, name) for name in ("lot", "reach", "asks"))
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(lots)]):
         start = first_query = end - np.count_nonzero(asks[first:end])
         while start < end:
             stop = min(np.searchsorted(offsets, offsets[start] + _TERMS_PER_STEP), end)
@@ -173,12 +240,8 @@ def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int,
 
 
 def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
-    floors, rests = _array(postings, "floor"), _array(postings, "rest")
-    asks = ~np.isnan(floors)
-    # A query needs the candidates whose rest is at least floor / rest; negated, that ascends.
-    postings = postings.append_column("reach", [-np.where(asks, floors / rests, rests)])
-    postings = postings.append_column("asks", [asks])
-    postings = postings.sort_by([(name, "ascending") for name in ("tile", "asks", "reach")])
+    """The best ``keep`` labels of every query among whole tiles of postings."""
+    postings = _arrange(postings)
     ids, labels, floors = (_array(postings, name) for name in ("text_id", "label", "floor"))
     vectors = _Vectors(postings)
 
@@ -200,23 +263,16 @@ def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [ids[query], ids[match], labels[match], similarity],
             names=["text_id", "match_id", "label", "similarity"],
-        ).filter(similarity >= floors[query])
+        ).filter((similarity > 0) & (similarity >= floors[query]))
 
 
 def local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Give each node the root of its component among a bounded run of a partition's edges."""
-    held, n_edges = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_edges += len(batch)
-        if n_edges >= _EDGES_PER_STEP:
-            yield _roots(pa.Table.from_batches(held), seed)
-            held, n_edges = [], 0
-    if n_edges:
-        yield _roots(pa.Table.from_batches(held), seed)
+    return (_roots(edges, seed) for edges in _bounded_runs(batches))
 
 
 def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
+    """Union-find over whole arrays: hook every root under its least neighbour, then flatten."""
     ends = np.concatenate([column.to_numpy() for column in edges.columns])
     # Multiplying by an odd number permutes the 64-bit ids, in the same way in every task.
     shuffled = ends * (np.random.default_rng(seed).integers(1 << 62) | 1)

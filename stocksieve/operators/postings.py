@@ -7,8 +7,6 @@ from stocksieve.functions.measures import total
 from stocksieve.operators.joins import sized
 from stocksieve.session import materialize
 
-TILE_POSTINGS = 2048
-
 
 def explode_prefixes(vectors: DataFrame, floor: Column | float) -> DataFrame:
     """Repeat each vector for every ``term`` at which a match of similarity ``floor`` can begin.
@@ -31,22 +29,22 @@ def leaders(postings: DataFrame, strength: Column, count: int) -> DataFrame:
 class Grid:
     """Divides the meeting of two sets of postings into tiles of bounded size.
 
-    A short term is one tile. The postings of a long term are cut into strips on either side,
-    and every pair of strips is a tile. So no task gets an unbounded share of a term's work, and
-    any two postings of the term still meet exactly once.
+    A short term is one tile. The postings of a long term are cut into strips of about ``size``
+    on either side, and every pair of strips is a tile. So no task gets an unbounded share of a
+    term's work, and any two postings of the term still meet exactly once.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame):
+    def __init__(self, left: DataFrame, right: DataFrame, size: int):
         sides = left.select("term", F.lit(True).alias("is_left"))
         sides = sides.union(right.select("term", F.lit(False)))
-        strips = sides.groupBy("term").agg(
-            F.ceil(F.count_if("is_left") / TILE_POSTINGS).alias("_left_strips"),
-            F.ceil(F.count_if(~F.col("is_left")) / TILE_POSTINGS).alias("_right_strips"),
+        counts = sides.groupBy("term").agg(
+            F.count_if("is_left").alias("_n_left"), F.count_if(~F.col("is_left")).alias("_n_right")
         )
-        long_terms = materialize(strips.where("_left_strips > 1 or _right_strips > 1"))
-        tiles = total(F.expr("_left_strips * _right_strips"))
-        n_terms, self.n_long_tiles = long_terms.agg(F.count("*"), tiles).first()
+        long_terms = materialize(counts.where(F.greatest("_n_left", "_n_right") > size))
+        pairs = total(F.expr("double(_n_left) * _n_right"))
+        n_terms, self.n_long_pairs = long_terms.agg(F.count("*"), pairs).first()
         self._long_terms = sized(long_terms, n_terms) if n_terms else None
+        self._size = size
 
     def tile(
         self, left: DataFrame, right: DataFrame, cut_right: bool = True
@@ -54,8 +52,8 @@ class Grid:
         """Copy each posting to its tiles. Pass ``cut_right=False`` if that side is short."""
         if self._long_terms is None:
             return left.withColumn("tile", F.col("term")), right.withColumn("tile", F.col("term"))
-        n_left = F.coalesce("_left_strips", F.lit(1))
-        n_right = F.coalesce("_right_strips", F.lit(1)) if cut_right else F.lit(1)
+        n_left = F.ceil(F.coalesce("_n_left", F.lit(1)) / self._size)
+        n_right = F.ceil(F.coalesce("_n_right", F.lit(1)) / self._size) if cut_right else F.lit(1)
 
         def copy(postings: DataFrame, n_own: Column, n_other: Column, *cell: str) -> DataFrame:
             return (

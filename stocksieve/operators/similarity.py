@@ -5,24 +5,25 @@ Postings are joined on the term, and two exact upper bounds in the join's condit
 nearly every pair before it becomes a row. Only the survivors are given their vectors.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksieve.functions.measures import as_rows
+from stocksieve.functions.measures import total
 from stocksieve.operators.joins import attach, sized
 from stocksieve.operators.kernels import BANDS, pair_cosines
 from stocksieve.operators.postings import Grid, explode_prefixes
 from stocksieve.session import materialize
 
 CROWDED_POSTINGS = 512
+TILE_POSTINGS = 2048
 CELL_PAIRS = 20_000
 SPOT_CHECK_ONE_IN = 32
 
 # A spot check is trusted only if the allowance would show as at least this many pairs.
 _LEAST_EXPECTED_PAIRS = 16
+_ENDS = ["left_id", "right_id"]
 
 
 def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
@@ -52,16 +53,23 @@ def _shared_mass(own: str, other: str) -> str:
 
 
 def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
-    """(left_id, right_id) for postings of one term whose texts may reach ``threshold``."""
+    """(left_id, right_id, tile) for postings of one term whose texts may reach ``threshold``."""
     if tiled:
-        left, right = Grid(left, right).tile(left, right)
+        left, right = Grid(left, right, TILE_POSTINGS).tile(left, right)
     key = "tile" if tiled else "term"
     condition = F.expr(
-        f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D"
+        f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D AND l.text_id != r.text_id"
         f" AND {_shared_mass('l', 'r')} * {_shared_mass('r', 'l')} >= {threshold**2}D"
     )
-    met = left.alias("l").join(right.alias("r").hint("merge"), condition)
-    return met.selectExpr("l.text_id AS left_id", "r.text_id AS right_id")
+    return (
+        left.alias("l")
+        .join(right.alias("r").hint("merge"), condition)
+        .selectExpr(
+            "least(l.text_id, r.text_id) AS left_id",
+            "greatest(l.text_id, r.text_id) AS right_id",
+            f"l.{key} AS tile",
+        )
+    )
 
 
 def candidates(
@@ -80,40 +88,28 @@ def candidates(
         strong = strong.withColumn("term", F.when(passive, aside).otherwise(term))
         visited = F.when(passive, F.array(term)).otherwise(F.array(term, aside))
         postings = postings.withColumn("term", F.explode(visited))
-    return (
-        _meet(postings, strong, threshold, tiled)
-        .where("left_id != right_id")
-        .selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
-    )
+    return _meet(postings, strong, threshold, tiled)
 
 
-def verify(
-    pairs: DataFrame, vectors: DataFrame, threshold: float, side: str | None = None
-) -> DataFrame:
-    """The distinct ``pairs`` that do reach ``threshold``, with their ``similarity``.
+def verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The distinct candidate ``pairs`` that do reach ``threshold``, with their ``similarity``.
 
-    Pairs are dealt into a square of cells by their two ids, and a vector is sent once to each
-    cell that needs it. A long text with many partners is thus not copied for each of them.
-    If ids are unique only within a side, the column ``side`` is true for the left vectors.
+    Pairs that met in one tile are measured in one cell, and a vector is sent once to each cell
+    that needs it. A text with many partners is thus not copied for each of them.
     """
-    pairs = materialize(pairs.select("left_id", "right_id").distinct())
+    pairs = materialize(pairs.groupBy(_ENDS).agg(F.min("tile").alias("tile")))
     n_pairs = pairs.count()
-    width = math.isqrt(n_pairs // CELL_PAIRS) + 1
-    row, column = (F.pmod(F.xxhash64(end), width) for end in pairs.columns)
-    cell = row * width + column
-    ends = as_rows({"is_left": end == "left_id", "text_id": F.col(end)} for end in pairs.columns)
-    needed = pairs.select(cell.alias("to_cell"), ends).distinct()
-    sides = [F.col(side).alias("is_left")] if side else []
-    sent = vectors.select("text_id", "terms", "weights", *sides).join(
-        sized(needed, 2 * n_pairs), ["text_id", "is_left"] if side else "text_id"
-    )
-    measured = (
-        pairs.withColumn("cell", cell)
+    cell = F.pmod("tile", n_pairs // CELL_PAIRS + 1)
+    ends = F.explode(F.array(*_ENDS)).alias("text_id")
+    needed = sized(pairs.select(cell.alias("to_cell"), ends).distinct(), 2 * n_pairs)
+    sent = vectors.select("text_id", "terms", "weights").join(needed, "text_id")
+    return (
+        pairs.select(*_ENDS, cell.alias("cell"))
         .groupBy("cell")
         .cogroup(sent.groupBy("to_cell"))
         .applyInArrow(pair_cosines, "left_id bigint, right_id bigint, similarity double")
+        .where(F.col("similarity") >= threshold)
     )
-    return measured.where(F.col("similarity") >= threshold)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -121,22 +117,18 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     return verify(candidates(post(vectors, threshold), threshold), vectors, threshold)
 
 
-def similar_across(vectors: DataFrame, side: str, threshold: float) -> DataFrame:
-    """Like :func:`similar_pairs`, from the vectors for which ``side`` is true to the others."""
-    postings = post(vectors, threshold, side)
-    met = _meet(postings.where(F.col(side)), postings.where(~F.col(side)), threshold, tiled=True)
-    return verify(met, vectors, threshold, side)
-
-
 def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The postings of terms that are cheap to search in full, and those of the others, if any."""
-    counts = postings.groupBy("term").count()
-    terms = materialize(counts.where(F.col("count") > CROWDED_POSTINGS).select("term"))
-    n_terms = terms.count()
-    if not n_terms:
+    """The postings of terms that are cheap to search in full, and those of the others, if any.
+
+    Crowded terms that make no more pairs than a single tile, all told, count as cheap too.
+    """
+    terms = materialize(postings.groupBy("term").count().where(F.col("count") > CROWDED_POSTINGS))
+    n_terms, n_pairs = terms.agg(F.count("*"), total(F.pow("count", 2))).first()
+    if n_pairs <= TILE_POSTINGS**2:
         return postings, None
-    terms = sized(terms, n_terms)
-    return attach(postings, terms, "term", "anti"), materialize(attach(postings, terms, "term", "semi"))
+    terms = sized(terms.select("term"), n_terms)
+    crowded = materialize(attach(postings, terms, "term", "semi"))
+    return attach(postings, terms, "term", "anti"), crowded
 
 
 def search_unless_negligible(
@@ -175,7 +167,7 @@ def most_similar_pairs(
 
     def search(passive: Column) -> DataFrame:
         further = candidates(crowded, threshold, passive)
-        unseen = further.join(pairs.hint("merge"), further.columns, "anti")
+        unseen = further.join(pairs.hint("merge"), _ENDS, "anti")
         return verify(unseen, vectors, threshold)
 
     more = search_unless_negligible(search, lambda found: found.count(), tolerance * pairs.count())

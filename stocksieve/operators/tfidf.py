@@ -5,19 +5,18 @@ Terms are a text's words, and optionally its pairs of consecutive words. A term
 ``N`` rows hold it; a text's weights are then scaled to unit length.
 
 Equal texts are processed once and carry their number of ``copies``. Vectors are built per block
-of texts, and only a block's *distinct* terms are shuffled to count frequencies, so a word that
-stands in every row costs one row per block.
+of texts, and only a block's *distinct* terms are shuffled to count frequencies. A word that
+stands in every row is thus no hot key: like any other term, it is one of a block's many rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.descriptions import description
 from stocksieve.functions.text import words
-from stocksieve.operators.joins import attach
-from stocksieve.operators.kernels import sum_by_term, weigh_block
+from stocksieve.operators.kernels import build_vectors, list_weights, sum_by_term
 from stocksieve.session import materialize
 
 _VECTOR_COLUMNS = (
@@ -28,6 +27,8 @@ _VECTOR_COLUMNS = (
 # A block holds at most 2 ** 21 term occurrences.
 BLOCK_BITS = 21
 _SHORT_TEXT_TERMS = 128
+# No text has this term of its own, as it is not a word.
+_MARKER = "?"
 
 
 def descriptions(catalog: DataFrame, *others: str) -> DataFrame:
@@ -43,32 +44,10 @@ def distinct_texts(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _with_pairs(singles: Column, join) -> Column:
-    n_pairs = F.greatest(F.size(singles) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(singles, 1, n_pairs), F.slice(singles, 2, n_pairs), join)
-    return F.concat(singles, pairs)
-
-
-def term_weights(rows: DataFrame) -> DataFrame:
-    """The readable form of the vectors: (row_id, term, term_count, df, weight), with pairs."""
-    terms = _with_pairs(F.col("words"), lambda first, second: F.concat_ws(" ", first, second))
-    listed = rows.select("row_id", words("text").alias("words"))
-    frequencies = (
-        listed.select(F.explode(F.array_distinct(terms)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-    )
-    occurrences = listed.select("row_id", F.explode(terms).alias("term"))
-    idf = F.ln((1 + rows.agg(F.count("*")).scalar()) / (1 + F.col("df"))) + 1
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("row_id")))
-    return (
-        attach(occurrences, frequencies.hint("shuffle_hash"), "term", "inner")
-        .repartition("row_id")
-        .groupBy("row_id", "term")
-        .agg(F.count("*").alias("term_count"), F.max("df").alias("df"))
-        .withColumn("weight", F.col("term_count") * idf)
-        .withColumn("weight", F.col("weight") / norm)
-    )
+def _add_pairs(texts: DataFrame, join: Callable[[Column, Column], Column]) -> DataFrame:
+    n_pairs = F.greatest(F.size("terms") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs), join)
+    return texts.withColumn("terms", F.concat("terms", pairs))
 
 
 def with_terms(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
@@ -77,25 +56,26 @@ def with_terms(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) ->
     Texts that differ in the ``scope`` columns share no term, so each scope is a corpus alone.
     """
     hashed = texts.withColumn("terms", F.transform(words("text"), lambda w: F.xxhash64(*scope, w)))
-    if not word_pairs:
-        return hashed
-    paired = _with_pairs(F.col("terms"), lambda first, second: F.xxhash64(first, second))
-    return hashed.withColumn("terms", paired)
+    return _add_pairs(hashed, lambda a, b: F.xxhash64(a, b)) if word_pairs else hashed
 
 
-def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
-    """Checkpoint distinct ``texts`` with their ``terms`` and the ``block`` they belong to.
+def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
+    """Checkpoint ``texts`` with the ``block`` they belong to and their ``terms`` led by a marker.
 
-    The terms are led by a marker that all texts of a corpus share. It is counted like any term,
-    which makes its df the size of the corpus.
+    All texts of a corpus share the marker. It is counted like any term, which makes its df the
+    size of the corpus.
     """
-    marked = F.concat(F.array(F.xxhash64(*scope, F.lit("?"))), "terms")
-    hashed = with_terms(texts, word_pairs, scope).withColumn("terms", marked)
+    marked = texts.withColumn("terms", F.concat(F.array(marker), "terms"))
     # Neighbours of like length form a block: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
     run = F.call_function("shiftright", F.monotonically_increasing_id(), row_bits)
-    return materialize(hashed.withColumn("block", F.xxhash64(run, row_bits)))
+    return materialize(marked.withColumn("block", F.xxhash64(run, row_bits)))
+
+
+def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
+    """Prepare distinct ``texts`` for the functions below, which read them more than once."""
+    return _into_blocks(with_terms(texts, word_pairs, scope), F.xxhash64(*scope, F.lit(_MARKER)))
 
 
 def has_terms() -> Column:
@@ -106,26 +86,27 @@ def has_terms() -> Column:
 def _block_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
     """(block, term) with partial sums of ``amounts`` over the term's texts, before any shuffle."""
     columns = [amount.cast("bigint").alias(name) for name, amount in amounts.items()]
-    schema = ", ".join(f"{name} bigint" for name in ("block", "term", *amounts))
+    schema = texts.select("block", F.explode("terms").alias("term"), *columns).schema.toNullable()
     return texts.select("block", "terms", *columns).mapInArrow(sum_by_term, schema)
 
 
-def own_statistics(texts: DataFrame, side: str | None = None, keep_all: bool = False) -> DataFrame:
+def own_statistics(texts: DataFrame, matchable: Column, **counted: Column) -> DataFrame:
     """What :func:`vectorize` needs to know, with the tokenized ``texts`` as their own corpus.
 
-    Unless told to ``keep_all``, a term is matchable only if it can add to a similarity: if two
-    texts have it or, given the boolean column ``side``, texts of both sides.
+    ``matchable`` tells whether a term can add to any similarity that is asked for. It may use
+    the term's ``df``, its ``n_texts`` and how many of those meet each condition in ``counted``.
     """
-    amounts = {"df": F.col("copies"), "n_texts": F.lit(1)} | ({"n_side": F.col(side)} if side else {})
+    amounts = {"df": F.col("copies"), "n_texts": F.lit(1), **counted}
     sums = {name: F.sum(name).over(Window.partitionBy("term")) for name in amounts}
-    matchable = "true" if keep_all else "n_side BETWEEN 1 AND n_texts - 1" if side else "n_texts > 1"
-    return _block_sums(texts, **amounts).withColumns(sums).withColumn("matchable", F.expr(matchable))
+    totals = _block_sums(texts, **amounts).withColumns(sums)
+    return totals.withColumn("matchable", matchable).drop(*counted)
 
 
 def vocabulary(texts: DataFrame, in_corpus: bool = True) -> DataFrame:
     """The terms of tokenized ``texts``, to store for later ones. Outside the corpus df is 0."""
-    partial_sums = _block_sums(texts, df=F.col("copies") if in_corpus else F.lit(0), n_texts=F.lit(1))
-    return partial_sums.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("df", "n_texts")])
+    amounts = {"df": F.col("copies") if in_corpus else F.lit(0), "n_texts": F.lit(1)}
+    sums = [F.sum(name).alias(name) for name in amounts]
+    return _block_sums(texts, **amounts).groupBy("term").agg(*sums)
 
 
 def stored_statistics(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
@@ -134,6 +115,11 @@ def stored_statistics(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
     return needed.join(known_terms.hint("merge"), "term").withColumn("matchable", F.lit(True))
 
 
+def _per_block(texts: DataFrame, statistics: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    renamed = statistics.withColumnRenamed("block", "of_block")
+    return texts.groupBy("block").cogroup(renamed.groupBy("of_block")).applyInArrow(kernel, schema)
+
+
 def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFrame:
     """One unit vector per tokenized text, with its ``text_id`` and the ``carried`` columns.
 
@@ -143,6 +129,16 @@ def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFra
     Unmatchable terms count in the scaling and are then dropped; unknown terms are ignored.
     """
     schema = f"{texts.select('text_id', *carried).schema.toNullable().toDDL()}, {_VECTOR_COLUMNS}"
-    blocks = texts.select("block", "text_id", *carried, "terms").groupBy("block")
-    renamed = statistics.withColumnRenamed("block", "of_block")
-    return blocks.cogroup(renamed.groupBy("of_block")).applyInArrow(weigh_block, schema)
+    blocks = texts.select("block", "text_id", *carried, "terms")
+    return _per_block(blocks, statistics, build_vectors, schema)
+
+
+def term_weights(rows: DataFrame) -> DataFrame:
+    """The readable form of the vectors: (row_id, term, term_count, df, weight), with pairs."""
+    spelt = rows.select(F.col("row_id").alias("text_id"), words("text").alias("terms"))
+    texts = _into_blocks(_add_pairs(spelt, lambda a, b: F.concat_ws(" ", a, b)), F.lit(_MARKER))
+    df = F.sum("df").over(Window.partitionBy("term"))
+    frequencies = _block_sums(texts, df=F.lit(1)).withColumn("df", df)
+    schema = "text_id bigint, term string, term_count bigint, df bigint, weight double"
+    listed = _per_block(texts, frequencies, list_weights, schema)
+    return listed.withColumnRenamed("text_id", "row_id")

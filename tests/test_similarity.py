@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stocksieve.operators import clustering, nearest, postings, similarity, tfidf
+from stocksieve.operators import clustering, nearest, similarity, tfidf
 from stocksieve.plans import coding, coding_sql, grouping, grouping_sql
 from tests.support import assert_same_rows, run_sql, settings, tuples
 
@@ -24,13 +24,14 @@ STATEMENTS = {
 @pytest.fixture
 def small_limits(spark, monkeypatch):
     """Make ordinary terms crowded and tiled, and blocks and batches short."""
-    monkeypatch.setattr(postings, "TILE_POSTINGS", 7)
+    monkeypatch.setattr(similarity, "TILE_POSTINGS", 7)
+    monkeypatch.setattr(nearest, "TILE_POSTINGS", 7)
     monkeypatch.setattr(similarity, "CROWDED_POSTINGS", 3)
     monkeypatch.setattr(similarity, "SPOT_CHECK_ONE_IN", 3)
     monkeypatch.setattr(similarity, "CELL_PAIRS", 5)
     monkeypatch.setattr(clustering, "LEADERS", 1)
     monkeypatch.setattr(nearest, "SCOUTED_CANDIDATES", 1)
-    monkeypatch.setattr(nearest, "UNPRUNED_TILES_PER_CORE", 0)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_CORE", 0)
     monkeypatch.setattr(tfidf, "BLOCK_BITS", 13)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
         yield
@@ -53,7 +54,8 @@ def near_copies(spark, size, n_words):
 def test_a_huge_family_of_near_copies_is_connected_by_few_links(spark):
     size = 6000
     texts = tfidf.tokenize(tfidf.distinct_texts(near_copies(spark, size, 80)), word_pairs=True)
-    links, components = clustering.connect(tfidf.vectorize(texts, tfidf.own_statistics(texts)), 0.7)
+    vectors = tfidf.vectorize(texts, tfidf.own_statistics(texts, F.col("n_texts") > 1))
+    links, components = clustering.connect(vectors, 0.7)
     assert [row["count"] for row in components.groupBy("component").count().collect()] == [size]
     assert links.count() < 50 * size
 
