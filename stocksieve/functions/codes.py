@@ -27,3 +27,8 @@ def usable_code(code: Column | str) -> Column:
 def template_entries(template: Column | str) -> Column:
     """The trimmed, non-empty attribute names of a ';'-separated template, in rank order."""
     return F.array_remove(F.transform(F.split(template, ";"), strip), "")
+
+
+def product_code(product: Column | str) -> Column:
+    """The digits that a 'code - name' label begins with; null if it has none."""
+    return F.regexp_substr(strip(product), F.lit(r"^\d+\b"))

@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Any run of white space other than one plain space.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` removes only U+0020."""
@@ -35,7 +38,7 @@ def _decompose(text: Column | str, compatibility: bool) -> Column:
 
 def to_ascii(text: Column | str) -> Column:
     """Decompose (NFKD) and drop what is not ASCII: 'Piñón™' becomes 'PinonTM'."""
-    return F.regexp_replace(_decompose(text, compatibility=True), r"[^\x00-\x7f]+", "")
+    return F.regexp_replace(_decompose(text, compatibility=True), r"\P{ASCII}", "")
 
 
 def fold(text: Column | str) -> Column:
@@ -46,12 +49,14 @@ def fold(text: Column | str) -> Column:
 def normalize(text: Column | str) -> Column:
     """Plain lower-case ASCII without double quotes, with single spaces between words."""
     plain = F.lower(F.replace(to_ascii(text), F.lit('"')))
-    return F.trim(F.regexp_replace(plain, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(plain, _ODD_SPACING, " "))
 
 
-def unify_separators(text: Column | str) -> Column:
+def unify_separators(normalized: Column | str) -> Column:
     """Turn each run of ``; , / \\ -`` into one bare comma and drop the outer commas."""
-    return F.btrim(F.regexp_replace(text, r"\s*+[;,/\\-]+\s*", ","), F.lit(","))
+    comma = F.lit(",")
+    spaced = F.regexp_replace(normalized, r"[;,/\\-]+", ",")
+    return F.btrim(F.replace(F.replace(spaced, F.lit(" ,"), comma), F.lit(", "), comma), comma)
 
 
 def order_free_key(text: Column | str, separator: str = ";") -> Column:

@@ -6,7 +6,7 @@ joined back to the rows; no window runs over a key's rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.functions.codes import usable_code
@@ -151,25 +151,22 @@ def master_coverage(catalog: DataFrame, materials: DataFrame) -> DataFrame:
     """Per catalogue, how many of its canonical descriptions the master or others have too."""
     stocked = catalog.select("catalog_name", canonical_key("desc_larga").alias("key"))
     validated = materials.select(F.lit(None), canonical_key("description_final"))
-    # After the distinct, a key has one row per catalogue and one, unnamed, for the master.
-    holders = Window.partitionBy("key")
-    keyed = F.isnotnull("key")
-    in_master, elsewhere = F.col("in_master"), F.col("elsewhere")
+    # A key has one row per catalogue that holds it, and one, unnamed, for the master.
+    holdings = materialize(stocked.union(validated).distinct())
+    shared = repeated_keys(
+        holdings,
+        "key",
+        (),
+        F.bool_or(F.isnull("catalog_name")).alias("in_master"),
+        (F.count("catalog_name") > 1).alias("elsewhere"),
+    )
     return (
-        stocked.union(validated)
-        .distinct()
-        .withColumns(
-            {
-                "in_master": F.bool_or(F.isnull("catalog_name")).over(holders),
-                "elsewhere": F.count("catalog_name").over(holders) > 1,
-            }
-        )
-        .where(F.isnotnull("catalog_name"))
+        attach(holdings.where(F.isnotnull("catalog_name")), shared, "key")
         .groupBy("catalog_name")
         .agg(
             F.count("key").alias("n_keys"),
-            F.count_if(keyed & in_master).alias("n_in_master"),
-            F.count_if(keyed & elsewhere).alias("n_in_other_catalogs"),
-            F.count_if(keyed & ~in_master & ~elsewhere).alias("n_only_here"),
+            F.count_if("in_master").alias("n_in_master"),
+            F.count_if("elsewhere").alias("n_in_other_catalogs"),
+            (F.count("key") - F.count("n_rows")).alias("n_only_here"),
         )
     )

@@ -1,18 +1,19 @@
 """Order-dependent operations that never put a whole table or a hot key into one task."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksieve.session import materialize
+from stocksieve.operators.joins import attach
+from stocksieve.session import materialize, run_together
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _POSITION_BITS = 33
 
-WINDOW_ROWS = 1_000_000
+WINDOW_ROWS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -50,8 +51,12 @@ def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = (
 
 def assign_ids(rows: DataFrame, *taken: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Add an ``id`` that continues after the greatest value in the one-column ``taken`` tables."""
-    greatest = reduce(DataFrame.union, taken).toDF("id").agg(F.max("id")).first()[0]
-    return number_rows(rows, "id", (greatest or 0) + 1, order)
+    steps = {
+        "greatest": reduce(DataFrame.union, taken).toDF("id").agg(F.max("id")).first,
+        "numbered": partial(number_rows, rows, "id", 1, order),
+    }
+    (greatest,), numbered = run_together(rows.sparkSession, steps).values()
+    return numbered.withColumn("id", F.col("id") + (greatest or 0))
 
 
 def with_previous(
@@ -63,26 +68,30 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first.
 
-    ``order`` must be unique within a key. If a key has more than ``window_rows`` rows, the
-    table is cut into sorted slices of even size, and each slice borrows the row before it.
+    ``order`` must be unique within a key. The rows of keys that have more than ``window_rows``
+    are cut into sorted slices of even size, and each slice borrows the row before it.
     """
-    previous = F.lag(F.struct(*columns))
-    if rows.groupBy(*keys).count().where(F.col("count") > window_rows).isEmpty():
-        return rows.withColumn("previous", previous.over(Window.partitionBy(*keys).orderBy(*order)))
 
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    def look_back(part: DataFrame, *within: str) -> DataFrame:
+        window = Window.partitionBy(*keys, *within).orderBy(*order)
+        return part.withColumn("previous", F.lag(F.struct(*columns)).over(window))
+
+    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > window_rows))
+    if hot.isEmpty():
+        return look_back(rows)
+
+    ranged = attach(rows, hot, keys, "semi", nulls_match=True).repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     borrowed = (
-        last_per_key(sliced, ["_slice"], *keys, *order)
-        .withColumn("_next", F.lead("_slice").over(Window.orderBy("_slice")))
+        last_per_key(sliced, [*keys, "_slice"], *order)
+        .withColumn("_next", F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice")))
         .where(F.isnotnull("_next"))
         .withColumn("_slice", F.col("_next"))
     )
-    window = Window.partitionBy("_slice", *keys).orderBy(*order)
+    both = sliced.unionByName(borrowed, allowMissingColumns=True)
     return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
-        .withColumn("previous", previous.over(window))
+        look_back(both.repartitionById(sliced.rdd.getNumPartitions(), "_slice"), "_slice")
         .where(F.isnull("_next"))
         .drop("_slice", "_next")
+        .unionByName(look_back(attach(rows, hot, keys, "anti", nulls_match=True)))
     )

@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocksieve.functions.codes import product_code
 from stocksieve.functions.measures import first_where, names_where, percent
 from stocksieve.functions.text import header_form
 from stocksieve.operators.joins import attach
+from stocksieve.operators.ordering import number_rows
+
+ROW_KEY = ("sheet_id", "row_no")
 
 # The headers of each catalogue field in normal form, the preferred one first.
 CATALOG_SYNONYMS = {
@@ -101,7 +105,14 @@ def extract_fields(rows: DataFrame, layouts: DataFrame, fields: Sequence[str]) -
     """(sheet_id, row_no) and the named ``fields`` for the ``rows`` of accepted sheets."""
     cells = [F.try_element_at("cells", field).alias(field) for field in fields]
     placed = attach(rows, layouts.where(is_accepted()), "sheet_id", "inner")
-    return placed.select("sheet_id", "row_no", *cells)
+    return placed.select(*ROW_KEY, *cells)
+
+
+def as_catalog(sheet_rows: DataFrame) -> DataFrame:
+    """The rows of all accepted sheets, with a ``row_id`` and the ``codigo`` of their product."""
+    rows = extract_fields(data_rows(sheet_rows), catalog_layouts(sheet_rows), SHEET_FIELDS)
+    numbered = number_rows(rows.distinct(), "row_id", 1, ROW_KEY)
+    return numbered.withColumn("codigo", product_code("producto"))
 
 
 def validate(sheet_rows: DataFrame, layouts: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def workbook_import(spark: SparkSession, data_dir: str, workbooks: str) -> DataF
 
     Importing a file again only repeats its rows, and all jobs count repeated rows once.
     """
-    read_workbooks(spark, workbooks).write.mode("append").parquet(table_path(data_dir, "sheet_rows"))
+    imported = read_workbooks(spark, workbooks)
+    imported.write.mode("append").parquet(table_path(data_dir, "sheet_rows"))
     return read_table(spark, data_dir, "sheet_rows")
 
 
@@ -72,14 +73,12 @@ def catalog_sheet_ingest(
             "model": lambda: materialize(language.learn(labelled)),
         },
     ).values()
-    key = ["sheet_id", "row_no"]
-    languages = language.detect(cleaned, key, model).withColumnRenamed("detected", "idioma")
     checked = sheets.validate(sheet_rows, layouts, sheets.REQUIRED_FIELDS)
 
     store = Store(spark, out_dir)
     store.commit(
         replace={
-            "catalog": cleaned.join(languages, key),
+            "catalog": language.label(cleaned, sheets.ROW_KEY, model),
             "rejected_sheets": sheets.rejected(checked),
             "sheet_row_counts": sheets.row_counts(checked),
             "field_completeness": profiles.completeness(cleaned, sheets.SHEET_FIELDS),

@@ -5,8 +5,6 @@ share an ``out_dir`` build on each other. Each changes all its tables in one com
 what is missing, so any of them can be rerun or restarted.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from stocksieve.operators import dictionary, loading, materials
 from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import assign_ids
 from stocksieve.session import materialize
-from stocksieve.sources import database
 from stocksieve.sources.csv import read_csv
 from stocksieve.sources.schemas import (
     ATTRIBUTE_FIELDS,
@@ -26,7 +23,7 @@ from stocksieve.sources.schemas import (
     VALUES,
 )
 from stocksieve.sources.store import Store
-from stocksieve.sources.tables import read_table, read_tables
+from stocksieve.sources.tables import read_table
 
 
 def master_update(
@@ -101,9 +98,8 @@ def master_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "refused_attributes": loading.refused(attributes),
         },
     )
-    return loading.linked_values(
-        store.last_written(MATERIALS), store.last_written(LINKS), store.read(PAIRS), store.read(VALUES)
-    )
+    appended = store.last_written(MATERIALS), store.last_written(LINKS)
+    return loading.linked_values(*appended, store.read(PAIRS), store.read(VALUES))
 
 
 def master_change_audit(
@@ -147,19 +143,3 @@ def master_retire_duplicates(
         append={"retired_materials": retired},
     )
     return store.last_written("retired_materials")
-
-
-def master_database_exchange(
-    spark: SparkSession, data_dir: str, jdbc: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Append codes, then characteristics, to a database and read the dictionary back from it.
-
-    ``jdbc`` holds Spark's JDBC options. Without them, a local session tries the exchange on a
-    throwaway embedded database.
-    """
-    names = ("unspsc_codes", "characteristics")
-    with database.connect(spark, jdbc) as master:
-        for name, rows in zip(names, read_tables(spark, data_dir, *names), strict=True):
-            master.append_new(name, rows)
-        entries = dictionary.build(*map(master.read, names))
-        return materialize(entries.withColumnRenamed("codigo", "code_v26"))

@@ -62,5 +62,3 @@ FROM (SELECT material_id, list_sort(list(DISTINCT cvm_id)) AS pairs, count(*) AS
 JOIN validated_materials ON id = material_id
 QUALIFY material_id <> kept_id
 """
-
-MASTER_DATABASE_EXCHANGE = f"SELECT * FROM {sql.DICTIONARY}"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksieve.operators import conformance, quality
-from stocksieve.sources.store import Store
+from stocksieve.session import materialize
+from stocksieve.sources.store import Output, Store
 from stocksieve.sources.tables import read_catalog, read_tables
 
 
@@ -53,3 +54,19 @@ def catalog_code_migration(
     return store.read("migrated_catalog").select(
         "row_id", "outcome", "unspsc_code_id", "code_v26", "product_name"
     )
+
+
+def catalog_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn catalogue rows into materials that the master can load, one row per attribute.
+
+    Old codes are moved to current ones, and attributes take the master's names and ranks. Writes
+    ``staged_materials`` and ``staged_materials_csv``, the input of ``master_update``.
+    """
+    master = read_tables(spark, data_dir, "unspsc_codes", "code_mappings", "characteristics")
+    catalog = read_catalog(spark, data_dir, spread=True)
+    staged = materialize(conformance.staged_rows(catalog, *master))
+    store = Store(spark, out_dir)
+    store.commit(
+        replace={"staged_materials": staged, "staged_materials_csv": Output(staged, csv=True)}
+    )
+    return store.read("staged_materials")

@@ -18,18 +18,25 @@ QUALITY_SCORECARD = sql.union_all(
     ]
 )
 
-_SLOTS = f"""
-WITH given AS (SELECT row_id, pos, {sql.fold("name")} AS label, value FROM {sql.ATTRIBUTES}),
-slots AS (
-    SELECT r.row_id, u.product_name, c.id, c.name, c.hierarchy_level,
-           {sql.fold("c.name")} AS label, arg_min(g.value, g.pos) AS value
-    FROM catalog_rows r JOIN unspsc_codes u ON u.code_v26 = r.codigo
-    LEFT JOIN characteristics c ON c.unspsc_code_id = u.id
-    LEFT JOIN given g ON g.row_id = r.row_id AND g.label = {sql.fold("c.name")} AND g.value <> ''
-    GROUP BY 1, 2, 3, 4, 5)
-"""
 
-TEMPLATE_COVERAGE = f"""{_SLOTS},
+def _slots(catalog: str = "catalog_rows") -> str:
+    """Common table expressions ``given`` and ``slots`` for the (row_id, codigo) of ``catalog``."""
+    label = sql.fold("c.name")
+    return f"""
+    WITH given AS (SELECT row_id, pos, {sql.fold("name")} AS label, value FROM {sql.ATTRIBUTES}),
+    slots AS (
+        SELECT r.row_id, r.codigo, u.product_name, c.id, c.name, c.hierarchy_level,
+               {label} AS label, arg_min(g.value, g.pos) AS value
+        FROM {catalog} r JOIN unspsc_codes u ON u.code_v26 = r.codigo
+        LEFT JOIN characteristics c ON c.unspsc_code_id = u.id
+        LEFT JOIN given g ON g.row_id = r.row_id AND g.label = {label} AND g.value <> ''
+        GROUP BY 1, 2, 3, 4, 5, 6)"""
+
+
+_STANDARD_FORM = """concat(
+    product_name, string_agg('; ' || name || ':' || value, '' ORDER BY hierarchy_level, id))"""
+
+TEMPLATE_COVERAGE = f"""{_slots()},
 extra AS (
     SELECT row_id, count(DISTINCT label) AS n FROM given ANTI JOIN slots USING (row_id, label)
     GROUP BY row_id)
@@ -40,12 +47,8 @@ SELECT row_id, count(*) AS n_expected, count(value) AS n_present,
 FROM slots LEFT JOIN extra USING (row_id) WHERE id IS NOT NULL GROUP BY row_id
 """
 
-STANDARD_DESCRIPTION_REWRITE = f"""{_SLOTS}
-SELECT row_id,
-       concat(product_name,
-              string_agg('; ' || name || ':' || value, '' ORDER BY hierarchy_level, id))
-           AS standard_description,
-       count(value) AS n_attributes
+STANDARD_DESCRIPTION_REWRITE = f"""{_slots()}
+SELECT row_id, {_STANDARD_FORM} AS standard_description, count(value) AS n_attributes
 FROM slots GROUP BY row_id, product_name
 """
 
@@ -59,3 +62,16 @@ LEFT JOIN unspsc_codes direct ON direct.code_v26 = code
 LEFT JOIN code_mappings m ON m.code_v14 = code
 LEFT JOIN unspsc_codes u ON u.id = coalesce(direct.id, m.unspsc_code_id)
 """
+
+_MIGRATED = f"(SELECT row_id, code_v26 AS codigo FROM ({CATALOG_CODE_MIGRATION}))"
+
+CATALOG_STAGING = f"""{_slots(_MIGRATED)},
+materials AS (
+    SELECT row_id, {_STANDARD_FORM} AS description_final
+    FROM slots GROUP BY row_id, codigo, product_name HAVING count(value) > 0
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY codigo, description_final))
+SELECT sha256(s.codigo || chr(10) || description_final) AS description_hash, description_final,
+       grupo, producto, s.codigo, name, value, hierarchy_level, exported_at AS staged_at
+FROM materials JOIN slots s USING (row_id) JOIN catalog_rows USING (row_id)
+WHERE value IS NOT NULL
+"""

@@ -50,6 +50,6 @@ def stream_sheet_ingest(
     """
     store = Store(spark, out_dir)
     rows = stream_table(spark, data_dir, "sheet_rows", pace.files_per_batch)
-    once = rows.dropDuplicates(["sheet_id", "row_no"])
+    once = rows.dropDuplicates(list(sheets.ROW_KEY))
     run_stream(once, store, "sheet_ingest", partial(_load_batch, store), pace)
     return store.read("catalog")

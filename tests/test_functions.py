@@ -34,6 +34,7 @@ EXAMPLES = {
     codes.clean_code: {"10.0": "10", "10.05": "105", "43.0.0 ": "43", "1 .0": "1"},
     codes.master_code: {" 10.0\t": "10", "1 .0": "1 "},
     codes.usable_code: {" .0 ": None, "007": "007"},
+    codes.product_code: {" 007 - Tubo": "007", "12.0": "12", "3M cinta": None, None: None},
     codes.template_entries: {" a ;; b;\xa0": ["a", "b"], "": []},
     descriptions.product_text: {
         "12345678 - Equipos médicos": "Equipos médicos",

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve.operators import constraints
-from stocksieve.plans import history, master_loads, master_loads_sql, master_reports, templates
+from stocksieve.plans import (
+    history,
+    master_database,
+    master_loads,
+    master_loads_sql,
+    master_reports,
+    quality,
+    templates,
+)
+from stocksieve.sources import database
 from stocksieve.sources.csv import write_csv
 from stocksieve.sources.schemas import HISTORY, LINKS, MATERIALS, PAIRS, VALUES
 from stocksieve.sources.store import Store
@@ -79,7 +88,8 @@ def test_value_pairs_reuse_ids_and_keep_new_ones(spark, request, out_dir, data):
         "value_id": F.when(~F.col("value_is_new"), F.col("value_id")),
         "cvm_id": F.when(~F.col("pair_is_new"), F.col("cvm_id")),
     }
-    assert_same_rows(first.withColumns(known), run_sql(data_dir, master_loads_sql.KNOWN_VALUE_PAIRS))
+    expected = run_sql(data_dir, master_loads_sql.KNOWN_VALUE_PAIRS)
+    assert_same_rows(first.withColumns(known), expected)
     second = master_loads.value_pairs_load(spark, data_dir, out_dir)
     assert tuples(second) == [(*row[:4], False, False) for row in tuples(first)]
 
@@ -100,7 +110,7 @@ def test_the_master_update_appends_once_and_quarantines(spark, awkward_dir, stag
     assert tuples(reasons) == [("hash_conflict",), ("missing_hash",)]
 
 
-def test_the_master_update_fails_without_its_file_or_master(spark, awkward_dir, staged_csv, tmp_path):
+def test_the_master_update_needs_its_file_and_master(spark, awkward_dir, staged_csv, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         master_loads.master_update(spark, awkward_dir, str(tmp_path / "absent.csv"))
     # A made-up damaged table.
@@ -142,3 +152,26 @@ def test_every_staged_row_passes_or_offends(spark, awkward_dir, out_dir):
 def test_long_descriptions_are_offered_as_a_view(spark, tiny_dir):
     texts = master_reports.long_description_view(spark, tiny_dir)
     assert_same_rows(spark.sql("SELECT * FROM v_long_description"), texts)
+
+
+def test_a_staged_catalogue_enters_the_master_whole(spark, awkward_dir, out_dir):
+    staged = quality.catalog_staging(spark, awkward_dir, out_dir)
+    [exported] = Store(spark, out_dir).folders("staged_materials_csv")
+    appended = master_loads.master_update(spark, awkward_dir, exported, out_dir)
+    assert_same_rows(appended, staged.drop("staged_at"))
+    assert Store(spark, out_dir).read("quarantined_rows").isEmpty()
+
+
+def test_loads_reach_the_database_and_come_back_unchanged(spark, awkward_dir, out_dir, tmp_path):
+    imported = str(tmp_path / "imported")
+    with database.connect(spark, None) as embedded:
+        jdbc = embedded.options
+        master_database.master_database_export(spark, awkward_dir, jdbc)
+        judged = templates.code_mappings_load(spark, awkward_dir, out_dir)
+        added = master_database.master_database_export(spark, awkward_dir, jdbc, out_dir)
+        master_database.master_database_import(spark, imported, jdbc)
+
+    n_inserted = judged.where("outcome = 'inserted'").count()
+    assert tuples(added.where("n_appended > 0")) == [("code_mappings", n_inserted)]
+    for name in master_database.MASTER_KEYS:
+        assert_same_rows(read_table(spark, imported, name), Store(spark, out_dir).read(name))

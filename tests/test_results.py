@@ -17,6 +17,8 @@ from stocksieve.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    master_database,
+    master_database_sql,
     master_loads,
     master_loads_sql,
     master_reports,
@@ -72,7 +74,7 @@ STATEMENTS = {
     master_loads.master_star_load: master_loads_sql.MASTER_STAR_LOAD,
     master_loads.master_change_audit: master_loads_sql.MASTER_CHANGE_AUDIT,
     master_loads.master_retire_duplicates: master_loads_sql.MASTER_RETIRE_DUPLICATES,
-    master_loads.master_database_exchange: master_loads_sql.MASTER_DATABASE_EXCHANGE,
+    master_database.master_database_exchange: master_database_sql.MASTER_DATABASE_EXCHANGE,
     master_reports.long_description_view: master_reports_sql.LONG_DESCRIPTION_VIEW,
     master_reports.material_fingerprints: master_reports_sql.MATERIAL_FINGERPRINTS,
     master_reports.value_pair_usage: master_reports_sql.VALUE_PAIR_USAGE,
@@ -97,6 +99,7 @@ STATEMENTS = {
     quality.template_coverage: quality_sql.TEMPLATE_COVERAGE,
     quality.standard_description_rewrite: quality_sql.STANDARD_DESCRIPTION_REWRITE,
     quality.catalog_code_migration: quality_sql.CATALOG_CODE_MIGRATION,
+    quality.catalog_staging: quality_sql.CATALOG_STAGING,
     templates.template_cleaning_summary: templates_sql.TEMPLATE_CLEANING_SUMMARY,
     templates.template_quality_report: templates_sql.TEMPLATE_QUALITY_REPORT,
     templates.template_duplicate_codes: templates_sql.TEMPLATE_DUPLICATE_CODES,

@@ -21,6 +21,7 @@ from tests.support import (
     add_file,
     arrow_table,
     assert_same_rows,
+    make_data_dir,
     run_sql,
     stopping_at_commit,
     tuples,
@@ -60,6 +61,22 @@ def test_a_diagnosis_of_other_input_is_a_new_run(spark, tiny_dir, awkward_dir, o
     assert log.orderBy(F.desc("id")).first().total_rows == rows.count()
 
 
+def test_uploads_are_diagnosed_like_a_catalogue_of_their_rows(spark, tiny_dir, tmp_path):
+    findings = diagnosis.sheet_diagnosis(spark, tiny_dir)
+    cells = run_sql(tiny_dir, f"FROM ({ingest_sql.RAW_SHEET_ROWS}) ORDER BY sheet_id, row_no")
+    catalog, expected = [], []
+    for row_id, (row, found) in enumerate(zip(cells.to_pylist(), tuples(findings), strict=True)):
+        sheet_id, row_no, code, label, *verdicts = found
+        assert (sheet_id, row_no) == (row["sheet_id"], row["row_no"])
+        assert code is None or row["producto"].strip().startswith(code)
+        catalog.append(row | {"row_id": row_id, "codigo": code, "idioma": label})
+        expected.append((row_id, *verdicts))
+
+    master = run_sql(tiny_dir, "FROM validated_materials")
+    data_dir = make_data_dir(tmp_path, catalog_rows=catalog, validated_materials=master)
+    assert tuples(run_sql(data_dir, diagnosis_sql.CATALOG_DIAGNOSIS)) == expected != []
+
+
 @pytest.fixture
 def without_products(awkward_tables, tmp_path):
     catalog = arrow_table("catalog_rows", awkward_tables["catalog_rows"])
