@@ -18,7 +18,7 @@ from stocksieve.session import materialize
 
 CROWDED_POSTINGS = 512
 TILE_POSTINGS = 2048
-CELL_PAIRS = 20_000
+CELL_PAIRS = 4000
 SPOT_CHECK_ONE_IN = 32
 
 # A spot check is trusted only if the allowance would show as at least this many pairs.

@@ -80,7 +80,8 @@ def master_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     known, codes, characteristics, values, pairs, links = store.working_copies(
         data_dir, MATERIALS, "unspsc_codes", "characteristics", VALUES, PAIRS, LINKS
     )
-    rows = loading.unknown_rows(read_table(spark, data_dir, "staged_materials"), known)
+    staged = read_table(spark, data_dir, "staged_materials")
+    rows = loading.unknown_rows(staged, known)
     candidates = materialize(loading.screen_materials(rows, codes))
     new = assign_ids(loading.accepted(candidates), known.select("id"), links.select("material_id"))
     attributes = materialize(loading.screen_attributes(rows, new, characteristics))
@@ -94,7 +95,7 @@ def master_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
             LINKS: assign_ids(new_links, links.select("id")),
         },
         replace={
-            "refused_materials": loading.rows_of_refused(rows, candidates),
+            "refused_materials": loading.rows_of_refused(staged, candidates),
             "refused_attributes": loading.refused(attributes),
         },
     )

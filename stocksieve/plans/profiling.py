@@ -157,7 +157,7 @@ def run_profiles(
         for number, p in chosen.items()
         if outcomes[p.name][0] == "finished"
     ]
-    nothing = constant_rows(store.spark, "profile, label, amount", [(0, "", 0.0)]).limit(0)
+    nothing = store.spark.sql("SELECT 0 AS profile, '' AS label, 0D AS amount LIMIT 0")
     return reduce(DataFrame.union, charts, nothing)
 
 

@@ -94,6 +94,7 @@ def test_profiles_that_lack_a_column_are_skipped(spark, without_products, out_di
     status = Store(spark, out_dir).read("profile_status").collect()
     assert {row.profile for row in status if row.status == "skipped"} == {1, 8, 9, 10}
     assert {row.profile for row in charts.collect()} == {2, 3, 4, 5, 6, 7, 11, 12}
+    assert charts.dtypes == [("profile", "int"), ("label", "string"), ("amount", "double")]
 
 
 def test_a_failing_profile_stops_no_other(spark, tiny_dir, out_dir):
