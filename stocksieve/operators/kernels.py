@@ -156,7 +156,7 @@ def build_vectors(texts: pa.Table, statistics: pa.Table) -> pa.Table:
     np.bitwise_or.at(masks, slot, 1 << (terms & 63))
     np.minimum.at(lightest, slot, squares)
 
-    vectors = texts.drop_columns(["block", "terms"])
+    vectors = texts.drop_columns(["home", "block", "terms"])
     for name, starts, values in [
         ("terms", offsets, terms),
         ("weights", offsets, weights),

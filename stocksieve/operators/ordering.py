@@ -32,6 +32,11 @@ def _pick(rows: DataFrame, keys: Sequence[str], choose, order) -> DataFrame:
     return picked.select(*keys, "_row.*")
 
 
+def partition_of(place: Column | str) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave out ``place``."""
+    return F.shiftright(place, _POSITION_BITS).cast("int")
+
+
 def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = ()) -> DataFrame:
     """Number the rows from ``start`` without gaps, in ``order`` if one is given.
 
@@ -41,7 +46,7 @@ def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = (
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
+    partition = partition_of("_place")
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)

@@ -11,20 +11,21 @@ stands in every row is thus no hot key: like any other term, it is one of a bloc
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.descriptions import description
 from stocksieve.functions.text import words
 from stocksieve.operators.kernels import build_vectors, list_weights, sum_by_term
-from stocksieve.session import materialize
+from stocksieve.operators.ordering import partition_of
+from stocksieve.session import materialize, spread
 
 _VECTOR_COLUMNS = (
     "terms array<bigint>, weights array<double>, rests array<float>, "
     "masks array<bigint>, lightest array<float>"
 )
 
-# A block holds at most 2 ** 21 term occurrences.
+# A block holds at most 2 ** 21 term occurrences of texts of like length.
 BLOCK_BITS = 21
 _SHORT_TEXT_TERMS = 128
 # No text has this term of its own, as it is not a word.
@@ -66,16 +67,17 @@ def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
     size of the corpus.
     """
     marked = texts.withColumn("terms", F.concat(F.array(marker), "terms"))
-    # Neighbours of like length form a block: the longer the texts, the fewer of them.
+    # Neighbours form a block, named by its first place: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
     run = F.call_function("shiftright", F.monotonically_increasing_id(), row_bits)
-    return materialize(marked.withColumn("block", F.xxhash64(run, row_bits)))
+    return materialize(marked.withColumn("block", F.call_function("shiftleft", run, row_bits)))
 
 
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
     """Prepare distinct ``texts`` for the functions below, which read them more than once."""
-    return _into_blocks(with_terms(texts, word_pairs, scope), F.xxhash64(*scope, F.lit(_MARKER)))
+    hashed = with_terms(spread(texts, "text_id"), word_pairs, scope)
+    return _into_blocks(hashed, F.xxhash64(*scope, F.lit(_MARKER)))
 
 
 def has_terms() -> Column:
@@ -116,8 +118,15 @@ def stored_statistics(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
 
 
 def _per_block(texts: DataFrame, statistics: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-    renamed = statistics.withColumnRenamed("block", "of_block")
-    return texts.groupBy("block").cogroup(renamed.groupBy("of_block")).applyInArrow(kernel, schema)
+    """Run ``kernel`` on each block with its statistics, keeping the even spread of the texts."""
+    n_partitions = texts.rdd.getNumPartitions() or 1
+
+    def at_home(rows: DataFrame, block: str, home: str) -> GroupedData:
+        placed = rows.withColumnRenamed("block", block).withColumn(home, partition_of(block))
+        return placed.repartitionById(n_partitions, home).groupBy(home, block)
+
+    both = at_home(texts, "block", "home").cogroup(at_home(statistics, "of_block", "to_home"))
+    return both.applyInArrow(kernel, schema)
 
 
 def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFrame:

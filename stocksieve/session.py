@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stocksieve.sources import files
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -34,6 +37,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BUSY_BYTES_PER_CORE = 64 << 20
 _MAX_CONCURRENT_JOBS = 12
 _checkpoint_setup = threading.Lock()
 
@@ -84,12 +88,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before heavy work on each row, deal the rows of a few files out over all cores.
+    """Before heavy work on each row, deal the rows of a few small files out over all cores.
 
-    A table with more files than there are cores is busy enough and is never shuffled for this.
+    An input with enough files or bytes to keep the cores busy is never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) <= cores else rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(paths) <= cores / 2:
+        return rows
+    n_bytes = sum(files.size(spark, unquote(path)) for path in paths)
+    return rows.repartition(cores, key) if n_bytes < cores * _BUSY_BYTES_PER_CORE else rows
 
 
 def run_together(

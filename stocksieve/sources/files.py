@@ -30,12 +30,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """A short name for an input as it stands. It changes with the input's path, size or time."""
     file_system, location = _locate(spark, path)
     status = file_system.getFileStatus(location)
-    size = file_system.getContentSummary(location).getLength()
-    facts = f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+    facts = f"{status.getPath().toString()} {status.getModificationTime()} {size(spark, path)}"
     return hashlib.sha256(facts.encode()).hexdigest()[:16]
 
 
