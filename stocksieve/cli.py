@@ -36,7 +36,9 @@ _PARAMETERS = {
     "run_id": {"help": "name of the run; by default it is derived from the input"},
     "cutoffs": {"type": _instant, "nargs": "*", "help": "export times that divide the loads"},
     "jdbc": {"type": _json_file, "help": "JSON file with Spark's JDBC options"},
-    "rows_per_commit": {"type": int},
+    "threshold": {"type": float, "help": "least similarity, above 0 and up to 1 (%(default)s)"},
+    "min_neighbours": {"type": int, "help": "similar rows that make a core row (%(default)s)"},
+    "rows_per_commit": {"type": int, "help": "rows that a stop may cost (%(default)s)"},
 }
 
 

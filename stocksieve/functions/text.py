@@ -69,6 +69,11 @@ def canonical_key(text: Column | str) -> Column:
     return F.nullif(order_free_key(unify_separators(normalize(text)), ","), F.lit(""))
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes to shuffle in place of a long text that only needs to be told from others."""
+    return F.unhex(F.md5(text))
+
+
 def header_form(header: Column | str) -> Column:
     """A column header as lower-case ASCII words; '' for null."""
     words = F.trim(F.regexp_replace(to_ascii(F.lower(header)), "[^a-z0-9]+", " "))

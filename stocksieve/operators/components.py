@@ -30,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     parents = []
     for seed in count():
-        found = both_directions(edges).hint("rebalance", "node")
-        found = found.mapInArrow(partial(local_roots, seed=seed), "node bigint, root bigint")
+        # Sorted, a task that is run again after a lost executor gives the very same roots.
+        placed = both_directions(edges).hint("rebalance", "node")
+        placed = placed.sortWithinPartitions("node", "neighbour")
+        found = placed.mapInArrow(partial(local_roots, seed=seed), "node bigint, root bigint")
         # A node has at most one root per partition.
         roots = materialize(found.groupBy("node").agg(F.collect_set("root").alias("roots")))
         parent = F.array_min("roots").alias("component")

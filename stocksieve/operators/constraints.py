@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.functions.measures import as_rows, names_where
+from stocksieve.functions.text import digest
 from stocksieve.operators.duplicates import repeated_keys
 from stocksieve.operators.joins import attach, constant_rows, flag_members
 from stocksieve.sources import schemas
@@ -86,8 +88,9 @@ def _checks(table: str, rules: TableRules) -> dict[str, list[dict]]:
         return {"rule": rule, "subject": f"{table}.{'+'.join(columns)}", **facts}
 
     def combined(columns: tuple[str, ...]) -> Column:
-        parts = [F.col(name).cast("string") for name in columns]
-        return F.when(F.isnotnull(F.concat(*parts)), F.array(*parts))
+        """The rule and the row's values as one key. Only the last column may be free text."""
+        values = F.concat_ws(" ", F.lit(f"{table} {columns}"), *columns)
+        return F.when(reduce(and_, map(F.isnotnull, columns)), digest(values))
 
     return {
         "unique": [check("unique", *columns, value=combined(columns)) for columns in rules.unique],
@@ -121,14 +124,13 @@ def master_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     values = rows_to_check("unique")
-    repeated = repeated_keys(values, "value", ["subject"])
-    parents = sorted({parent for rules in MASTER_RULES.values() for parent in rules.parents.values()})
+    parents = sorted({name for rules in MASTER_RULES.values() for name in rules.parents.values()})
     ids = _union(
         tables[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("parent_id"))
         for parent in parents
     )
     offending = [
-        attach(values, repeated, ["subject", "value"], "semi"),
+        attach(values, repeated_keys(values, "value", ()), "value", "semi"),
         attach(rows_to_check("reference"), ids, ["parent", "parent_id"], "anti"),
         rows_to_check("local").where("broken"),
     ]

@@ -1,17 +1,17 @@
 """Descriptions that repeat, whatever the order of their pieces.
 
 Placeholder texts make some keys very frequent. So group facts are always aggregated first and
-joined back to the rows; no window runs over a key's rows.
+joined back to the rows; no window runs over a key's rows. Keys travel as digests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.functions.codes import usable_code
 from stocksieve.functions.measures import most_frequent, percent, total
-from stocksieve.functions.text import canonical_key, is_filled, order_free_key
+from stocksieve.functions.text import canonical_key, digest, is_filled, order_free_key
 from stocksieve.operators.components import connected_components
 from stocksieve.operators.joins import attach, constant_rows
 from stocksieve.operators.ordering import number_rows
@@ -27,15 +27,22 @@ def repeated_keys(rows: DataFrame, key: str, scope: Sequence[str], *measures: Co
     return groups.where(F.col("n_rows") > 1)
 
 
+def _measure_repeats(
+    catalog: DataFrame, keys: Mapping[str, Column], scope: Sequence[str], measure: Column
+) -> DataFrame:
+    """Add a column per named key: ``measure`` over the rows that share it, null if none does."""
+    rows = keyed = catalog.withColumns({f"_{name}": digest(key) for name, key in keys.items()})
+    for name in keys:
+        repeated = repeated_keys(keyed, f"_{name}", scope, measure.alias(name)).drop("n_rows")
+        rows = attach(rows, repeated, [f"_{name}", *scope]).drop(f"_{name}")
+    return rows
+
+
 def flag_duplicates(catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add a flag per description field: whether another row of the scope has the same pieces."""
-    flagged = catalog
-    for field, flag in DUPLICATE_FLAGS.items():
-        key = order_free_key(field)
-        repeated = repeated_keys(catalog.withColumn("_key", key), "_key", scope)
-        flagged = attach(flagged.withColumn("_key", key), repeated, [*scope, "_key"])
-        flagged = flagged.withColumn(flag, F.isnotnull("n_rows")).drop("_key", "n_rows")
-    return flagged
+    keys = {flag: order_free_key(field) for field, flag in DUPLICATE_FLAGS.items()}
+    flagged = _measure_repeats(catalog, keys, scope, F.lit(True))
+    return flagged.fillna(False, list(keys))
 
 
 def duplicate_list(catalog: DataFrame, field: str) -> DataFrame:
@@ -44,13 +51,14 @@ def duplicate_list(catalog: DataFrame, field: str) -> DataFrame:
         "row_id", F.col(field).alias("description"), order_free_key(field).alias("key")
     )
     codes = number_rows(repeated_keys(keyed, "key", ()).select("key"), "duplicate_code", 1, ["key"])
+    keyed, codes = (rows.withColumn("key", digest("key")) for rows in (keyed, codes))
     return attach(keyed, codes, "key", "inner").select("row_id", "duplicate_code", "description")
 
 
 def summarize(catalog: DataFrame, separators: Sequence[str]) -> DataFrame:
     """Per description field and separator, how many rows repeat and how many keys are left."""
     variants = [(field, separator) for field in DESCRIPTION_FIELDS for separator in separators]
-    keys = F.array(*[order_free_key(field, separator) for field, separator in variants])
+    keys = F.array(*[digest(order_free_key(field, separator)) for field, separator in variants])
     n, keyed = F.col("count"), F.isnotnull("key")
     sums = (
         catalog.select(F.posexplode(keys).alias("variant", "key"))
@@ -89,14 +97,9 @@ def families(catalog: DataFrame) -> DataFrame:
     Each repeated key is one node, named by its lowest row_id, and a row is at most one edge,
     between its two keys. The graph is therefore no larger than the table.
     """
-    nodes = catalog
-    for field in DESCRIPTION_FIELDS:
-        key = F.when(is_filled(field), order_free_key(field))
-        node = F.min("row_id").alias(f"{field}_node")
-        repeated = repeated_keys(catalog.withColumn("key", key), "key", ["catalog_name"], node)
-        nodes = attach(nodes.withColumn("key", key), repeated, ["catalog_name", "key"])
-        nodes = nodes.drop("n_rows")
-    long, short = (F.col(f"{field}_node") for field in DESCRIPTION_FIELDS)
+    keys = {f"{f}_node": F.when(is_filled(f), order_free_key(f)) for f in DESCRIPTION_FIELDS}
+    nodes = _measure_repeats(catalog, keys, ["catalog_name"], F.min("row_id"))
+    long, short = map(F.col, keys)
     nodes = nodes.select("row_id", long, short, F.coalesce(long, short).alias("node"))
     nodes = materialize(nodes.where(F.isnotnull("node")))
 
@@ -112,11 +115,11 @@ def families(catalog: DataFrame) -> DataFrame:
 
 def choose_survivors(scored: DataFrame) -> DataFrame:
     """Per row, the best-scored row of its catalogue with the same canonical long description."""
-    key = canonical_key("desc_larga").alias("key")
+    key = digest(canonical_key("desc_larga")).alias("key")
     keyed = materialize(scored.select("row_id", "catalog_name", "puntaje_calidad", key))
     best = F.min_by("row_id", F.struct(F.negative("puntaje_calidad"), "row_id")).alias("best")
     groups = repeated_keys(keyed, "key", ["catalog_name"], best)
-    return attach(keyed, groups, ["catalog_name", "key"]).select(
+    return attach(keyed, groups, ["key", "catalog_name"]).select(
         "row_id",
         F.coalesce("best", "row_id").alias("survivor_id"),
         F.coalesce("n_rows", F.lit(1)).alias("group_size"),
@@ -152,7 +155,7 @@ def master_coverage(catalog: DataFrame, materials: DataFrame) -> DataFrame:
     stocked = catalog.select("catalog_name", canonical_key("desc_larga").alias("key"))
     validated = materials.select(F.lit(None), canonical_key("description_final"))
     # A key has one row per catalogue that holds it, and one, unnamed, for the master.
-    holdings = materialize(stocked.union(validated).distinct())
+    holdings = materialize(stocked.union(validated).withColumn("key", digest("key")).distinct())
     shared = repeated_keys(
         holdings,
         "key",

@@ -34,7 +34,7 @@ def _vectors(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _members(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    return attach(rows, texts.select("text", "text_id"), "text").select("row_id", "text_id")
+    return tfidf.to_rows(rows, texts.select("text_key", "text_id")).select("row_id", "text_id")
 
 
 def _groups(vectors: DataFrame, components: DataFrame) -> DataFrame:

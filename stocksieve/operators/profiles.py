@@ -160,9 +160,8 @@ def label_histogram(catalog: DataFrame) -> DataFrame:
     """Products by their number of distinct labels; empty buckets are shown too."""
     counts = _product_labels(catalog).groupBy("producto").agg(F.count("label").alias("n_labels"))
     bucket = F.least("n_labels", F.lit(MANY_LABELS))
-    return counts.agg(
-        as_rows(
-            {"bucket": f"{n}+" if n == MANY_LABELS else f"{n}", "n_products": F.count_if(bucket == n)}
-            for n in range(MANY_LABELS + 1)
-        )
+    names = [*map(str, range(MANY_LABELS)), f"{MANY_LABELS}+"]
+    lines = as_rows(
+        {"bucket": name, "n_products": F.count_if(bucket == n)} for n, name in enumerate(names)
     )
+    return counts.agg(lines)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.descriptions import description
-from stocksieve.functions.text import words
+from stocksieve.functions.text import digest, words
+from stocksieve.operators.joins import attach
 from stocksieve.operators.kernels import build_vectors, list_weights, sum_by_term
 from stocksieve.operators.ordering import partition_of
 from stocksieve.session import materialize, spread
@@ -75,9 +76,18 @@ def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
 
 
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
-    """Prepare distinct ``texts`` for the functions below, which read them more than once."""
+    """Prepare distinct ``texts`` for the functions below. A ``text_key`` replaces the text."""
     hashed = with_terms(spread(texts, "text_id"), word_pairs, scope)
-    return _into_blocks(hashed, F.xxhash64(*scope, F.lit(_MARKER)))
+    keyed = hashed.withColumn("text_key", digest("text")).drop("text")
+    return _into_blocks(keyed, F.xxhash64(*scope, F.lit(_MARKER)))
+
+
+def to_rows(
+    rows: DataFrame, findings: DataFrame, how: str = "left", scope: Sequence[str] = ()
+) -> DataFrame:
+    """Give ``rows`` with a ``text`` the ``findings`` that are listed under its ``text_key``."""
+    keyed = rows.withColumn("text_key", digest("text"))
+    return attach(keyed, findings, ["text_key", *scope], how, nulls_match=True).drop("text_key")
 
 
 def has_terms() -> Column:

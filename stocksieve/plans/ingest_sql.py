@@ -60,7 +60,9 @@ def _normalized(fields: tuple[str, ...]) -> str:
     return ", ".join(f"{sql.normalize(f, f in DESCRIPTION_FIELDS)} AS {f}" for f in fields)
 
 
-CLEANED_SHEET_ROWS = f"SELECT sheet_id, row_no, {_normalized(_SHEET_FIELDS)} FROM ({RAW_SHEET_ROWS})"
+CLEANED_SHEET_ROWS = f"""
+SELECT sheet_id, row_no, {_normalized(_SHEET_FIELDS)} FROM ({RAW_SHEET_ROWS})
+"""
 
 TEMPLATE_SHEET_LOAD = f"""
 WITH sheets AS (

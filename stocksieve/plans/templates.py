@@ -47,14 +47,12 @@ def collation_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_master(template_rows: DataFrame) -> dict[str, DataFrame | Output]:
     """Everything that the first load of a template list stores, by table name."""
     settled = templates.settle(template_rows)
-    numbered = {
-        "codes": (templates.codes(settled), ["row_id"]),
-        "attributes": (templates.characteristics(settled), ["code_v26", "name"]),
+    with_ids = partial(number_rows, name="id", start=1)
+    numbering = {
+        "codes": lambda: with_ids(templates.codes(settled), order=["row_id"]),
+        "attributes": lambda: with_ids(templates.characteristics(settled)),
     }
-    codes, attributes = run_together(
-        template_rows.sparkSession,
-        {key: partial(number_rows, rows, "id", 1, order) for key, (rows, order) in numbered.items()},
-    ).values()
+    codes, attributes = run_together(template_rows.sparkSession, numbering).values()
     attributes = attach(attributes, loading.code_ids(codes), "code_v26", "inner")
     mappings = attach(templates.mappings(settled), loading.code_ids(codes), "code_v26", "inner")
     exports = {
@@ -75,7 +73,7 @@ def _first_master(template_rows: DataFrame) -> dict[str, DataFrame | Output]:
 def _list_master(store: Store) -> DataFrame:
     """The rows of the three loaded tables in one listing, each under its current code."""
     codes = store.read("unspsc_codes").withColumnRenamed("product_name", "name")
-    listing = codes.select(F.lit("unspsc_codes").alias("table_name"), "code_v26", "code_v14", "name")
+    listing = codes.withColumn("table_name", F.lit("unspsc_codes"))
     for name in ("code_mappings", "characteristics"):
         rows = attach(store.read(name), loading.code_ids(codes), "unspsc_code_id", "inner")
         rows = rows.withColumn("table_name", F.lit(name))

@@ -9,6 +9,9 @@ from stocksieve import session
 from stocksieve.sources import files
 from stocksieve.sources.schemas import TABLES, ddl
 
+# A backlog is worked off in batches of this size, so that a stop loses minutes, not days.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
@@ -61,8 +64,12 @@ def stream_table(
     """Read a table as a stream of its files, with the declared schema."""
     path = table_path(data_dir, name)
     files.require(spark, path)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    # By default the source ignores files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source accepts a single file only when it is named by a pattern.
     return reader.parquet(table_path(files.literal(str(data_dir)), f"{{{name}}}"))

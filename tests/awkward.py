@@ -17,9 +17,18 @@ TIMES = [
 BLANKS = [None, "", " ", "\t", "\xa0", "\N{ZERO WIDTH SPACE}"]
 CATALOGS = ["a.xlsx", "A.xlsx", "", "x/y=z [1]*.xlsx", "007"]
 CODES = ["10", "11", "12", "13", "14", "010", "", "9" * 17]
-DIRTY_CODES = [*CODES, *CODES, *BLANKS, "10.0", " 11.0 ", "12 .0", "1.05", "1..00", ".0", "20", "21"]
-NAMES = ["Color", "color", "Diámetro", "Dia\N{COMBINING ACUTE ACCENT}metro", "DIAMETRO", "Peso", "Peso (neto)", "", "n" * 101]
-VALUES = [*BLANKS, "rojo", "ROJO", "2,5 kg", "3:1", "*", "(", "o", "peso", "Diámetro", "n" * 40, "v" * 256]
+DIRTY_CODES = [
+    *[*CODES, *CODES, *BLANKS],
+    *["10.0", " 11.0 ", "12 .0", "1.05", "1..00", ".0", "20", "21"],
+]
+NAMES = [
+    *["Color", "color", "Diámetro", "Dia\N{COMBINING ACUTE ACCENT}metro", "DIAMETRO"],
+    *["Peso", "Peso (neto)", "", "n" * 101],
+]
+VALUES = [
+    *BLANKS,
+    *["rojo", "ROJO", "2,5 kg", "3:1", "*", "(", "o", "peso", "Diámetro", "n" * 40, "v" * 256],
+]
 PRODUCTS = ["Válvula de bola", "VALVULA DE BOLA", "Tubo", "Piñón 1½", "ﬁltro™", "泵 水泵"]
 ODD_TEXTS = [
     *BLANKS,
@@ -124,7 +133,8 @@ class Awkward(random.Random):
         pairs[0]["characteristic_id"] = pairs[1]["characteristic_id"]
         known = material | {"description_hash": hashes[:30], "description_final": texts[:70]}
         materials = self.rows(90, "id", unspsc_code_id=code_ids[-4:], **known)
-        handed_in = self.rows(70, **material) + self.rows(3, **material | {"description_hash": [None]})
+        handed_in = self.rows(70, **material)
+        handed_in += self.rows(3, **material | {"description_hash": [None]})
         attributes = self.rows(
             400, name=[*NAMES, None], value=VALUES, hierarchy_level=[*levels, None], staged_at=TIMES
         )

@@ -35,12 +35,14 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def add_file(data_dir: Path | str, name: str, rows: Sequence[dict] | pa.Table) -> None:
-    """Add one Parquet file to a table of a data folder."""
+def add_file(data_dir: Path | str, name: str, rows: Sequence[dict] | pa.Table) -> Path:
+    """Add one Parquet file to a table of a data folder, and return its path."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{uuid.uuid4().hex}.parquet")
+    file = folder / f"part-{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, file)
+    return file
 
 
 def make_data_dir(folder: Path, **tables: Sequence[dict]) -> str:

@@ -82,7 +82,8 @@ def test_the_classifier_predicts_catalogue_codes_from_the_master(spark, small_di
     master = matching.master_texts(read_table(spark, small_dir, "validated_materials"))
     classes = {row.codigo for row in master.collect()}
     predicted = tuples(coding.code_classifier(spark, small_dir, out_dir))
-    assert all((code in classes and 0 < sure < 1) or code is sure is None for _, code, sure in predicted)
+    for _, code, sure in predicted:
+        assert (code in classes and 0 < sure < 1) or code is sure is None
 
     by_confidence = sorted(predicted, key=lambda row: row[2] or 0)
     right = [c == rows[i]["codigo"] for i, c, _ in by_confidence if rows[i]["codigo"] in classes]
@@ -111,7 +112,8 @@ def test_distinct_counts_are_close(spark, request, data):
 def test_frequent_values_are_found_among_more_than_the_sketch_tracks(spark):
     n_rows = 400_000
     value = "case when id % 3 = 0 then '' when id % 1000 < 3 then string(id % 1000 div 2) end"
-    rows = spark.range(n_rows).selectExpr(f"coalesce({value}, 'raro ' || id) as a", "string(null) as b")
+    columns = f"coalesce({value}, 'raro ' || id) as a", "string(null) as b"
+    rows = spark.range(n_rows).selectExpr(*columns)
     true = dict(rows.groupBy("a").count().where("count > 1").collect())
     found = {value: n for _, value, n in tuples(sketches.frequent_values(rows, ["a", "b"], 1000))}
     assert {value for value, n in true.items() if n >= n_rows / 1000} <= set(found) <= set(true)

@@ -84,7 +84,8 @@ def test_approximate_groups_lie_inside_true_ones(spark, request, small_dir, limi
         request.getfixturevalue("small_limits")
     true = {row[0]: row[1] for row in tuples(run_sql(small_dir, grouping_sql.SIMILAR_CLUSTERS))}
     found = dict(tuples(grouping.approx_similar_clusters(spark, small_dir)))
-    assert all(true[row] == true[head] and found[head] == head <= row for row, head in found.items())
+    for row, head in found.items():
+        assert true[row] == true[head] and found[head] == head <= row
     assert min(Counter(found.values()).values()) >= 2
     merges = [len(groups) - len(set(groups.values())) for groups in (found, true)]
     assert merges[0] >= 0.95 * merges[1]

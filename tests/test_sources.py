@@ -61,8 +61,8 @@ def test_a_malformed_csv_line_fails(spark, tmp_path):
 def test_commits_append_and_replace(spark, tmp_path):
     folder = str(tmp_path / "results [new] 100%")
     for n in range(5):
-        rows = spark.range(n, n + 1)
-        Store(spark, folder).commit(replace={"last": rows}, append={"all": rows}, step="s", number=n)
+        rows, store = spark.range(n, n + 1), Store(spark, folder)
+        store.commit(replace={"last": rows}, append={"all": rows}, step="s", number=n)
     store = Store(spark, folder)
     assert store.tables() == ["all", "last"]
     assert tuples(store.read("last")) == tuples(store.last_written("all")) == [(4,)]

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, across stops and restarts."""
 
+import os
 import random
 
 import pytest
@@ -89,3 +90,13 @@ def test_rows_without_a_hash_are_set_aside(spark, awkward_dir, awkward_tables, o
     master.stream_master_update(spark, awkward_dir, out_dir)
     expected = sum(row["description_hash"] is None for row in awkward_tables["staged_materials"])
     assert Store(spark, out_dir).read("rows_without_hash").count() == expected > 0
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, awkward_tables, tmp_path, out_dir):
+    rows = awkward_tables["catalog_rows"]
+    data_dir = make_data_dir(tmp_path / "data", catalog_rows=rows[::2])
+    catalog.stream_daily_completeness(spark, data_dir, out_dir)
+
+    os.utime(add_file(data_dir, "catalog_rows", rows[1::2]), (10**9, 10**9))
+    days = catalog.stream_daily_completeness(spark, data_dir, out_dir)
+    assert_same_rows(days, run_sql(data_dir, catalog_sql.DAILY_COMPLETENESS))
