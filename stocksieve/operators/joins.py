@@ -48,9 +48,14 @@ def constant_rows(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> D
     return spark.createDataFrame(pa.table(list(map(list, cells)), names=columns.split(", ")))
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a table of that many narrow rows may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def sized(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Mark a counted table of narrow rows for a broadcast if it is short, else for a shuffle."""
-    return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(n_rows) else lookup.hint("merge")
 
 
 def join_containing(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:

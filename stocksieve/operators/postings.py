@@ -1,10 +1,12 @@
 """Postings, the (term, text_id) rows through which texts meet, and how their work is divided."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.measures import total
-from stocksieve.operators.joins import sized
+from stocksieve.operators.joins import fits_broadcast, sized
 from stocksieve.session import materialize
 
 
@@ -20,9 +22,11 @@ def explode_prefixes(vectors: DataFrame, floor: Column | float) -> DataFrame:
     return placed.withColumn("term", F.get("terms", "place"))
 
 
-def leaders(postings: DataFrame, strength: Column, count: int) -> DataFrame:
-    """The ``count`` strongest postings of each term. Spark limits them before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("term").orderBy(strength.desc(), "text_id"))
+def leaders(
+    postings: DataFrame, strength: Column, count: int, of: Sequence[str] = ("term",)
+) -> DataFrame:
+    """The ``count`` strongest postings ``of`` each term. Spark limits them before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*of).orderBy(strength.desc(), "text_id"))
     return postings.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
@@ -32,39 +36,58 @@ class Grid:
     A short term is one tile. The postings of a long term are cut into strips of about ``size``
     on either side, and every pair of strips is a tile. So no task gets an unbounded share of a
     term's work, and any two postings of the term still meet exactly once.
+
+    A pair matters only if the product of its two ``rest`` values reaches the ``floor`` of its
+    left posting. Postings without such a partner are dropped before the shuffle: those of long
+    terms always, and the others too if the sides share few terms, as when one is a small batch.
+    ``n_postings`` and ``n_pairs`` tell the size of the work before that.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, size: int):
-        sides = left.select("term", F.lit(True).alias("is_left"))
-        sides = sides.union(right.select("term", F.lit(False)))
+        sides = left.selectExpr("term", "floor / rest AS need", "NULL AS offer")
+        sides = sides.union(right.selectExpr("term", "NULL", "rest"))
         counts = sides.groupBy("term").agg(
-            F.count_if("is_left").alias("_n_left"), F.count_if(~F.col("is_left")).alias("_n_right")
+            F.count("need").alias("_n_left"),
+            F.count("offer").alias("_n_right"),
+            F.min("need").alias("_least_need"),
+            F.max("offer").alias("_best_offer"),
         )
-        long_terms = materialize(counts.where(F.greatest("_n_left", "_n_right") > size))
-        pairs = total(F.expr("double(_n_left) * _n_right"))
-        n_terms, self.n_long_pairs = long_terms.agg(F.count("*"), pairs).first()
-        self._long_terms = sized(long_terms, n_terms) if n_terms else None
+        is_long = F.greatest("_n_left", "_n_right") > size
+        terms = materialize(counts.where(is_long | F.expr("_least_need <= _best_offer")))
+        n_terms, n_long, self.n_postings, self.n_pairs = terms.agg(
+            F.count("*"),
+            F.count_if(is_long),
+            total(F.expr("_n_left + _n_right")),
+            total(F.expr("double(_n_left) * _n_right")),
+        ).first()
+        if fits_broadcast(n_terms):
+            self._terms, self._how = F.broadcast(terms), "inner"
+        else:
+            self._terms, self._how = sized(terms.where(is_long), n_long), "left"
         self._size = size
 
     def tile(
         self, left: DataFrame, right: DataFrame, cut_right: bool = True
     ) -> tuple[DataFrame, DataFrame]:
         """Copy each posting to its tiles. Pass ``cut_right=False`` if that side is short."""
-        if self._long_terms is None:
-            return left.withColumn("tile", F.col("term")), right.withColumn("tile", F.col("term"))
         n_left = F.ceil(F.coalesce("_n_left", F.lit(1)) / self._size)
         n_right = F.ceil(F.coalesce("_n_right", F.lit(1)) / self._size) if cut_right else F.lit(1)
 
-        def copy(postings: DataFrame, n_own: Column, n_other: Column, *cell: str) -> DataFrame:
-            return (
-                postings.join(self._long_terms, "term", "left")
-                .where(n_other > 0)
-                .withColumn("_own", F.pmod(F.xxhash64("text_id"), n_own))
-                .withColumn("_other", F.explode(F.sequence(F.lit(0), n_other.cast("bigint") - 1)))
-                .select(F.xxhash64("term", *cell).alias("tile"), *postings.columns)
-            )
+        def one_of(n_strips: Column) -> Column:
+            return F.pmod(F.xxhash64("text_id"), n_strips)
+
+        def each_of(n_strips: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), n_strips.cast("bigint") - 1))
+
+        return (
+            self._place(left, "floor / rest <= _best_offer", one_of(n_left), each_of(n_right)),
+            self._place(right, "rest >= _least_need", each_of(n_left), one_of(n_right)),
+        )
 
+    def _place(self, postings: DataFrame, useful: str, row: Column, column: Column) -> DataFrame:
         return (
-            copy(left, n_left, n_right, "_own", "_other"),
-            copy(right, n_right, n_left, "_other", "_own"),
+            postings.join(self._terms, "term", self._how)
+            .where(f"_n_left IS NULL OR {useful}")
+            .select(*postings.columns, row.alias("_row"), column.alias("_column"))
+            .select(*postings.columns, F.xxhash64("term", "_row", "_column").alias("tile"))
         )

@@ -55,6 +55,7 @@ def _shared_mass(own: str, other: str) -> str:
 def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
     """(left_id, right_id, tile) for postings of one term whose texts may reach ``threshold``."""
     if tiled:
+        left = left.withColumn("floor", F.lit(threshold))
         left, right = Grid(left, right, TILE_POSTINGS).tile(left, right)
     key = "tile" if tiled else "term"
     condition = F.expr(
@@ -112,11 +113,6 @@ def verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """(left_id, right_id, similarity) of every two ``vectors`` that reach ``threshold``."""
-    return verify(candidates(post(vectors, threshold), threshold), vectors, threshold)
-
-
 def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The postings of terms that are cheap to search in full, and those of the others, if any.
 
@@ -131,6 +127,15 @@ def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return attach(postings, terms, "term", "anti"), crowded
 
 
+def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(left_id, right_id, similarity) of every two ``vectors`` that reach ``threshold``."""
+    calm, crowded = split_crowded(post(vectors, threshold))
+    likely = candidates(calm, threshold, tiled=False)
+    if crowded is not None:
+        likely = likely.union(candidates(crowded, threshold))
+    return verify(likely, vectors, threshold)
+
+
 def search_unless_negligible(
     search: Callable[[Column], DataFrame], count_news: Callable[[DataFrame], int], allowance: float
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stocksieve.operators import clustering, nearest, similarity, tfidf
+from stocksieve.operators import clustering, joins, nearest, similarity, tfidf
 from stocksieve.plans import coding, coding_sql, grouping, grouping_sql
 from tests.support import assert_same_rows, run_sql, settings, tuples
 
@@ -32,6 +32,7 @@ def small_limits(spark, monkeypatch):
     monkeypatch.setattr(clustering, "LEADERS", 1)
     monkeypatch.setattr(nearest, "SCOUTED_CANDIDATES", 1)
     monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_CORE", 0)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(tfidf, "BLOCK_BITS", 13)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
         yield
@@ -44,6 +45,13 @@ def test_results_do_not_depend_on_the_limits(spark, request, small_limits, job,
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("job", [grouping.similar_description_pairs, coding.code_suggestion_top3])
+def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, small_limits, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+
+
 def near_copies(spark, size, n_words):
     """One family of texts that differ only in a serial number, among twice as many others."""
     family = " ".join(f"palabra{n}" for n in range(n_words))
