@@ -32,9 +32,9 @@ def _pick(rows: DataFrame, keys: Sequence[str], choose, order) -> DataFrame:
     return picked.select(*keys, "_row.*")
 
 
-def partition_of(place: Column | str) -> Column:
-    """The partition in which ``monotonically_increasing_id`` gave out ``place``."""
-    return F.shiftright(place, _POSITION_BITS).cast("int")
+def position_of(place: Column) -> Column:
+    """A row's position in its partition, given its ``monotonically_increasing_id``."""
+    return place.bitwiseAND((1 << _POSITION_BITS) - 1)
 
 
 def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = ()) -> DataFrame:
@@ -46,12 +46,11 @@ def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = (
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    partition = partition_of("_place")
-    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
-    return placed.withColumn(name, first + position).drop("_place")
+    return placed.withColumn(name, first + position_of(F.col("_place"))).drop("_place")
 
 
 def assign_ids(rows: DataFrame, *taken: DataFrame, order: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from stocksieve.functions.descriptions import description
 from stocksieve.functions.text import digest, words
 from stocksieve.operators.joins import attach
 from stocksieve.operators.kernels import build_vectors, list_weights, sum_by_term
-from stocksieve.operators.ordering import partition_of
+from stocksieve.operators.ordering import position_of
 from stocksieve.session import materialize, spread
 
 _VECTOR_COLUMNS = (
@@ -29,6 +29,8 @@ _VECTOR_COLUMNS = (
 # A block holds at most 2 ** 21 term occurrences of texts of like length.
 BLOCK_BITS = 21
 _SHORT_TEXT_TERMS = 128
+# Partitions number their blocks this far apart. A prime deals them evenly over any tasks.
+_BLOCK_STRIDE = 1021
 # No text has this term of its own, as it is not a word.
 _MARKER = "?"
 
@@ -68,11 +70,12 @@ def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
     size of the corpus.
     """
     marked = texts.withColumn("terms", F.concat(F.array(marker), "terms"))
-    # Neighbours form a block, named by its first place: the longer the texts, the fewer of them.
+    # Neighbours form a block: the longer the texts, the fewer of them.
     length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
-    run = F.call_function("shiftright", F.monotonically_increasing_id(), row_bits)
-    return materialize(marked.withColumn("block", F.call_function("shiftleft", run, row_bits)))
+    run = F.call_function("shiftright", position_of(F.monotonically_increasing_id()), row_bits)
+    block = (F.spark_partition_id() * _BLOCK_STRIDE + run).cast("int")
+    return materialize(marked.withColumn("block", block))
 
 
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
@@ -128,15 +131,14 @@ def stored_statistics(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
 
 
 def _per_block(texts: DataFrame, statistics: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-    """Run ``kernel`` on each block with its statistics, keeping the even spread of the texts."""
-    n_partitions = texts.rdd.getNumPartitions() or 1
+    """Run ``kernel`` on each block with its statistics, in whole waves of evenly loaded tasks."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(texts.rdd.getNumPartitions() // cores, 1) * cores
 
-    def at_home(rows: DataFrame, block: str, home: str) -> GroupedData:
-        placed = rows.withColumnRenamed("block", block).withColumn(home, partition_of(block))
-        return placed.repartitionById(n_partitions, home).groupBy(home, block)
+    def dealt(rows: DataFrame, block: str) -> GroupedData:
+        return rows.withColumnRenamed("block", block).repartitionById(n_tasks, block).groupBy(block)
 
-    both = at_home(texts, "block", "home").cogroup(at_home(statistics, "of_block", "to_home"))
-    return both.applyInArrow(kernel, schema)
+    return dealt(texts, "block").cogroup(dealt(statistics, "of_block")).applyInArrow(kernel, schema)
 
 
 def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFrame:

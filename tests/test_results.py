@@ -1,5 +1,7 @@
 """Every job with a fixed result equals its DuckDB statement, on sample, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stocksieve.plans import (
@@ -118,13 +120,29 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected jobs, started a few at a time, as one alone leaves most cores idle."""
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_job_equals_its_statement
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(job, data): pool.submit(run, job, request.getfixturevalue(data)) for job, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
-def test_job_equals_its_statement(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, STATEMENTS[job])
+def test_job_equals_its_statement(runs, request, job, data):
+    expected = run_sql(request.getfixturevalue(data), STATEMENTS[job])
     assert len(expected) or data == "empty_dir"
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(runs[job, data].result(), expected)
 
 
 @pytest.mark.parametrize(
