@@ -223,7 +223,8 @@ def _arrange(postings: pa.Table) -> pa.Table:
     }
     for name, values in keys.items():
         postings = postings.append_column(name, [values])
-    return postings.sort_by([(name, "ascending") for name in keys])
+    # With all ties settled, a task that is run again reports the very same rows.
+    return postings.sort_by([(name, "ascending") for name in (*keys, "text_id", "tile")])
 
 
 def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:

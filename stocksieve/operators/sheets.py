@@ -14,6 +14,7 @@ from stocksieve.functions.measures import first_where, names_where, percent
 from stocksieve.functions.text import header_form
 from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import number_rows
+from stocksieve.sources.tables import require_columns
 
 ROW_KEY = ("sheet_id", "row_no")
 
@@ -115,6 +116,20 @@ def as_catalog(sheet_rows: DataFrame) -> DataFrame:
     return numbered.withColumn("codigo", product_code("producto"))
 
 
+def name_cells(headers: Sequence[str | None], lines: DataFrame, source: str) -> DataFrame:
+    """The catalogue fields of ``lines`` of cells that all stand under the same free ``headers``."""
+    header_row = lines.sparkSession.range(1).select(
+        F.col("id").alias("sheet_id"),
+        F.lit(1).alias("row_no"),
+        F.lit(list(headers)).cast("array<string>").alias("cells"),
+    )
+    layout = catalog_layouts(header_row).first()
+    require_columns([field for field in SHEET_FIELDS if layout[field]], REQUIRED_FIELDS, source)
+    positions = {field: F.lit(layout[field]).cast("int") for field in SHEET_FIELDS}
+    fields = lines.select(*[F.try_element_at("cells", at).alias(f) for f, at in positions.items()])
+    return fields.withColumn("codigo", product_code("producto"))
+
+
 def validate(sheet_rows: DataFrame, layouts: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per sheet: its layout, whether it is ``accepted``, and its rows before and after cleaning."""
     is_data = F.col("row_no") > 1

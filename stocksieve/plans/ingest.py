@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksieve.functions.codes import clean_code
 from stocksieve.operators import cleaning, language, profiles, sheets, templates, versions
+from stocksieve.operators.ordering import number_rows
 from stocksieve.session import materialize, run_together
-from stocksieve.sources.csv import read_csv
+from stocksieve.sources.csv import read_csv, read_csv_texts
 from stocksieve.sources.keyed import KeyedTable
 from stocksieve.sources.schemas import CATALOG_FIELDS, TABLES
 from stocksieve.sources.store import Output, Store
@@ -32,6 +34,24 @@ def workbook_import(spark: SparkSession, data_dir: str, workbooks: str) -> DataF
     return read_table(spark, data_dir, "sheet_rows")
 
 
+def csv_import(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
+    """Make the table ``catalog_rows`` from a CSV ``export`` with free headers, and return it.
+
+    The export is one file, or a folder of files with the same headers. These are mapped like
+    those of a worksheet, and the code is read from the product label. Nothing is overwritten.
+    """
+    fields = sheets.name_cells(*read_csv_texts(spark, export), source=export)
+    rows = number_rows(fields, "row_id", 1).withColumns(
+        {
+            "catalog_name": F.lit(PurePosixPath(export).name),
+            "exported_at": F.current_timestamp(),
+            "idioma": F.lit(None).cast("string"),
+        }
+    )
+    rows.select(*TABLES["catalog_rows"]).write.parquet(table_path(data_dir, "catalog_rows"))
+    return read_catalog(spark, data_dir)
+
+
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for every header cell of every worksheet, which catalogue field it is taken for."""
     return sheets.map_headers(read_table(spark, data_dir, "sheet_rows"))

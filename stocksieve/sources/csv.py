@@ -34,6 +34,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
+def read_csv_texts(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:
+    """The headers of a CSV file as they are written, and its lines as arrays of ``cells``."""
+    files.require(spark, path)
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    headers = list(reader.csv(files.literal(path), header=False).first() or [None])
+    names = [f"cell_{number}" for number in range(len(headers))]
+    lines = reader.csv(files.literal(path), ddl(dict.fromkeys(names, "string")), header=True)
+    return headers, lines.select(F.array(names).alias("cells"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve.operators.ordering import last_per_key
+from stocksieve.plans import ingest
 from stocksieve.sources import database
 from stocksieve.sources.csv import read_csv, write_csv
 from stocksieve.sources.keyed import KeyedTable, accumulate
@@ -58,6 +59,30 @@ def test_a_malformed_csv_line_fails(spark, tmp_path):
         read_csv(spark, str(tmp_path / "rows.csv"), COLUMNS).collect()
 
 
+def test_a_csv_export_with_free_headers_becomes_the_catalogue(spark, tmp_path, out_dir):
+    export = tmp_path / "planta.csv"
+    export.write_text(
+        "Producto,Código,DESC. CORTA,,Descripción Larga,Producto\n"
+        'x,007,Tubo,,"Tubo,\nlargo: 2",10 - Tubo\n'
+        ",008\n"
+    )
+    catalog = ingest.csv_import(spark, out_dir, str(export))
+    shown = catalog.select("row_id", "catalog_name", "material_id", "desc_larga", "codigo", "tipo")
+    assert tuples(shown) == [
+        (1, "planta.csv", "007", "Tubo,\nlargo: 2", "10", None),
+        (2, "planta.csv", "008", None, None, None),
+    ]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        ingest.csv_import(spark, out_dir, str(export))
+
+
+@pytest.mark.parametrize("content", ["Producto,Notas\n1,2\n", ""])
+def test_a_csv_export_without_descriptions_is_refused(spark, tmp_path, out_dir, content):
+    (tmp_path / "planta.csv").write_text(content)
+    with pytest.raises(MissingColumnsError, match="desc_larga, .*desc_corta"):
+        ingest.csv_import(spark, out_dir, str(tmp_path / "planta.csv"))
+
+
 def test_commits_append_and_replace(spark, tmp_path):
     folder = str(tmp_path / "results [new] 100%")
     for n in range(5):
