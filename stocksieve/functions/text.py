@@ -43,7 +43,7 @@ def to_ascii(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The form in which names compare equal regardless of case and accents."""
-    return F.lower(F.regexp_replace(_decompose(text, compatibility=False), r"\p{M}+", ""))
+    return F.lower(F.regexp_replace(_decompose(text, compatibility=False), r"\p{M}", ""))
 
 
 def normalize(text: Column | str) -> Column:

@@ -45,7 +45,8 @@ def predict(rows: DataFrame, clues: DataFrame) -> DataFrame:
     Confidence is the winner's share of all evidence, with one part reserved for doubt.
     """
     scores = (
-        attach(_explode_terms(rows, "row_id"), clues, "term", "inner")
+        _explode_terms(rows, "row_id")
+        .join(clues, "term")
         .groupBy("row_id", "codigo")
         .agg(F.sum("evidence").alias("score"))
     )
