@@ -12,8 +12,8 @@ from stocksieve.functions.text import fold
 from stocksieve.operators import tfidf
 from stocksieve.operators.joins import attach
 
-# A term says nothing about a code that holds less than this share of the term's materials.
-LEAST_SHARE = 0.1
+# Weaker clues are noise. It follows that a term points to at most ten codes.
+LEAST_STRENGTH = 0.1
 
 _EVIDENCE_UNIT = 1e-6
 
@@ -32,11 +32,10 @@ def learn(examples: DataFrame) -> DataFrame:
     of_code = examples.groupBy("codigo").agg(F.count("*").alias("n_code"))
     precision = F.col("count") / F.col("n_term")
     recall = F.col("count") / (F.col("n_code") + 1)
-    evidence = -F.log1p(-precision * F.sqrt(recall)) / _EVIDENCE_UNIT
-    telling = attach(together, of_term.hint("shuffle_hash"), "term").where(precision >= LEAST_SHARE)
-    return attach(telling, of_code, "codigo").select(
-        "term", "codigo", F.ceil(evidence).alias("evidence")
-    )
+    strength = precision * F.sqrt(recall)
+    evidence = F.ceil(-F.log1p(-strength) / _EVIDENCE_UNIT).alias("evidence")
+    counted = attach(attach(together, of_term.hint("merge"), "term"), of_code, "codigo")
+    return counted.where(strength >= LEAST_STRENGTH).select("term", "codigo", evidence)
 
 
 def predict(rows: DataFrame, clues: DataFrame) -> DataFrame:
