@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksieve import plans, streaming
 from stocksieve.operators.joins import constant_rows
-from stocksieve.session import build_session
+from stocksieve.session import build_session, size_shuffles
 from stocksieve.sources.store import Store
 from stocksieve.streaming.runner import Pace
 
@@ -97,6 +97,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(parser.parse_args(argv))
     given["pace"] = Pace(given.get("files_per_batch"), given.get("interval"))
     given["spark"] = SparkSession.getActiveSession() or build_session()
+    if "data_dir" in given:
+        size_shuffles(given["spark"], given["data_dir"])
 
     function = given["function"]
     result = function(**{name: given[name] for name in inspect.signature(function).parameters})

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,13 +17,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Terms fall into this many bands of like rarity, each with one 64-bit mask in a vector.
 BANDS = 8
 
-# Similarities are rounded to ten decimals, so that ties do not hang on the order of summation.
-_SIMILARITY_STEPS = 1e10
+# Similarities are rounded, so that ties do not hang on the order of summation.
+DECIMALS = 10
 # Added to squared norms, so that float error and rounding cannot make a bound too tight.
 _BOUND_MARGIN = 1e-6
 # Work is cut into steps of these sizes, which bound the memory that a task needs.
 _POSTINGS_PER_STEP = 64
 _TERMS_PER_STEP = 512
+_COLUMNS_PER_STEP = 1024
 _PRODUCTS_PER_STEP = 1 << 16
 _BYTES_PER_RUN = 1 << 26
 
@@ -59,17 +61,22 @@ class _Vectors:
         sizes = self.sizes[rows]
         return np.repeat(self.offsets[rows + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
-    def span(self, start: int, stop: int) -> slice:
-        """The elements of the rows from ``start`` to ``stop``."""
-        return slice(self.offsets[start], self.offsets[stop])
+    def products(self, left: slice, right: slice) -> np.ndarray:
+        """The matrix of dot products between two ranges of rows."""
+        columns = np.unique(self.terms[self._span(left)])
+        parts = np.array_split(columns, len(columns) // _COLUMNS_PER_STEP + 1)
+        return reduce(np.add, (self._dense(left, c) @ self._dense(right, c).T for c in parts))
 
-    def dense(self, start: int, stop: int, columns: np.ndarray) -> np.ndarray:
+    def _span(self, rows: slice) -> slice:
+        return slice(self.offsets[rows.start], self.offsets[rows.stop])
+
+    def _dense(self, rows: slice, columns: np.ndarray) -> np.ndarray:
         """Those rows as a matrix over the sorted terms ``columns``."""
-        span = self.span(start, stop)
+        span = self._span(rows)
         place = np.searchsorted(columns[:-1], self.terms[span])
         hit = columns[place] == self.terms[span]
-        matrix = np.zeros((stop - start, len(columns)))
-        matrix[self.row[span][hit] - start, place[hit]] = self.weights[span][hit]
+        matrix = np.zeros((rows.stop - rows.start, len(columns)))
+        matrix[self.row[span][hit] - rows.start, place[hit]] = self.weights[span][hit]
         return matrix
 
 
@@ -174,6 +181,7 @@ def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
     left, right = (pc.index_in(ids, ends["text_id"]).to_numpy() for ids in pairs.columns)
     vectors = _Vectors(ends)
 
+    # Every term of a pair's right vector is looked up among the terms of its left one.
     dots = np.zeros(len(pairs))
     steps = np.cumsum(vectors.sizes[right]) // _PRODUCTS_PER_STEP
     for step in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(steps)) + 1):
@@ -184,8 +192,7 @@ def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
         place = pc.index_in(vectors.terms[theirs] ^ left[step][pair], keys).fill_null(-1)
         products = vectors.weights[theirs] * np.append(vectors.weights[own], 0)[place.to_numpy()]
         dots[step] = np.bincount(pair, products, len(step))
-    rounded = np.rint(dots * _SIMILARITY_STEPS) / _SIMILARITY_STEPS
-    return pairs.append_column("similarity", [rounded])
+    return pairs.append_column("similarity", [dots.round(DECIMALS)])
 
 
 def search_tiles(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
@@ -227,7 +234,7 @@ def _arrange(postings: pa.Table) -> pa.Table:
     return postings.sort_by([(name, "ascending") for name in (*keys, "text_id", "tile")])
 
 
-def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[slice, slice]]:
     """Row ranges to multiply: some queries of a lot, and the candidates that they can reach."""
     lots, reach, asks = (_array(postings, name) for name in ("lot", "reach", "asks"))
     for first, end in pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(lots)]):
@@ -236,7 +243,7 @@ def _steps(postings: pa.Table, offsets: np.ndarray) -> Iterator[tuple[int, int,
             stop = min(np.searchsorted(offsets, offsets[start] + _TERMS_PER_STEP), end)
             reached = np.searchsorted(reach[first:first_query], reach[stop - 1], side="right")
             if reached:
-                yield start, stop, first, first + reached
+                yield slice(start, stop), slice(first, first + reached)
             start = stop
 
 
@@ -247,18 +254,17 @@ def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
     vectors = _Vectors(postings)
 
     found = []
-    for start, stop, first, last in _steps(postings, vectors.offsets):
-        columns = np.unique(vectors.terms[vectors.span(start, stop)])
+    for queries, candidates in _steps(postings, vectors.offsets):
         # With the candidates in id order, argmax settles ties for the lowest id.
-        by_id = np.argsort(ids[first:last])
-        queries = vectors.dense(start, stop, columns) * _SIMILARITY_STEPS
-        steps = queries @ vectors.dense(first, last, columns)[by_id].T
-        np.rint(steps, out=steps)
+        by_id = np.argsort(ids[candidates])
+        cosines = vectors.products(queries, candidates).take(by_id, axis=1)
+        cosines.round(DECIMALS, out=cosines)
+        offered = candidates.start + by_id
         for choice in range(keep):
-            best = first + by_id[steps.argmax(axis=1)]
-            found.append((np.arange(start, stop), best, steps.max(axis=1) / _SIMILARITY_STEPS))
+            best = offered[cosines.argmax(axis=1)]
+            found.append((np.arange(queries.start, queries.stop), best, cosines.max(axis=1)))
             if choice + 1 < keep:
-                steps[labels[best, None] == labels[first + by_id]] = -1
+                cosines[labels[best, None] == labels[offered]] = -1
     if found:
         query, match, similarity = map(np.concatenate, zip(*found, strict=True))
         yield pa.record_batch(

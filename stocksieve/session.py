@@ -38,6 +38,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _BUSY_BYTES_PER_CORE = 64 << 20
+_INPUT_BYTES_PER_PARTITION = 128 << 20
 _MAX_CONCURRENT_JOBS = 12
 _checkpoint_setup = threading.Lock()
 
@@ -61,6 +62,17 @@ def _submitted_settings() -> dict[str, str]:
     return dict(SparkConf().getAll())
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Unless the number of shuffle partitions was chosen, fit it to the size of ``data_dir``.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if not context.getConf().contains(setting) and files.exists(spark, data_dir):
+        n_partitions = files.size(spark, data_dir) // _INPUT_BYTES_PER_PARTITION
+        spark.conf.set(setting, max(n_partitions, context.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 

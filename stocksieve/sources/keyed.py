@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from stocksieve.session import materialize
 from stocksieve.sources.store import Store
 
+# A table that is read often is rewritten once it consists of more appends than this.
+MAX_PARTS = 16
+
 
 def accumulate(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Append to a growing list the distinct ``rows`` that it lacks, and return the list.
@@ -33,7 +36,7 @@ class KeyedTable:
 
     name: str
     combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
+    max_parts: int = MAX_PARTS
 
     def read(self, store: Store) -> DataFrame:
         """The current row of every key."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stocksieve.operators import sheets
 from stocksieve.operators.joins import attach
 from stocksieve.session import materialize
+from stocksieve.sources.keyed import MAX_PARTS
 from stocksieve.sources.store import Store
 from stocksieve.sources.tables import stream_table
 from stocksieve.streaming.runner import CATCH_UP, Commit, Pace, run_stream
@@ -38,6 +39,15 @@ def _load_batch(store: Store, batch: DataFrame, commit: Commit) -> None:
         },
         replace={"sheets_without_header": headless.dropDuplicates(["sheet_id"])},
     )
+    if len(store.folders("early_rows")) > MAX_PARTS:
+        _compact(store)
+
+
+def _compact(store: Store) -> None:
+    """Rewrite the two tables that every batch reads, without the rows that have been released."""
+    layouts = store.read("sheet_layouts")
+    waiting = attach(store.read("early_rows"), layouts, "sheet_id", "anti")
+    store.commit(replace={"sheet_layouts": layouts, "early_rows": waiting})
 
 
 def stream_sheet_ingest(

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stocksieve import cli
@@ -15,6 +18,11 @@ def test_help_lists_every_job(capsys):
     assert set(cli.jobs()) < set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == set(cli.jobs())
+
+
 def test_a_result_can_be_saved(spark, tiny_dir, out_dir):
     cli.main(["unit_distribution", tiny_dir, "--save", out_dir])
     assert_same_rows(spark.read.parquet(out_dir), profiling.unit_distribution(spark, tiny_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocksieve.operators import clustering, joins, nearest, similarity, tfidf
 from stocksieve.plans import coding, coding_sql, grouping, grouping_sql
-from tests.support import assert_same_rows, run_sql, settings, tuples
+from tests.support import assert_same_rows, make_data_dir, run_sql, settings, tuples
 
 STATEMENTS = {
     grouping.similar_description_pairs: grouping_sql.SIMILAR_DESCRIPTION_PAIRS,
@@ -52,6 +52,20 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, small_limits, m
         assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("job", [grouping.similar_description_pairs, coding.code_suggestion])
+def test_very_long_texts_are_told_apart_by_their_last_words(spark, tmp_path, job):
+    body = " ".join(f"palabra{n}" for n in range(1500))
+    texts = [f"{body} {ending}" for ending in ("acero", "bronce", "cobre rojo")] + ["cobre"]
+    data_dir = make_data_dir(
+        tmp_path,
+        catalog_rows=[{"row_id": n, "desc_larga": text} for n, text in enumerate(texts)],
+        validated_materials=[
+            {"id": n, "description_final": text, "codigo": str(n)} for n, text in enumerate(texts)
+        ],
+    )
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+
 def near_copies(spark, size, n_words):
     """One family of texts that differ only in a serial number, among twice as many others."""
     family = " ".join(f"palabra{n}" for n in range(n_words))

@@ -67,7 +67,11 @@ def test_a_batch_replayed_after_its_commit_counts_once(
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(data_dir, STREAMS[job][1]))
 
 
-def test_sheet_rows_wait_for_their_header(spark, awkward_tables, tmp_path, out_dir):
+@pytest.mark.parametrize("max_parts", [0, sheets.MAX_PARTS])
+def test_sheet_rows_wait_for_their_header(
+    spark, awkward_tables, tmp_path, out_dir, monkeypatch, max_parts
+):
+    monkeypatch.setattr(sheets, "MAX_PARTS", max_parts)
     rows = awkward_tables["sheet_rows"]
     data_dir = make_data_dir(tmp_path / "data", sheet_rows=[r for r in rows if r["row_no"] > 1])
     assert sheets.stream_sheet_ingest(spark, data_dir, out_dir).isEmpty()
