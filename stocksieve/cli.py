@@ -10,10 +10,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksieve import plans, streaming
 from stocksieve.operators.joins import constant_rows
 from stocksieve.session import build_session, size_shuffles
+from stocksieve.sources.csv import write_csv
 from stocksieve.sources.store import Store
 from stocksieve.streaming.runner import Pace
 
@@ -83,8 +85,10 @@ def _add_command(commands: argparse._SubParsersAction, function: Command) -> Non
         else:
             flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, default=parameter.default, **_PARAMETERS.get(name, {}))
-    parser.add_argument("--save", help="new folder for the returned rows, as Parquet")
-    parser.add_argument("--rows", type=int, default=40, help="rows to print without --save")
+    saving = parser.add_mutually_exclusive_group()
+    saving.add_argument("--save", help="new folder for the returned rows, as Parquet")
+    saving.add_argument("--save-csv", help="new folder for the returned rows, as CSV")
+    parser.add_argument("--rows", type=int, default=40, help="rows to print if none are saved")
     parser.set_defaults(function=function)
 
 
@@ -104,5 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = function(**{name: given[name] for name in inspect.signature(function).parameters})
     if given["save"]:
         result.write.parquet(given["save"])
+    elif given["save_csv"]:
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        write_csv(result.withColumns(lists).hint("rebalance"), given["save_csv"])
     else:
         result.show(given["rows"], truncate=120)

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import re
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from stocksieve import cli
 from stocksieve.plans import profiling
+from stocksieve.sources.csv import read_csv
 from stocksieve.sources.store import Store
 from tests.support import assert_same_rows
 
@@ -28,6 +30,13 @@ def test_a_result_can_be_saved(spark, tiny_dir, out_dir):
     assert_same_rows(spark.read.parquet(out_dir), profiling.unit_distribution(spark, tiny_dir))
 
 
+def test_a_result_with_lists_can_be_saved_for_a_spreadsheet(spark, tiny_dir, out_dir):
+    cli.main(["labels_per_product", tiny_dir, "--save-csv", out_dir])
+    saved = read_csv(spark, out_dir, {"labels": "string", "n_labels": "bigint"}).collect()
+    assert len(saved) == profiling.labels_per_product(spark, tiny_dir).count()
+    assert all(len(json.loads(labels)) == n_labels for labels, n_labels in saved)
+
+
 def test_options_reach_the_job_and_its_outputs_are_listed(spark, tiny_dir, out_dir, capsys):
     cli.main(["catalog_current_upsert", tiny_dir, "--out-dir", out_dir, "--cutoffs", "2025-02-01"])
     cli.main(["stream_daily_completeness", tiny_dir, "--out-dir", out_dir, "--files-per-batch=1"])
