@@ -1 +1,17 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths."""
+"""The logic of all jobs, as functions from DataFrames to DataFrames.
+
+Catalogue
+    ``sheets`` and ``cleaning`` load and tidy rows, ``versions`` follows them over time.
+    ``profiles``, ``sketches``, ``duplicates``, ``language`` and ``quality`` measure them, and
+    ``conformance`` moves them towards the master's form.
+Text similarity
+    ``tfidf`` makes vectors, which meet through ``postings``. ``similarity`` finds all close
+    pairs and ``nearest`` the best matches; ``kernels`` holds their arithmetic within a task.
+    ``clustering``, ``components`` and ``group_index`` form groups. ``matching`` and
+    ``classifier`` propose codes.
+Master
+    ``templates`` and ``dictionary`` say what each code expects, ``loading`` adds to the master,
+    ``constraints`` and ``materials`` check it, and ``history`` logs the runs.
+General
+    ``joins`` and ``ordering`` join, pick and number rows without piling a hot key into one task.
+"""

@@ -78,19 +78,27 @@ def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
     return materialize(marked.withColumn("block", block))
 
 
+def _corpus_marker(scope: Sequence[str]) -> Column:
+    return F.xxhash64(*scope, F.lit(_MARKER))
+
+
+def _text_key(scope: Sequence[str]) -> Column:
+    return digest(F.concat(F.hex(_corpus_marker(scope)), F.lit(" "), "text"))
+
+
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
     """Prepare distinct ``texts`` for the functions below. A ``text_key`` replaces the text."""
     hashed = with_terms(spread(texts, "text_id"), word_pairs, scope)
-    keyed = hashed.withColumn("text_key", digest("text")).drop("text")
-    return _into_blocks(keyed, F.xxhash64(*scope, F.lit(_MARKER)))
+    keyed = hashed.withColumn("text_key", _text_key(scope)).drop("text")
+    return _into_blocks(keyed, _corpus_marker(scope))
 
 
 def to_rows(
     rows: DataFrame, findings: DataFrame, how: str = "left", scope: Sequence[str] = ()
 ) -> DataFrame:
     """Give ``rows`` with a ``text`` the ``findings`` that are listed under its ``text_key``."""
-    keyed = rows.withColumn("text_key", digest("text"))
-    return attach(keyed, findings, ["text_key", *scope], how, nulls_match=True).drop("text_key")
+    keyed = rows.withColumn("text_key", _text_key(scope))
+    return attach(keyed, findings, "text_key", how, nulls_match=True).drop("text_key")
 
 
 def has_terms() -> Column:
