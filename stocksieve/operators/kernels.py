@@ -157,24 +157,37 @@ def build_vectors(texts: pa.Table, statistics: pa.Table) -> pa.Table:
     before = np.concatenate([[0], np.cumsum(squares)])
     rests = np.sqrt(before[offsets[row + 1]] - before[:-1] + _BOUND_MARGIN).astype(np.float32)
 
-    band_offsets = np.arange(len(texts) + 1) * BANDS
-    slot = row * BANDS + cells.bands[kept]
-    masks, lightest = np.zeros(band_offsets[-1], np.int64), np.ones(band_offsets[-1])
-    np.bitwise_or.at(masks, slot, 1 << (terms & 63))
-    np.minimum.at(lightest, slot, squares)
-
+    columns = {
+        name: pa.ListArray.from_arrays(offsets, values)
+        for name, values in [("terms", terms), ("weights", weights), ("rests", rests)]
+    }
+    bits = (row * BANDS + cells.bands[kept]) * 64 + (terms & 63)
     vectors = texts.drop_columns(["block", "terms"])
-    for name, starts, values in [
-        ("terms", offsets, terms),
-        ("weights", offsets, weights),
-        ("rests", offsets, rests),
-        ("masks", band_offsets, masks),
-        ("lightest", band_offsets, lightest.astype(np.float32)),
-    ]:
-        vectors = vectors.append_column(name, pa.ListArray.from_arrays(starts, values))
+    for name, values in (columns | _sign(len(texts), bits, squares)).items():
+        vectors = vectors.append_column(name, values)
     return vectors
 
 
+def _sign(n_texts: int, bits: np.ndarray, squares: np.ndarray) -> dict[str, pa.Array]:
+    """The texts' signatures, from each term's bit among all their masks and its squared weight.
+
+    Any ``slope`` gives a true bound, since what a bit weighs beyond it goes into the ``excess``.
+    The band's mean keeps the bound tight even where a few terms outweigh a thousand others.
+    """
+    bits, of_term = np.unique(bits, return_inverse=True)
+    band, mass, n_bands = bits // 64, np.bincount(of_term, squares), n_texts * BANDS
+    masks = np.zeros(n_bands, np.int64)
+    np.bitwise_or.at(masks, band, 1 << (bits % 64))
+    slopes = np.bincount(band, mass / np.bincount(band)[band], n_bands).astype(np.float32)
+    excess = np.bincount(band // BANDS, np.maximum(mass - slopes[band], 0), n_texts)
+    offsets = np.arange(n_texts + 1) * BANDS
+    return {
+        "masks": pa.ListArray.from_arrays(offsets, masks),
+        "slopes": pa.ListArray.from_arrays(offsets, slopes),
+        "excess": pa.array(excess + _BOUND_MARGIN),
+    }
+
+
 def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
     """The similarity of each (left_id, right_id), given the vectors of all their ``ends``."""
     pairs = pairs.select(["left_id", "right_id"]).sort_by("left_id")

@@ -32,24 +32,24 @@ def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
         "term",
         "text_id",
         "rest",
-        "rests[0] * rests[0] AS mass",
+        "excess",
         *[f"masks[{band}] AS mask{band}" for band in range(BANDS)],
-        *[f"lightest[{band}] AS lightest{band}" for band in range(BANDS)],
+        *[f"slopes[{band}] AS slope{band}" for band in range(BANDS)],
         *carried,
     )
 
 
-def _shared_mass(own: str, other: str) -> str:
-    """SQL for an upper bound on the squared weight of the terms that ``own`` shares.
+def _shared_mass(side: str) -> str:
+    """SQL for an upper bound on the squared weight that one ``side`` has in the shared terms.
 
-    Each bit that only its mask has proves a term that the other text lacks, and that term weighs
-    at least the lightest of its band: a weighted bitmap filter (Sandes et al. 2020).
+    A shared term sets the same bit in both signatures: a weighted form of the bitmap filter
+    (Sandes et al. 2020). The squared cosine is at most the product of the two sides' bounds.
     """
-    lacking = " + ".join(
-        f"bit_count({own}.mask{band} & ~{other}.mask{band}) * double({own}.lightest{band})"
+    under_common_bits = " + ".join(
+        f"bit_count(l.mask{band} & r.mask{band}) * double({side}.slope{band})"
         for band in range(BANDS)
     )
-    return f"least({own}.rest * {own}.rest, {own}.mass - ({lacking}))"
+    return f"least({side}.rest * {side}.rest, {side}.excess + {under_common_bits})"
 
 
 def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
@@ -60,7 +60,7 @@ def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> D
     key = "tile" if tiled else "term"
     condition = F.expr(
         f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D AND l.text_id != r.text_id"
-        f" AND {_shared_mass('l', 'r')} * {_shared_mass('r', 'l')} >= {threshold**2}D"
+        f" AND {_shared_mass('l')} * {_shared_mass('r')} >= {threshold**2}D"
     )
     return (
         left.alias("l")

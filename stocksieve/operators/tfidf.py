@@ -23,7 +23,7 @@ from stocksieve.session import materialize, spread
 
 _VECTOR_COLUMNS = (
     "terms array<bigint>, weights array<double>, rests array<float>, "
-    "masks array<bigint>, lightest array<float>"
+    "masks array<bigint>, slopes array<float>, excess double"
 )
 
 # A block holds at most 2 ** 21 term occurrences of texts of like length.
@@ -153,9 +153,12 @@ def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFra
     """One unit vector per tokenized text, with its ``text_id`` and the ``carried`` columns.
 
     ``terms`` and ``weights`` run from the rarest term to the commonest, in the same order in all
-    vectors, and ``rests`` is the vector's norm from each position on. Per band of rarity,
-    ``masks`` has a hashed bit for each term, and ``lightest`` is the least squared weight.
-    Unmatchable terms count in the scaling and are then dropped; unknown terms are ignored.
+    vectors, and ``rests`` is the vector's norm from each position on. Unmatchable terms count in
+    the scaling and are then dropped; unknown terms are ignored.
+
+    The other columns are a signature of fixed size. Per band of rarity, ``masks`` has a hashed
+    bit for each term. The terms under any choice of bits have squared weights of at most
+    ``excess`` plus, for each bit, its band's entry in ``slopes``.
     """
     schema = f"{texts.select('text_id', *carried).schema.toNullable().toDDL()}, {_VECTOR_COLUMNS}"
     blocks = texts.select("block", "text_id", *carried, "terms")

@@ -1,8 +1,10 @@
 """The arithmetic inside tasks equals plain loops, however the input is cut into steps."""
 
+from collections import Counter
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -28,6 +30,25 @@ def as_row(text_id, vector):
     return {"text_id": text_id, "terms": list(vector), "weights": list(vector.values())}
 
 
+@EXAMPLES
+@given(st.lists(st.lists(st.sampled_from([1, 2, 3, 65, 66, 129, -63]), min_size=1), min_size=2))
+def test_vectors_have_unit_length_and_signatures_never_understate(texts):
+    marked = [[0, *terms] for terms in texts]
+    frequencies = Counter(term for terms in marked for term in set(terms))
+    statistics = [
+        {"term": term, "df": df, "n_texts": df, "matchable": True}
+        for term, df in frequencies.items()
+    ]
+    block = pa.table({"block": [0] * len(texts), "text_id": range(len(texts)), "terms": marked})
+    own, other, *_ = kernels.build_vectors(block, pa.Table.from_pylist(statistics)).to_pylist()
+
+    squares = {term: weight**2 for term, weight in zip(own["terms"], own["weights"], strict=True)}
+    assert sum(squares.values()) == pytest.approx(1)
+    bands = zip(own["masks"], other["masks"], own["slopes"], strict=True)
+    bound = own["excess"] + sum((a & b).bit_count() * slope for a, b, slope in bands)
+    assert sum(squares.get(term, 0) for term in other["terms"]) <= bound
+
+
 @EXAMPLES
 @given(VECTORS)
 def test_pair_cosines(vectors):
