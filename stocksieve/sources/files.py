@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import bisect
 import hashlib
+import json
 import re
 import uuid
 
@@ -70,3 +72,32 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"Another writer has already created {path}")
+
+
+class Versions:
+    """A small JSON document whose versions are files in ``folder``, numbered from 1."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def latest(self) -> int:
+        """The last version, or 0. The numbers have no gaps, so a few probes find it."""
+
+        def absent(version: int) -> bool:
+            return not exists(self._spark, self._path(version))
+
+        bound = 1
+        while not absent(bound):
+            bound *= 2
+        return bisect.bisect_left(range(1, bound), True, key=absent)
+
+    def read(self, version: int) -> dict:
+        """The document as of ``version``."""
+        return json.loads(read_text(self._spark, self._path(version)))
+
+    def publish(self, version: int, document: dict) -> None:
+        """Add ``version``, unless another writer already has."""
+        publish_text(self._spark, self._path(version), json.dumps(document))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:06d}.json"

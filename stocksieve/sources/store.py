@@ -10,8 +10,6 @@ A job that stops halfway therefore leaves the earlier state, and nothing is ever
 deleted. A folder has one writing job at a time and any number of readers.
 """
 
-import bisect
-import json
 import threading
 import uuid
 from collections.abc import Mapping
@@ -44,10 +42,11 @@ class Store:
         self.spark = spark
         self.folder = files.absolute(spark, str(folder)) if folder else new_folder(spark)
         self._lock = threading.Lock()
-        self._version = self._latest_version() if folder else 0
+        self._manifests = files.Versions(spark, f"{self.folder}/_commits")
+        self._version = self._manifests.latest() if folder else 0
         self._state = {"tables": {}, "steps": {}}
         if self._version:
-            self._state = json.loads(files.read_text(spark, self._manifest(self._version)))
+            self._state = self._manifests.read(self._version)
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
@@ -165,20 +164,6 @@ class Store:
                 else:
                     tables[name] = entry
             state = {"tables": tables, "steps": {**self._state["steps"], **steps}}
-            files.publish_text(self.spark, self._manifest(self._version + 1), json.dumps(state))
+            self._manifests.publish(self._version + 1, state)
             self._version += 1
             self._state = state
-
-    def _manifest(self, version: int) -> str:
-        return f"{self.folder}/_commits/{version:06d}.json"
-
-    def _latest_version(self) -> int:
-        """Manifests are numbered from 1 without gaps, so a few probes find the last one."""
-
-        def absent(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest(version))
-
-        bound = 1
-        while not absent(bound):
-            bound *= 2
-        return bisect.bisect_left(range(1, bound), True, key=absent)
