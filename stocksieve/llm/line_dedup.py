@@ -3,7 +3,7 @@
 Documents arrive in batches. Each batch merge-anti-joins its line hashes against the runs, which
 discards those that are already settled, and adds the rest as a run of its own on level 0. When
 that level is full it is compacted into the deeper levels, which hold one run each. Runs are
-Parquet tables bucketed and sorted by hash, so the history is never shuffled again.
+Parquet tables bucketed and sorted by hash, so a batch never shuffles the history.
 
 A line's key is the line without surrounding ASCII white space and with A-Z lower-cased. It is
 known by a 128-bit hash. Beside the hash, a run records how many documents hold the key and the
@@ -62,6 +62,15 @@ def hash_lines(docs: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    older = older.toDF(*_HASH, "older_docs", "older_keeper").hint("merge")
+    return newer.join(older, _HASH, "full").select(
+        *_HASH,
+        (F.zeroifnull("n_docs") + F.zeroifnull("older_docs")).alias("n_docs"),
+        F.greatest("keeper", "older_keeper").alias("keeper"),
+    )
+
+
 class LineRuns:
     """The lines of all batches so far, kept in ``folder``.
 
@@ -109,8 +118,8 @@ class LineRuns:
         fresh = lines.groupBy(*_HASH).agg(
             F.count_distinct("owner").alias("n_docs"), F.max("owner").alias("keeper")
         )
-        if runs:
-            settled = self._scan(runs).where(F.col("n_docs") >= self._rule.min_docs)
+        for run in runs:
+            settled = self._read(run).where(F.col("n_docs") >= self._rule.min_docs)
             settled = settled.select(*_HASH, "keeper").toDF("run_high", "run_low", "run_keeper")
             same_key = [F.col(name) == F.col(f"run_{name}") for name in _HASH]
             outranked = F.col("keeper") <= F.col("run_keeper")
@@ -164,11 +173,12 @@ class LineRuns:
         return [*deeper, self._write(merged, level, batches_down_to(level))]
 
     def _merged(self, runs: Sequence[dict]) -> DataFrame:
-        entries = self._scan(runs).groupBy(*_HASH)
-        return entries.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        """One entry per key. Only the smaller, newer runs may be shuffled on the way.
 
-    def _scan(self, runs: Sequence[dict]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read, runs))
+        Grouping their union would be wrong: Spark 4.1 takes a union of bucketed Parquet scans to
+        be partitioned like them, yet runs it as a plain concatenation.
+        """
+        return reduce(_merge, map(self._read, reversed(runs)))
 
     def _read(self, run: dict) -> DataFrame:
         """Spark learns of buckets only from its catalogue, so a run is listed there briefly."""
@@ -184,6 +194,7 @@ class LineRuns:
 
     def _write(self, entries: DataFrame, level: int, n_batches: int) -> dict:
         name, n_buckets = f"line_run_{uuid.uuid4().hex}", self._state["n_buckets"]
+        # Otherwise every task holds whole buckets already.
         if n_buckets != shuffle_partitions(self._spark):
             entries = entries.repartition(n_buckets, *_HASH)
         writer = entries.write.bucketBy(n_buckets, *_HASH).sortBy(*_HASH)
