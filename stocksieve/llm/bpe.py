@@ -144,7 +144,10 @@ class Tokenizer:
         data = words.buffers()[2].to_pybytes()[: edges[-1]] if len(words) else b""
         padded, starts = np.frombuffer(data + b" ", np.uint8), edges[:-1]
         safe = (padded[starts] == ord(" ")) & _STARTS_WORD[padded[starts + 1]]
-        calls = np.union1d(starts[~safe | (np.diff(edges) < 2)], [0, edges[-1]])
+        lengths = np.diff(edges, prepend=0)
+        # An endless word ends its call, so that any blanks in it are trailing ones.
+        joinable = safe & (lengths[1:] > 1) & (lengths[:-1] < CHUNK_CHARS)
+        calls = np.union1d(starts[~joinable], [0, edges[-1]])
         encoded = [
             encoding.encode_to_numpy(data[start:stop].decode(), disallowed_special=())
             for start, stop in pairwise(calls.tolist())
