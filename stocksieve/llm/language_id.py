@@ -4,10 +4,10 @@ A text gets the language under whose model it has the lowest cross-entropy per c
 it is in any learned language at all is a logistic function of how far that cross-entropy exceeds
 the language's typical one, and of the text's length. That function is fitted on withheld labelled
 documents. Two things stand in for unknown languages there: the same documents without their best
-model, and the same documents read backwards.
+model, and the same documents read backwards. The threshold for rejection is then set so that
+only a chosen share of the withheld documents falls below it.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ ORDER = 5
 DOCS_PER_LANGUAGE = 5_000
 MAX_GRAMS = 400_000
 MAX_LANGUAGES = 1_000
+FALSE_REJECTIONS = 0.005
 
 # One sampled document in this many is withheld, in the languages that have twice as many.
 _WITHHELD_EVERY = 10
@@ -34,17 +35,22 @@ _WITHHELD_EVERY = 10
 _PRIOR_WEIGHTS = (2.0, 0.0, 0.0, 0.0)
 _PRIOR_STRENGTH = 0.1
 _NEWTON_STEPS = 50
+# A few odd withheld documents cannot push the threshold out of this range.
+_THRESHOLD_RANGE = (0.02, 0.5)
+# The number of symbols at which a text's brevity is 1.
+_BRIEF = 100
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language a character model and its typical cross-entropy, and the logistic weights."""
+    """Per language a character model and its typical cross-entropy, and the rule for rejection."""
 
     languages: list[str]
     order: int
     arrays: Broadcast
     typical: np.ndarray
     weights: np.ndarray
+    threshold: float
 
 
 def _sizes(labelled: DataFrame) -> dict[str, int]:
@@ -69,7 +75,7 @@ def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
 def _features(bits: np.ndarray, lengths: np.ndarray, typical: np.ndarray) -> np.ndarray:
     """The evidence on each row's best model. Without a typical value there is no excess."""
     ratio = np.maximum(bits.min(1), 1e-9) / typical[bits.argmin(1)]
-    excess, brevity = np.nan_to_num(np.log(ratio)), np.maximum(lengths, 1) ** -0.5
+    excess, brevity = np.nan_to_num(np.log(ratio)), np.sqrt(_BRIEF / np.maximum(lengths, 1))
     return np.column_stack([np.ones(len(bits)), excess, brevity, excess * brevity])
 
 
@@ -92,9 +98,9 @@ def _fit_logistic(known: np.ndarray, unknown: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(
-    withheld: DataFrame, numbers: Mapping[str, int], arrays: Broadcast, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The typical cross-entropies and the logistic weights."""
+    withheld: DataFrame, languages: list[str], arrays: Broadcast, order: int, rejected_share: float
+) -> LanguageModels:
+    """Complete the character models by their rule for rejection."""
 
     def measure(texts: pa.Array) -> pa.Array:
         bits, lengths = cross_entropies(texts, arrays.value, order)
@@ -102,18 +108,21 @@ def _calibrate(
         return pa.array(np.column_stack([lengths, bits, backwards]).tolist())
 
     rows = withheld.select("lang", sliced_function(measure, "array<double>")("text")).collect()
-    typical = np.full(len(numbers), np.nan)
+    typical = np.full(len(languages), np.nan)
     if not rows:
-        return typical, np.array(_PRIOR_WEIGHTS)
+        return LanguageModels(languages, order, arrays, typical, np.array(_PRIOR_WEIGHTS), 0.0)
     labels, measures = map(np.array, zip(*sorted(rows), strict=True))
     lengths, (bits, backwards) = measures[:, 0], np.hsplit(measures[:, 1:], 2)
-    for language in np.unique(labels):
-        typical[numbers[language]] = np.median(bits[labels == language, numbers[language]])
+    for number in map(languages.index, np.unique(labels)):
+        typical[number] = np.median(bits[labels == languages[number], number])
     unknown = [backwards]
-    if len(numbers) > 1:
-        unknown.append(np.where(np.arange(len(numbers)) == bits.argmin(1)[:, None], np.inf, bits))
+    if len(languages) > 1:
+        unknown.append(np.where(np.arange(len(languages)) == bits.argmin(1)[:, None], np.inf, bits))
     strangers = np.vstack([_features(case, lengths, typical) for case in unknown])
-    return typical, _fit_logistic(_features(bits, lengths, typical), strangers)
+    natives = _features(bits, lengths, typical)
+    weights = _fit_logistic(natives, strangers)
+    tail = np.quantile(_logistic(natives @ weights), rejected_share, method="lower")
+    return LanguageModels(languages, order, arrays, typical, weights, tail.clip(*_THRESHOLD_RANGE))
 
 
 def train(
@@ -121,12 +130,14 @@ def train(
     order: int = ORDER,
     docs_per_language: int = DOCS_PER_LANGUAGE,
     max_grams: int = MAX_GRAMS,
+    false_rejections: float = FALSE_REJECTIONS,
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
     The sample holds about ``docs_per_language`` whole, distinct texts of each language. The
     languages share ``max_grams`` n-grams of the highest order evenly, which bounds the arrays that
-    are sent to the executors at 32 bytes times ``order`` times ``max_grams``.
+    are sent to the executors at 32 bytes times ``order`` times ``max_grams``. About the share
+    ``false_rejections`` of labelled texts will be rejected: those that fit their language worst.
     """
     sample = _sample(docs, docs_per_language)
     sizes = _sizes(sample)
@@ -138,12 +149,11 @@ def train(
     arrays = docs.sparkSession.sparkContext.broadcast(
         [to_arrays(estimates.filter(pc.field("lang") == name), order) for name in languages]
     )
-    numbers = {language: number for number, language in enumerate(languages)}
     tested = sample.where(withheld & F.col("lang").isin(languages))
-    return LanguageModels(languages, order, arrays, *_calibrate(tested, numbers, arrays, order))
+    return _calibrate(tested, languages, arrays, order, false_rejections)
 
 
-def _judge(texts: pa.Array, models: LanguageModels, least_known: float) -> pa.Array:
+def _judge(texts: pa.Array, models: LanguageModels) -> pa.Array:
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     judged = lettered & bool(models.languages)
     best, known = np.full(len(texts), len(models.languages)), lettered.astype(float)
@@ -157,30 +167,30 @@ def _judge(texts: pa.Array, models: LanguageModels, least_known: float) -> pa.Ar
         "lang_pred": pa.array([*models.languages, UNDETERMINED]).take(best),
         "score": score.round(9),
         "cross_entropy": pa.array(least.round(9), mask=~judged),
-        "rejected": ~lettered | (known < least_known),
+        "rejected": ~lettered | (known < models.threshold),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def verdict(models: LanguageModels, least_known: float = 0.5) -> Column:
+def verdict(models: LanguageModels) -> Column:
     """The struct (lang_pred, score, cross_entropy, rejected) for the whole column ``text``.
 
     ``score`` is the probability that the text is in ``lang_pred``. A text is ``rejected`` if the
-    probability that it is in any learned language is below ``least_known``. Ties go to the first
+    probability that it is in any learned language is below the threshold. Ties go to the first
     language by name. A null text or one without a letter is ``und`` with the score 0, and is
     rejected. If no language was learned, all others are ``und`` too, but are not rejected.
     """
     returns = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
-    return sliced_function(lambda texts: _judge(texts, models, least_known), returns)(valid_text())
+    return sliced_function(lambda texts: _judge(texts, models), returns)(valid_text())
 
 
-def identify(docs: DataFrame, models: LanguageModels, least_known: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add or replace the four columns of :func:`verdict` in every row. Nothing is shuffled."""
-    carried = Carried(docs, verdict=verdict(models, least_known))
+    carried = Carried(docs, verdict=verdict(models))
     rows = carried.rows.select("*", "verdict.*")
     return carried.restore(rows, "lang_pred", "score", "cross_entropy", "rejected")
 
 
-def drop_rejected(docs: DataFrame, models: LanguageModels, least_known: float = 0.5) -> DataFrame:
+def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """The rows that :func:`verdict` does not reject, with all their columns unchanged."""
-    return docs.where(~verdict(models, least_known)["rejected"])
+    return docs.where(~verdict(models)["rejected"])
