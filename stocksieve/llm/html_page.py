@@ -39,6 +39,8 @@ _FURNITURE_WORDS = _words(
 _STATE_CLASS = re.compile(r"(has|is|no|with|without|tag|category|author|lang)[-_]", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What separates the links of a menu.
+_BETWEEN_LINKS = " \t\r\n\xa0|/>»·•-"
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -150,7 +152,7 @@ class Element:
     def _is_menu(self) -> bool:
         if self.n_links < _MENU_LINKS or self.has_headline or self.is_article or self.is_main:
             return False
-        return self.prose < (1 - _MENU_DENSITY) * self.chars
+        return self.prose < (1 if self.tag == "p" else (1 - _MENU_DENSITY) * self.chars)
 
     def _is_page_header(self) -> bool:
         if not self.is_header or "content" in self.within:
@@ -231,7 +233,8 @@ class Page(HTMLParser):
         within = self._current.within
         if "silent" not in within and ("header" not in within or "heading" in within):
             self._pieces.append(data)
-            self._unlinked += 0 if "link" in within else len(data.strip())
+            if "link" not in within:
+                self._unlinked += len(data.strip(_BETWEEN_LINKS if self._current.n_links else None))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML takes ``<![...>`` for a comment, where some versions of the base class fail."""

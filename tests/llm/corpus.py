@@ -30,14 +30,15 @@ SYLLABLES = {
 
 
 def prose(seed: int, n_words: int, language: str = "ka") -> str:
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    words = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
     return " ".join(words)
 
 
 def table(rows: Iterable[Sequence]) -> pa.Table:
     """Documents from (doc_id, text, lang, source) tuples; fields left out are null."""
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    named = [dict(zip(SCHEMA.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(named, SCHEMA)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Encoding equals tiktoken on whole texts, wherever they are cut, and decoding undoes it."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -34,7 +35,8 @@ def test_long_texts_are_cut_into_bounded_chunks(text):
 @pytest.mark.parametrize("unit", [" ", "\n", "a", "!", "7"])
 def test_endless_runs_make_the_round_trip(tokenizer, unit):
     text = f"x {unit * 1_200_000} y"
-    assert tokenizer.decode_batch(tokenizer.encode_batch(pa.array([text])))[0].as_py() == text.encode()
+    ids = tokenizer.encode_batch(pa.array([text]))
+    assert tokenizer.decode_batch(ids).to_pylist() == [text.encode()]
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "tiny_dir", "no_docs_dir"])
@@ -45,7 +47,7 @@ def test_digests_are_those_of_tiktoken(spark, request, folder):
         ids = corpus.plain_encoding().encode_ordinary(text := row["text"] or "")
         digests = [sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), text)]
         expected.append((row["doc_id"], len(ids), *digests))
-    assert sorted(tuples(jobs.token_round_trip(spark, data_dir)), key=str) == sorted(expected, key=str)
+    assert Counter(tuples(jobs.token_round_trip(spark, data_dir))) == Counter(expected)
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, tokenizer):

@@ -22,15 +22,16 @@ LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(5))
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>Menu</nav><main><article><header><h1>Title"
     f"</h1></header>{BODY}<footer>Tags</footer></article><aside>{CHATTER}</aside></main>",
-    "named": f"<div id=header><h1>Site</h1></div><div class='post has-comments'><h1>Title</h1>{BODY}"
-    f"</div><div class=commentList><article><p>{CHATTER}</article></div><p class=cookie-bar>OK",
+    "named": f"<div id=header><h1>Site</h1></div><div class='post has-comments'><h1>Title</h1>"
+    f"{BODY}</div><div class=commentList><article><p>{CHATTER}</article></div><p class=cookies>OK",
     "nameless": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div>{BODY}</div></div>"
     f"<div><p>{corpus.prose(4, 30)}</div><div>All rights reserved</div>",
     "furniture within": f"<article><h1>Title</h1><p>{FIRST}<span class=ad>Buy</span><script>'<p>x'"
     f"</script><div class=ad-slot-3>Buy</div><ul>{LINKS}</ul><form><p>Subscribe<input></form>"
     f"<p hidden>x<p style='display: none'>x<p>{SECOND}<section id=comments>{CHATTER}</section>",
     "sections": f"<div><h1>Title</h1><section>{FIRST}</section><section>{SECOND}</section></div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{FIRST}<br><br>{SECOND}<tr><td>Legal",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{FIRST}<br><br>{SECOND}"
+    "<tr><td>Legal",
     "wrapped in a form": f"<form><div class=menu>Home</div><div><h2>Title</h2>{BODY}</div></form>",
     "wrapper named like furniture": f"<div class=sidebar-layout><div><h1>Title</h1>{BODY}</div>"
     f"<div class=sidebar>{CHATTER}</div></div>",
@@ -64,6 +65,12 @@ def test_blocks_are_decoded_and_nothing_else_is_dropped():
     assert text_of(page).split("\n") == [*lines, "a b", "x", "y", "q", "End"]
 
 
+def test_a_sentence_full_of_links_is_no_menu():
+    links = [f"<a href=/{n}>source number {n}</a>" for n in range(3)]
+    page = f"<article><p>{' | '.join(links)}<p>See {', '.join(links)}."
+    assert text_of(page) == "See source number 0, source number 1, source number 2."
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert text_of("<div>" * 20_000 + FIRST + "</b>" * 20_000) == FIRST
     assert text_of(f"<article>{BODY * 5000}").count("\n") == 9999

@@ -35,14 +35,14 @@ def plain_probability(gram: str, counts: Counter) -> float:
 
 @pytest.fixture(scope="module")
 def models(spark) -> language_id.LanguageModels:
-    rows = [(n, corpus.prose(n, 3 + n % 60, name), name) for name in ("ka", "ös") for n in range(300)]
+    rows = [(n, corpus.prose(n, 3 + n % 60, it), it) for it in ("ka", "ös") for n in range(300)]
     return language_id.train(corpus.documents(spark, rows), docs_per_language=200)
 
 
 def test_cross_entropies_follow_the_recursive_definition(spark):
     training = [corpus.prose(seed, 20, "ös") for seed in range(5)]
-    estimates = kneser_ney.estimate(corpus.documents(spark, [(0, t, "ös") for t in training]), 4, 999)
-    model = kneser_ney.to_arrays(estimates.toArrow(), 4)
+    docs = corpus.documents(spark, [(0, text, "ös") for text in training])
+    model = kneser_ney.to_arrays(kneser_ney.estimate(docs, 4, 999).toArrow(), 4)
     counts = Counter(gram for text in training for gram in plain_grams(text, 4))
     texts = [corpus.prose(9, 9, "ös").upper(), " 12 Zer--berg! ", "x", corpus.prose(1, 5, "ую")]
     bits, lengths = kneser_ney.cross_entropies(pa.array(texts), [model], 4)
@@ -60,7 +60,8 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
     known = [(0, corpus.prose(-n, 5 + n, name), name) for name in ("ka", "ös") for n in range(99)]
     # Random letters, made up to stand for a language that was not learned.
     noise = "".join(random.Random(1).choices(string.ascii_lowercase + "    ", k=300))
-    unknown = [(1, corpus.prose(1, 40, "ую")), (1, noise), (1, "nothing like this was ever learned")]
+    foreign = corpus.prose(1, 40, "ую"), noise, "nothing like this was ever learned"
+    unknown = [(1, text) for text in foreign]
     rows = language_id.identify(corpus.documents(spark, known + unknown), models).collect()
     assert all(row.rejected == bool(row.doc_id) == (row.score < 0.5) for row in rows)
     assert all(row.lang_pred == (row.lang or row.lang_pred) != "und" for row in rows)
@@ -68,7 +69,8 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
 
 def test_the_whole_text_decides(spark, models):
     text = corpus.prose(1, 2000) * 200 + corpus.prose(2, 2000, "ös") * 200
-    assert language_id.identify(corpus.documents(spark, [(1, text)]), models).first().lang_pred == "ös"
+    judged = language_id.identify(corpus.documents(spark, [(1, text)]), models)
+    assert judged.first().lang_pred == "ös"
 
 
 def test_texts_without_letters_are_undetermined_and_go(odd_docs, models):

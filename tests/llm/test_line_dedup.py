@@ -46,7 +46,7 @@ def test_runs_are_compacted_into_levels_and_merged_without_a_shuffle(spark, out_
         assert [row.keeper for row in runs.common().collect()] == [9]
         assert "Exchange" not in final_plan(runs.common())
     parts = sorted(Path(out_dir).glob("line_run_*/*.parquet"), key=lambda p: p.stat().st_mtime_ns)
-    assert all(tuples(run := pq.read_table(p)) == list(zip(*run.to_pydict().values())) for p in parts)
+    assert all(run == run.sort_by("high") for run in map(pq.read_table, parts))
     assert len(pq.read_table(parts[-1].parent)) == 1, "a settled line is not written again"
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 

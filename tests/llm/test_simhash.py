@@ -1,6 +1,7 @@
 """Fingerprints and groups equal those of a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -78,7 +79,7 @@ def test_groups_equal_brute_force(spark, request, folder):
         return min((n for n, v in printed if v in group[value] and n is not None), default=None)
 
     expected = [(doc_id, f"{value:016x}", first(value)) for doc_id, value in printed]
-    assert sorted(tuples(jobs.near_copy_groups(spark, data_dir)), key=str) == sorted(expected, key=str)
+    assert Counter(tuples(jobs.near_copy_groups(spark, data_dir))) == Counter(expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
