@@ -188,10 +188,40 @@ def _sign(n_texts: int, bits: np.ndarray, squares: np.ndarray) -> dict[str, pa.A
     }
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> 29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def sample_keys(
+    batches: Iterator[pa.RecordBatch], n_keys: int, draws_per_key: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace each non-empty vector by ``keys``, each a hash of several terms drawn from it.
+
+    A draw is a race with exponential times that depend on the term alone, run at the speed of its
+    squared weight (Moulton and Jiang 2018). Similar vectors therefore often draw the same term.
+    """
+    low_half = np.uint64(0xFFFFFFFF)
+    for batch in batches:
+        vectors = _Vectors(batch)
+        terms, of_term = np.unique(vectors.terms.view(np.uint64), return_inverse=True)
+        slowness, names = vectors.weights**-2, terms[of_term] & low_half
+        keys = np.tile(np.arange(n_keys, dtype=np.uint64), (len(batch), 1))
+        for draw, salt in enumerate(_scramble(np.arange(n_keys * draws_per_key, dtype=np.uint64))):
+            times = -np.log((_scramble(terms + salt) >> 12 | 1) / 2.0**52)
+            finishes = (times[of_term] * slowness).view(np.uint64) & ~low_half | names
+            winners = np.minimum.reduceat(finishes, vectors.offsets[:-1]) & low_half
+            keys[:, draw % n_keys] = _scramble(keys[:, draw % n_keys]) + winners
+        lists = pa.ListArray.from_arrays(
+            np.arange(len(batch) + 1) * n_keys, keys.ravel().view(np.int64)
+        )
+        yield batch.drop_columns(["terms", "weights"]).append_column("keys", lists)
+
+
 def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
-    """The similarity of each (left_id, right_id), given the vectors of all their ``ends``."""
-    pairs = pairs.select(["left_id", "right_id"]).sort_by("left_id")
-    left, right = (pc.index_in(ids, ends["text_id"]).to_numpy() for ids in pairs.columns)
+    """Add the similarity of each (left_id, right_id), given the vectors of all their ``ends``."""
+    pairs, ids = pairs.sort_by("left_id"), ends["text_id"]
+    left, right = (pc.index_in(pairs[end], ids).to_numpy() for end in ("left_id", "right_id"))
     vectors = _Vectors(ends)
 
     # Every term of a pair's right vector is looked up among the terms of its left one.
@@ -230,8 +260,7 @@ def search_tiles(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Re
 def _arrange(postings: pa.Table) -> pa.Table:
     """Sort whole tiles into lots: candidates before queries, each by ascending ``reach``.
 
-    Tiny tiles share a lot. That adds products between tiles, which are harmless: none exceeds
-    its pair's similarity.
+    Tiny tiles share a lot, which saves steps.
     """
     tiles, floors, rests = (_array(postings, name) for name in ("tile", "floor", "rest"))
     asks = ~np.isnan(floors)
@@ -264,7 +293,7 @@ def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
     """The best ``keep`` labels of every query among whole tiles of postings."""
     postings = _arrange(postings)
     ids, labels, floors = (_array(postings, name) for name in ("text_id", "label", "floor"))
-    vectors = _Vectors(postings)
+    tiles, vectors = _array(postings, "tile"), _Vectors(postings)
 
     found = []
     for queries, candidates in _steps(postings, vectors.offsets):
@@ -273,6 +302,9 @@ def _search(postings: pa.Table, keep: int) -> Iterator[pa.RecordBatch]:
         cosines = vectors.products(queries, candidates).take(by_id, axis=1)
         cosines.round(DECIMALS, out=cosines)
         offered = candidates.start + by_id
+        # Which tiles share a lot depends on the partitioning, so products between them are void.
+        if np.ptp(tiles[candidates.start : queries.stop].view(np.uint64)):
+            cosines[tiles[queries, None] != tiles[offered]] = -1
         for choice in range(keep):
             best = offered[cosines.argmax(axis=1)]
             found.append((np.arange(queries.start, queries.stop), best, cosines.max(axis=1)))

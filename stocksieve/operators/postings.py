@@ -40,13 +40,16 @@ class Grid:
     A pair matters only if the product of its two ``rest`` values reaches the ``floor`` of its
     left posting. Postings without such a partner are dropped before the shuffle: those of long
     terms always, and the others too if the sides share few terms, as when one is a small batch.
-    ``n_postings`` and ``n_pairs`` tell the size of the work before that.
+    ``n_postings`` and ``n_pairs`` tell the size of the work before that, and ``n_marked`` how
+    many of those postings meet the condition ``marked``.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, size: int):
-        sides = left.selectExpr("term", "floor / rest AS need", "NULL AS offer")
-        sides = sides.union(right.selectExpr("term", "NULL", "rest"))
+    def __init__(self, left: DataFrame, right: DataFrame, size: int, marked: Column | bool = False):
+        left, right = (side.withColumn("_marked", F.lit(marked)) for side in (left, right))
+        sides = left.selectExpr("term", "_marked", "floor / rest AS need", "NULL AS offer")
+        sides = sides.union(right.selectExpr("term", "_marked", "NULL", "rest"))
         counts = sides.groupBy("term").agg(
+            F.count_if("_marked").alias("_n_marked"),
             F.count("need").alias("_n_left"),
             F.count("offer").alias("_n_right"),
             F.min("need").alias("_least_need"),
@@ -54,11 +57,12 @@ class Grid:
         )
         is_long = F.greatest("_n_left", "_n_right") > size
         terms = materialize(counts.where(is_long | F.expr("_least_need <= _best_offer")))
-        n_terms, n_long, self.n_postings, self.n_pairs = terms.agg(
+        n_terms, n_long, self.n_postings, self.n_pairs, self.n_marked = terms.agg(
             F.count("*"),
             F.count_if(is_long),
             total(F.expr("_n_left + _n_right")),
             total(F.expr("double(_n_left) * _n_right")),
+            total("_n_marked"),
         ).first()
         if fits_broadcast(n_terms):
             self._terms, self._how = F.broadcast(terms), "inner"

@@ -3,39 +3,58 @@
 Each text is posted under a few rare terms, with a fixed-size signature in place of its vector.
 Postings are joined on the term, and two exact upper bounds in the join's condition discard
 nearly every pair before it becomes a row. Only the survivors are given their vectors.
+
+The approximate search posts each text under a fixed number of sampled keys instead of terms.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.functions.measures import total
 from stocksieve.operators.joins import attach, sized
-from stocksieve.operators.kernels import BANDS, pair_cosines
+from stocksieve.operators.kernels import BANDS, pair_cosines, sample_keys
 from stocksieve.operators.postings import Grid, explode_prefixes
 from stocksieve.session import materialize
 
 CROWDED_POSTINGS = 512
 TILE_POSTINGS = 2048
 CELL_PAIRS = 4000
-SPOT_CHECK_ONE_IN = 32
+# Texts whose draws agree with probability p share a key with 1 - (1 - p ** DRAWS) ** KEYS. When
+# their common terms weigh alike, that is at least 95 % at a cosine of 0.7 and 99.9 % at 0.8.
+SAMPLED_KEYS = 24
+DRAWS_PER_KEY = 3
 
-# A spot check is trusted only if the allowance would show as at least this many pairs.
-_LEAST_EXPECTED_PAIRS = 16
 _ENDS = ["left_id", "right_id"]
+_SIGNATURE = [
+    "excess",
+    *[f"masks[{band}] AS mask{band}" for band in range(BANDS)],
+    *[f"slopes[{band}] AS slope{band}" for band in range(BANDS)],
+]
 
 
 def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
-    """The narrow postings of ``vectors`` for a search at ``threshold``."""
+    """The narrow postings of ``vectors`` for an exact search at ``threshold``."""
     return explode_prefixes(vectors, threshold).selectExpr(
-        "term",
-        "text_id",
-        "rest",
-        "excess",
-        *[f"masks[{band}] AS mask{band}" for band in range(BANDS)],
-        *[f"slopes[{band}] AS slope{band}" for band in range(BANDS)],
-        *carried,
+        "term", "text_id", "rest", "get(terms, place - 1) AS previous", *_SIGNATURE, *carried
+    )
+
+
+def post_samples(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
+    """Postings for an approximate search, whose ``term`` is a key of several drawn terms.
+
+    Unrelated texts share such a key far more seldom than a single term, however common that is.
+    """
+    able = vectors.withColumn("rest", F.get("rests", 0)).where(F.col("rest") >= threshold)
+    able = able.drop("rests")
+    keyed = able.mapInArrow(
+        partial(sample_keys, n_keys=SAMPLED_KEYS, draws_per_key=DRAWS_PER_KEY),
+        f"{able.drop('terms', 'weights').schema.toNullable().toDDL()}, keys array<bigint>",
+    )
+    placed = materialize(keyed).select("*", F.posexplode("keys").alias("place", "term"))
+    return placed.selectExpr(
+        "term", "text_id", "rest", "get(keys, place - 1) AS previous", *_SIGNATURE, *carried
     )
 
 
@@ -53,13 +72,17 @@ def _shared_mass(side: str) -> str:
 
 
 def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
-    """(left_id, right_id, tile) for postings of one term whose texts may reach ``threshold``."""
+    """(left_id, right_id, tile) for postings of one term whose texts may reach ``threshold``.
+
+    Texts that also share the ``previous`` term meet there, and need not meet again.
+    """
     if tiled:
         left = left.withColumn("floor", F.lit(threshold))
         left, right = Grid(left, right, TILE_POSTINGS).tile(left, right)
     key = "tile" if tiled else "term"
     condition = F.expr(
         f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D AND l.text_id != r.text_id"
+        " AND (l.previous = r.previous) IS NOT TRUE"
         f" AND {_shared_mass('l')} * {_shared_mass('r')} >= {threshold**2}D"
     )
     return (
@@ -92,88 +115,68 @@ def candidates(
     return _meet(postings, strong, threshold, tiled)
 
 
-def verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The distinct candidate ``pairs`` that do reach ``threshold``, with their ``similarity``.
+def into_cells(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """Replace ``tile`` by a ``cell`` of about ``CELL_PAIRS`` pairs that have ends in common.
 
-    Pairs that met in one tile are measured in one cell, and a vector is sent once to each cell
-    that needs it. A text with many partners is thus not copied for each of them.
+    Small tiles share a cell. A large one is cut into a square of cells by both of its pairs' ids.
     """
-    pairs = materialize(pairs.groupBy(_ENDS).agg(F.min("tile").alias("tile")))
+    sizes = pairs.groupBy("tile").agg(F.ceil(F.sqrt(F.count("*") / CELL_PAIRS)).alias("side"))
+    large = sized(sizes.where(F.col("side") > 1), n_pairs // CELL_PAIRS)
+    square = F.xxhash64("tile", *[F.pmod(F.xxhash64(end), "side") for end in _ENDS])
+    cell = F.when(F.isnull("side"), F.pmod("tile", n_pairs // CELL_PAIRS + 1)).otherwise(square)
+    return attach(pairs, large, "tile").withColumn("cell", cell).drop("tile", "side")
+
+
+def measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The distinct ``pairs``, without their ``tile`` but with their ``similarity``.
+
+    A vector is sent once to each cell that needs it, not once for each of its partners.
+    """
+    pairs = materialize(pairs.groupBy(pairs.drop("tile").columns).agg(F.min("tile").alias("tile")))
     n_pairs = pairs.count()
-    cell = F.pmod("tile", n_pairs // CELL_PAIRS + 1)
-    ends = F.explode(F.array(*_ENDS)).alias("text_id")
-    needed = sized(pairs.select(cell.alias("to_cell"), ends).distinct(), 2 * n_pairs)
+    if not n_pairs:
+        return pairs.limit(0).drop("tile").withColumn("similarity", F.lit(0.0))
+    placed = into_cells(pairs, n_pairs)
+    ends = placed.select("cell", F.explode(F.array(*_ENDS))).toDF("to_cell", "text_id")
+    needed = sized(ends.distinct(), 2 * n_pairs)
     sent = vectors.select("text_id", "terms", "weights").join(needed, "text_id")
     return (
-        pairs.select(*_ENDS, cell.alias("cell"))
-        .groupBy("cell")
+        placed.groupBy("cell")
         .cogroup(sent.groupBy("to_cell"))
-        .applyInArrow(pair_cosines, "left_id bigint, right_id bigint, similarity double")
-        .where(F.col("similarity") >= threshold)
+        .applyInArrow(pair_cosines, f"{placed.schema.toNullable().toDDL()}, similarity double")
+        .drop("cell")
     )
 
 
+def verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The distinct candidate ``pairs`` that do reach ``threshold``, with their ``similarity``."""
+    return measure(pairs, vectors).where(F.col("similarity") >= threshold)
+
+
 def split_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The postings of terms that are cheap to search in full, and those of the others, if any.
 
-    Crowded terms that make no more pairs than a single tile, all told, count as cheap too.
+    Crowded terms that make no more pairs than a single tile, all told, count as cheap too. One
+    whose texts all have the same previous term, as in a family of near-copies, is left out.
     """
-    terms = materialize(postings.groupBy("term").count().where(F.col("count") > CROWDED_POSTINGS))
+    redundant = (F.count("previous") == F.count("*")) & (F.min("previous") == F.max("previous"))
+    terms = postings.groupBy("term").agg(F.count("*").alias("count"), redundant.alias("redundant"))
+    terms = materialize(terms.where(F.col("count") > CROWDED_POSTINGS))
     n_terms, n_pairs = terms.agg(F.count("*"), total(F.pow("count", 2))).first()
     if n_pairs <= TILE_POSTINGS**2:
         return postings, None
-    terms = sized(terms.select("term"), n_terms)
-    crowded = materialize(attach(postings, terms, "term", "semi"))
-    return attach(postings, terms, "term", "anti"), crowded
+    telling = sized(terms.where(~F.col("redundant")), n_terms)
+    crowded = materialize(attach(postings, telling, "term", "semi"))
+    return attach(postings, sized(terms, n_terms), "term", "anti"), crowded
 
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """(left_id, right_id, similarity) of every two ``vectors`` that reach ``threshold``."""
-    calm, crowded = split_crowded(post(vectors, threshold))
+def similar_pairs(vectors: DataFrame, threshold: float, sampled: bool = False) -> DataFrame:
+    """(left_id, right_id, similarity) of every two ``vectors`` that reach ``threshold``.
+
+    If ``sampled``, only those that share a key of :func:`post_samples` are found.
+    """
+    calm, crowded = split_crowded((post_samples if sampled else post)(vectors, threshold))
     likely = candidates(calm, threshold, tiled=False)
     if crowded is not None:
         likely = likely.union(candidates(crowded, threshold))
     return verify(likely, vectors, threshold)
-
-
-def search_unless_negligible(
-    search: Callable[[Column], DataFrame], count_news: Callable[[DataFrame], int], allowance: float
-) -> DataFrame:
-    """The pairs of a full ``search``, unless a spot check shows that it would add little.
-
-    ``search`` takes a condition that makes postings passive. The check leaves a fixed random
-    share of the texts active. If ``count_news`` of their pairs, scaled up, stays within
-    ``allowance``, only those pairs are returned.
-    """
-    # A pair is seen when either of its texts is drawn.
-    allowed_in_sample = 2 * allowance / SPOT_CHECK_ONE_IN
-    if allowed_in_sample >= _LEAST_EXPECTED_PAIRS:
-        found = materialize(search(F.pmod(F.hash("text_id"), SPOT_CHECK_ONE_IN) > 0))
-        if count_news(found) <= allowed_in_sample:
-            return found
-    return materialize(search(F.lit(False)))
-
-
-def most_similar_pairs(
-    vectors: DataFrame, threshold: float, certain: float, tolerance: float
-) -> DataFrame:
-    """Like :func:`similar_pairs`, but about a share ``tolerance`` may be missing.
-
-    Crowded terms cause the part of the work that grows faster than the data, yet similar texts
-    mostly meet under a rarer term too. So crowded terms are searched only for pairs that reach
-    ``certain``, unless a spot check finds that too much would be lost.
-    """
-    calm, crowded = split_crowded(post(vectors, threshold))
-    likely = candidates(calm, threshold, tiled=False)
-    if crowded is None:
-        return verify(likely, vectors, threshold)
-    close = candidates(crowded.where(F.col("rest") >= certain), certain)
-    pairs = materialize(verify(likely.union(close), vectors, threshold))
-
-    def search(passive: Column) -> DataFrame:
-        further = candidates(crowded, threshold, passive)
-        unseen = further.join(pairs.hint("merge"), _ENDS, "anti")
-        return verify(unseen, vectors, threshold)
-
-    more = search_unless_negligible(search, lambda found: found.count(), tolerance * pairs.count())
-    return pairs.union(more)

@@ -11,7 +11,7 @@ stands in every row is thus no hot key: like any other term, it is one of a bloc
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stocksieve.functions.descriptions import description
@@ -93,6 +93,11 @@ def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> D
     return _into_blocks(keyed, _corpus_marker(scope))
 
 
+def tokenize_descriptions(catalog: DataFrame) -> DataFrame:
+    """A catalogue's descriptions with word pairs, which grouping and suspicion can share."""
+    return tokenize(distinct_texts(descriptions(catalog)), word_pairs=True)
+
+
 def to_rows(
     rows: DataFrame, findings: DataFrame, how: str = "left", scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -113,6 +118,13 @@ def _block_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
     return texts.select("block", "terms", *columns).mapInArrow(sum_by_term, schema)
 
 
+def _corpus_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
+    """(block, term) with the sums of ``amounts`` over the term's texts in all blocks."""
+    parts = materialize(_block_sums(texts, **amounts))
+    totals = parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in amounts])
+    return attach(parts.select("block", "term"), totals.hint("shuffle_hash"), "term")
+
+
 def own_statistics(texts: DataFrame, matchable: Column, **counted: Column) -> DataFrame:
     """What :func:`vectorize` needs to know, with the tokenized ``texts`` as their own corpus.
 
@@ -120,9 +132,7 @@ def own_statistics(texts: DataFrame, matchable: Column, **counted: Column) -> Da
     the term's ``df``, its ``n_texts`` and how many of those meet each condition in ``counted``.
     """
     amounts = {"df": F.col("copies"), "n_texts": F.lit(1), **counted}
-    sums = {name: F.sum(name).over(Window.partitionBy("term")) for name in amounts}
-    totals = _block_sums(texts, **amounts).withColumns(sums)
-    return totals.withColumn("matchable", matchable).drop(*counted)
+    return _corpus_sums(texts, **amounts).withColumn("matchable", matchable).drop(*counted)
 
 
 def vocabulary(texts: DataFrame, in_corpus: bool = True) -> DataFrame:
@@ -169,8 +179,7 @@ def term_weights(rows: DataFrame) -> DataFrame:
     """The readable form of the vectors: (row_id, term, term_count, df, weight), with pairs."""
     spelt = rows.select(F.col("row_id").alias("text_id"), words("text").alias("terms"))
     texts = _into_blocks(_add_pairs(spelt, lambda a, b: F.concat_ws(" ", a, b)), F.lit(_MARKER))
-    df = F.sum("df").over(Window.partitionBy("term"))
-    frequencies = _block_sums(texts, df=F.lit(1)).withColumn("df", df)
+    frequencies = _corpus_sums(texts, df=F.lit(1))
     schema = "text_id bigint, term string, term_count bigint, df bigint, weight double"
     listed = _per_block(texts, frequencies, list_weights, schema)
     return listed.withColumnRenamed("text_id", "row_id")
