@@ -5,15 +5,17 @@ the other. A clue is strong when the term's materials mostly have the code and t
 materials mostly have the term. Clues are taken as independent, so their evidence adds up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.text import fold
 from stocksieve.operators import tfidf
 from stocksieve.operators.joins import attach
+from stocksieve.session import materialize
 
-# Weaker clues are noise. It follows that a term points to at most ten codes.
+# A code keeps all its clues of this strength, and its few best ones however weak they are.
 LEAST_STRENGTH = 0.1
+BEST_CLUES = 3
 
 _EVIDENCE_UNIT = 1e-6
 
@@ -26,7 +28,7 @@ def _explode_terms(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def learn(examples: DataFrame) -> DataFrame:
-    """The clues (term, codigo, evidence) in (text, codigo) examples."""
+    """The clues (term, codigo, evidence) in (text, codigo) examples; some for every code."""
     together = _explode_terms(examples, "codigo").groupBy("term", "codigo").count()
     of_term = together.groupBy("term").agg(F.sum("count").alias("n_term"))
     of_code = examples.groupBy("codigo").agg(F.count("*").alias("n_code"))
@@ -35,7 +37,11 @@ def learn(examples: DataFrame) -> DataFrame:
     strength = precision * F.sqrt(recall)
     evidence = F.ceil(-F.log1p(-strength) / _EVIDENCE_UNIT).alias("evidence")
     counted = attach(attach(together, of_term.hint("merge"), "term"), of_code, "codigo")
-    return counted.where(strength >= LEAST_STRENGTH).select("term", "codigo", evidence)
+    clues = materialize(counted.select("term", "codigo", evidence, strength.alias("strength")))
+    strong = F.col("strength") >= LEAST_STRENGTH
+    rank = F.row_number().over(Window.partitionBy("codigo").orderBy(F.desc("evidence"), "term"))
+    best = clues.withColumn("rank", rank).where(F.col("rank") <= BEST_CLUES).drop("rank")
+    return clues.where(strong).union(best.where(~strong)).drop("strength")
 
 
 def predict(rows: DataFrame, clues: DataFrame) -> DataFrame:

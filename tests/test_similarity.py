@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stocksieve.operators import clustering, joins, nearest, similarity, tfidf
+from stocksieve.operators import classifier, clustering, joins, nearest, similarity, tfidf
 from stocksieve.plans import coding, coding_sql, grouping, grouping_sql
 from tests.support import assert_same_rows, make_data_dir, run_sql, settings, tuples
 
@@ -27,7 +27,7 @@ def small_limits(spark, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_POSTINGS", 7)
     monkeypatch.setattr(nearest, "TILE_POSTINGS", 7)
     monkeypatch.setattr(similarity, "CROWDED_POSTINGS", 3)
-    monkeypatch.setattr(similarity, "SPOT_CHECK_ONE_IN", 3)
+    monkeypatch.setattr(nearest, "TAIL_TERMS", 4)
     monkeypatch.setattr(similarity, "CELL_PAIRS", 5)
     monkeypatch.setattr(clustering, "LEADERS", 1)
     monkeypatch.setattr(nearest, "SCOUTED_CANDIDATES", 1)
@@ -82,9 +82,9 @@ def test_a_huge_family_of_near_copies_is_connected_by_few_links(spark):
     assert links.count() < 50 * size
 
 
-def test_approximate_pairs_fall_back_when_crowded_terms_hold_the_pairs(spark, small_limits):
+def test_approximate_pairs_are_found_under_crowded_keys(spark, small_limits):
     rows = near_copies(spark, 40, 30)
-    assert clustering.most_similar_texts(rows).count() == 40 * 39 // 2
+    assert clustering.similar_texts(rows, sampled=True).count() == 40 * 39 // 2
 
 
 @pytest.mark.parametrize("limited", [False, True])
@@ -125,3 +125,31 @@ def test_approximate_suggestions_are_near_the_best(spark, request, small_limits,
         if best:
             assert value >= 0.9 * best - 1e-9
             assert value == pytest.approx(true[row, material], abs=1e-9)
+
+
+def test_approximate_answers_do_not_depend_on_size_or_partitions(spark, request, tiny_dir):
+    jobs = coding.approx_code_suggestion, grouping.approx_similar_pairs
+    jobs += (grouping.approx_similar_clusters,)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        as_if_small = [tuples(job(spark, tiny_dir)) for job in jobs]
+    monkeypatch, scouted = request.getfixturevalue("monkeypatch"), nearest.SCOUTED_CANDIDATES
+    request.getfixturevalue("small_limits")
+    monkeypatch.setattr(nearest, "SCOUTED_CANDIDATES", scouted)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert [tuples(job(spark, tiny_dir)) for job in jobs] == as_if_small
+
+
+def test_the_pairs_of_a_large_family_meet_seldom_and_fill_many_cells(spark):
+    size = 2000
+    texts = tfidf.tokenize(tfidf.distinct_texts(near_copies(spark, size, 80)), word_pairs=True)
+    vectors = tfidf.vectorize(texts, tfidf.own_statistics(texts, F.col("n_texts") > 1))
+    _, crowded = similarity.split_crowded(similarity.post(vectors, 0.7))
+    pairs, n_pairs = similarity.candidates(crowded, 0.7), size**2 // 2
+    sizes = dict(similarity.into_cells(pairs, n_pairs).groupBy("cell").count().collect()).values()
+    assert n_pairs - size <= sum(sizes) <= 2 * n_pairs
+    assert max(sizes) < 2 * similarity.CELL_PAIRS
+
+
+def test_every_code_keeps_a_clue_however_common_its_words(spark):
+    examples = spark.range(40).selectExpr("'tubo de acero' AS text", "string(id) AS codigo")
+    assert classifier.learn(examples).select("codigo").distinct().count() == 40
