@@ -33,7 +33,9 @@ def is_filled(text: Column | str) -> Column:
 def _decompose(text: Column | str, compatibility: bool) -> Column:
     # Spark SQL has no normalisation function, but it ships ICU, which keeps the work in the JVM.
     method = F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose")
-    return F.when(F.isnotnull(text), F.java_method(*method, text, F.lit(compatibility)))
+    # The call goes by reflection, so ASCII text, which has nothing to decompose, is spared it.
+    decomposed = F.java_method(*method, text, F.lit(compatibility))
+    return F.coalesce(F.when(F.octet_length(text) > F.length(text), decomposed), text)
 
 
 def to_ascii(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksieve.operators.joins import attach
+from stocksieve.operators.joins import attach, constant_rows, sized
 from stocksieve.session import materialize, run_together
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -46,11 +46,16 @@ def number_rows(rows: DataFrame, name: str, start: int, order: Sequence[str] = (
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
-    return placed.withColumn(name, first + position_of(F.col("_place"))).drop("_place")
+    placed = placed.withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
+    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))
+    if len(sizes) > 1:
+        firsts = list(zip(sizes, accumulate(sizes.values(), initial=start), strict=False))
+        offsets = constant_rows(rows.sparkSession, "_partition, _first", firsts)
+        placed = attach(placed, sized(offsets, len(firsts)), "_partition")
+    else:
+        placed = placed.withColumn("_first", F.lit(start))
+    number = F.col("_first") + position_of(F.col("_place"))
+    return placed.withColumn(name, number).drop("_place", "_partition", "_first")
 
 
 def assign_ids(rows: DataFrame, *taken: DataFrame, order: Sequence[str] = ()) -> DataFrame:
