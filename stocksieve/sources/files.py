@@ -5,6 +5,8 @@ import hashlib
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def scratch_below(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A newly made folder with a name of its own, which is removed again afterwards."""
+    file_system, location = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files in a folder."""
     file_system, location = _locate(spark, path)

@@ -6,12 +6,36 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stocksieve.session import materialize
+from stocksieve.sources import files
 from stocksieve.sources.store import Store
 
-# A table that is read often is rewritten once it consists of more appends than this.
+# The appends of a table that grows by many loads are merged once there are more than this.
 MAX_PARTS = 16
 
 
+def unlisted(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that the table ``name``, which may be absent, lacks."""
+    return rows.subtract(store.read(name)) if store.has(name) else rows.distinct()
+
+
+def merge_parts(
+    store: Store,
+    name: str,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    max_parts: int = MAX_PARTS,
+) -> None:
+    """Once a table has more than ``max_parts``, rewrite its newest appends as one.
+
+    An older part joins them only if it is no larger than all that came after it. Small loads so
+    never cause a large table to be rewritten.
+    """
+    folders = store.folders(name)
+    if len(folders) > max_parts:
+        sizes = [files.size(store.spark, folder) for folder in folders]
+        outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        store.rewrite_last(name, len(sizes) - next(outgrown, len(sizes) - 2), combine)
+
+
 def accumulate(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Append to a growing list the distinct ``rows`` that it lacks, and return the list.
 
@@ -19,7 +43,7 @@ def accumulate(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """
     if not store.has(name):
         return store.save(name, rows.distinct())
-    new = materialize(rows.subtract(store.read(name)))
+    new = materialize(unlisted(store, name, rows))
     if not new.isEmpty():
         store.commit(append={name: new})
     return store.read(name)
@@ -31,7 +55,7 @@ class KeyedTable:
 
     ``combine`` reduces any mix of stored and incoming rows to one row per key. A load is
     appended in combined form, and reading combines the loads. Once ``max_parts`` of them have
-    piled up they are rewritten as one.
+    piled up, the smaller ones are merged.
     """
 
     name: str
@@ -48,6 +72,8 @@ class KeyedTable:
         return {self.name: self.combine(rows)}
 
     def compact(self, store: Store, force: bool = False) -> None:
-        """Rewrite the piled-up loads as one, when they are many or when forced."""
-        if len(store.folders(self.name)) > (1 if force else self.max_parts):
+        """Merge some loads when they are many, or all of them when forced."""
+        if not force:
+            merge_parts(store, self.name, self.combine, self.max_parts)
+        elif len(store.folders(self.name)) > 1:
             store.commit(replace={self.name: self.read(store)})

@@ -5,6 +5,7 @@ LINKS = "material_characteristics"
 PAIRS = "characteristic_value_mappings"
 VALUES = "characteristic_values"
 HISTORY = "diagnostic_history"
+CODE_TABLES = ("unspsc_codes", "code_mappings")
 
 CATALOG_FIELDS = (
     "material_id",

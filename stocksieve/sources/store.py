@@ -12,7 +12,7 @@ deleted. A folder has one writing job at a time and any number of readers.
 
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +35,9 @@ class Output:
     section: str | None = None
 
 
+Outputs = dict[str, DataFrame | Output]
+
+
 class Store:
     """The tables of a result folder, as of opening it or of this object's last commit."""
 
@@ -112,6 +115,15 @@ class Store:
         entry = self._entry(name)
         return self._load({**entry, "origin": None, "parts": entry["parts"][-1:]})
 
+    def rewrite_last(
+        self, name: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace a plain table's last ``n_parts`` appends by what ``combine`` makes of them."""
+        entry = self._entry(name)
+        rows = combine(self._load({**entry, "origin": None, "parts": entry["parts"][-n_parts:]}))
+        parts = entry["parts"][:-n_parts] + self._write(name, rows, appending=True)["parts"]
+        self._publish({name: {**entry, "parts": parts}}, appended=(), steps={})
+
     def _entry(self, name: str) -> dict:
         if not self.has(name):
             raise FileNotFoundError(f"{self.folder} holds no table {name}")

@@ -9,7 +9,7 @@ from stocksieve.operators import matching
 from stocksieve.operators.ordering import last_per_key
 from stocksieve.operators.profiles import BRIEF_LENGTH
 from stocksieve.operators.versions import MATERIAL_KEY, VERSION_ORDER
-from stocksieve.sources.keyed import KeyedTable
+from stocksieve.sources.keyed import KeyedTable, merge_parts
 from stocksieve.sources.schemas import MATERIALS
 from stocksieve.sources.store import Store
 from stocksieve.sources.tables import read_table, stream_table
@@ -96,6 +96,7 @@ def stream_code_suggestion(
 
     def suggest(batch: DataFrame, commit: Commit) -> None:
         commit(append={"streamed_suggestions": matching.suggest_from_index(batch, *index)})
+        merge_parts(store, "streamed_suggestions")
 
     rows = stream_table(spark, data_dir, "catalog_rows", pace.files_per_batch)
     run_stream(matching.uncoded_rows(rows), store, "code_suggestion", suggest, pace)

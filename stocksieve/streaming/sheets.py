@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from stocksieve.operators import sheets
 from stocksieve.operators.joins import attach
-from stocksieve.session import materialize
-from stocksieve.sources.keyed import MAX_PARTS
+from stocksieve.session import materialize, shared_folder
+from stocksieve.sources import files
+from stocksieve.sources.keyed import MAX_PARTS, merge_parts
 from stocksieve.sources.store import Store
 from stocksieve.sources.tables import stream_table
 from stocksieve.streaming.runner import CATCH_UP, Commit, Pace, run_stream
 
 
 def _load_batch(store: Store, batch: DataFrame, commit: Commit) -> None:
+    """Load a copy in the job's own session: that of a stateful stream cannot split skewed joins."""
+    with files.scratch_below(store.spark, shared_folder(store.spark)) as scratch:
+        _load_rows(store, Store(store.spark, scratch).save("batch", batch), commit)
+
+
+def _load_rows(store: Store, batch: DataFrame, commit: Commit) -> None:
     """Load the rows whose header is known, with those that were waiting for a header in here."""
 
     def with_stored(name: str, rows: DataFrame) -> DataFrame:
         return store.read(name).unionByName(rows) if store.has(name) else rows
 
-    # Read back in the job's own session: that of a stateful stream cannot split skewed joins.
-    batch = Store(store.spark).save("batch", batch)
     new_layouts = materialize(sheets.catalog_layouts(batch))
     layouts = with_stored("sheet_layouts", new_layouts)
     arrived = ready = sheets.data_rows(batch)
@@ -44,10 +49,11 @@ def _load_batch(store: Store, batch: DataFrame, commit: Commit) -> None:
 
 
 def _compact(store: Store) -> None:
-    """Rewrite the two tables that every batch reads, without the rows that have been released."""
-    layouts = store.read("sheet_layouts")
-    waiting = attach(store.read("early_rows"), layouts, "sheet_id", "anti")
-    store.commit(replace={"sheet_layouts": layouts, "early_rows": waiting})
+    """Forget the early rows that have been released, and merge the small appends."""
+    waiting = attach(store.read("early_rows"), store.read("sheet_layouts"), "sheet_id", "anti")
+    store.commit(replace={"early_rows": waiting})
+    for name in ("catalog", "sheet_layouts", "rejected_sheets"):
+        merge_parts(store, name, max_parts=MAX_PARTS)
 
 
 def stream_sheet_ingest(

@@ -157,6 +157,18 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, out_dir
         assert tuples(table.read(store)) == [(n, min(n, load)) for n in range(load + 2)]
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, out_dir):
+    table = KeyedTable("seen", lambda rows: rows.distinct(), max_parts=2)
+    store = Store(spark, out_dir)
+    store.commit(append=table.load(spark.range(100_000)))
+    [large] = store.folders("seen")
+    for load in range(3):
+        store.commit(append=table.load(spark.range(-load - 1, 1)))
+        table.compact(store)
+        assert store.folders("seen")[0] == large and len(store.folders("seen")) == 2
+    assert table.read(store).count() == 100_003
+
+
 def test_the_database_gets_each_row_once(spark):
     rows = [(n * 2**40, f" Ñ{n}🔧 ") for n in range(-5, 20)]
     with database.connect(spark, None) as embedded:
