@@ -35,6 +35,7 @@ def _json_file(path: str) -> dict:
 _PARAMETERS = {
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "out_dir": {"help": "result folder; give the same one again to resume or extend a run"},
+    "model_dir": {"help": "result folder of language_detection, whose model is then used"},
     "run_id": {"help": "name of the run; by default it is derived from the input"},
     "cutoffs": {"type": _instant, "nargs": "*", "help": "export times that divide the loads"},
     "jdbc": {"type": _json_file, "help": "JSON file with Spark's JDBC options"},

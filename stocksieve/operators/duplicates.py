@@ -55,16 +55,18 @@ def duplicate_list(catalog: DataFrame, field: str) -> DataFrame:
     return attach(keyed, codes, "key", "inner").select("row_id", "duplicate_code", "description")
 
 
-def summarize(catalog: DataFrame, separators: Sequence[str]) -> DataFrame:
+def summarize(
+    catalog: DataFrame, separators: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
     """Per description field and separator, how many rows repeat and how many keys are left."""
     variants = [(field, separator) for field in DESCRIPTION_FIELDS for separator in separators]
     keys = F.array(*[digest(order_free_key(field, separator)) for field, separator in variants])
     n, keyed = F.col("count"), F.isnotnull("key")
     sums = (
-        catalog.select(F.posexplode(keys).alias("variant", "key"))
-        .groupBy("variant", "key")
+        catalog.select(*scope, F.posexplode(keys).alias("variant", "key"))
+        .groupBy(*scope, "variant", "key")
         .count()
-        .groupBy("variant")
+        .groupBy(*scope, "variant")
         .agg(
             total(n).alias("n_rows"),
             total(n, keyed & (n > 1)).alias("duplicate_rows"),
@@ -77,7 +79,7 @@ def summarize(catalog: DataFrame, separators: Sequence[str]) -> DataFrame:
     estimate = F.col("single_keys") + F.col("duplicate_rows") / 2
     pairs = F.expr("duplicate_rows div 2")
     return (
-        names.join(sums, "variant", "left")
+        names.join(sums, "variant", "inner" if scope else "left")
         .fillna(0)
         .withColumns(
             {

@@ -1,4 +1,7 @@
-"""Aggregate profiles of a catalogue. Each scans only its own columns and returns a few rows."""
+"""Aggregate profiles of a catalogue. Each scans only its own columns and returns a few rows.
+
+With a ``scope``, a profile is taken apart for each value of those columns, all in one pass.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +12,7 @@ from stocksieve.functions.descriptions import attribute_pieces, piece_label
 from stocksieve.functions.measures import as_rows, percent, total
 from stocksieve.functions.text import is_missing
 from stocksieve.operators.cleaning import has_content, verify_products
+from stocksieve.operators.joins import attach
 from stocksieve.sources.schemas import CATALOG_FIELDS
 
 # A short description of at most this many characters says too little.
@@ -18,10 +22,12 @@ MANY_LABELS = 7
 REMAINDER_LABEL = "Otros"
 
 
-def completeness(rows: DataFrame, fields: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
+def completeness(
+    rows: DataFrame, fields: Sequence[str] = CATALOG_FIELDS, scope: Sequence[str] = ()
+) -> DataFrame:
     """Per field, the number and percentage of rows where it is and is not null."""
     n_rows = F.count("*")
-    return rows.agg(
+    return rows.groupBy(*scope).agg(
         as_rows(
             {
                 "field": field,
@@ -57,7 +63,7 @@ def stage_metrics(catalog: DataFrame) -> DataFrame:
     )
 
 
-def short_lengths(catalog: DataFrame) -> DataFrame:
+def short_lengths(catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows whose short description is missing, brief or informative."""
     length = F.length("desc_corta")
     buckets = {
@@ -65,7 +71,7 @@ def short_lengths(catalog: DataFrame) -> DataFrame:
         f"{BRIEF_LENGTH} o menos": F.count_if(length.between(1, BRIEF_LENGTH)),
         f"Más de {BRIEF_LENGTH}": F.count_if(length > BRIEF_LENGTH),
     }
-    return catalog.agg(
+    return catalog.groupBy(*scope).agg(
         as_rows(
             {"bucket": bucket, "n_rows": n_rows, "pct": percent(n_rows, F.count("*"))}
             for bucket, n_rows in buckets.items()
@@ -73,30 +79,38 @@ def short_lengths(catalog: DataFrame) -> DataFrame:
     )
 
 
-def distribution(rows: DataFrame, field: str, null_bucket: bool) -> DataFrame:
+def distribution(
+    rows: DataFrame, field: str, null_bucket: bool, scope: Sequence[str] = ()
+) -> DataFrame:
     """Rows and percentage per value. Nulls get a row even when there are none, or are ignored."""
-    ones = rows.select(field, F.lit(1).alias("one"))
+    ones = rows.select(*scope, field, F.lit(1).alias("one"))
     if null_bucket:
-        ones = ones.union(rows.sparkSession.sql("SELECT NULL, 0"))
+        scopes = rows.select(*scope).distinct() if scope else rows.sparkSession.sql("SELECT 1")
+        ones = ones.union(scopes.select(*scope, F.lit(None), F.lit(0)))
     else:
         ones = ones.where(F.isnotnull(field))
-    counts = ones.groupBy(field).agg(F.sum("one").alias("n_rows"))
-    return counts.withColumn("pct", percent("n_rows", counts.agg(F.sum("n_rows")).scalar()))
+    counts = ones.groupBy(*scope, field).agg(F.sum("one").alias("n_rows"))
+    totals = counts.groupBy(*scope).agg(F.sum("n_rows").alias("n_all"))
+    if not scope:
+        return counts.withColumn("pct", percent("n_rows", totals.scalar()))
+    shares = attach(counts, totals, scope, nulls_match=True)
+    return shares.withColumn("pct", percent("n_rows", "n_all")).drop("n_all")
 
 
-def _top_with_rest(values: DataFrame, limit: int) -> DataFrame:
+def _top_with_rest(values: DataFrame, limit: int, scope: Sequence[str]) -> DataFrame:
     """Reduce (field, value) rows to each field's most frequent values and one remainder."""
-    counts = values.groupBy("field", "value").agg(F.count("*").alias("n_rows"))
+    chart = [*scope, "field"]
+    counts = values.groupBy(*chart, "value").agg(F.count("*").alias("n_rows"))
     # Spark applies the rank limit in every partition before it shuffles by field.
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n_rows"), "value"))
+    rank = F.row_number().over(Window.partitionBy(*chart).orderBy(F.desc("n_rows"), "value"))
     entry = F.struct("value", F.lit(False).alias("is_other"), "n_rows")
     top = (
         counts.withColumn("rank", rank)
         .where(F.col("rank") <= limit)
-        .groupBy("field")
+        .groupBy(*chart)
         .agg(F.collect_list(entry).alias("top"), F.sum("n_rows").alias("n_top"))
     )
-    totals = counts.groupBy("field").agg(
+    totals = counts.groupBy(*chart).agg(
         F.sum("n_rows").alias("n_total"), F.count("value").alias("n_distinct")
     )
     rest = F.struct(
@@ -105,23 +119,27 @@ def _top_with_rest(values: DataFrame, limit: int) -> DataFrame:
         (F.col("n_total") - F.col("n_top")).alias("n_rows"),
     )
     return (
-        top.join(totals, "field")
-        .select("field", F.inline(F.array_append("top", rest)), "n_total", "n_distinct")
+        top.join(totals, chart)
+        .select(*chart, F.inline(F.array_append("top", rest)), "n_total", "n_distinct")
         .where(F.col("n_rows") > 0)
     )
 
 
-def top_values(rows: DataFrame, fields: Sequence[str], limit: int = TOP_VALUES) -> DataFrame:
+def top_values(
+    rows: DataFrame, fields: Sequence[str], limit: int = TOP_VALUES, scope: Sequence[str] = ()
+) -> DataFrame:
     """Per field, its most frequent values, null included, and the other rows as one remainder."""
-    top = _top_with_rest(rows.unpivot([], list(fields), "field", "value"), limit)
+    top = _top_with_rest(rows.unpivot(list(scope), list(fields), "field", "value"), limit, scope)
     share = percent("n_rows", "n_total").alias("pct")
-    return top.select("field", "value", "is_other", "n_rows", share, "n_distinct")
+    return top.select(*scope, "field", "value", "is_other", "n_rows", share, "n_distinct")
 
 
-def verification_summary(catalog: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
+def verification_summary(
+    catalog: DataFrame, limit: int = TOP_VALUES, scope: Sequence[str] = ()
+) -> DataFrame:
     """The rows that match their product, then the products with the most rows that do not."""
-    outcomes = verify_products(catalog).select(
-        F.col("verified").alias("field"), F.expr("if(verified, null, producto)").alias("value")
+    outcomes = verify_products(catalog).selectExpr(
+        *scope, "verified AS field", "if(verified, null, producto) AS value"
     )
     correct = F.col("field")
     kind = F.when(F.col("is_other"), "other").otherwise("wrong").alias("kind")
@@ -133,18 +151,19 @@ def verification_summary(catalog: DataFrame, limit: int = TOP_VALUES) -> DataFra
     )
     lines = F.array_prepend(F.collect_list(mismatch), matches)
     return (
-        _top_with_rest(outcomes, limit)
+        _top_with_rest(outcomes, limit, scope)
+        .groupBy(*scope)
         .agg(F.inline(lines), total("n_rows").alias("n_all"))
-        .select("kind", "label", "n_rows", percent("n_rows", "n_all").alias("pct"))
+        .select(*scope, "kind", "label", "n_rows", percent("n_rows", "n_all").alias("pct"))
     )
 
 
-def _product_labels(catalog: DataFrame) -> DataFrame:
+def _product_labels(catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct (producto, label) pairs; a row without labels gives a null label."""
     return (
         catalog.where(F.isnotnull("producto"))
-        .select("producto", F.explode_outer(attribute_pieces("desc_larga")).alias("piece"))
-        .select("producto", piece_label("piece").alias("label"))
+        .select(*scope, "producto", F.explode_outer(attribute_pieces("desc_larga")).alias("piece"))
+        .select(*scope, "producto", piece_label("piece").alias("label"))
         .distinct()
     )
 
@@ -156,12 +175,13 @@ def product_labels(catalog: DataFrame) -> DataFrame:
     return per_product.agg(labels, F.count("label").alias("n_labels"))
 
 
-def label_histogram(catalog: DataFrame) -> DataFrame:
+def label_histogram(catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Products by their number of distinct labels; empty buckets are shown too."""
-    counts = _product_labels(catalog).groupBy("producto").agg(F.count("label").alias("n_labels"))
+    per_product = _product_labels(catalog, scope).groupBy(*scope, "producto")
+    counts = per_product.agg(F.count("label").alias("n_labels"))
     bucket = F.least("n_labels", F.lit(MANY_LABELS))
     names = [*map(str, range(MANY_LABELS)), f"{MANY_LABELS}+"]
     lines = as_rows(
         {"bucket": name, "n_products": F.count_if(bucket == n)} for n, name in enumerate(names)
     )
-    return counts.agg(lines)
+    return counts.groupBy(*scope).agg(lines)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stocksieve.functions.codes import product_code
 from stocksieve.functions.measures import first_where, names_where, percent
 from stocksieve.functions.text import header_form
+from stocksieve.operators.cleaning import normalize_fields
 from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import number_rows
-from stocksieve.sources.tables import require_columns
+from stocksieve.sources.tables import MissingColumnsError, require_columns
 
 ROW_KEY = ("sheet_id", "row_no")
 
@@ -110,10 +111,10 @@ def extract_fields(rows: DataFrame, layouts: DataFrame, fields: Sequence[str]) -
 
 
 def as_catalog(sheet_rows: DataFrame) -> DataFrame:
-    """The rows of all accepted sheets, with a ``row_id`` and the ``codigo`` of their product."""
+    """The cleaned rows of accepted sheets, with a ``row_id`` and their product's ``codigo``."""
     rows = extract_fields(data_rows(sheet_rows), catalog_layouts(sheet_rows), SHEET_FIELDS)
     numbered = number_rows(rows.distinct(), "row_id", 1, ROW_KEY)
-    return numbered.withColumn("codigo", product_code("producto"))
+    return normalize_fields(numbered, SHEET_FIELDS).withColumn("codigo", product_code("producto"))
 
 
 def name_cells(headers: Sequence[str | None], lines: DataFrame, source: str) -> DataFrame:
@@ -156,7 +157,22 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(~is_accepted()).select("sheet_id", "file_name", "missing")
 
 
+def require_accepted(validated: DataFrame) -> None:
+    """Fail, naming what they lack, if there are sheets but none of them can be loaded."""
+    if validated.where(is_accepted()).isEmpty():
+        missing = [name for (name,) in validated.select(F.explode("missing")).distinct().collect()]
+        if missing:
+            raise MissingColumnsError(f"No worksheet loads; they lack {', '.join(sorted(missing))}")
+
+
 def row_counts(validated: DataFrame) -> DataFrame:
     """The rows of each accepted sheet before and after its empty ones are dropped."""
     counts = "rows_before", "rows_after", "pct_removed"
     return validated.where(is_accepted()).select("sheet_id", "file_name", *counts)
+
+
+def as_templates(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of the sheets that are template lists, and the validation of all sheets."""
+    layouts = template_layouts(sheet_rows)
+    rows = extract_fields(data_rows(sheet_rows), layouts, list(TEMPLATE_HEADERS)).distinct()
+    return rows, validate(sheet_rows, layouts, list(TEMPLATE_HEADERS.values()))

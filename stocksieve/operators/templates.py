@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksieve.functions.codes import master_code, template_entries
+from stocksieve.functions.codes import clean_code, master_code, template_entries
 from stocksieve.functions.measures import total
 from stocksieve.functions.text import fold
 from stocksieve.operators.duplicates import repeated_keys
@@ -30,6 +30,13 @@ def settle(templates: DataFrame, clean: Callable[[str], Column] = master_code) -
     )
 
 
+def settle_uploaded(raw: DataFrame) -> DataFrame:
+    """:func:`settle` the rows of worksheets, and remove the outer spaces of all their texts."""
+    settled = settle(raw, clean_code)
+    texts = [name for name, kind in settled.dtypes if kind == "string"]
+    return settled.withColumns({name: F.trim(name) for name in texts})
+
+
 def product_rows(settled: DataFrame) -> DataFrame:
     """(row_id, code_v26, code_v14, product_name): settled rows in the master's terms."""
     return settled.select("row_id", "codigo_final", "codigo_v14", "nombre_final").toDF(
@@ -105,9 +112,9 @@ def cleaning_summary(templates: DataFrame, clean: Callable[[str], Column]) -> Da
     )
 
 
-def quality_report(templates: DataFrame) -> DataFrame:
+def quality_report(templates: DataFrame, clean: Callable[[str], Column] = master_code) -> DataFrame:
     """One row: missing codes and names, attributes per code and repeated attributes."""
-    settled = settle(templates)
+    settled = settle(templates, clean)
     per_code = (
         _entries(settled)
         .groupBy("code_v26")

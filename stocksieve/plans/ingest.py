@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,25 +73,42 @@ def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _language_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    if model_dir:
+        return Store(spark, model_dir).read("language_model")
+    labelled = language.labelled_rows(read_catalog(spark, data_dir, spread=True))
+    return materialize(language.learn(labelled))
+
+
+def load_uploads(sheet_rows: DataFrame, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The accepted worksheets as one cleaned, coded and language-labelled catalogue."""
+    spark = sheet_rows.sparkSession
+    steps = {
+        "rows": lambda: materialize(sheets.as_catalog(sheet_rows)),
+        "model": partial(_language_model, spark, data_dir, model_dir),
+    }
+    return materialize(language.label(keys=["row_id"], **run_together(spark, steps)))
+
+
 def catalog_sheet_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Load catalogue worksheets with free headers into one cleaned, language-labelled table.
 
-    The language is learned from the labelled rows of ``catalog_rows``. Writes ``catalog``,
-    ``rejected_sheets``, ``sheet_row_counts`` and ``field_completeness``.
+    The language is learned from the labelled rows of ``catalog_rows``, unless ``model_dir`` names
+    a result folder of ``language_detection``. Writes ``catalog``, ``rejected_sheets``,
+    ``sheet_row_counts`` and ``field_completeness``.
     """
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     layouts = materialize(sheets.catalog_layouts(sheet_rows))
     raw = sheets.extract_fields(sheets.data_rows(sheet_rows), layouts, sheets.SHEET_FIELDS)
-    labelled = language.labelled_rows(read_catalog(spark, data_dir, spread=True))
     cleaned, model = run_together(
         spark,
         {
             "cleaned": lambda: materialize(
                 cleaning.normalize_fields(raw.distinct(), sheets.SHEET_FIELDS)
             ),
-            "model": lambda: materialize(language.learn(labelled)),
+            "model": partial(_language_model, spark, data_dir, model_dir),
         },
     ).values()
     checked = sheets.validate(sheet_rows, layouts, sheets.REQUIRED_FIELDS)
@@ -114,17 +132,11 @@ def template_sheet_load(
 
     Writes ``templates``, ``rejected_sheets`` and ``cleaning_report``.
     """
-    sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    layouts = sheets.template_layouts(sheet_rows)
-    fields = list(sheets.TEMPLATE_HEADERS)
-    raw = sheets.extract_fields(sheets.data_rows(sheet_rows), layouts, fields).distinct()
-    trimmed = {name: F.trim(name) for name in [*fields, "codigo_final", "nombre_final"]}
-    checked = sheets.validate(sheet_rows, layouts, list(sheets.TEMPLATE_HEADERS.values()))
-
+    raw, checked = sheets.as_templates(read_table(spark, data_dir, "sheet_rows"))
     store = Store(spark, out_dir)
     store.commit(
         replace={
-            "templates": templates.settle(raw, clean_code).withColumns(trimmed),
+            "templates": templates.settle_uploaded(raw),
             "rejected_sheets": sheets.rejected(checked),
             "cleaning_report": templates.cleaning_summary(raw, clean_code),
         }

@@ -13,8 +13,10 @@ from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import assign_ids
 from stocksieve.session import materialize
 from stocksieve.sources.csv import read_csv
+from stocksieve.sources.keyed import unlisted
 from stocksieve.sources.schemas import (
     ATTRIBUTE_FIELDS,
+    CODE_TABLES,
     LINKS,
     MATERIAL_FIELDS,
     MATERIALS,
@@ -32,27 +34,38 @@ def master_update(
     """Append the materials of a processed catalogue file that the master lacks.
 
     ``staged_csv`` has the columns of ``staged_materials``. Attributes go to
-    ``validated_characteristics``. Rows without a hash, and hashes that stand for several
-    materials, go to ``quarantined_rows``. Returns what was appended, one row per attribute.
+    ``validated_characteristics``. A material whose code leads to no current one waits in
+    ``pending_materials`` and ``pending_characteristics``. Rows without a hash, and hashes that
+    stand for several materials, go to ``quarantined_rows``. Returns the file's appended and pending
+    materials, one row per attribute; the pending ones have no ``unspsc_code_id``.
     """
-    columns = TABLES["staged_materials"]
-    required = ["description_hash", *MATERIAL_FIELDS, *ATTRIBUTE_FIELDS]
-    staged = read_csv(spark, staged_csv, columns, required, keep_empty=True)
+    material = ["description_hash", *MATERIAL_FIELDS]
+    attribute = ["description_hash", *ATTRIBUTE_FIELDS]
+    required = [*material, *ATTRIBUTE_FIELDS]
+    staged = read_csv(spark, staged_csv, TABLES["staged_materials"], required, keep_empty=True)
     store = Store(spark, out_dir)
-    [known] = store.working_copies(data_dir, MATERIALS)
+    known, *codes = store.working_copies(data_dir, MATERIALS, *CODE_TABLES)
 
-    screened = materialize(loading.screen_new_rows(staged, known))
+    screened = materialize(loading.with_code_ids(loading.screen_new_rows(staged, known), *codes))
     rows = loading.accepted(screened)
-    new = rows.select("description_hash", *MATERIAL_FIELDS).distinct()
+    new, waiting = rows.select(*material, "unspsc_code_id").distinct(), loading.pending(rows)
+    waiting = {
+        "pending_materials": waiting.select(material),
+        "pending_characteristics": waiting.select(attribute),
+    }
     store.commit(
         append={
-            MATERIALS: loading.as_master_rows(new, known),
-            "validated_characteristics": rows.select("description_hash", *ATTRIBUTE_FIELDS),
+            MATERIALS: loading.admissible(new, known.select("id")),
+            "validated_characteristics": rows.dropna(subset="unspsc_code_id").select(attribute),
+            **{name: unlisted(store, name, listed) for name, listed in waiting.items()},
         },
-        replace={"quarantined_rows": loading.refused(screened)},
+        replace={"quarantined_rows": loading.refused(screened).drop("unspsc_code_id")},
     )
-    attributes = store.last_written("validated_characteristics")
-    return attach(attributes, store.last_written(MATERIALS), "description_hash").select(required)
+    added, attributes = map(store.last_written, (MATERIALS, "validated_characteristics"))
+    held, held_attributes = (store.read(name).intersect(own) for name, own in waiting.items())
+    owners = added.unionByName(held, allowMissingColumns=True)
+    listed = attach(attributes.union(held_attributes), owners, "description_hash")
+    return listed.select(*required, "unspsc_code_id")
 
 
 def value_pairs_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,15 +98,9 @@ def master_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     candidates = materialize(loading.screen_materials(rows, codes))
     new = assign_ids(loading.accepted(candidates), known.select("id"), links.select("material_id"))
     attributes = materialize(loading.screen_attributes(rows, new, characteristics))
-    resolved = loading.resolve_pairs(loading.accepted(attributes), values, pairs, links)
-    new_links = attach(loading.accepted(attributes), resolved.ids, ["characteristic_id", "value"])
+    additions = loading.attribute_additions(loading.accepted(attributes), values, pairs, links)
     store.commit(
-        append={
-            MATERIALS: new,
-            VALUES: resolved.new_values,
-            PAIRS: resolved.new_pairs,
-            LINKS: assign_ids(new_links, links.select("id")),
-        },
+        append={MATERIALS: new, **additions},
         replace={
             "refused_materials": loading.rows_of_refused(staged, candidates),
             "refused_attributes": loading.refused(attributes),

@@ -8,7 +8,8 @@ NEW_STAGED_ROWS = """(
     WHERE description_hash IS NOT NULL)"""
 
 MASTER_UPDATE = f"""
-SELECT DISTINCT * EXCLUDE (staged_at) FROM {NEW_STAGED_ROWS}
+SELECT DISTINCT * EXCLUDE (staged_at, outcome, code_v26, product_name)
+FROM {sql.migrated(NEW_STAGED_ROWS)}
 QUALIFY count(DISTINCT [description_final, grupo, producto, codigo])
     OVER (PARTITION BY description_hash) = 1
 """

@@ -88,7 +88,7 @@ class Profile:
 
     name: str
     needs: Sequence[str]
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
     label: str
     amount: str = "n_rows"
 

@@ -1,12 +1,15 @@
 """Score catalogue rows and bring them in line with the master's codes and templates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksieve.operators import conformance, quality
-from stocksieve.session import materialize
+from stocksieve.operators import conformance, corrections, loading, matching, quality, staging
+from stocksieve.session import materialize, run_together
+from stocksieve.sources.schemas import CODE_TABLES, MATERIALS
 from stocksieve.sources.store import Output, Store
-from stocksieve.sources.tables import read_catalog, read_tables
+from stocksieve.sources.tables import read_catalog, read_tables, table_version
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +62,69 @@ def catalog_code_migration(
 def catalog_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn catalogue rows into materials that the master can load, one row per attribute.
 
-    Old codes are moved to current ones, and attributes take the master's names and ranks. Writes
-    ``staged_materials`` and ``staged_materials_csv``, the input of ``master_update``.
+    Old codes are moved to current ones, and attributes take the master's names and ranks; those
+    that the code does not expect keep their label and have no rank. A material that the master has
+    carries its ``master_id``. Writes ``staged_materials`` and, for ``master_update``, the new ones
+    as ``staged_materials_csv``. Every catalogue row is in ``staged_rows``, with its material and
+    the text that is no attribute, or in ``refused_rows``, with its reason.
     """
-    master = read_tables(spark, data_dir, "unspsc_codes", "code_mappings", "characteristics")
     catalog = read_catalog(spark, data_dir, spread=True)
-    staged = materialize(conformance.staged_rows(catalog, *master))
     store = Store(spark, out_dir)
+    tables = store.working_copies(data_dir, *staging.MASTER_TABLES)
+    master = dict(zip(staging.MASTER_TABLES, tables, strict=True))
+    rows = materialize(staging.stage(catalog, master))
+    staged = materialize(staging.attribute_rows(staging.distinct_materials(rows)))
+    new = staged.where(F.isnull("master_id")).drop("master_id")
     store.commit(
-        replace={"staged_materials": staged, "staged_materials_csv": Output(staged, csv=True)}
+        replace={
+            "staged_materials": staged,
+            "staged_materials_csv": Output(new, csv=True),
+            "staged_rows": loading.accepted(rows).select("row_id", "description_hash", "remarks"),
+            "refused_rows": loading.refused(rows).select("row_id", "reason"),
+        }
     )
     return store.read("staged_materials")
+
+
+def catalog_correction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Fill, replace and update product codes by the findings, and tell what became of each row.
+
+    Writes ``corrected_catalog``, ``correction_outcomes`` and ``rows_for_review``, which carry any
+    suggested code, and appends every changed cell to ``update_history``. It does so once per
+    ``run_id``, which by default stands for the input as it is.
+    """
+    store = Store(spark, out_dir)
+    step = f"correction {run_id or table_version(spark, data_dir, 'catalog_rows')}"
+    if not store.done(step):
+        names = "catalog_rows", MATERIALS, *CODE_TABLES
+        catalog, materials, *codes = read_tables(spark, data_dir, *names)
+        searches = {
+            "suggestions": partial(matching.suggest_codes, catalog, materials),
+            "suspects": partial(matching.find_suspects, catalog, materials),
+        }
+        proposed = corrections.proposals(**run_together(spark, searches))
+        decisions = materialize(corrections.decide(catalog, proposed, *codes))
+        scores = quality.score(catalog).select("row_id", F.col("puntaje_calidad").alias("before"))
+        gain = quality.code_points("new.codigo") - quality.code_points("old.codigo")
+        outcomes = decisions.join(scores, "row_id").select(
+            "row_id",
+            "action",
+            F.col("old.codigo").alias("previous_codigo"),
+            "new.*",
+            F.col("before").alias("score_before"),
+            (F.col("before") + gain).alias("score_after"),
+        )
+        doubtful = decisions.where(F.col("action") == "review").select("row_id", "codigo_sugerido")
+        changes = decisions.withColumnRenamed("row_id", "id")
+        store.commit(
+            replace={
+                "corrected_catalog": corrections.apply(catalog, decisions),
+                "correction_outcomes": outcomes,
+                "rows_for_review": catalog.drop("codigo_sugerido").join(doubtful, "row_id"),
+            },
+            append={"update_history": loading.audit_entries(changes, "catalog_rows")},
+            step=step,
+        )
+    return store.read("correction_outcomes")

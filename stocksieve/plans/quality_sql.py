@@ -1,5 +1,6 @@
 """The results of :mod:`stocksieve.plans.quality` in DuckDB SQL."""
 
+from stocksieve.plans import coding_sql
 from stocksieve.plans import shared_sql as sql
 
 QUALITY_SCORE = f"SELECT row_id, puntaje_calidad, calidad FROM {sql.scored()}"
@@ -53,25 +54,31 @@ FROM slots GROUP BY row_id, product_name
 """
 
 CATALOG_CODE_MIGRATION = f"""
-SELECT row_id,
-       CASE WHEN code IS NULL THEN 'missing' WHEN direct.id IS NOT NULL THEN 'current'
-            WHEN u.id IS NOT NULL THEN 'migrated' ELSE 'unknown' END AS outcome,
-       u.id AS unspsc_code_id, u.code_v26, u.product_name
-FROM (SELECT row_id, nullif({sql.clean_code("codigo")}, '') AS code FROM catalog_rows)
-LEFT JOIN unspsc_codes direct ON direct.code_v26 = code
-LEFT JOIN code_mappings m ON m.code_v14 = code
-LEFT JOIN unspsc_codes u ON u.id = coalesce(direct.id, m.unspsc_code_id)
+SELECT row_id, outcome, unspsc_code_id, code_v26, product_name FROM {sql.migrated("catalog_rows")}
 """
 
-_MIGRATED = f"(SELECT row_id, code_v26 AS codigo FROM ({CATALOG_CODE_MIGRATION}))"
-
-CATALOG_STAGING = f"""{_slots(_MIGRATED)},
-materials AS (
-    SELECT row_id, {_STANDARD_FORM} AS description_final
-    FROM slots GROUP BY row_id, codigo, product_name HAVING count(value) > 0
-    QUALIFY row_id = min(row_id) OVER (PARTITION BY codigo, description_final))
-SELECT sha256(s.codigo || chr(10) || description_final) AS description_hash, description_final,
-       grupo, producto, s.codigo, name, value, hierarchy_level, exported_at AS staged_at
-FROM materials JOIN slots s USING (row_id) JOIN catalog_rows USING (row_id)
-WHERE value IS NOT NULL
+CATALOG_CORRECTION = f"""
+WITH proposals AS (
+    SELECT row_id, codigo_sugerido AS codigo FROM ({coding_sql.SUSPICIOUS_CODES})
+    UNION ALL
+    SELECT row_id, codigo_sugerido FROM ({coding_sql.CODE_SUGGESTION}) WHERE similarity >= 0.8),
+decided AS (
+    SELECT row_id,
+           CASE WHEN own.code_v26 IS NULL AND offer.code_v26 IS NOT NULL THEN 'filled'
+                WHEN own.code_v26 <> offer.code_v26 THEN 'replaced'
+                WHEN own.code_v26 IS NOT NULL THEN own.outcome ELSE 'review' END AS action,
+           own.codigo AS previous_codigo,
+           if(action IN ('filled', 'replaced'), offer.code_v26, own.code_v26) AS code_v26
+    FROM {sql.migrated("catalog_rows")} own
+    LEFT JOIN {sql.migrated("proposals")} offer USING (row_id)),
+corrected AS (
+    SELECT c.* REPLACE (
+               if(action = 'review', codigo, code_v26) AS codigo,
+               if(action IN ('review', 'current'), producto, code_v26 || ' - ' || product_name)
+                   AS producto)
+    FROM catalog_rows c JOIN decided USING (row_id) LEFT JOIN unspsc_codes USING (code_v26))
+SELECT row_id, action, previous_codigo, corrected.codigo, corrected.producto,
+       given.puntaje_calidad AS score_before, changed.puntaje_calidad AS score_after
+FROM decided JOIN corrected USING (row_id)
+JOIN {sql.scored()} given USING (row_id) JOIN {sql.scored("corrected")} changed USING (row_id)
 """

@@ -62,6 +62,19 @@ def clean_code(code: str) -> str:
     return strip(f"replace({code}, '.0', '')")
 
 
+def migrated(rows: str) -> str:
+    """``rows`` with the master's current code for their ``codigo``, and how it was found."""
+    return f"""(
+    SELECT r.* EXCLUDE (code),
+           CASE WHEN code IS NULL THEN 'missing' WHEN direct.id IS NOT NULL THEN 'current'
+                WHEN u.id IS NOT NULL THEN 'migrated' ELSE 'unknown' END AS outcome,
+           u.id AS unspsc_code_id, u.code_v26, u.product_name
+    FROM (SELECT *, nullif({clean_code("codigo")}, '') AS code FROM {rows}) r
+    LEFT JOIN unspsc_codes direct ON direct.code_v26 = code
+    LEFT JOIN code_mappings m ON m.code_v14 = code
+    LEFT JOIN unspsc_codes u ON u.id = coalesce(direct.id, m.unspsc_code_id))"""
+
+
 def to_ascii(text: str) -> str:
     """``text`` decomposed, without what is not ASCII."""
     for character, plain in _COMPATIBLE.items():

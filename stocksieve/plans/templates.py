@@ -1,17 +1,19 @@
 """Validate the template list and load it into the master's code and attribute tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksieve.functions.codes import clean_code
-from stocksieve.operators import loading, templates
+from stocksieve.functions.measures import first_where
+from stocksieve.operators import loading, sheets, templates
 from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import assign_ids, number_rows
 from stocksieve.session import materialize, run_together
-from stocksieve.sources.schemas import TABLES
-from stocksieve.sources.store import Output, Store
+from stocksieve.sources.schemas import NAME_WIDTH, TABLES
+from stocksieve.sources.store import Output, Outputs, Store
 from stocksieve.sources.tables import read_table, table_version
 
 
@@ -44,25 +46,21 @@ def collation_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.colliding_spellings(_settled(spark, data_dir))
 
 
-def _first_master(template_rows: DataFrame) -> dict[str, DataFrame | Output]:
-    """Everything that the first load of a template list stores, by table name."""
-    settled = templates.settle(template_rows)
-    with_ids = partial(number_rows, name="id", start=1)
+def _first_master(codes: DataFrame, mappings: DataFrame, attributes: DataFrame) -> Outputs:
+    """The three tables of a new master with their ids, and each as CSV, by table name."""
     numbering = {
-        "codes": lambda: with_ids(templates.codes(settled), order=["row_id"]),
-        "attributes": lambda: with_ids(templates.characteristics(settled)),
+        "codes": partial(number_rows, codes, "id", 1, ["row_id"]),
+        "attributes": partial(number_rows, attributes, "id", 1),
     }
-    codes, attributes = run_together(template_rows.sparkSession, numbering).values()
+    codes, attributes = run_together(codes.sparkSession, numbering).values()
     attributes = attach(attributes, loading.code_ids(codes), "code_v26", "inner")
-    mappings = attach(templates.mappings(settled), loading.code_ids(codes), "code_v26", "inner")
+    mappings = attach(mappings, loading.code_ids(codes), "code_v26", "inner")
     exports = {
         "unspsc_codes_csv": codes.select("code_v26", "code_v14", "product_name"),
         "code_mappings_csv": mappings.select("code_v14", "code_v26"),
         "characteristics_csv": attributes.select("code_v26", "name", "hierarchy_level"),
     }
     return {
-        "validation_counts": templates.quality_report(template_rows),
-        "repeated_codes": templates.competing_rows(settled),
         **{name: Output(rows, csv=True) for name, rows in exports.items()},
         "unspsc_codes": codes.select(*TABLES["unspsc_codes"]),
         "code_mappings": _stamp_mappings(mappings),
@@ -70,15 +68,62 @@ def _first_master(template_rows: DataFrame) -> dict[str, DataFrame | Output]:
     }
 
 
-def _list_master(store: Store) -> DataFrame:
-    """The rows of the three loaded tables in one listing, each under its current code."""
-    codes = store.read("unspsc_codes").withColumnRenamed("product_name", "name")
-    listing = codes.withColumn("table_name", F.lit("unspsc_codes"))
+def _from_list(template_rows: DataFrame) -> Outputs:
+    settled = templates.settle(template_rows)
+    tables = templates.codes, templates.mappings, templates.characteristics
+    return {
+        "validation_counts": templates.quality_report(template_rows),
+        "repeated_codes": templates.competing_rows(settled),
+        **_first_master(*[table(settled) for table in tables]),
+    }
+
+
+def _from_sheets(store: Store, sheet_rows: DataFrame) -> Outputs:
+    raw, checked = sheets.as_templates(sheet_rows)
+    checked = materialize(checked)
+    store.commit(replace={"rejected_sheets": sheets.rejected(checked)})
+    sheets.require_accepted(checked)
+    raw = number_rows(raw, "row_id", 1, sheets.ROW_KEY)
+    rows = loading.screen_templates(templates.settle_uploaded(raw))
+    usable = loading.accepted(rows)
+    codes = materialize(loading.screen_old_codes(templates.codes(usable)))
+    mappings = loading.screen_mappings(templates.mappings(usable))
+    too_long = first_where({"name_too_long": F.length("name") > NAME_WIDTH})
+    attributes = templates.characteristics(usable).withColumn("reason", too_long)
+    unique = codes.withColumn("code_v14", F.when(F.isnull("reason"), F.col("code_v14")))
+    return {
+        "validation_counts": templates.quality_report(raw, clean_code),
+        "repeated_codes": templates.competing_rows(usable).join(
+            usable.select("row_id", *sheets.ROW_KEY), "row_id"
+        ),
+        "quarantined_templates": loading.refused(rows),
+        "old_codes_held_back": loading.refused(codes).select("code_v26", "code_v14", "reason"),
+        "mappings_held_back": loading.refused(mappings),
+        "characteristics_held_back": loading.refused(attributes),
+        **_first_master(unique, loading.accepted(mappings), loading.accepted(attributes)),
+    }
+
+
+def _found_master(
+    store: Store, data_dir: str, table: str, build: Callable[[DataFrame], Outputs]
+) -> DataFrame:
+    """Load an empty master once from ``table``; list its rows, each under its current code."""
+    given = read_table(store.spark, data_dir, table)
+    step = f"first load {table_version(store.spark, data_dir, table)}"
+    if not store.done(step):
+        if store.has("unspsc_codes"):
+            raise ValueError(f"{store.folder} already holds a master; merge further lists into it")
+        store.commit(replace=build(given), step=step)
+    codes = store.read("unspsc_codes")
+    listing = codes.withColumnsRenamed({"product_name": "name", "id": "unspsc_code_id"})
+    listing = listing.withColumn("table_name", F.lit("unspsc_codes"))
     for name in ("code_mappings", "characteristics"):
         rows = attach(store.read(name), loading.code_ids(codes), "unspsc_code_id", "inner")
         rows = rows.withColumn("table_name", F.lit(name))
         listing = listing.unionByName(rows, allowMissingColumns=True)
-    return listing.select("table_name", "code_v26", "code_v14", "name", "hierarchy_level")
+    return listing.select(
+        "table_name", "unspsc_code_id", "code_v26", "code_v14", "name", "hierarchy_level"
+    )
 
 
 def reference_tables_build(
@@ -89,14 +134,21 @@ def reference_tables_build(
     Writes ``unspsc_codes``, ``code_mappings`` and ``characteristics``, each also as CSV, with
     ``validation_counts`` and ``repeated_codes``. Returns the loaded rows. A rerun loads nothing.
     """
-    template_rows = read_table(spark, data_dir, "template_rows")
+    listing = _found_master(Store(spark, out_dir), data_dir, "template_rows", _from_list)
+    return listing.drop("unspsc_code_id")
+
+
+def template_sheets_to_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Found a master that breaks none of its rules from uploaded template worksheets.
+
+    Writes what :func:`reference_tables_build` does. What the master cannot take is listed, with
+    the reason, in ``rejected_sheets``, ``quarantined_templates``, ``old_codes_held_back``,
+    ``mappings_held_back`` and ``characteristics_held_back``. Fails if no worksheet loads.
+    """
     store = Store(spark, out_dir)
-    step = f"first load {table_version(spark, data_dir, 'template_rows')}"
-    if not store.done(step):
-        if store.has("unspsc_codes"):
-            raise ValueError(f"{store.folder} already holds a master; merge further lists into it")
-        store.commit(replace=_first_master(template_rows), step=step)
-    return _list_master(store)
+    return _found_master(store, data_dir, "sheet_rows", partial(_from_sheets, store))
 
 
 def code_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

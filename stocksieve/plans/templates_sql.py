@@ -1,14 +1,9 @@
 """The results of :mod:`stocksieve.plans.templates` in DuckDB SQL."""
 
+from stocksieve.plans import ingest_sql
 from stocksieve.plans import shared_sql as sql
 
-_LIST = f"""
-WITH settled AS (
-    SELECT row_id, plantilla, replace({sql.strip("codigo_v14")}, '.0', '') AS code_v14,
-           replace({sql.strip("codigo_v26")}, '.0', '') AS current_code,
-           coalesce(current_code, code_v14) AS code_v26,
-           coalesce(nombre_v26, nombre_v14) AS product_name
-    FROM template_rows WHERE plantilla IS NOT NULL),
+_DERIVED = f"""
 named AS (SELECT * FROM settled WHERE code_v26 IS NOT NULL AND product_name IS NOT NULL),
 entries AS (
     SELECT row_id, code_v26, unnest(names) AS name,
@@ -26,6 +21,15 @@ code_pairs AS (
     WHERE code_v14 IS NOT NULL AND current_code IS NOT NULL)
 """
 
+_LIST = f"""
+WITH settled AS (
+    SELECT row_id, plantilla, replace({sql.strip("codigo_v14")}, '.0', '') AS code_v14,
+           replace({sql.strip("codigo_v26")}, '.0', '') AS current_code,
+           coalesce(current_code, code_v14) AS code_v26,
+           coalesce(nombre_v26, nombre_v14) AS product_name
+    FROM template_rows WHERE plantilla IS NOT NULL),
+{_DERIVED}"""
+
 TEMPLATE_CLEANING_SUMMARY = f"""
 SELECT (SELECT count(*) FROM template_rows) AS n_rows, count(*) AS n_with_template,
        count(DISTINCT v14) AS n_codes_v14, count(DISTINCT v26) AS n_codes_v26,
@@ -69,6 +73,30 @@ SELECT 'characteristics', code_v26, NULL, name, hierarchy_level
 FROM first_entries SEMI JOIN named USING (code_v26)
 """
 
+TEMPLATE_SHEETS_TO_MASTER = f"""
+WITH settled AS (
+    SELECT row_number() OVER (ORDER BY sheet_id, row_no) AS row_id, plantilla,
+           codigo_v14 AS code_v14, codigo_v26 AS current_code, codigo_final AS code_v26,
+           nombre_final AS product_name
+    FROM ({ingest_sql.TEMPLATE_SHEET_LOAD})
+    WHERE length(codigo_final) <= 16 AND coalesce(length(codigo_v14), 0) <= 16
+      AND length(nombre_final) <= 255),
+{_DERIVED},
+codes AS (
+    SELECT row_number() OVER (ORDER BY row_id) AS unspsc_code_id, code_v26, product_name,
+           if(row_id = min(row_id) OVER (PARTITION BY code_v14), code_v14, NULL) AS old_code
+    FROM (FROM named QUALIFY row_id = min(row_id) OVER (PARTITION BY code_v26)))
+SELECT 'unspsc_codes' AS table_name, unspsc_code_id, code_v26, old_code AS code_v14,
+       product_name AS name, NULL::INTEGER AS hierarchy_level
+FROM codes
+UNION ALL (
+    SELECT 'code_mappings', unspsc_code_id, code_v26, code_v14, NULL, NULL
+    FROM code_pairs JOIN codes USING (code_v26) QUALIFY count(*) OVER (PARTITION BY code_v14) = 1)
+UNION ALL
+SELECT 'characteristics', unspsc_code_id, code_v26, NULL, name, hierarchy_level
+FROM first_entries JOIN codes USING (code_v26) WHERE length(name) <= 100
+"""
+
 CODE_MASTER_UPSERT = f"""{_LIST},
 incoming AS (
     SELECT * FROM named WHERE length(code_v26) <= 16 AND length(product_name) <= 255

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksieve.operators import dictionary, loading
+from stocksieve.operators.joins import attach
 from stocksieve.operators.ordering import first_per_key
 from stocksieve.session import materialize
-from stocksieve.sources.keyed import KeyedTable
-from stocksieve.sources.schemas import ATTRIBUTE_FIELDS, MATERIAL_FIELDS, MATERIALS
+from stocksieve.sources import files
+from stocksieve.sources.keyed import KeyedTable, merge_parts, unlisted
+from stocksieve.sources.schemas import (
+    ATTRIBUTE_FIELDS,
+    CODE_TABLES,
+    MATERIAL_FIELDS,
+    MATERIALS,
+    TABLES,
+    ddl,
+)
 from stocksieve.sources.store import Store
-from stocksieve.sources.tables import read_table, read_tables, stream_table
+from stocksieve.sources.tables import read_tables, stream_table, table_path
 from stocksieve.streaming.runner import CATCH_UP, Commit, Pace, run_stream
 
 
@@ -26,18 +35,49 @@ NEW_ATTRIBUTES = KeyedTable(
 )
 
 
+def _code_tables(store: Store, data_dir: str) -> list[DataFrame]:
+    """The master's codes and mappings. A folder that lacks them knows no code."""
+    return [
+        store.working_copies(data_dir, name)[0]
+        if store.has(name) or files.exists(store.spark, table_path(data_dir, name))
+        else store.spark.createDataFrame([], ddl(TABLES[name]))
+        for name in CODE_TABLES
+    ]
+
+
+def _publish(store: Store, data_dir: str) -> None:
+    """Bring the master's copy up to date with what has been gathered. Repeating it adds nothing."""
+    master = store.read(MATERIALS)
+    gathered = NEW_MATERIALS.read(store).select("description_hash", *MATERIAL_FIELDS)
+    unknown = loading.unknown_rows(gathered, master)
+    new = materialize(loading.with_code_ids(unknown, *_code_tables(store, data_dir)))
+    waiting, attributes = loading.pending(new), NEW_ATTRIBUTES.read(store)
+    lists = {
+        "validated_characteristics": attach(attributes, waiting, "description_hash", "anti"),
+        "pending_characteristics": attach(attributes, waiting, "description_hash", "semi"),
+        "pending_materials": waiting,
+    }
+    additions = {name: unlisted(store, name, rows) for name, rows in lists.items()}
+    additions[MATERIALS] = loading.admissible(new, master.select("id"))
+    store.commit(append=additions)
+    for name in additions:
+        merge_parts(store, name)
+
+
 def stream_master_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Gather the materials that the master lacked at the first start, as their rows arrive.
+    """Add the materials that the master lacked at the first start, as their rows arrive.
 
     A material keeps the fields of its earliest row. It is merged into ``NEW_MATERIALS`` and
-    ``NEW_ATTRIBUTES``; rows without a hash are appended to ``rows_without_hash``.
+    ``NEW_ATTRIBUTES``; rows without a hash are appended to ``rows_without_hash``. Whenever the
+    stream has caught up, the gathered materials enter the folder's master, or wait as pending, in
+    the tables of ``master_update``. A row of the master is not changed by rows that come later.
     """
     store = Store(spark, out_dir)
+    [master] = store.working_copies(data_dir, MATERIALS)
     if not store.has("known_hashes"):
-        hashes = read_table(spark, data_dir, MATERIALS).select("description_hash")
-        store.commit(replace={"known_hashes": hashes})
+        store.commit(replace={"known_hashes": master.select("description_hash")})
     known = store.read("known_hashes")
 
     def merge(batch: DataFrame, commit: Commit) -> None:
@@ -52,9 +92,13 @@ def stream_master_update(
         )
         NEW_MATERIALS.compact(store)
         NEW_ATTRIBUTES.compact(store)
+        merge_parts(store, "rows_without_hash")
+        if pace.interval:
+            _publish(store, data_dir)
 
     staged = stream_table(spark, data_dir, "staged_materials", pace.files_per_batch)
     run_stream(staged, store, "master_update", merge, pace)
+    _publish(store, data_dir)
     attributes = NEW_ATTRIBUTES.read(store).groupBy("description_hash")
     return (
         NEW_MATERIALS.read(store)
@@ -76,9 +120,10 @@ def stream_attribute_validation(
 
     def route(batch: DataFrame, commit: Commit) -> None:
         rows = materialize(dictionary.flag_valid(batch, entries))
-        commit(
-            append={"valid_attributes": rows.where(valid), "invalid_attributes": rows.where(~valid)}
-        )
+        routes = {"valid_attributes": rows.where(valid), "invalid_attributes": rows.where(~valid)}
+        commit(append=routes)
+        for name in routes:
+            merge_parts(store, name)
 
     staged = stream_table(spark, data_dir, "staged_materials", pace.files_per_batch)
     run_stream(staged, store, "attribute_validation", route, pace)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocksieve.operators import constraints
 from stocksieve.plans import (
+    diagnosis,
     history,
     master_database,
     master_loads,
@@ -67,7 +68,7 @@ def test_a_load_is_atomic_and_a_rerun_changes_nothing(spark, awkward_dir, out_di
     assert state() == loaded
 
 
-def test_loads_into_one_folder_break_no_rule_of_the_master(spark, awkward_dir, out_dir):
+def test_loads_into_one_folder_break_no_rule_of_the_master(spark, awkward_dir, staged_csv, out_dir):
     def violations():
         names = list(constraints.MASTER_RULES)
         tables = Store(spark, out_dir).working_copies(awkward_dir, *names)
@@ -77,7 +78,10 @@ def test_loads_into_one_folder_break_no_rule_of_the_master(spark, awkward_dir, o
     before = violations()
     templates.code_mappings_load(spark, awkward_dir, out_dir)
     master_loads.master_star_load(spark, awkward_dir, out_dir)
+    master_loads.master_update(spark, awkward_dir, staged_csv, out_dir)
+    diagnosis.catalog_diagnosis(spark, awkward_dir, out_dir)
     assert violations() == before
+    assert Store(spark, out_dir).read(MATERIALS).where("unspsc_code_id IS NULL").isEmpty()
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
@@ -97,14 +101,16 @@ def test_value_pairs_reuse_ids_and_keep_new_ones(spark, request, out_dir, data):
 def test_the_master_update_appends_once_and_quarantines(spark, awkward_dir, staged_csv, out_dir):
     with stopping_at_commit(2):
         master_loads.master_update(spark, awkward_dir, staged_csv, out_dir)
-    assert Store(spark, out_dir).tables() == [MATERIALS]
+    assert Store(spark, out_dir).tables() == ["code_mappings", "unspsc_codes", MATERIALS]
 
     appended = master_loads.master_update(spark, awkward_dir, staged_csv, out_dir)
     assert_same_rows(appended, run_sql(awkward_dir, master_loads_sql.MASTER_UPDATE))
     assert master_loads.master_update(spark, awkward_dir, staged_csv, out_dir).isEmpty()
 
     store = Store(spark, out_dir)
-    assert store.read("validated_characteristics").count() == appended.count() > 0
+    n_pending = appended.where("unspsc_code_id IS NULL").count()
+    assert store.read("pending_characteristics").count() == n_pending > 0
+    assert store.read("validated_characteristics").count() == appended.count() - n_pending > 0
     assert store.read(MATERIALS).groupBy("id").count().where("count > 1").isEmpty()
     reasons = store.read("quarantined_rows").select("reason").distinct()
     assert tuples(reasons) == [("hash_conflict",), ("missing_hash",)]
@@ -158,7 +164,8 @@ def test_a_staged_catalogue_enters_the_master_whole(spark, awkward_dir, out_dir)
     staged = quality.catalog_staging(spark, awkward_dir, out_dir)
     [exported] = Store(spark, out_dir).folders("staged_materials_csv")
     appended = master_loads.master_update(spark, awkward_dir, exported, out_dir)
-    assert_same_rows(appended, staged.drop("staged_at"))
+    new = staged.where("master_id IS NULL").drop("staged_at", "master_id")
+    assert_same_rows(appended.drop("unspsc_code_id"), new)
     assert Store(spark, out_dir).read("quarantined_rows").isEmpty()
 
 

@@ -31,6 +31,8 @@ from stocksieve.plans import (
     quality_sql,
     templates,
     templates_sql,
+    uploads,
+    uploads_sql,
 )
 from stocksieve.streaming import catalog as catalog_streams
 from stocksieve.streaming import catalog_sql, master_sql, sheets_sql
@@ -101,15 +103,17 @@ STATEMENTS = {
     quality.template_coverage: quality_sql.TEMPLATE_COVERAGE,
     quality.standard_description_rewrite: quality_sql.STANDARD_DESCRIPTION_REWRITE,
     quality.catalog_code_migration: quality_sql.CATALOG_CODE_MIGRATION,
-    quality.catalog_staging: quality_sql.CATALOG_STAGING,
+    quality.catalog_correction: quality_sql.CATALOG_CORRECTION,
     templates.template_cleaning_summary: templates_sql.TEMPLATE_CLEANING_SUMMARY,
     templates.template_quality_report: templates_sql.TEMPLATE_QUALITY_REPORT,
     templates.template_duplicate_codes: templates_sql.TEMPLATE_DUPLICATE_CODES,
     templates.collation_collisions: templates_sql.COLLATION_COLLISIONS,
     templates.reference_tables_build: templates_sql.REFERENCE_TABLES_BUILD,
+    templates.template_sheets_to_master: templates_sql.TEMPLATE_SHEETS_TO_MASTER,
     templates.code_master_upsert: templates_sql.CODE_MASTER_UPSERT,
     templates.code_mappings_load: templates_sql.CODE_MAPPINGS_LOAD,
     templates.characteristics_load: templates_sql.CHARACTERISTICS_LOAD,
+    uploads.upload_profile_runs: uploads_sql.UPLOAD_PROFILE_RUNS,
     catalog_streams.stream_catalog_upsert: catalog_sql.LATEST_MATERIAL_VERSIONS,
     catalog_streams.stream_duplicate_groups: catalog_sql.DUPLICATE_GROUPS,
     catalog_streams.stream_daily_completeness: catalog_sql.DAILY_COMPLETENESS,

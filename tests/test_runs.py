@@ -14,6 +14,7 @@ from stocksieve.plans import (
     ingest_sql,
     profiling,
 )
+from stocksieve.plans import shared_sql as sql
 from stocksieve.sources.schemas import HISTORY, MATERIALS
 from stocksieve.sources.store import Store
 from stocksieve.sources.tables import MissingColumnsError, read_catalog, read_table
@@ -45,12 +46,18 @@ def test_a_diagnosis_that_is_stopped_twice_ends_like_an_unbroken_one(
 
     store = Store(spark, out_dir)
     assert store.read(HISTORY).count() == len(awkward_tables[HISTORY]) + 1
-    texts = results.read("catalog").select(F.coalesce("desc_larga", "desc_corta")).collect()
-    known = {row["description_final"] for row in awkward_tables[MATERIALS]}
+    unseen = f"""(
+        SELECT * FROM (
+            SELECT {sql.DESCRIPTION} AS description_final,
+                   arg_min(unspsc_code_id, row_id) AS unspsc_code_id
+            FROM {sql.migrated(sql.TIDY_CATALOG)} WHERE description_final IS NOT NULL GROUP BY 1)
+        ANTI JOIN validated_materials USING (description_final))"""
+    codes = tuples(run_sql(awkward_dir, unseen))
     added = store.read(MATERIALS).exceptAll(read_table(spark, awkward_dir, MATERIALS))
-    assert sorted(row.description_final for row in added.collect()) == sorted(
-        {text for (text,) in texts} - known - {None}
-    )
+    coded = [(text, code) for text, code in codes if code is not None]
+    assert tuples(added.select("description_final", "unspsc_code_id")) == coded != []
+    waiting = [(text,) for text, code in codes if code is None]
+    assert tuples(store.read("pending_materials").select("description_final")) == waiting != []
 
 
 def test_a_diagnosis_of_other_input_is_a_new_run(spark, tiny_dir, awkward_dir, out_dir):
@@ -63,7 +70,7 @@ def test_a_diagnosis_of_other_input_is_a_new_run(spark, tiny_dir, awkward_dir, o
 
 def test_uploads_are_diagnosed_like_a_catalogue_of_their_rows(spark, tiny_dir, tmp_path):
     findings = diagnosis.sheet_diagnosis(spark, tiny_dir)
-    cells = run_sql(tiny_dir, f"FROM ({ingest_sql.RAW_SHEET_ROWS}) ORDER BY sheet_id, row_no")
+    cells = run_sql(tiny_dir, f"FROM ({ingest_sql.CLEANED_SHEET_ROWS}) ORDER BY sheet_id, row_no")
     catalog, expected = [], []
     for row_id, (row, found) in enumerate(zip(cells.to_pylist(), tuples(findings), strict=True)):
         sheet_id, row_no, code, label, *verdicts = found
