@@ -36,8 +36,8 @@ def master_update(
     ``staged_csv`` has the columns of ``staged_materials``. Attributes go to
     ``validated_characteristics``. A material whose code leads to no current one waits in
     ``pending_materials`` and ``pending_characteristics``. Rows without a hash, and hashes that
-    stand for several materials, go to ``quarantined_rows``. Returns the file's appended and pending
-    materials, one row per attribute; the pending ones have no ``unspsc_code_id``.
+    stand for several materials, go to ``quarantined_rows``. Returns what this run stored, one row
+    per attribute; the pending materials have no ``unspsc_code_id``.
     """
     material = ["description_hash", *MATERIAL_FIELDS]
     attribute = ["description_hash", *ATTRIBUTE_FIELDS]
@@ -48,10 +48,10 @@ def master_update(
 
     screened = materialize(loading.with_code_ids(loading.screen_new_rows(staged, known), *codes))
     rows = loading.accepted(screened)
-    new, waiting = rows.select(*material, "unspsc_code_id").distinct(), loading.pending(rows)
+    new = rows.select(*material, "unspsc_code_id").distinct()
     waiting = {
-        "pending_materials": waiting.select(material),
-        "pending_characteristics": waiting.select(attribute),
+        "pending_materials": loading.pending(rows).select(material),
+        "pending_characteristics": loading.pending(rows).select(attribute),
     }
     store.commit(
         append={
@@ -61,11 +61,11 @@ def master_update(
         },
         replace={"quarantined_rows": loading.refused(screened).drop("unspsc_code_id")},
     )
-    added, attributes = map(store.last_written, (MATERIALS, "validated_characteristics"))
-    held, held_attributes = (store.read(name).intersect(own) for name, own in waiting.items())
-    owners = added.unionByName(held, allowMissingColumns=True)
-    listed = attach(attributes.union(held_attributes), owners, "description_hash")
-    return listed.select(*required, "unspsc_code_id")
+    added = store.last_written
+    held = store.read("pending_materials").intersect(waiting["pending_materials"])
+    owners = added(MATERIALS).unionByName(held, allowMissingColumns=True)
+    attributes = added("validated_characteristics").union(added("pending_characteristics"))
+    return attach(attributes, owners, "description_hash").select(*required, "unspsc_code_id")
 
 
 def value_pairs_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

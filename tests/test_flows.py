@@ -111,7 +111,7 @@ def test_updates_resolve_codes_and_a_stream_builds_on_them(spark, tmp_path, out_
     staged = records(columns, ("h1", " 10.0", "Espesor"), ("h2", "999", "Tono"))
     data_dir, exported = workshop(tmp_path, staged_materials=staged), str(tmp_path / "staged")
     write_csv(read_table(spark, data_dir, "staged_materials"), exported)
-    for expected in ([("h1", " 10.0", 1), ("h2", "999", None)], [("h2", "999", None)]):
+    for expected in ([("h1", " 10.0", 1), ("h2", "999", None)], []):
         updated = master_loads.master_update(spark, data_dir, exported, out_dir)
         assert tuples(updated.select("description_hash", "codigo", "unspsc_code_id")) == expected
 
