@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksieve.llm.batches import sliced_function
@@ -35,6 +35,7 @@ _WITHHELD_EVERY = 10
 _PRIOR_WEIGHTS = (2.0, 0.0, 0.0, 0.0)
 _PRIOR_STRENGTH = 0.1
 _NEWTON_STEPS = 50
+_ARRAYS = {"grams": np.uint64, "masses": float, "contexts": np.uint64, "backoffs": float}
 # A few odd withheld documents cannot push the threshold out of this range.
 _THRESHOLD_RANGE = (0.02, 0.5)
 # The number of symbols at which a text's brevity is 1.
@@ -52,6 +53,34 @@ class LanguageModels:
     weights: np.ndarray
     threshold: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with one row per language."""
+        if not self.languages:
+            raise ValueError("No language was learned")
+        rule = {"order": self.order, "weights": self.weights, "threshold": self.threshold}
+        rows = [
+            {"lang": language, "typical": typical, **rule}
+            | {name: values.tobytes() for name, values in zip(_ARRAYS, model, strict=True)}
+            for language, typical, model in zip(
+                self.languages, self.typical, self.arrays.value, strict=True
+            )
+        ]
+        spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModels":
+        """The models that :meth:`save` wrote."""
+        rows = sorted(spark.read.parquet(path).collect())
+        arrays = [tuple(np.frombuffer(row[n], kind) for n, kind in _ARRAYS.items()) for row in rows]
+        return cls(
+            languages=[row.lang for row in rows],
+            order=rows[0].order,
+            arrays=spark.sparkContext.broadcast(arrays),
+            typical=np.array([row.typical for row in rows]),
+            weights=np.array(rows[0].weights),
+            threshold=rows[0].threshold,
+        )
+
 
 def _sizes(labelled: DataFrame) -> dict[str, int]:
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
@@ -72,11 +101,16 @@ def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
     return materialize(drawn.where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["lang", "draw"]))
 
 
-def _features(bits: np.ndarray, lengths: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """The evidence on each row's best model. Without a typical value there is no excess."""
-    ratio = np.maximum(bits.min(1), 1e-9) / typical[bits.argmin(1)]
+def _choice(bits: np.ndarray) -> np.ndarray:
+    """Each row's best model and its cross-entropy."""
+    return np.column_stack([bits.argmin(1), bits.min(1)])
+
+
+def _features(choice: np.ndarray, lengths: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """The evidence on each :func:`_choice`. Without a typical value there is no excess."""
+    ratio = np.maximum(choice[:, 1], 1e-9) / typical[choice[:, 0].astype(int)]
     excess, brevity = np.nan_to_num(np.log(ratio)), np.sqrt(_BRIEF / np.maximum(lengths, 1))
-    return np.column_stack([np.ones(len(bits)), excess, brevity, excess * brevity])
+    return np.column_stack([np.ones(len(choice)), excess, brevity, excess * brevity])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -105,21 +139,21 @@ def _calibrate(
     def measure(texts: pa.Array) -> pa.Array:
         bits, lengths = cross_entropies(texts, arrays.value, order)
         backwards, _ = cross_entropies(pc.utf8_reverse(texts), arrays.value, order)
-        return pa.array(np.column_stack([lengths, bits, backwards]).tolist())
+        others = np.where(np.arange(bits.shape[1]) == bits.argmin(1)[:, None], np.inf, bits)
+        choices = map(_choice, (bits, backwards, others))
+        return pa.array(np.column_stack([lengths, *choices]).tolist())
 
     rows = withheld.select("lang", sliced_function(measure, "array<double>")("text")).collect()
     typical = np.full(len(languages), np.nan)
     if not rows:
         return LanguageModels(languages, order, arrays, typical, np.array(_PRIOR_WEIGHTS), 0.0)
     labels, measures = map(np.array, zip(*sorted(rows), strict=True))
-    lengths, (bits, backwards) = measures[:, 0], np.hsplit(measures[:, 1:], 2)
-    for number in map(languages.index, np.unique(labels)):
-        typical[number] = np.median(bits[labels == languages[number], number])
-    unknown = [backwards]
-    if len(languages) > 1:
-        unknown.append(np.where(np.arange(len(languages)) == bits.argmin(1)[:, None], np.inf, bits))
+    lengths, (own, backwards, others) = measures[:, 0], np.hsplit(measures[:, 1:], 3)
+    for language in np.unique(labels):
+        typical[languages.index(language)] = np.median(own[labels == language, 1])
+    unknown = [backwards, others] if len(languages) > 1 else [backwards]
     strangers = np.vstack([_features(case, lengths, typical) for case in unknown])
-    natives = _features(bits, lengths, typical)
+    natives = _features(own, lengths, typical)
     weights = _fit_logistic(natives, strangers)
     tail = np.quantile(_logistic(natives @ weights), rejected_share, method="lower")
     return LanguageModels(languages, order, arrays, typical, weights, tail.clip(*_THRESHOLD_RANGE))
@@ -161,7 +195,8 @@ def _judge(texts: pa.Array, models: LanguageModels) -> pa.Array:
     if judged.any():
         bits, lengths = cross_entropies(texts.filter(judged), models.arrays.value, models.order)
         best[judged], least[judged] = bits.argmin(1), bits.min(1)
-        known[judged] = _logistic(_features(bits, lengths, models.typical) @ models.weights)
+        evidence = _features(_choice(bits), lengths, models.typical)
+        known[judged] = _logistic(evidence @ models.weights)
         score[judged] = known[judged] / np.exp2((least[judged] - bits.T) * lengths).sum(0)
     columns = {
         "lang_pred": pa.array([*models.languages, UNDETERMINED]).take(best),

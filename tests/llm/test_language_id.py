@@ -67,6 +67,13 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
     assert all(row.lang_pred == (row.lang or row.lang_pred) != "und" for row in rows)
 
 
+def test_stored_models_judge_alike(spark, models, odd_docs, out_dir):
+    models.save(spark, out_dir)
+    both = models, language_id.LanguageModels.load(spark, out_dir)
+    before, after = (tuples(language_id.identify(odd_docs, it)) for it in both)
+    assert before == after
+
+
 def test_the_whole_text_decides(spark, models):
     text = corpus.prose(1, 2000) * 200 + corpus.prose(2, 2000, "ös") * 200
     judged = language_id.identify(corpus.documents(spark, [(1, text)]), models)
