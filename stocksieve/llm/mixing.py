@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksieve.llm.frames import Carried, number_within, shuffle_partitions
+from stocksieve.llm.frames import Carried, number_within, shuffle_partitions, text_or_empty
 from stocksieve.operators.joins import constant_rows
 
 # Whole-number parts per source. The key None stands for all sources not named, and for null.
@@ -74,8 +74,8 @@ def schedule(
     without weight, is returned with a null slot and position. A source's last block may be short,
     which leaves a gap in the positions.
 
-    A weight without documents is ignored. Texts play no part. Repeated rows and repeated or null
-    ids are separate documents, and an empty table gives an empty result.
+    A weight without documents is ignored. Repeated rows and repeated or null ids are separate
+    documents, which only their texts, if any, put in order. An empty table gives an empty result.
     """
     carried, rows = _scheduled(docs, weights, block_size, epochs, seed)
     results = ("target_share", "epoch", "block", "release", "deadline", "slot", "position")
@@ -115,7 +115,10 @@ def _scheduled(
 
     names = [None, *sorted(name for name in weights if name is not None)]
     carried = Carried(
-        docs, source=F.col("source").cast("string"), draw=F.xxhash64(F.lit(seed), "doc_id")
+        docs,
+        source=F.col("source").cast("string"),
+        draw=F.xxhash64(F.lit(seed), "doc_id"),
+        tie=F.xxhash64(text_or_empty()) if "text" in docs.columns else F.col("doc_id"),
     )
     rows = look_up(carried.rows, ["source"], "stream, source", list(enumerate(names)))
     rows = rows.withColumn("stream", F.coalesce("stream", F.lit(0)))
@@ -131,7 +134,7 @@ def _scheduled(
     weight = F.nullifzero("weight")
     block = F.col("epoch") * F.col("n_blocks") + _quotient(F.col("rank"), block_size)
     supplies = list(zip(streams, parts, n_blocks, strict=True))
-    rows = number_within(rows, "stream", ["draw"], "rank")
+    rows = number_within(rows, "stream", ["draw", "tie"], "rank")
     rows = look_up(rows, ["stream"], "stream, weight, n_blocks", supplies)
     rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     rows = rows.withColumns({"block": block, "turn": block % weight})
