@@ -115,16 +115,21 @@ def candidates(
     return _meet(postings, strong, threshold, tiled)
 
 
-def into_cells(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """Replace ``tile`` by a ``cell`` of about ``CELL_PAIRS`` pairs that have ends in common.
+def into_cells(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Replace ``tile`` by a ``cell`` of about ``CELL_PAIRS`` pairs, and count the pairs.
 
     Small tiles share a cell. A large one is cut into a square of cells by both of its pairs' ids.
     """
-    sizes = pairs.groupBy("tile").agg(F.ceil(F.sqrt(F.count("*") / CELL_PAIRS)).alias("side"))
-    large = sized(sizes.where(F.col("side") > 1), n_pairs // CELL_PAIRS)
-    square = F.xxhash64("tile", *[F.pmod(F.xxhash64(end), "side") for end in _ENDS])
-    cell = F.when(F.isnull("side"), F.pmod("tile", n_pairs // CELL_PAIRS + 1)).otherwise(square)
-    return attach(pairs, large, "tile").withColumn("cell", cell).drop("tile", "side")
+    sizes = pairs.groupBy("tile").count()
+    is_large = F.col("count") > CELL_PAIRS
+    n_pairs, n_large = sizes.agg(total("count"), F.count_if(is_large)).first()
+    cell = F.pmod("tile", n_pairs // CELL_PAIRS + 1)
+    if n_large:
+        pairs = attach(pairs, sized(sizes.where(is_large), n_large), "tile")
+        side = F.ceil(F.sqrt(F.col("count") / CELL_PAIRS))
+        square = F.xxhash64("tile", *[F.pmod(F.xxhash64(end), side) for end in _ENDS])
+        cell = F.when(is_large, square).otherwise(cell)
+    return pairs.withColumn("cell", cell).drop("tile", "count"), n_pairs
 
 
 def measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -133,10 +138,9 @@ def measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     A vector is sent once to each cell that needs it, not once for each of its partners.
     """
     pairs = materialize(pairs.groupBy(pairs.drop("tile").columns).agg(F.min("tile").alias("tile")))
-    n_pairs = pairs.count()
+    placed, n_pairs = into_cells(pairs)
     if not n_pairs:
-        return pairs.limit(0).drop("tile").withColumn("similarity", F.lit(0.0))
-    placed = into_cells(pairs, n_pairs)
+        return placed.limit(0).drop("cell").withColumn("similarity", F.lit(0.0))
     ends = placed.select("cell", F.explode(F.array(*_ENDS))).toDF("to_cell", "text_id")
     needed = sized(ends.distinct(), 2 * n_pairs)
     sent = vectors.select("text_id", "terms", "weights").join(needed, "text_id")

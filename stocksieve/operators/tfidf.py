@@ -120,9 +120,9 @@ def _block_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
 
 def _corpus_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
     """(block, term) with the sums of ``amounts`` over the term's texts in all blocks."""
-    parts = materialize(_block_sums(texts, **amounts))
-    totals = parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in amounts])
-    return attach(parts.select("block", "term"), totals.hint("shuffle_hash"), "term")
+    sums = [F.sum(name).alias(name) for name in amounts]
+    totals = _block_sums(texts, **amounts).groupBy("term").agg(*sums)
+    return attach(_block_sums(texts), totals.hint("shuffle_hash"), "term")
 
 
 def own_statistics(texts: DataFrame, matchable: Column, **counted: Column) -> DataFrame:

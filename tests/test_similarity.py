@@ -144,9 +144,9 @@ def test_the_pairs_of_a_large_family_meet_seldom_and_fill_many_cells(spark):
     texts = tfidf.tokenize(tfidf.distinct_texts(near_copies(spark, size, 80)), word_pairs=True)
     vectors = tfidf.vectorize(texts, tfidf.own_statistics(texts, F.col("n_texts") > 1))
     _, crowded = similarity.split_crowded(similarity.post(vectors, 0.7))
-    pairs, n_pairs = similarity.candidates(crowded, 0.7), size**2 // 2
-    sizes = dict(similarity.into_cells(pairs, n_pairs).groupBy("cell").count().collect()).values()
-    assert n_pairs - size <= sum(sizes) <= 2 * n_pairs
+    placed, n_met = similarity.into_cells(similarity.candidates(crowded, 0.7))
+    sizes = dict(placed.groupBy("cell").count().collect()).values()
+    assert size * (size - 1) / 2 <= n_met == sum(sizes) <= size**2
     assert max(sizes) < 2 * similarity.CELL_PAIRS
 
 
