@@ -55,9 +55,9 @@ def make_data_dir(folder: Path, **tables: Sequence[dict]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(pattern)).to_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
