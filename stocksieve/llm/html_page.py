@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _words(text: str) -> frozenset[str]:
@@ -17,8 +17,15 @@ _BLOCKS = _CONTAINERS | _HEADINGS
 _BLOCKS |= _words("p ul ol li dl dt dd pre blockquote figure figcaption table caption tr th")
 _BLOCKS |= _words("address details summary fieldset hgroup header footer nav aside dialog menu")
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
+_IGNORED = _VOID | _words("html head body")
 # The open elements that a start tag ends by itself, beside a paragraph.
-_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDS = {
+    "p": _HEADINGS,
+    "li": _words("li"),
+    "tr": _words("td th tr"),
+    **dict.fromkeys(["dt", "dd"], _words("dt dd")),
+    **dict.fromkeys(["td", "th"], _words("td th")),
+}
 
 # Page furniture, by element, by ARIA role and by a word of its class or id.
 _FURNITURE_TAGS = _words(
@@ -44,6 +51,16 @@ _BETWEEN_LINKS = " \t\r\n\xa0|/>»·•-"
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# Comments, scripts, tags and declarations. The end of a page that was cut short ends them too.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)[\s>].*?(?:</\1[^>]*>?|\Z)
+           | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >?
+           | [!?/][^>]*>? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 _PATH_STEPS = 8
 _STEP_CHARS = 80
 _HEADLINE_BONUS, _ARTICLE_BONUS, _SUSPECT_SHARE = 4, 2, 0.1
@@ -66,47 +83,46 @@ class Element:
     own = chars = prose = n_links = all_links = 0
     below = score = 0.0
     has_headline = is_titled = False
+    in_link = in_code = in_heading = in_header = in_content = is_silent = False
+    doubt = buried = Doubt.NONE
+    names = ()
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent = tag, parent
-        self.names = [c for c in attributes.get("class", "").split() if not _STATE_CLASS.match(c)]
-        self.is_main = tag == "main" or attributes.get("role") == "main"
-        self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        self.is_main, self.is_article = tag == "main", tag == "article"
         self.is_header = tag == "header"
-        self.doubt = Doubt.CERTAIN if tag in _FURNITURE_TAGS else Doubt(tag == "form")
         if parent is None:
-            self.block = self.container = self
-            self.steps, self.within, self.buried = (tag,), frozenset(), Doubt.NONE
+            self.block, self.container, self.steps = self, self, (tag,)
             return
-        if attributes.keys() - {"href"}:
+        if tag in _FURNITURE_TAGS or tag == "form":
+            self.doubt = Doubt.FORM if tag == "form" else Doubt.CERTAIN
+        if len(attributes) > ("href" in attributes):
             self._read_attributes(attributes)
         self.block = self if tag in _BLOCKS else parent.block
-        self.container = self if tag in _CONTAINERS else parent.container
-        self.buried = self.doubt if self.is_main else max(self.doubt, parent.buried)
-        self.steps = parent.steps
+        self.container, self.steps = parent.container, parent.steps
         if tag in _CONTAINERS:
             step = re.sub(r"\d+", "#", ".".join([tag, *sorted(self.names)]))[:_STEP_CHARS]
-            self.steps = (*parent.steps[1 - _PATH_STEPS :], step)
-        roles = {
-            "link": tag == "a" and "href" in attributes,
-            "code": tag in ("pre", "code"),
-            "heading": tag in _HEADINGS,
-            "header": self.is_header,
-            "content": self.is_main or self.is_article,
-            "silent": self.doubt and tag not in _BLOCKS,
-        }
-        self.n_links = self.all_links = int(roles["link"])
-        self.within = parent.within.union(filter(roles.get, roles))
-        if roles["content"]:
-            self.within -= {"header"}
+            self.container, self.steps = self, (*parent.steps[1 - _PATH_STEPS :], step)
+        if tag == "a" and "href" in attributes:
+            self.n_links = self.all_links = 1
+        self.buried = self.doubt if self.is_main else max(self.doubt, parent.buried)
+        self.in_link = parent.in_link or self.n_links > 0
+        self.in_code = parent.in_code or tag in ("pre", "code")
+        self.in_heading = parent.in_heading or tag in _HEADINGS
+        self.in_content = parent.in_content or self.is_main or self.is_article
+        self.in_header = self.is_header or (parent.in_header and tag not in ("main", "article"))
+        self.is_silent = parent.is_silent or (self.doubt > Doubt.NONE and tag not in _BLOCKS)
 
     def _read_attributes(self, attributes: dict[str, str]) -> None:
+        self.names = [c for c in attributes.get("class", "").split() if not _STATE_CLASS.match(c)]
+        self.is_main |= attributes.get("role") == "main"
+        self.is_article |= attributes.get("itemprop") == "articleBody"
         words = _NAME_WORD.findall(" ".join(self.names))
         id_words = _NAME_WORD.findall(attributes.get("id", ""))
         # Longer ids, and those of headings, are made from the text and say nothing of the role.
         if len(id_words) <= 2 and self.tag not in _HEADINGS:
             words += id_words
-        words = set() if "code" in self.parent.within else {word.lower() for word in words}
+        words = set() if self.parent.in_code else {word.lower() for word in words}
         self.is_header |= "header" in words and self.tag in ("div", "section")
         if (
             attributes.get("role") in _FURNITURE_ROLES
@@ -155,7 +171,7 @@ class Element:
         return self.prose < (1 if self.tag == "p" else (1 - _MENU_DENSITY) * self.chars)
 
     def _is_page_header(self) -> bool:
-        if not self.is_header or "content" in self.within:
+        if not self.is_header or self.in_content:
             return False
         return self.parent.container.parent is None or self.all_links > 0
 
@@ -173,18 +189,24 @@ class Element:
         parent.is_titled |= self.is_titled
 
 
-class Page(HTMLParser):
+class Page:
     """The ``containers`` of a page, which may be malformed and of any depth."""
 
     def __init__(self, html: str):
-        super().__init__()
         self._current = Element("body", {}, None)
         self._elements, self._open = [self._current], Counter()
         self._blocks, self._pieces, self._unlinked = [], [], 0
-        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}")))
-        # What is left now is text or, in a page that was cut short, an unfinished tag or comment.
-        if not self.rawdata.startswith("<"):
-            self.close()
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
+        read = 0
+        for markup in _MARKUP.finditer(html):
+            if markup.start() > read:
+                self._add_text(html[read : markup.start()])
+            read, (_, closes, tag, attributes) = markup.end(), markup.groups()
+            if tag and not closes:
+                self._start(tag.lower(), attributes)
+            if tag and (closes or attributes.endswith(('"/', "'/", " /")) or attributes == "/"):
+                self._end(tag.lower())
+        self._add_text(html[read:])
         while self._current is not None:
             self._pop()
         self.containers = [element for element in self._elements if element.container is element]
@@ -208,37 +230,35 @@ class Page(HTMLParser):
                 live.add(element)
         return "\n".join(text for element, text in self._blocks if element in live)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        if tag in _VOID or tag in ("html", "head", "body"):
+        if tag in _IGNORED:
             return
         if tag in _BLOCKS:
-            ended = ["p", *_ENDS.get(tag, "").split(), *(_HEADINGS if tag == "p" else ())]
-            while self._current.block.tag in ended and "silent" not in self._current.within:
+            ended = ("p", *_ENDS.get(tag, ()))
+            while self._current.block.tag in ended and not self._current.is_silent:
                 self._pop()
-        elif not (attrs or self._open[tag] or tag in _FURNITURE_TAGS or tag == "code"):
+        elif not (attributes or self._open[tag] or tag in _FURNITURE_TAGS or tag == "code"):
             return
-        self._current = Element(tag, {name: value or "" for name, value in attrs}, self._current)
+        given = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+        self._current = Element(tag, given, self._current)
         self._elements.append(self._current)
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         while self._open[tag] and self._pop() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
-        within = self._current.within
-        if "silent" not in within and ("header" not in within or "heading" in within):
-            self._pieces.append(data)
-            if "link" not in within:
-                self._unlinked += len(data.strip(_BETWEEN_LINKS if self._current.n_links else None))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """HTML takes ``<![...>`` for a comment, where some versions of the base class fail."""
-        return self.parse_bogus_comment(i, report)
+    def _add_text(self, escaped: str) -> None:
+        element = self._current
+        if element.is_silent or (element.in_header and not element.in_heading):
+            return
+        self._pieces.append(text := unescape(escaped))
+        if not element.in_link:
+            self._unlinked += len(text.strip(_BETWEEN_LINKS if element.n_links else None))
 
     def _pop(self) -> str:
         element = self._current
@@ -250,7 +270,7 @@ class Page(HTMLParser):
         return element.tag
 
     def _end_block(self) -> None:
-        if not self._pieces or "silent" in self._current.within:
+        if not self._pieces or self._current.is_silent:
             return
         block, text = self._current.block, " ".join("".join(self._pieces).split())
         unlinked = min(self._unlinked, len(text))
@@ -259,5 +279,5 @@ class Page(HTMLParser):
             self._blocks.append((block, text))
             block.chars += len(text)
             block.own += unlinked
-            block.prose += 0 if "heading" in block.within else unlinked
+            block.prose += 0 if block.in_heading else unlinked
             block.has_headline |= block.tag == "h1" and unlinked > 0
