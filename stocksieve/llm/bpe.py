@@ -34,10 +34,14 @@ CHUNK_CHARS = 1 << 16
 # Words repeat more within a larger slice of text.
 SLICE_BYTES = 1 << 22
 
-# Matches what the split pattern would, but without the backtracking that fails on endless blanks.
-_TRAILING_BLANKS = r"\s++\z"
+# White space as the split pattern means it; Python's also holds four control characters.
+_BLANK, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+# The pattern's look-ahead only takes the last blank off a longer run. Where text is cut at that
+# point beforehand, the pattern can do without it, which is faster and needs no stack.
+_BEFORE_LAST_BLANK = re.compile(f"{_BLANK}(?={_BLANK}{_INK})")
+_PLAIN_PATTERN = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
 # The point between a letter or digit and a stop is safe too, which serves scripts without blanks.
-_SAFE_BOUNDARY = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|(?<=[^\W_])(?=[.,;。、，])")
+_SAFE_BOUNDARY = re.compile(rf"(?={_BLANK}{_INK})|(?<=[^\W_])(?=[.,;。、，])")
 # First bytes of characters that cannot be white space.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
 
@@ -58,6 +62,11 @@ def split_safely(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _split_long_blanks(text: str) -> Iterator[str]:
+    cuts = (blank.end() for blank in _BEFORE_LAST_BLANK.finditer(text))
+    return (text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]))
+
+
 def _words(chunks: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut chunks before each blank that leads a word. Also gives the chunks' word offsets."""
     data = np.frombuffer(b"".join(chunks), np.uint8)
@@ -79,9 +88,8 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
         ranks = read_ranks(rank_file)
-        pattern = f"{_TRAILING_BLANKS}|{SPLIT_PATTERN}"
         encoding = tiktoken.Encoding(
-            "local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            "local", pat_str=_PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self.n_ids = encoding.n_vocab
         by_id = {rank: token for token, rank in ranks.items()}
@@ -144,13 +152,11 @@ class Tokenizer:
         data = words.buffers()[2].to_pybytes()[: edges[-1]] if len(words) else b""
         padded, starts = np.frombuffer(data + b" ", np.uint8), edges[:-1]
         safe = (padded[starts] == ord(" ")) & _STARTS_WORD[padded[starts + 1]]
-        lengths = np.diff(edges, prepend=0)
-        # An endless word ends its call, so that any blanks in it are trailing ones.
-        joinable = safe & (lengths[1:] > 1) & (lengths[:-1] < CHUNK_CHARS)
-        calls = np.union1d(starts[~joinable], [0, edges[-1]])
+        calls = np.union1d(starts[~safe | (np.diff(edges) < 2)], [0, edges[-1]])
         encoded = [
-            encoding.encode_to_numpy(data[start:stop].decode(), disallowed_special=())
+            encoding.encode_to_numpy(text, disallowed_special=())
             for start, stop in pairwise(calls.tolist())
+            for text in _split_long_blanks(data[start:stop].decode())
         ]
         ids = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets_of(sizes_of(tokens)[ids]).searchsorted(edges), ids)
