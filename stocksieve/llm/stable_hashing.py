@@ -2,9 +2,9 @@
 
 A table's bucket is floor((a . x + b) / w) for several random directions a (Datar et al., 2004).
 Vectors get one more coordinate that gives them all the same length, which turns the largest inner
-product into the least distance. A query visits the bucket where its neighbours are expected, then
-those one step away in some coordinates, in order of the estimated chance to hold a neighbour (Lv
-et al., 2007). That estimate is fitted on known pairs of a query and a true neighbour.
+product into the least distance. A query visits its own bucket, then those one step away in some
+coordinates, in order of the estimated chance to hold a neighbour (Lv et al., 2007). The scale of
+that estimate is fitted on known pairs of a query and a true neighbour.
 """
 
 from dataclasses import dataclass, replace
@@ -36,8 +36,8 @@ def _below(deviations: np.ndarray) -> np.ndarray:
 class HashTables:
     """The hash functions, with one row of ``offsets`` and of key ``factors`` per table.
 
-    A lifted neighbour is expected at ``centre`` plus ``pull`` times the query's direction, and to
-    miss that point by ``spread``. Buckets are ``width`` spreads wide.
+    A query's length does not change its neighbours, so it is hashed as far from their ``centre``
+    as they lie, at ``reach``. They scatter by ``spread``, and buckets are ``width`` spreads wide.
     """
 
     directions: np.ndarray
@@ -45,7 +45,7 @@ class HashTables:
     factors: np.ndarray
     longest: float
     centre: np.ndarray
-    pull: float
+    reach: float
     spread: float
     width: float = _FIRST_WIDTH
     n_probes: int = 16
@@ -68,7 +68,7 @@ class HashTables:
 
     def _probes(self, queries: np.ndarray) -> np.ndarray:
         """Coordinates are independent, so keeping the best partial perturbations loses none."""
-        projected = self._project(self.centre + self.pull * _direction(queries))
+        projected = self._project(self.centre + self.reach * _direction(queries))
         edges = (_STEPS - (projected % 1)[..., None]) * self.width
         step_costs = -np.log(np.maximum(_below(edges + self.width) - _below(edges), 1e-300))
         keys = self._keys(projected)[..., None]
@@ -101,6 +101,7 @@ def fit_tables(
     varied = asked - asked.mean(axis=0)
     pull = float((varied * found).sum() / max((varied**2).sum(), 1e-9))
     missed = found - pull * asked
+    spread = max(float(np.sqrt(missed.var(axis=0).sum())), 1e-6)
     random = np.random.default_rng(seed)
     tables = HashTables(
         directions=random.standard_normal((asked.shape[1], shape[0] * shape[1])),
@@ -108,8 +109,8 @@ def fit_tables(
         factors=random.integers(1 << 62, size=shape) | 1,
         longest=longest,
         centre=missed.mean(axis=0),
-        pull=pull,
-        spread=max(float(np.sqrt(missed.var(axis=0).sum())), 1e-6),
+        reach=float(np.hypot(pull, spread)),
+        spread=spread,
     )
     distinct, of_pair = np.unique(queries, axis=0, return_inverse=True)
     while True:
