@@ -1,7 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all scans of the same files cut them alike, although executors come and go.
+
+    Left alone, Spark sizes the splits of each scan by the cores that it has at that moment.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    is_free = spark.conf.get(setting, None) is None
+    if is_free:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_free:
+            spark.conf.unset(setting)
+
+
 class Carried:
     """A caller's columns, set aside under neutral names while an operator works beside them.
 

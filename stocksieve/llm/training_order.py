@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from stocksieve.llm.batches import bounded_slices, offsets_of, sizes_of
 from stocksieve.llm.bpe import SLICE_BYTES, Tokenizer
-from stocksieve.llm.frames import shuffle_partitions, valid_text
+from stocksieve.llm.frames import fixed_splits, shuffle_partitions, valid_text
 from stocksieve.session import materialize
 from stocksieve.sources import files
 
@@ -114,6 +114,11 @@ class Layout:
         """The number of files. All but the last are full."""
         return -(-self.n_sequences // self.sequences_per_shard)
 
+    @property
+    def spans_path(self) -> str:
+        """The table that :func:`read_spans` reads."""
+        return f"{self.folder}/{self.attempt}/spans"
+
     def shard_path(self, shard: int) -> str:
         """The file of a shard."""
         return f"{self.folder}/{self.attempt}/shard-{shard:06d}.bin"
@@ -212,6 +217,33 @@ def _write_shards(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator
         file_system.move(draft, path)
 
 
+def _split_starts(texts: DataFrame, tokenizer: Tokenizer) -> tuple[dict[int, int], int]:
+    """Where in the stream each input split begins, and the length of the stream."""
+    counted = texts.select("origin", (tokenizer.count() + 1).alias("n_tokens"))
+    totals = counted.groupBy("origin").agg(F.sum("n_tokens").alias("n_tokens"))
+    totals = sorted(totals.withColumn("split", F.xxhash64("origin")).collect())
+    edges = list(accumulate((row.n_tokens for row in totals), initial=0))
+    return {row.split: edges[n] for n, row in enumerate(totals)}, edges[-1]
+
+
+def _write_sequences(
+    texts: DataFrame, starts: Mapping[int, int], tokenizer: Tokenizer, layout: Layout
+) -> None:
+    spark = texts.sparkSession
+    shared_starts = spark.sparkContext.broadcast(starts)
+    docs = texts.select(F.xxhash64("origin").alias("split"), "doc_id", valid_text().alias("text"))
+    pieces = docs.mapInArrow(
+        lambda batches: _cut(batches, shared_starts.value, tokenizer, layout),
+        f"{_PLACE}, start bigint, data binary",
+    )
+    n_shards = max(layout.n_shards, 1)
+    n_ranges = min(n_shards, shuffle_partitions(spark))
+    slot_range = F.expr(f"int(slot div {layout.sequences_per_shard} * {n_ranges} div {n_shards})")
+    ordered = pieces.repartitionById(n_ranges, slot_range).sortWithinPartitions("slot", "start")
+    written = ordered.mapInArrow(partial(_write_shards, layout=layout), _PLACE)
+    written.select("slot", "sequence", F.inline("spans")).write.parquet(layout.spans_path)
+
+
 def write_training_order(
     docs: DataFrame,
     folder: str,
@@ -239,29 +271,13 @@ def write_training_order(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     origin = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
     texts = (texts if stored else materialize(texts)).withColumn("origin", origin)
-    split = F.xxhash64("origin").alias("split")
-
-    # One number per input split is gathered and sent out again.
-    counted = texts.select("origin", (tokenizer.count() + 1).alias("n_tokens"))
-    totals = counted.groupBy("origin").agg(F.sum("n_tokens").alias("n_tokens"))
-    totals = sorted(totals.select("*", split).collect())
-    edges = list(accumulate((row.n_tokens for row in totals), initial=0))
-    starts = spark.sparkContext.broadcast({row.split: edges[n] for n, row in enumerate(totals)})
-    attempt = uuid.uuid4().hex[:8]
-    layout = Layout(
-        folder, attempt, key, edges[-1], tokenizer.n_ids, sequence_length, sequences_per_shard
-    )
-
-    pieces = texts.select(split, "doc_id", valid_text().alias("text")).mapInArrow(
-        lambda batches: _cut(batches, starts.value, tokenizer, layout),
-        f"{_PLACE}, start bigint, data binary",
-    )
-    n_shards = max(layout.n_shards, 1)
-    n_ranges = min(n_shards, shuffle_partitions(spark))
-    slot_range = F.expr(f"int(slot div {sequences_per_shard} * {n_ranges} div {n_shards})")
-    ordered = pieces.repartitionById(n_ranges, slot_range).sortWithinPartitions("slot", "start")
-    written = ordered.mapInArrow(partial(_write_shards, layout=layout), _PLACE)
-    written.select("slot", "sequence", F.inline("spans")).write.parquet(f"{folder}/{attempt}/spans")
+    with fixed_splits(spark):
+        starts, n_tokens = _split_starts(texts, tokenizer)
+        attempt = uuid.uuid4().hex[:8]
+        layout = Layout(
+            folder, attempt, key, n_tokens, tokenizer.n_ids, sequence_length, sequences_per_shard
+        )
+        _write_sequences(texts, starts, tokenizer, layout)
     files.publish_text(spark, f"{folder}/layout.json", json.dumps(asdict(layout)))
     return layout
 
@@ -272,7 +288,7 @@ def read_spans(spark: SparkSession, layout: Layout) -> DataFrame:
     Its ``n_tokens`` begin at ``doc_offset`` in the document and at ``start`` in the ``slot``.
     ``sequence`` is the slot's place in the stream before the permutation.
     """
-    path = files.literal(f"{layout.folder}/{layout.attempt}/spans")
+    path = files.literal(layout.spans_path)
     return spark.read.schema(f"slot bigint, sequence bigint, {_SPAN}").parquet(path)
 
 
