@@ -20,13 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksieve.llm.batches import SLICE_SIZE, bounded_slices, offsets_of, sizes_of
+from stocksieve.llm.batches import SLICE_SIZE, bounded_slices, offsets_of, ranges, sizes_of
 from stocksieve.session import materialize
 
 Model = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 # Below the lowest order, every letter of Unicode is equally likely.
 UNIFORM = 2.0**-17
+# Texts are scored in *passages* of this many symbols, about half a sentence.
+PASSAGE_LENGTH = 48
 
 _SPACE = ord(" ")
 _GRAMS_PER_STEP = 1 << 21
@@ -50,7 +52,8 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 def _read_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The n-gram that ends at each symbol, in bounded steps.
 
-    A step is the distinct n-grams, then for each symbol its n-gram's number and its text's.
+    A step is the distinct n-grams, for each symbol its n-gram's number, and for each passage its
+    text's number and its length.
     """
     padded = [f"{' ' * (order - 1)}{text} " for text in texts.to_pylist()]
     starts = offsets_of([len(text) for text in padded])[:-1]
@@ -63,15 +66,19 @@ def _read_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]
     kept = scored.copy()
     kept[starts[:, None] + np.arange(order - 1)] = True
     n_scored = np.add.reduceat(scored, starts, dtype=np.int64)
-    owners = np.repeat(np.arange(len(padded), dtype=np.int32), n_scored)
+    n_passages = -(-n_scored // PASSAGE_LENGTH)
+    owners = np.repeat(np.arange(len(padded)), n_passages)
+    n_before = ranges(np.zeros_like(n_passages), n_passages) * PASSAGE_LENGTH
+    lengths = np.minimum(n_scored[owners] - n_before, PASSAGE_LENGTH)
+    edges = offsets_of(lengths)
     symbols, places = symbols[kept], np.flatnonzero(scored[kept]) - (order - 1)
-    for first in range(0, len(places), _GRAMS_PER_STEP):
-        at = places[first : first + _GRAMS_PER_STEP]
+    for step in bounded_slices(lengths, _GRAMS_PER_STEP):
+        at = places[edges[step.start] : edges[step.stop]]
         windows, at = sliding_window_view(symbols[at[0] : at[-1] + order], order), at - at[0]
         coded = pa.array(_hashes(windows)[at]).dictionary_encode()
         numbers, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
         examples[numbers] = at
-        yield windows[examples], numbers, owners[first : first + _GRAMS_PER_STEP]
+        yield windows[examples], numbers, owners[step], lengths[step]
 
 
 def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -79,7 +86,7 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in bounded_slices(sizes_of(texts), SLICE_SIZE):
-                for grams, numbers, _ in _read_grams(texts[rows], order):
+                for grams, numbers, *_ in _read_grams(texts[rows], order):
                     spelt = pa.array(grams.ravel().view(f"<U{order}").tolist(), pa.string())
                     columns = [pa.repeat(language, len(grams)), spelt, np.bincount(numbers)]
                     yield pa.record_batch(columns, ["lang", "gram", "count"])
@@ -154,15 +161,23 @@ def probabilities(grams: np.ndarray, models: Sequence[Model]) -> np.ndarray:
     return chances
 
 
+def passage_costs(
+    texts: pa.Array, models: Sequence[Model], order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In bounded steps, each passage's text, its length and its bits under each model (columns)."""
+    for grams, numbers, owners, lengths in _read_grams(texts, order):
+        numbers, firsts = numbers.astype(np.intp), offsets_of(lengths)[:-1]
+        by_gram = -np.log2(probabilities(grams, models))
+        costs = [np.add.reduceat(row.take(numbers), firsts) for row in by_gram]
+        yield owners, lengths, np.column_stack(costs)
+
+
 def cross_entropies(
     texts: pa.Array, models: Sequence[Model], order: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits per symbol of each whole text (rows) under each model, and the texts' lengths."""
     bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
-    for grams, numbers, owners in _read_grams(texts, order):
-        firsts = np.flatnonzero(np.diff(owners, prepend=np.int32(-1)))
-        lengths[owners[firsts]] += np.diff(firsts, append=len(owners))
-        numbers = numbers.astype(np.intp)
-        for column, costs in zip(bits.T, -np.log2(probabilities(grams, models)), strict=True):
-            column[owners[firsts]] += np.add.reduceat(costs.take(numbers), firsts)
+    for owners, n_symbols, costs in passage_costs(texts, models, order):
+        np.add.at(lengths, owners, n_symbols)
+        np.add.at(bits, owners, costs)
     return bits / np.maximum(lengths, 1)[:, None], lengths

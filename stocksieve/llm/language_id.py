@@ -1,13 +1,16 @@
 """Language identification by Kneser-Ney character models, with calibrated rejection.
 
 A text gets the language under whose model it has the lowest cross-entropy per character. Whether
-it is in any learned language at all is a logistic function of how far that cross-entropy exceeds
-the language's typical one, and of the text's length. That function is fitted on withheld labelled
-documents. Two things stand in for unknown languages there: the same documents without their best
-model, and the same documents read backwards. The threshold for rejection is then set so that
-only a chosen share of the withheld documents falls below it.
+it is in any learned language at all is a logistic function of its length, and of how far its bits
+exceed the typical ones. For that, each passage is read by the model that suits it best, so a text
+that quotes or mixes learned languages is not taken for an unknown one.
+
+That function is fitted on withheld labelled documents. Two things stand in for unknown languages
+there: the same passages without their best model, and the same documents read backwards. The
+threshold for rejection is then set so that at most a chosen share of those documents falls below.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stocksieve.llm.batches import sliced_function
 from stocksieve.llm.frames import Carried, valid_text
-from stocksieve.llm.kneser_ney import cross_entropies, estimate, to_arrays
+from stocksieve.llm.kneser_ney import Model, cross_entropies, estimate, passage_costs, to_arrays
 from stocksieve.session import materialize
 
 UNDETERMINED = "und"
@@ -40,6 +43,8 @@ _ARRAYS = {"grams": np.uint64, "masses": float, "contexts": np.uint64, "backoffs
 _THRESHOLD_RANGE = (0.02, 0.5)
 # The number of symbols at which a text's brevity is 1.
 _BRIEF = 100
+# Every text is forgiven about the bits of one name or typing error, which can dominate a short one.
+_ODD_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -101,16 +106,33 @@ def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
     return materialize(drawn.where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["lang", "draw"]))
 
 
-def _choice(bits: np.ndarray) -> np.ndarray:
-    """Each row's best model and its cross-entropy."""
-    return np.column_stack([bits.argmin(1), bits.min(1)])
+class _Reading:
+    """Some texts' ``lengths``, and their ``bits`` per symbol under each model."""
+
+    def __init__(self, texts: pa.Array, models: Sequence[Model], order: int, typical: np.ndarray):
+        self.lengths, self.bits = np.zeros(len(texts)), np.zeros((len(texts), len(models)))
+        self._spent, self._usual = np.zeros((2, len(texts), min(2, len(models))))
+        for owners, lengths, costs in passage_costs(texts, models, order):
+            leading = costs.argsort(kind="stable")[:, :2]
+            spent = np.take_along_axis(costs, leading, 1)
+            usual = typical[leading] * lengths[:, None]
+            np.add.at(self.lengths, owners, lengths)
+            np.add.at(self.bits, owners, costs)
+            np.add.at(self._spent, owners, spent)
+            # In a language without a typical value, no passage is unusual.
+            np.add.at(self._usual, owners, np.where(np.isnan(usual), spent, usual))
+        self.lengths = np.maximum(self.lengths, 1)
+        self.bits /= self.lengths[:, None]
 
+    def evidence(self, rank: int = 0, forgiven: float = 0) -> np.ndarray:
+        """Each text's features when its passages are read by their best (0) or next model (1).
 
-def _features(choice: np.ndarray, lengths: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """The evidence on each :func:`_choice`. Without a typical value there is no excess."""
-    ratio = np.maximum(choice[:, 1], 1e-9) / typical[choice[:, 0].astype(int)]
-    excess, brevity = np.nan_to_num(np.log(ratio)), np.sqrt(_BRIEF / np.maximum(lengths, 1))
-    return np.column_stack([np.ones(len(choice)), excess, brevity, excess * brevity])
+        Of the bits beyond the usual ones, up to ``forgiven`` do not count.
+        """
+        spent, usual = np.maximum([self._spent[:, rank], self._usual[:, rank]], 1e-9)
+        excess = np.log((spent - np.clip(spent - usual, 0, forgiven)) / usual)
+        brevity = np.sqrt(_BRIEF / self.lengths)
+        return np.column_stack([np.ones(len(excess)), excess, brevity, excess * brevity])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -136,26 +158,27 @@ def _calibrate(
 ) -> LanguageModels:
     """Complete the character models by their rule for rejection."""
 
+    def least_bits(texts: pa.Array) -> pa.Array:
+        return pa.array(cross_entropies(texts, arrays.value, order)[0].min(1))
+
     def measure(texts: pa.Array) -> pa.Array:
-        bits, lengths = cross_entropies(texts, arrays.value, order)
-        backwards, _ = cross_entropies(pc.utf8_reverse(texts), arrays.value, order)
-        others = np.where(np.arange(bits.shape[1]) == bits.argmin(1)[:, None], np.inf, bits)
-        choices = map(_choice, (bits, backwards, others))
-        return pa.array(np.column_stack([lengths, *choices]).tolist())
-
-    rows = withheld.select("lang", sliced_function(measure, "array<double>")("text")).collect()
-    typical = np.full(len(languages), np.nan)
-    if not rows:
+        own, backwards = (
+            _Reading(it, arrays.value, order, typical) for it in (texts, pc.utf8_reverse(texts))
+        )
+        cases = [own.evidence(forgiven=_ODD_WORD_BITS), own.evidence(), backwards.evidence()]
+        if len(languages) > 1:
+            cases.append(own.evidence(rank=1))
+        return pa.array(np.stack(cases, 1).tolist())
+
+    scored = withheld.select("lang", sliced_function(least_bits, "double")("text").alias("bits"))
+    medians = dict(scored.groupBy("lang").agg(F.median("bits")).collect())
+    typical = np.array([medians.get(language, np.nan) for language in languages])
+    if not medians:
         return LanguageModels(languages, order, arrays, typical, np.array(_PRIOR_WEIGHTS), 0.0)
-    labels, measures = map(np.array, zip(*sorted(rows), strict=True))
-    lengths, (own, backwards, others) = measures[:, 0], np.hsplit(measures[:, 1:], 3)
-    for language in np.unique(labels):
-        typical[languages.index(language)] = np.median(own[labels == language, 1])
-    unknown = [backwards, others] if len(languages) > 1 else [backwards]
-    strangers = np.vstack([_features(case, lengths, typical) for case in unknown])
-    natives = _features(own, lengths, typical)
-    weights = _fit_logistic(natives, strangers)
-    tail = np.quantile(_logistic(natives @ weights), rejected_share, method="lower")
+    rows = withheld.select(sliced_function(measure, "array<array<double>>")("text")).collect()
+    as_judged, natives, *strangers = np.array(sorted(row[0] for row in rows)).swapaxes(0, 1)
+    weights = _fit_logistic(natives, np.vstack(strangers))
+    tail = np.quantile(_logistic(as_judged @ weights), rejected_share, method="lower")
     return LanguageModels(languages, order, arrays, typical, weights, tail.clip(*_THRESHOLD_RANGE))
 
 
@@ -170,8 +193,9 @@ def train(
 
     The sample holds about ``docs_per_language`` whole, distinct texts of each language. The
     languages share ``max_grams`` n-grams of the highest order evenly, which bounds the arrays that
-    are sent to the executors at 32 bytes times ``order`` times ``max_grams``. About the share
-    ``false_rejections`` of labelled texts will be rejected: those that fit their language worst.
+    are sent to the executors at 32 bytes times ``order`` times ``max_grams``. A text is rejected
+    only if an unknown language is likelier than a learned one, and the bar is lowered further if
+    that would reject more than the share ``false_rejections`` of the labelled texts.
     """
     sample = _sample(docs, docs_per_language)
     sizes = _sizes(sample)
@@ -193,10 +217,10 @@ def _judge(texts: pa.Array, models: LanguageModels) -> pa.Array:
     best, known = np.full(len(texts), len(models.languages)), lettered.astype(float)
     score, least = np.zeros(len(texts)), np.zeros(len(texts))
     if judged.any():
-        bits, lengths = cross_entropies(texts.filter(judged), models.arrays.value, models.order)
+        reading = _Reading(texts.filter(judged), models.arrays.value, models.order, models.typical)
+        bits, lengths = reading.bits, reading.lengths
         best[judged], least[judged] = bits.argmin(1), bits.min(1)
-        evidence = _features(_choice(bits), lengths, models.typical)
-        known[judged] = _logistic(evidence @ models.weights)
+        known[judged] = _logistic(reading.evidence(forgiven=_ODD_WORD_BITS) @ models.weights)
         score[judged] = known[judged] / np.exp2((least[judged] - bits.T) * lengths).sum(0)
     columns = {
         "lang_pred": pa.array([*models.languages, UNDETERMINED]).take(best),

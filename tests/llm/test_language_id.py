@@ -67,6 +67,27 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
     assert all(row.lang_pred == (row.lang or row.lang_pred) != "und" for row in rows)
 
 
+def test_mixed_learned_languages_and_a_typing_error_are_no_reason_to_reject(spark, models):
+    mixed = [f"{corpus.prose(n, 150)}\n{corpus.prose(n, 40 * n, 'ös')}" for n in range(1, 6)]
+    # Short texts with a made-up typing error.
+    mistyped = [f"{corpus.prose(n, 2)}q {corpus.prose(-n, 2)}" for n in range(1, 20)]
+    half_foreign = f"{corpus.prose(1, 150)}\n{corpus.prose(1, 150, 'ую')}"
+    docs = corpus.documents(spark, [*((0, text) for text in mixed + mistyped), (1, half_foreign)])
+    kept = language_id.drop_rejected(docs, models)
+    assert tuples(kept.select("doc_id")) == [(0,)] * len(mixed + mistyped)
+
+
+def test_passages_do_not_depend_on_the_steps_or_on_other_texts(models, monkeypatch):
+    def passages(texts: list[str], number: int) -> list[list[float]]:
+        steps = kneser_ney.passage_costs(pa.array(texts), models.arrays.value, models.order)
+        return [row for owners, _, costs in steps for row in costs[owners == number].tolist()]
+
+    text = corpus.prose(1, 300)
+    alone = passages([text], 0)
+    monkeypatch.setattr(kneser_ney, "_GRAMS_PER_STEP", 100)
+    assert len(alone) > 10 and passages([corpus.prose(2, 7), "", "12", text], 3) == alone
+
+
 def test_stored_models_judge_alike(spark, models, odd_docs, out_dir):
     models.save(spark, out_dir)
     both = models, language_id.LanguageModels.load(spark, out_dir)
@@ -109,4 +130,4 @@ def test_held_out_documents_are_named_without_their_labels(spark, small_dir, tmp
     assert len(judged) == len(docs) and all(0 <= row.score <= 1 for row in judged)
     assert {row.doc_id for row in judged if row.held_out} == set(truth)
     assert sum(truth.get(row.doc_id) == row.lang_pred for row in judged) >= 0.98 * len(truth)
-    assert sum(row.rejected for row in judged) <= 0.01 * len(judged)
+    assert sum(row.rejected for row in judged) <= 0.003 * len(judged)
