@@ -85,7 +85,8 @@ def _add_command(commands: argparse._SubParsersAction, function: Command) -> Non
             parser.add_argument(name, **_PARAMETERS.get(name, {}))
         else:
             flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, **_PARAMETERS.get(name, {}))
+            kind = {"type": int} if parameter.annotation is int else {}
+            parser.add_argument(flag, default=parameter.default, **_PARAMETERS.get(name, kind))
     saving = parser.add_mutually_exclusive_group()
     saving.add_argument("--save", help="new folder for the returned rows, as Parquet")
     saving.add_argument("--save-csv", help="new folder for the returned rows, as CSV")
@@ -93,11 +94,12 @@ def _add_command(commands: argparse._SubParsersAction, function: Command) -> Non
     parser.set_defaults(function=function)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master and cluster settings come from ``spark-submit``."""
-    parser = argparse.ArgumentParser(prog="stocksieve", description=__doc__)
+def run(
+    parser: argparse.ArgumentParser, functions: Sequence[Command], argv: Sequence[str] | None
+) -> None:
+    """Run the function that ``argv`` names. Cluster settings come from ``spark-submit``."""
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in [show, *jobs().values()]:
+    for function in functions:
         _add_command(commands, function)
     given = vars(parser.parse_args(argv))
     given["pace"] = Pace(given.get("files_per_batch"), given.get("interval"))
@@ -114,3 +116,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_csv(result.withColumns(lists).hint("rebalance"), given["save_csv"])
     else:
         result.show(given["rows"], truncate=120)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one catalogue job, or show stored results."""
+    parser = argparse.ArgumentParser(prog="stocksieve", description=__doc__)
+    run(parser, [show, *jobs().values()], argv)
