@@ -10,7 +10,8 @@ Output
 Search
     ``neighbours`` (with ``stable_hashing``) finds the nearest embeddings.
 
-``jobs`` applies each operator to a data folder. The rest of the library does not use this package.
+``jobs`` applies each operator to a data folder, and ``python -m stocksieve.llm`` starts those jobs.
+The rest of the library does not use this package.
 """
 
 import sys

@@ -34,6 +34,9 @@ def tempered_weights(
 
     A source of r times the mean size counts as r ** ``exponent`` times the mean. Sources with
     less than ``least_share`` of the rows are pooled under None, which bounds their number.
+
+    Beyond ``MAX_PERIOD`` blocks, weights are rounded down to whole parts of one period. That costs
+    each source about one part at most, which is 1 / 32,768 of the mix or less.
     """
     own_name = F.when(F.col("count") >= least_share * docs.count(), F.col("source"))
     counted = docs.groupBy(F.col("source").cast("string").alias("source")).count()
