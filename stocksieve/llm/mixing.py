@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.llm.frames import Carried, number_within, shuffle_partitions, text_or_empty
-from stocksieve.operators.joins import constant_rows
+from stocksieve.operators.joins import attach, constant_rows
 
 # Whole-number parts per source. The key None stands for all sources not named, and for null.
 Weights = Mapping[str | None, int]
@@ -27,27 +27,32 @@ BLOCK_SIZE = 8
 MAX_PERIOD = 1 << 16
 
 
+class TemperedWeights(dict[str | None, int]):
+    """Weights that set the order of a mix, while each source's quota selects its documents."""
+
+    def __init__(self, parts: Weights, exponent: float):
+        super().__init__(parts)
+        self.exponent = exponent
+
+
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, least_share: float = 0.001, block_size: int = BLOCK_SIZE
-) -> dict[str | None, int]:
-    """Weights that use smaller sources in full and damp those above the mean size.
+) -> TemperedWeights:
+    """Weights that use smaller sources in full and damp those above the mean size of all sources.
 
-    A source of r times the mean size counts as r ** ``exponent`` times the mean. Sources with
-    less than ``least_share`` of the rows are pooled under None, which bounds their number.
+    A source of r times the mean size has a quota of r ** ``exponent`` times the mean, rounded up
+    to whole blocks. Null and the sources with less than ``least_share`` of the rows share the
+    weight None, which is the sum of their own quotas. Pooling so never changes what is selected.
 
     Beyond ``MAX_PERIOD`` blocks, weights are rounded down to whole parts of one period. That costs
     each source about one part at most, which is 1 / 32,768 of the mix or less.
     """
-    own_name = F.when(F.col("count") >= least_share * docs.count(), F.col("source"))
-    counted = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    sizes = dict(counted.groupBy(own_name).sum("count").collect())
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    blocks = {
-        source: math.ceil(min(size, mean * (size / mean) ** exponent) / block_size)
-        for source, size in sizes.items()
-    }
+    own_name = F.when(F.col("size") >= least_share * F.col("total"), F.col("source"))
+    quotas = _quotas(docs, exponent, block_size).groupBy(own_name).sum("quota").collect()
+    blocks = {source: math.ceil(quota / block_size) for source, quota in quotas}
     n_periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
-    return {source: n_blocks // n_periods for source, n_blocks in blocks.items()}
+    parts = {source: n_blocks // n_periods for source, n_blocks in blocks.items()}
+    return TemperedWeights(parts, exponent)
 
 
 def schedule_period(weights: Sequence[int]) -> list[list[int]]:
@@ -77,6 +82,9 @@ def schedule(
     without weight, is returned with a null slot and position. A source's last block may be short,
     which leaves a gap in the positions.
 
+    With :func:`tempered_weights`, every source gives ``epochs`` times its quota instead. Pooled
+    sources have the share and the blocks of their pool, and their surplus is in no block.
+
     A weight without documents is ignored. Repeated rows and repeated or null ids are separate
     documents, which only their texts, if any, put in order. An empty table gives an empty result.
     """
@@ -106,6 +114,37 @@ def _slot_of(block: int, phases: Sequence[int], period: int) -> int:
     return lap * period + phases[turn]
 
 
+def _quotas(docs: DataFrame, exponent: float, block_size: int) -> DataFrame:
+    """Every source's ``size`` and ``quota`` in documents, and the ``total`` of all sizes."""
+    source, size, mean = F.col("source").cast("string"), F.col("size"), F.col("mean")
+    sizes = docs.groupBy(source.alias("source")).agg(F.count("*").alias("size"))
+    overall = sizes.agg(F.sum(size).alias("total"), F.avg(size).alias("mean"))
+    quota = F.least(size, F.ceil(mean * (size / mean) ** exponent / block_size) * block_size)
+    return sizes.crossJoin(F.broadcast(overall)).withColumn("quota", quota).drop("mean")
+
+
+def _read(rows: DataFrame, group: str, epochs: int) -> DataFrame:
+    """Each row once per ``epoch``, with its ``rank`` in its shuffled group."""
+    rows = number_within(rows, group, ["draw", "tie"], "rank")
+    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+
+
+def _read_pool(rows: DataFrame, quotas: DataFrame, epochs: int, seed: int) -> DataFrame:
+    """Like :func:`_read`, but ``rank`` runs on over the epochs and is null beyond a source's quota.
+
+    Each source's documents fall due at even steps over the whole pool. A seeded part of a step
+    staggers the sources, or all those with a single document would fall due together.
+    """
+    rows = rows.withColumn("member", F.to_json(F.struct("source")))
+    rows = attach(_read(rows, "member", epochs), quotas, "source", nulls_match=True)
+    taken, allowed = F.col("epoch") * F.col("size") + F.col("rank"), F.col("quota") * epochs
+    stagger = F.xxhash64(F.lit(seed), "member") / 2.0**64 + 0.5
+    due = F.when(taken < allowed, (((taken + stagger) / allowed - 0.5) * 2.0**64).cast("long"))
+    rows = rows.withColumn("due", due).drop("rank")
+    chosen = number_within(rows.where(F.isnotnull("due")), "stream", ["due", "member"], "rank")
+    return chosen.unionByName(rows.where(F.isnull("due")), allowMissingColumns=True)
+
+
 def _scheduled(
     docs: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int
 ) -> tuple[Carried, DataFrame]:
@@ -123,34 +162,53 @@ def _scheduled(
         draw=F.xxhash64(F.lit(seed), "doc_id"),
         tie=F.xxhash64(text_or_empty()) if "text" in docs.columns else F.col("doc_id"),
     )
-    rows = look_up(carried.rows, ["source"], "stream, source", list(enumerate(names)))
-    rows = rows.withColumn("stream", F.coalesce("stream", F.lit(0)))
+
+    def with_stream(rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, ["source"], "stream, source", list(enumerate(names)))
+        return rows.withColumn("stream", F.coalesce("stream", F.lit(0)))
+
+    rows = with_stream(carried.rows)
     sizes = dict(rows.groupBy("stream").count().collect())
 
     streams = range(len(names))
     parts = [weights.get(names[stream], 0) if stream in sizes else 0 for stream in streams]
     n_blocks = [math.ceil(sizes.get(stream, 0) / block_size) for stream in streams]
     period, phases = sum(parts), schedule_period(parts)
-    ends = [_slot_of(n_blocks[it] * epochs, phases[it], period) for it in streams if parts[it]]
+    limits = [n * epochs for n in n_blocks]
+    is_tempered = isinstance(weights, TemperedWeights)
+    if is_tempered:
+        quotas = _quotas(docs, weights.exponent, block_size)
+        owed = dict(with_stream(quotas).groupBy("stream").sum("quota").collect())
+        limits = [math.ceil(owed.get(stream, 0) / block_size) * epochs for stream in streams]
+    ends = [_slot_of(limits[it], phases[it], period) for it in streams if parts[it]]
     n_slots = min(ends, default=0)
 
+    earlier_blocks = F.col("epoch") * F.col("n_blocks")
+    if is_tempered and 0 in sizes:
+        pooled = F.col("stream") == 0
+        pool = _read_pool(rows.where(pooled), quotas, epochs, seed)
+        rows = _read(rows.where(~pooled), "stream", epochs)
+        rows = rows.unionByName(pool.select(rows.columns))
+        earlier_blocks = F.when(pooled, 0).otherwise(earlier_blocks)
+    else:
+        rows = _read(rows, "stream", epochs)
+
     weight = F.nullifzero("weight")
-    block = F.col("epoch") * F.col("n_blocks") + _quotient(F.col("rank"), block_size)
-    supplies = list(zip(streams, parts, n_blocks, strict=True))
-    rows = number_within(rows, "stream", ["draw", "tie"], "rank")
-    rows = look_up(rows, ["stream"], "stream, weight, n_blocks", supplies)
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    block = earlier_blocks + _quotient(F.col("rank"), block_size)
+    supplies = list(zip(streams, parts, n_blocks, limits, strict=True))
+    rows = look_up(rows, ["stream"], "stream, weight, n_blocks, limit", supplies)
     rows = rows.withColumns({"block": block, "turn": block % weight})
     turns = [(stream, *turn) for stream in streams for turn in enumerate(phases[stream] or [0])]
     rows = look_up(rows, ["stream", "turn"], "stream, turn, phase", turns)
 
     slot = _quotient(F.col("block"), weight) * period + F.col("phase")
+    placed = (F.col("block") < F.col("limit")) & (slot < n_slots)
     timing = {
         "target_share": F.col("weight") / max(period, 1),
         "release": _quotient(F.col("block") * period, weight),
         "deadline": _quotient((F.col("block") + 1) * period + weight - 1, weight),
-        "slot": F.when(slot < n_slots, slot),
-        "position": F.when(slot < n_slots, slot * block_size + F.col("rank") % block_size),
+        "slot": F.when(placed, slot),
+        "position": F.when(placed, slot * block_size + F.col("rank") % block_size),
         "n_slots": F.lit(max(n_slots, 1)),
     }
     return carried, rows.withColumns(timing)

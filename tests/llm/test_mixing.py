@@ -64,10 +64,34 @@ def test_the_order_depends_on_the_seed_alone(spark):
 def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
     docs = sources(spark, {"hot": 1600, "a": 200, "b": 100, "c": 96, "x": 1, "y": 2, None: 1})
     weights = mixing.tempered_weights(docs, least_share=0.01, block_size=4)
-    assert weights == {"hot": 200, "a": 50, "b": 25, "c": 24, None: 1}
+    # The mean of the seven sources is 2000 / 7, so "hot" counts as 676.1 documents.
+    assert weights == {"hot": 170, "a": 50, "b": 25, "c": 24, None: 1}
     used = Counter(row.source for row in mixing.mix(docs, weights, 4).collect())
-    # The first two slots of the second period go to "hot", and the third finds its source spent.
-    assert used == {"hot": 808, "a": 200, "b": 100, "c": 96, "x": 1, "y": 2, None: 1}
+    assert used == {"hot": 680, "a": 200, "b": 100, "c": 96, "x": 1, "y": 2, None: 1}
+
+
+def test_thousands_of_small_sources_beside_a_hot_one_are_used_in_full(spark):
+    docs = sources(spark, {"hot": 3000, **{f"s{n}": 3 for n in range(2000)}})
+    mixed = mixing.mix(docs, mixing.tempered_weights(docs)).collect()
+    # The mean is 9000 / 2001, so "hot" counts as 116.2 documents, or 15 blocks.
+    assert Counter(row.source == "hot" for row in mixed) == {True: 120, False: 6000}
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
+@pytest.mark.parametrize("epochs", [1, 2])
+def test_pooled_sources_keep_their_own_quotas_and_pace(spark, epochs):
+    singles = {f"s{n}": 1 for n in range(97)}
+    docs = sources(spark, {"hot": 640, None: 160, "": 103, **singles})
+    weights = mixing.tempered_weights(docs, least_share=0.5, block_size=4)
+    rows = mixing.schedule(docs, weights, 4, epochs).collect()
+    assert Counter(row.doc_id for row in rows) == dict.fromkeys(range(1000), epochs)
+    placed = sorted((row for row in rows if row.slot is not None), key=lambda row: row.position)
+    quotas = {"hot": 80, None: 40, "": 36, **singles}
+    assert Counter(row.source for row in placed) == {it: n * epochs for it, n in quotas.items()}
+    assert len({row.position for row in placed}) == len(placed)
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    halfway = Counter(row.source for row in placed[: len(placed) // 2])
+    assert all(abs(halfway[it] - n * epochs / 2) <= 4 for it, n in quotas.items())
 
 
 def test_tempered_weights_of_a_large_table_fit_one_period(spark):

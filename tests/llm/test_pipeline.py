@@ -29,8 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     left = [sorted(table["doc_id"].to_pylist()) for table in filtered]
     assert left == [[*range(240), *rest] for rest in ([302, 303, 304], [303, 304], [303])]
     used = Counter(mixed["source"].to_pylist())
-    # Eleven blocks of "hot" in a full period, and two in the next before another source is due.
-    assert used == {"hot": 13 * 8, None: 1, **{f"s{n}": 8 for n in range(5)}}
+    # The mean of the seven sources is 241 / 7, so "hot" counts as 83 documents, or eleven blocks.
+    assert used == {"hot": 11 * 8, None: 1, **{f"s{n}": 8 for n in range(5)}}
     texts = dict(zip(mixed["doc_id"].to_pylist(), mixed["text"].to_pylist(), strict=True))
     assert {row.doc_id: corpus.plain_encoding().decode(row.ids) for row in result} == texts
 
