@@ -44,14 +44,17 @@ def tempered_weights(
     to whole blocks. Null and the sources with less than ``least_share`` of the rows share the
     weight None, which is the sum of their own quotas. Pooling so never changes what is selected.
 
-    Beyond ``MAX_PERIOD`` blocks, weights are rounded down to whole parts of one period. That costs
-    each source about one part at most, which is 1 / 32,768 of the mix or less.
+    Beyond ``MAX_PERIOD`` blocks, weights are rounded up to whole parts of one period. That too
+    affects only the order: a source may meet its quota early, and leaves its later slots empty.
     """
     own_name = F.when(F.col("size") >= least_share * F.col("total"), F.col("source"))
     quotas = _quotas(docs, exponent, block_size).groupBy(own_name).sum("quota").collect()
     blocks = {source: math.ceil(quota / block_size) for source, quota in quotas}
     n_periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
-    parts = {source: n_blocks // n_periods for source, n_blocks in blocks.items()}
+    if n_periods > 1:
+        # Rounding up adds less than one part to each weight, for which the period must have room.
+        n_periods = math.ceil(sum(blocks.values()) / max(MAX_PERIOD - len(blocks), 1))
+    parts = {source: math.ceil(n_blocks / n_periods) for source, n_blocks in blocks.items()}
     return TemperedWeights(parts, exponent)
 
 
@@ -99,7 +102,7 @@ def mix(
     """The documents that :func:`schedule` places, in that order, with their columns unchanged."""
     carried, rows = _scheduled(docs, weights, block_size, epochs, seed)
     n_partitions = shuffle_partitions(docs.sparkSession)
-    # The slots are gapless, so their ranges are known without a sampling pass over the texts.
+    # Few slots are empty, so their ranges are known without a sampling pass over the texts.
     stretch = _quotient(F.col("slot") * n_partitions, F.col("n_slots")).cast("int")
     placed = rows.where(F.isnotnull("slot")).repartitionById(n_partitions, stretch)
     return carried.restore(placed.sortWithinPartitions("position"))
@@ -174,14 +177,17 @@ def _scheduled(
     parts = [weights.get(names[stream], 0) if stream in sizes else 0 for stream in streams]
     n_blocks = [math.ceil(sizes.get(stream, 0) / block_size) for stream in streams]
     period, phases = sum(parts), schedule_period(parts)
-    limits = [n * epochs for n in n_blocks]
     is_tempered = isinstance(weights, TemperedWeights)
     if is_tempered:
         quotas = _quotas(docs, weights.exponent, block_size)
         owed = dict(with_stream(quotas).groupBy("stream").sum("quota").collect())
         limits = [math.ceil(owed.get(stream, 0) / block_size) * epochs for stream in streams]
-    ends = [_slot_of(limits[it], phases[it], period) for it in streams if parts[it]]
-    n_slots = min(ends, default=0)
+        lasts = [_slot_of(limits[it] - 1, phases[it], period) for it in streams if parts[it]]
+        n_slots = max(lasts, default=-1) + 1
+    else:
+        limits = [n * epochs for n in n_blocks]
+        ends = [_slot_of(limits[it], phases[it], period) for it in streams if parts[it]]
+        n_slots = min(ends, default=0)
 
     earlier_blocks = F.col("epoch") * F.col("n_blocks")
     if is_tempered and 0 in sizes:

@@ -99,6 +99,14 @@ def test_tempered_weights_of_a_large_table_fit_one_period(spark):
     assert mixing.MAX_PERIOD / 2 < sum(mixing.tempered_weights(docs).values()) <= mixing.MAX_PERIOD
 
 
+def test_a_mix_of_several_periods_loses_no_document_to_rounding(spark):
+    source = "CASE WHEN id > 0 THEN string(id % 3) END AS source"
+    docs = spark.range(140_000).selectExpr("id AS doc_id", source)
+    weights = mixing.tempered_weights(docs, exponent=1, block_size=1)
+    rows = mixing.schedule(docs, weights, 1)
+    assert (weights[None], rows.selectExpr("count(DISTINCT position)").first()[0]) == (1, 140_000)
+
+
 def test_odd_rows_are_all_answered(spark, odd_dir, odd_docs, no_docs_dir):
     assert jobs.source_schedule(spark, odd_dir).count() == len(corpus.odd_rows())
     assert jobs.source_schedule(spark, no_docs_dir).isEmpty()
