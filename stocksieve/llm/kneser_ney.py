@@ -92,45 +92,55 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                     yield pa.record_batch(columns, ["lang", "gram", "count"])
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most ``max_grams`` per language. Equally frequent ones are let in by a hash."""
-    tier = F.pmod(F.xxhash64("gram"), _LOTS) - F.col("count") * _LOTS
-    tiers = counts.groupBy("lang", tier.alias("tier")).agg(F.count("*").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("tier"))
+def _flag_most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Mark as ``kept`` all single symbols, and up to ``max_grams`` per language and higher order.
+
+    Equally frequent ones are let in by a hash.
+    """
+    tier = F.pmod(F.xxhash64("gram"), _LOTS) - F.col("frequency") * _LOTS
+    tiers = grams.groupBy("lang", "n", tier.alias("tier")).agg(F.count("*").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("lang", "n").orderBy("tier"))
     admitted = tiers.withColumn("so_far", so_far).where(F.col("so_far") <= max_grams)
-    last = admitted.groupBy("lang").agg(F.max("tier").alias("last"))
-    return counts.join(F.broadcast(last), "lang").where(tier <= F.col("last")).drop("last")
+    last = admitted.groupBy("lang", "n").agg(F.max("tier").alias("last"))
+    kept = (F.col("n") == 1) | F.coalesce(tier <= F.col("last"), F.lit(False))
+    return grams.join(F.broadcast(last), ["lang", "n"], "left").withColumn("kept", kept)
 
 
 def estimate(labelled: DataFrame, order: int, max_grams: int) -> DataFrame:
     """(lang, gram, mass, backoff) of all orders, from never-null (lang, text) in few languages.
 
-    ``backoff`` belongs to the n-gram's context. Only the ``max_grams`` most frequent n-grams of
-    the highest order enter a language's model, which so has at most ``order`` times as many rows.
+    ``backoff`` belongs to the n-gram's context. All n-grams enter the estimates. A language's model
+    then lists all its symbols and the ``max_grams`` most frequent n-grams of each higher order.
+    The mass of the others goes to their context's backoff, so probabilities still add up to 1.
     """
     found = labelled.select("lang", "text").mapInArrow(
         partial(_count, order=order), "lang string, gram string, count bigint"
     )
-    counts = materialize(found.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    n, count = F.col("n"), F.col("count")
+    counts = found.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    n, count, discount = F.col("n"), F.col("count"), F.col("discount")
     # Below the highest order, an n-gram counts once for each character that it has followed.
     n_before = F.count_distinct(F.right("longest", n + 1))
     adjusted = materialize(
-        _most_frequent(counts, max_grams)
-        .withColumnRenamed("gram", "longest")
+        counts.withColumnRenamed("gram", "longest")
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", "n", F.right("longest", n).alias("gram"))
-        .agg(F.when(n == order, F.sum("count")).otherwise(n_before).alias("count"))
+        .agg(
+            F.sum("count").alias("frequency"),
+            F.when(n == order, F.sum("count")).otherwise(n_before).alias("count"),
+        )
     )
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
     discounts = adjusted.groupBy("lang", "n").agg((once / (once + 2 * twice)).alias("discount"))
     context = Window.partitionBy("lang", F.left("gram", n - 1))
     total = F.sum("count").over(context)
-    return adjusted.join(F.broadcast(discounts), ["lang", "n"]).select(
-        "lang",
-        "gram",
-        ((count - F.col("discount")) / total).alias("mass"),
-        (F.col("discount") * F.count("*").over(context) / total).alias("backoff"),
+    pruned = F.sum(F.when(F.col("kept"), 0).otherwise(count)).over(context)
+    handed_down = discount * F.count_if("kept").over(context) + pruned
+    return (
+        _flag_most_frequent(adjusted, max_grams)
+        .join(F.broadcast(discounts), ["lang", "n"])
+        .withColumns({"mass": (count - discount) / total, "backoff": handed_down / total})
+        .where("kept")
+        .select("lang", "gram", "mass", "backoff")
     )
 
 

@@ -191,11 +191,12 @@ def train(
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
-    The sample holds about ``docs_per_language`` whole, distinct texts of each language. The
-    languages share ``max_grams`` n-grams of the highest order evenly, which bounds the arrays that
-    are sent to the executors at 32 bytes times ``order`` times ``max_grams``. A text is rejected
-    only if an unknown language is likelier than a learned one, and the bar is lowered further if
-    that would reject more than the share ``false_rejections`` of the labelled texts.
+    The sample holds about ``docs_per_language`` whole, distinct texts of each language, and all
+    its n-grams enter the estimates. The finished models share ``max_grams`` n-grams of each order
+    above the first evenly, and keep all their letters. That bounds the arrays that are sent to the
+    executors, at 32 bytes an entry. A text is rejected only if an unknown language is likelier
+    than a learned one, and the bar is lowered further if that would reject more than the share
+    ``false_rejections`` of the labelled texts.
     """
     sample = _sample(docs, docs_per_language)
     sizes = _sizes(sample)

@@ -56,6 +56,18 @@ def test_a_model_keeps_to_its_size(spark):
     assert 80 < kneser_ney.estimate(docs, 5, 100).where("length(gram) = 5").count() <= 100
 
 
+def test_pruning_keeps_the_estimates_and_hands_the_rest_to_the_backoff(spark):
+    docs = corpus.documents(spark, [(n, corpus.prose(n, 200), "ka") for n in range(5)])
+    whole, pruned = (kneser_ney.estimate(docs, 5, size).collect() for size in (99_999, 10))
+    masses, listed = {row.gram: row.mass for row in whole}, Counter()
+    letters = [sum(len(row.gram) == 1 for row in model) for model in (whole, pruned)]
+    assert (letters[1], sum(row.mass != masses[row.gram] for row in pruned)) == (letters[0], 0)
+    assert letters[1] < len(pruned) <= letters[1] + 4 * 10
+    for row in pruned:
+        listed[row.gram[:-1]] += row.mass
+    assert all(listed[row.gram[:-1]] + row.backoff == pytest.approx(1) for row in pruned)
+
+
 def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
     known = [(0, corpus.prose(-n, 5 + n, name), name) for name in ("ka", "ös") for n in range(99)]
     # Random letters, made up to stand for a language that was not learned.
