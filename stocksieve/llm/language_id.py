@@ -95,15 +95,16 @@ def _sizes(labelled: DataFrame) -> dict[str, int]:
 
 
 def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
-    """Distinct labelled texts, drawn by their hash at a rate that suits each language's size."""
+    """Distinct labelled texts with a letter, drawn by hash at a rate that suits their number."""
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    labelled = labelled.where(F.isnotnull("lang")).withColumn("draw", F.xxhash64("text"))
-    sizes = _sizes(labelled)
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    sizes = _sizes(labelled.select("lang", "draw").distinct())
     size = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>")
     )[F.col("lang")]
     drawn = labelled.where((F.col("draw") / 2.0**64 + 0.5) * size <= docs_per_language)
-    return materialize(drawn.where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["lang", "draw"]))
+    return materialize(drawn.dropDuplicates(["lang", "draw"]))
 
 
 class _Reading:

@@ -133,6 +133,14 @@ def test_ties_go_to_the_first_name_and_no_labels_reject_nothing(spark):
     assert tuples(judged.select("lang_pred", "rejected")) == [("und", False), ("und", True)]
 
 
+def test_copies_and_letterless_texts_do_not_thin_the_sample(spark):
+    texts = [corpus.prose(n, 20) for n in range(30)]
+    padding = [texts[0]] * 1000 + [str(n) for n in range(1000)]
+    docs = corpus.documents(spark, [(0, text, "ka") for text in texts + padding])
+    sample = [row.text for row in language_id._sample(docs, 30).collect()]
+    assert len(sample) == 30 and set(sample) == set(texts)
+
+
 def test_held_out_documents_are_named_without_their_labels(spark, small_dir, tmp_path):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     truth = {d["doc_id"]: d["lang"] for d in docs if zlib.crc32(b"%d" % d["doc_id"]) % 4 == 2}
