@@ -200,6 +200,7 @@ def sample_keys(
 
     A draw is a race with exponential times that depend on the term alone, run at the speed of its
     squared weight (Moulton and Jiang 2018). Similar vectors therefore often draw the same term.
+    ``holders`` counts the batch's texts with each key at the first of them, and is 0 at the others.
     """
     low_half = np.uint64(0xFFFFFFFF)
     for batch in batches:
@@ -212,10 +213,14 @@ def sample_keys(
             finishes = (times[of_term] * slowness).view(np.uint64) & ~low_half | names
             winners = np.minimum.reduceat(finishes, vectors.offsets[:-1]) & low_half
             keys[:, draw % n_keys] = _scramble(keys[:, draw % n_keys]) + winners
-        lists = pa.ListArray.from_arrays(
-            np.arange(len(batch) + 1) * n_keys, keys.ravel().view(np.int64)
-        )
-        yield batch.drop_columns(["terms", "weights"]).append_column("keys", lists)
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        holders = np.zeros(keys.size, np.int32)
+        holders[firsts] = counts
+        keyed = batch.drop_columns(["terms", "weights"])
+        offsets = np.arange(len(batch) + 1) * n_keys
+        for name, values in [("keys", keys.ravel().view(np.int64)), ("holders", holders)]:
+            keyed = keyed.append_column(name, pa.ListArray.from_arrays(offsets, values))
+        yield keyed
 
 
 def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:

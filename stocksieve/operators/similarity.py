@@ -9,7 +9,7 @@ The approximate search posts each text under a fixed number of sampled keys inst
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.measures import total
@@ -41,21 +41,30 @@ def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
     )
 
 
+def _shared_keys(vectors: DataFrame) -> DataFrame:
+    """(text_id, keys): each text's sampled keys that another text has too, if there are any."""
+    keyed = vectors.select("text_id", "terms", "weights").mapInArrow(
+        partial(sample_keys, n_keys=SAMPLED_KEYS, draws_per_key=DRAWS_PER_KEY),
+        "text_id bigint, keys array<bigint>, holders array<int>",
+    )
+    listed = keyed.select("text_id", F.inline(F.arrays_zip("keys", "holders")))
+    # One text speaks for its batch, so a key that very many texts have makes no large window.
+    of_key = Window.partitionBy("keys", F.when(F.col("holders") == 0, F.col("text_id")))
+    shared = listed.withColumn("alone", F.sum("holders").over(of_key) == 1).where("NOT alone")
+    return shared.groupBy("text_id").agg(F.sort_array(F.collect_list("keys")).alias("keys"))
+
+
 def post_samples(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
     """Postings for an approximate search, whose ``term`` is a key of several drawn terms.
 
     Unrelated texts share such a key far more seldom than a single term, however common that is.
+    Most keys belong to one text alone, and those get no posting.
     """
     able = vectors.withColumn("rest", F.get("rests", 0)).where(F.col("rest") >= threshold)
-    able = able.drop("rests")
-    keyed = able.mapInArrow(
-        partial(sample_keys, n_keys=SAMPLED_KEYS, draws_per_key=DRAWS_PER_KEY),
-        f"{able.drop('terms', 'weights').schema.toNullable().toDDL()}, keys array<bigint>",
-    )
-    placed = materialize(keyed).select("*", F.posexplode("keys").alias("place", "term"))
-    return placed.selectExpr(
-        "term", "text_id", "rest", "get(keys, place - 1) AS previous", *_SIGNATURE, *carried
-    )
+    signed = able.selectExpr("text_id", "rest", *_SIGNATURE, *carried)
+    keyed = materialize(signed.join(_shared_keys(able).hint("merge"), "text_id"))
+    placed = keyed.select("*", F.posexplode("keys").alias("place", "term"))
+    return placed.selectExpr("term", "get(keys, place - 1) AS previous", *signed.columns)
 
 
 def _shared_mass(side: str) -> str:
