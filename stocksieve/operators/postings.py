@@ -74,8 +74,8 @@ class Grid:
         self, left: DataFrame, right: DataFrame, cut_right: bool = True
     ) -> tuple[DataFrame, DataFrame]:
         """Copy each posting to its tiles. Pass ``cut_right=False`` if that side is short."""
-        n_left = F.ceil(F.coalesce("_n_left", F.lit(1)) / self._size)
-        n_right = F.ceil(F.coalesce("_n_right", F.lit(1)) / self._size) if cut_right else F.lit(1)
+        n_left = self._strips("_n_left")
+        n_right = self._strips("_n_right") if cut_right else F.lit(1)
 
         def one_of(n_strips: Column) -> Column:
             return F.pmod(F.xxhash64("text_id"), n_strips)
@@ -88,6 +88,34 @@ class Grid:
             self._place(right, "rest >= _least_need", each_of(n_left), one_of(n_right)),
         )
 
+    def tile_once(self, left: DataFrame, on_right: Column) -> DataFrame:
+        """Like :meth:`tile`, where the right side is those left postings that are ``on_right``.
+
+        A posting is in a tile at most once, and ``on_left`` and ``on_right`` tell its sides there.
+        """
+        n_left, n_right = self._strips("_n_left"), self._strips("_n_right")
+        useful = F.expr("_n_left IS NULL OR floor / rest <= _best_offer")
+        useful |= on_right & F.expr("rest >= _least_need")
+        # A posting steps through the tiles of its row, then through the others of its column.
+        n_steps = n_right + F.when(on_right, n_left - 1).otherwise(0)
+        step, own = F.col("_step"), F.xxhash64("text_id")
+        row = (F.pmod(own, n_left) + F.greatest(step - n_right + 1, F.lit(0))) % n_left
+        column = F.when(step < n_right, step).otherwise(F.pmod(own, n_right))
+        return (
+            left.join(self._terms, "term", self._how)
+            .where(useful)
+            .withColumn("_step", F.explode(F.sequence(F.lit(0), n_steps - 1)))
+            .select(
+                *left.columns,
+                F.xxhash64("term", row, column).alias("tile"),
+                (step < n_right).alias("on_left"),
+                (on_right & (column == F.pmod(own, n_right))).alias("on_right"),
+            )
+        )
+
+    def _strips(self, count: str) -> Column:
+        return F.ceil(F.coalesce(count, F.lit(1)) / self._size)
+
     def _place(self, postings: DataFrame, useful: str, row: Column, column: Column) -> DataFrame:
         return (
             postings.join(self._terms, "term", self._how)

@@ -27,18 +27,30 @@ SAMPLED_KEYS = 24
 DRAWS_PER_KEY = 3
 
 _ENDS = ["left_id", "right_id"]
+# For the shuffle, a signature's bounds are rounded up to one byte each.
+_SLOPE_BYTES = [
+    f"shiftleft(ceil(sqrt(least(slopes[{band}], 1)) * 255), {8 * band})" for band in range(BANDS)
+]
 _SIGNATURE = [
-    "excess",
+    "ceil(excess * 255) AS excess",
+    f"{' | '.join(_SLOPE_BYTES)} AS slopes",
     *[f"masks[{band}] AS mask{band}" for band in range(BANDS)],
-    *[f"slopes[{band}] AS slope{band}" for band in range(BANDS)],
 ]
+_BOUNDS = [
+    "excess / 255D AS excess",
+    *[f"pow((shiftright(slopes, {8 * n}) & 255) / 255D, 2) AS slope{n}" for n in range(BANDS)],
+    *[f"mask{band}" for band in range(BANDS)],
+]
+# The bits of a posting's ``role`` in its tile.
+_LEFT, _RIGHT, _STRONG, _PASSIVE = 1, 2, 4, 8
 
 
 def post(vectors: DataFrame, threshold: float, *carried: str) -> DataFrame:
     """The narrow postings of ``vectors`` for an exact search at ``threshold``."""
-    return explode_prefixes(vectors, threshold).selectExpr(
-        "term", "text_id", "rest", "get(terms, place - 1) AS previous", *_SIGNATURE, *carried
-    )
+    signed = vectors.selectExpr("text_id", "terms", "rests", *_SIGNATURE, *carried)
+    placed = explode_prefixes(signed, threshold)
+    previous = F.get("terms", F.col("place") - 1)
+    return placed.withColumn("previous", previous).drop("terms", "rests", "place")
 
 
 def _shared_keys(vectors: DataFrame) -> DataFrame:
@@ -74,33 +86,32 @@ def _shared_mass(side: str) -> str:
     (Sandes et al. 2020). The squared cosine is at most the product of the two sides' bounds.
     """
     under_common_bits = " + ".join(
-        f"bit_count(l.mask{band} & r.mask{band}) * double({side}.slope{band})"
-        for band in range(BANDS)
+        f"bit_count(l.mask{band} & r.mask{band}) * {side}.slope{band}" for band in range(BANDS)
     )
     return f"least({side}.rest * {side}.rest, {side}.excess + {under_common_bits})"
 
 
-def _meet(left: DataFrame, right: DataFrame, threshold: float, tiled: bool) -> DataFrame:
-    """(left_id, right_id, tile) for postings of one term whose texts may reach ``threshold``.
+def _meet(
+    left: DataFrame, right: DataFrame, threshold: float, wanted: str = "l.text_id != r.text_id"
+) -> DataFrame:
+    """(left_id, right_id, tile) for ``wanted`` postings of one tile that may reach ``threshold``.
 
     Texts that also share the ``previous`` term meet there, and need not meet again.
     """
-    if tiled:
-        left = left.withColumn("floor", F.lit(threshold))
-        left, right = Grid(left, right, TILE_POSTINGS).tile(left, right)
-    key = "tile" if tiled else "term"
+    columns = "tile", "text_id", "role", "rest", "previous", *_BOUNDS
     condition = F.expr(
-        f"l.{key} = r.{key} AND l.rest * r.rest >= {threshold}D AND l.text_id != r.text_id"
+        f"l.tile = r.tile AND l.rest * r.rest >= {threshold}D AND ({wanted})"
         " AND (l.previous = r.previous) IS NOT TRUE"
         f" AND {_shared_mass('l')} * {_shared_mass('r')} >= {threshold**2}D"
     )
     return (
-        left.alias("l")
-        .join(right.alias("r").hint("merge"), condition)
+        left.selectExpr(*columns)
+        .alias("l")
+        .join(right.selectExpr(*columns).alias("r"), condition)
         .selectExpr(
             "least(l.text_id, r.text_id) AS left_id",
             "greatest(l.text_id, r.text_id) AS right_id",
-            f"l.{key} AS tile",
+            "l.tile",
         )
     )
 
@@ -111,17 +122,35 @@ def candidates(
     """The pairs of posted texts that may reach ``threshold``, lower id first, with repeats.
 
     Two postings that are both ``passive`` never meet. Only postings known to have no crowded
-    term may go without being ``tiled``.
+    term may go without being ``tiled``. One shuffle of the postings serves both sides of the join.
     """
     # Of two rests whose product reaches the threshold, one reaches its square root.
-    strong = postings.where(F.col("rest") >= threshold**0.5)
-    if passive is not None:
-        # Passive postings wait under the term's complement, which only active ones visit.
-        term, aside = F.col("term"), F.bitwise_not("term")
-        strong = strong.withColumn("term", F.when(passive, aside).otherwise(term))
-        visited = F.when(passive, F.array(term)).otherwise(F.array(term, aside))
-        postings = postings.withColumn("term", F.explode(visited))
-    return _meet(postings, strong, threshold, tiled)
+    strong = F.col("rest") >= threshold**0.5
+    on_right = strong if passive is None else ~passive
+    if tiled:
+        postings = postings.withColumn("floor", F.lit(threshold))
+        grid = Grid(postings, postings.where(on_right), TILE_POSTINGS)
+        placed = grid.tile_once(postings, on_right)
+    else:
+        sides = {"on_left": F.lit(True), "on_right": on_right}
+        placed = postings.withColumns({"tile": F.col("term"), **sides})
+    bits = {_LEFT: F.col("on_left"), _RIGHT: F.col("on_right"), _STRONG: strong, _PASSIVE: passive}
+    role = sum(F.when(has, bit).otherwise(0) for bit, has in bits.items() if has is not None)
+    dealt = placed.withColumn("role", role).repartition("tile")
+
+    def having(present: int, absent: int = 0) -> DataFrame:
+        # Spark keeps a filter that asks for the partition behind the shuffle, which is thus reused.
+        fits = F.col("role").bitwiseAND(present | absent) == present
+        return dealt.where(fits | (F.spark_partition_id() < 0)).hint("merge")
+
+    # Two postings that could change sides meet in one order only.
+    two_sided = f"l.role & {_STRONG | _PASSIVE} = {_STRONG}"
+    once = f"if({two_sided}, l.text_id < r.text_id, l.text_id != r.text_id)"
+    pairs = _meet(having(_LEFT), having(_RIGHT | _STRONG), threshold, once)
+    if passive is None:
+        return pairs
+    weak = having(_RIGHT, absent=_STRONG)
+    return pairs.union(_meet(having(_LEFT | _STRONG | _PASSIVE), weak, threshold))
 
 
 def into_cells(pairs: DataFrame) -> tuple[DataFrame, int]:

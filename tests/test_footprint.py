@@ -1,9 +1,14 @@
 """What the operators shuffle and hold stays small. All texts here are made up for the tests."""
 
+import re
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from stocksieve.operators import similarity, tfidf
 from stocksieve.session import materialize
+from tests.support import final_plan, tuples
 
 
 def vectors_of(spark, n_texts, text):
@@ -24,3 +29,14 @@ def test_a_sampled_key_of_one_text_alone_gets_no_posting(spark):
     postings = similarity.post_samples(vectors, 0.7)
     assert postings.groupBy("term").count().agg(F.min("count")).first()[0] == 2
     assert postings.where("text_id % 280 < 20").count() == 40 * similarity.SAMPLED_KEYS
+
+
+@pytest.mark.parametrize(("n_passive", "tiled"), [(0, False), (0, True), (25, True)])
+def test_postings_are_shuffled_once_and_meet_once(spark, monkeypatch, n_passive, tiled):
+    monkeypatch.setattr(similarity, "TILE_POSTINGS", 1)
+    postings = similarity.post(vectors_of(spark, 40, "'tubo de acero' || repeat('!', id)"), 0.7)
+    passive = F.col("text_id") < n_passive if n_passive else None
+    pairs = similarity.candidates(postings, 0.7, passive, tiled)
+    assert len(re.findall(r"- Exchange hashpartitioning", final_plan(pairs))) == 1
+    expected = [pair for pair in combinations(range(40), 2) if pair[1] >= n_passive]
+    assert tuples(pairs.drop("tile")) == expected
