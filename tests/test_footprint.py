@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from stocksieve import session
 from stocksieve.operators import similarity, tfidf
 from stocksieve.session import materialize
 from tests.support import final_plan, tuples
@@ -40,3 +41,17 @@ def test_postings_are_shuffled_once_and_meet_once(spark, monkeypatch, n_passive,
     assert len(re.findall(r"- Exchange hashpartitioning", final_plan(pairs))) == 1
     expected = [pair for pair in combinations(range(40), 2) if pair[1] >= n_passive]
     assert tuples(pairs.drop("tile")) == expected
+
+
+def test_a_long_step_frees_the_shuffles_of_earlier_ones(spark, monkeypatch):
+    def shuffles():
+        known = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    monkeypatch.setattr(session, "LONG_STEP_SECONDS", 4)
+    before = shuffles()
+    rows = spark.range(100).repartition(3)
+    kept = materialize(rows)
+    materialize(spark.range(1).selectExpr("java_method('java.lang.Thread', 'sleep', 9000L)"))
+    assert shuffles() <= before
+    assert tuples(kept) == tuples(rows)
