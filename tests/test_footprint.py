@@ -1,6 +1,7 @@
 """What the operators shuffle and hold stays small. All texts here are made up for the tests."""
 
 import re
+import threading
 from itertools import combinations
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stocksieve import session
 from stocksieve.operators import similarity, tfidf
+from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
-from tests.support import final_plan, tuples
+from tests.support import assert_same_rows, final_plan, run_sql, tuples
 
 
 def vectors_of(spark, n_texts, text):
@@ -55,3 +57,17 @@ def test_a_long_step_frees_the_shuffles_of_earlier_ones(spark, monkeypatch):
     materialize(spark.range(1).selectExpr("java_method('java.lang.Thread', 'sleep', 9000L)"))
     assert shuffles() <= before
     assert tuples(kept) == tuples(rows)
+
+
+def test_the_searches_of_a_large_catalogue_run_in_turn(spark, awkward_dir, monkeypatch):
+    threads, stage = {}, diagnosis.Diagnosis._stage
+
+    def watched(self, name, outputs):
+        threads[name] = threading.current_thread()
+        stage(self, name, outputs)
+
+    monkeypatch.setattr(diagnosis.Diagnosis, "_stage", watched)
+    monkeypatch.setattr(diagnosis, "BUSY_BYTES_PER_CORE", 1)
+    found = diagnosis.catalog_diagnosis(spark, awkward_dir)
+    assert_same_rows(found, run_sql(awkward_dir, diagnosis_sql.CATALOG_DIAGNOSIS))
+    assert threads["grouping"] is threads["suspicion"] is threads["suggestion"]
