@@ -80,6 +80,22 @@ class _Vectors:
         return matrix
 
 
+def _term_lists(texts: pa.Table) -> pa.ListArray:
+    """The texts' ``terms``. A string stands for its marker, its words and their pairs."""
+    terms = texts["terms"].combine_chunks()
+    if pa.types.is_list(terms.type):
+        return terms
+    lists = pc.split_pattern(terms, " ")
+    words, row = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    seconds = np.flatnonzero(np.arange(len(words)) - lists.offsets.to_numpy()[row] >= 2)
+    space = pa.scalar(" ", words.type)
+    pairs = pc.binary_join_element_wise(words.take(seconds - 1), words.take(seconds), space)
+    rows = np.concatenate([row, row[seconds]])
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays([words, pairs]).take(order))
+
+
 def _count_cells(lists: pa.ListArray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Given each list element's column, or -1: the sorted (row, column) cells and their counts."""
     cells = pc.list_parent_indices(lists).to_numpy() << 32 | columns
@@ -92,7 +108,7 @@ def sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in _bounded_runs(batches):
         for block in run["block"].unique():
             texts = run.filter(pc.equal(run["block"], block))
-            lists = texts["terms"].combine_chunks()
+            lists = _term_lists(texts)
             encoded = lists.flatten().dictionary_encode()
             row, term, _ = _count_cells(lists, encoded.indices.to_numpy())
             sums = {
@@ -115,7 +131,7 @@ class _Cells(NamedTuple):
 
 def _weigh(texts: pa.Table, statistics: pa.Table) -> _Cells:
     """Unit-length weights, in the order of the texts and, within a text, of ``statistics``."""
-    lists = texts["terms"].combine_chunks()
+    lists = _term_lists(texts)
     ranks = pc.index_in(lists.flatten(), statistics["term"]).fill_null(-1).to_numpy().copy()
     log_dfs = np.log1p(_array(statistics, "df"))
     # A text's first term is the marker, whose df is the size of its corpus.

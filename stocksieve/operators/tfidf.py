@@ -48,9 +48,10 @@ def distinct_texts(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _add_pairs(texts: DataFrame, join: Callable[[Column, Column], Column]) -> DataFrame:
+def _add_pairs(texts: DataFrame) -> DataFrame:
     n_pairs = F.greatest(F.size("terms") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs), join)
+    firsts, seconds = F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs)
+    pairs = F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
     return texts.withColumn("terms", F.concat("terms", pairs))
 
 
@@ -60,22 +61,23 @@ def with_terms(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) ->
     Texts that differ in the ``scope`` columns share no term, so each scope is a corpus alone.
     """
     hashed = texts.withColumn("terms", F.transform(words("text"), lambda w: F.xxhash64(*scope, w)))
-    return _add_pairs(hashed, lambda a, b: F.xxhash64(a, b)) if word_pairs else hashed
+    return _add_pairs(hashed) if word_pairs else hashed
 
 
-def _into_blocks(texts: DataFrame, marker: Column) -> DataFrame:
+def _into_blocks(texts: DataFrame, marker: Column, spelt: bool = False) -> DataFrame:
     """Checkpoint ``texts`` with the ``block`` they belong to and their ``terms`` led by a marker.
 
     All texts of a corpus share the marker. It is counted like any term, which makes its df the
-    size of the corpus.
+    size of the corpus. ``spelt`` words are kept as one string, from which tasks form the pairs.
     """
     marked = texts.withColumn("terms", F.concat(F.array(marker), "terms"))
+    n_terms = F.size("terms") * (2 if spelt else 1)
     # Neighbours form a block: the longer the texts, the fewer of them.
-    length_bits = F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORT_TEXT_TERMS))))
+    length_bits = F.ceil(F.log2(F.greatest(n_terms, F.lit(_SHORT_TEXT_TERMS))))
     row_bits = F.greatest(BLOCK_BITS - length_bits, F.lit(0)).cast("int")
     run = F.call_function("shiftright", position_of(F.monotonically_increasing_id()), row_bits)
-    block = (F.spark_partition_id() * _BLOCK_STRIDE + run).cast("int")
-    return materialize(marked.withColumn("block", block))
+    placed = marked.withColumn("block", (F.spark_partition_id() * _BLOCK_STRIDE + run).cast("int"))
+    return materialize(placed.withColumn("terms", F.array_join("terms", " ")) if spelt else placed)
 
 
 def _corpus_marker(scope: Sequence[str]) -> Column:
@@ -114,7 +116,8 @@ def has_terms() -> Column:
 def _block_sums(texts: DataFrame, **amounts: Column) -> DataFrame:
     """(block, term) with partial sums of ``amounts`` over the term's texts, before any shuffle."""
     columns = [amount.cast("bigint").alias(name) for name, amount in amounts.items()]
-    schema = texts.select("block", F.explode("terms").alias("term"), *columns).schema.toNullable()
+    term = F.col("terms") if dict(texts.dtypes)["terms"] == "string" else F.explode("terms")
+    schema = texts.select("block", term.alias("term"), *columns).schema.toNullable()
     return texts.select("block", "terms", *columns).mapInArrow(sum_by_term, schema)
 
 
@@ -178,7 +181,7 @@ def vectorize(texts: DataFrame, statistics: DataFrame, *carried: str) -> DataFra
 def term_weights(rows: DataFrame) -> DataFrame:
     """The readable form of the vectors: (row_id, term, term_count, df, weight), with pairs."""
     spelt = rows.select(F.col("row_id").alias("text_id"), words("text").alias("terms"))
-    texts = _into_blocks(_add_pairs(spelt, lambda a, b: F.concat_ws(" ", a, b)), F.lit(_MARKER))
+    texts = _into_blocks(spelt, F.lit(_MARKER), spelt=True)
     frequencies = _corpus_sums(texts, df=F.lit(1))
     schema = "text_id bigint, term string, term_count bigint, df bigint, weight double"
     listed = _per_block(texts, frequencies, list_weights, schema)

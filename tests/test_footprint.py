@@ -4,11 +4,12 @@ import re
 import threading
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import similarity, tfidf
+from stocksieve.operators import kernels, similarity, tfidf
 from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
 from tests.support import assert_same_rows, final_plan, run_sql, tuples
@@ -71,3 +72,10 @@ def test_the_searches_of_a_large_catalogue_run_in_turn(spark, awkward_dir, monke
     found = diagnosis.catalog_diagnosis(spark, awkward_dir)
     assert_same_rows(found, run_sql(awkward_dir, diagnosis_sql.CATALOG_DIAGNOSIS))
     assert threads["grouping"] is threads["suspicion"] is threads["suggestion"]
+
+
+def test_word_pairs_are_spelt_inside_the_task():
+    texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
+    [sums] = kernels.sum_by_term(texts.to_batches())
+    found = dict(zip(sums["term"].to_pylist(), sums["df"].to_pylist(), strict=True))
+    assert found == {"?": 3, "año": 1, "té": 2, "año té": 1, "té año": 1}
