@@ -8,10 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocksieve.session import materialize
+
 # Tables of a few fixed-width columns stay below about 100 MB at this length.
 BROADCAST_ROWS = 2_000_000
 
 _ANCHOR_LENGTHS = (1, 2, 4, 8, 16)
+_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
 
 
 def attach(
@@ -58,6 +62,32 @@ def sized(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(n_rows) else lookup.hint("merge")
 
 
+def flag_likely(rows: DataFrame, members: DataFrame, on: str, n_keys: int, flag: str) -> DataFrame:
+    """Add ``flag``: true if the key is among the ``n_keys`` of ``members``, and for a few others.
+
+    The rows are not shuffled. They meet a Bloom filter of bounded size, which loses its edge at
+    about a hundred million keys but never misses one.
+    """
+    hashed = F.xxhash64(on)
+    word = F.pmod(F.shiftright(hashed, 12), min(n_keys // _KEYS_PER_WORD + 1, _FILTER_WORDS))
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = low.bitwiseOR(high)
+    words = materialize(members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_word", "_bits")
+    )
+
+
+def keep_likely(rows: DataFrame, members: DataFrame, on: str, n_keys: int) -> DataFrame:
+    """The rows that :func:`flag_likely` flags, to spare the others a shuffle."""
+    return flag_likely(rows, members, on, n_keys, "_likely").where("_likely").drop("_likely")
+
+
 def join_containing(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:
     """All pairs in which the column ``text`` literally contains the non-empty ``needle``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksieve.functions.measures import total
-from stocksieve.operators.joins import attach, sized
+from stocksieve.operators.joins import attach, fits_broadcast, keep_likely, sized
 from stocksieve.operators.kernels import BANDS, pair_cosines, sample_keys
 from stocksieve.operators.postings import Grid, explode_prefixes
 from stocksieve.session import materialize
@@ -181,6 +181,8 @@ def measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         return placed.limit(0).drop("cell").withColumn("similarity", F.lit(0.0))
     ends = placed.select("cell", F.explode(F.array(*_ENDS))).toDF("to_cell", "text_id")
     needed = sized(ends.distinct(), 2 * n_pairs)
+    if not fits_broadcast(2 * n_pairs):
+        vectors = keep_likely(vectors, ends, "text_id", 2 * n_pairs)
     sent = vectors.select("text_id", "terms", "weights").join(needed, "text_id")
     return (
         placed.groupBy("cell")

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import kernels, similarity, tfidf
+from stocksieve.operators import joins, kernels, similarity, tfidf
+from stocksieve.operators.postings import Grid
 from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
 from tests.support import assert_same_rows, final_plan, run_sql, tuples
@@ -74,6 +75,15 @@ def test_the_searches_of_a_large_catalogue_run_in_turn(spark, awkward_dir, monke
     assert threads["grouping"] is threads["suspicion"] is threads["suggestion"]
 
 
+def test_postings_without_a_partner_stay_behind_however_many_terms_meet(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    old = spark.range(20_000).selectExpr("id AS term", "id AS text_id", "1F AS rest", "0D AS floor")
+    new = old.where("term % 20 = 0")
+    placed, _ = Grid(old, new, 100).tile(old, new)
+    assert placed.where("term % 20 = 0").count() == 1000
+    assert placed.count() < 2000
+
+
 def test_word_pairs_are_spelt_inside_the_task():
     texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
     [sums] = kernels.sum_by_term(texts.to_batches())
