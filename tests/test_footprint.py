@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import joins, kernels, similarity, tfidf
+from stocksieve.operators import joins, kernels, nearest, similarity, tfidf
 from stocksieve.operators.postings import Grid
 from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
@@ -84,6 +84,29 @@ def test_postings_without_a_partner_stay_behind_however_many_terms_meet(spark, m
     assert placed.count() < 2000
 
 
+def test_only_repeated_tails_are_shuffled_to_be_merged(spark):
+    tails = spark.range(2000).selectExpr("array(id % 1900) AS terms", "array(1D) AS weights")
+    single, repeated = nearest._split_repeated(tails)
+    assert repeated.where("terms[0] < 100").count() == 200
+    assert 1700 < single.count() == 2000 - repeated.count()
+
+
+def test_short_tails_are_not_copied_to_many_tiles(spark):
+    postings = spark.range(800).selectExpr("0 AS term", "id AS text_id", "1 AS rest", "0 AS floor")
+    for n_terms, copies in [(3, 1), (nearest.TAIL_TERMS, 8)]:
+        grid = Grid(postings, postings, 100, load=nearest._load(F.lit(n_terms)))
+        assert [side.count() for side in grid.tile(postings, postings)] == [800 * copies] * 2
+
+
+def test_a_wide_tile_is_searched_to_its_last_candidate(monkeypatch):
+    monkeypatch.setattr(kernels, "_CANDIDATES_PER_STEP", 3)
+    posting = {"tile": 0, "terms": [7], "rest": 1.0, "floor": None}
+    rows = [posting | {"text_id": n, "label": n, "weights": [n / 16]} for n in range(1, 11)]
+    rows.append(posting | {"text_id": 0, "label": 0, "weights": [1.0], "floor": 0.0})
+    [found] = kernels.search_tiles(pa.Table.from_pylist(rows).to_batches(), 1)
+    assert found["match_id"].to_pylist() == [3, 6, 9, 10]
+
+
 def test_word_pairs_are_spelt_inside_the_task():
     texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
     [sums] = kernels.sum_by_term(texts.to_batches())
