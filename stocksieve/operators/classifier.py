@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stocksieve.functions.text import fold
 from stocksieve.operators import tfidf
-from stocksieve.operators.joins import attach
+from stocksieve.operators.joins import attach, keep_likely
 from stocksieve.session import materialize
 
 # A code keeps all its clues of this strength, and its few best ones however weak they are.
 LEAST_STRENGTH = 0.1
 BEST_CLUES = 3
+ROWS_PER_TASK = 100_000
 
 _EVIDENCE_UNIT = 1e-6
 
@@ -49,9 +50,14 @@ def predict(rows: DataFrame, clues: DataFrame) -> DataFrame:
 
     Confidence is the winner's share of all evidence, with one part reserved for doubt.
     """
+    # Most of a text's terms, the commonest above all, are no clue and need not be shuffled.
+    telling = keep_likely(_explode_terms(rows, "row_id"), clues, "term", clues.count())
+    # Evidence compresses so well that tasks sized by their bytes would hold too many rows.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, rows.count() // ROWS_PER_TASK + 1)
     scores = (
-        _explode_terms(rows, "row_id")
-        .join(clues, "term")
+        attach(telling, clues.hint("merge"), "term", "inner")
+        .repartition(n_tasks, "row_id")
         .groupBy("row_id", "codigo")
         .agg(F.sum("evidence").alias("score"))
     )

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import joins, kernels, nearest, similarity, tfidf
+from stocksieve.operators import classifier, joins, kernels, nearest, similarity, tfidf
 from stocksieve.operators.postings import Grid
 from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
-from tests.support import assert_same_rows, final_plan, run_sql, tuples
+from tests.support import assert_same_rows, final_plan, run_sql, settings, tuples
 
 
 def vectors_of(spark, n_texts, text):
@@ -107,6 +107,16 @@ def test_a_wide_tile_is_searched_to_its_last_candidate(monkeypatch):
     assert found["match_id"].to_pylist() == [3, 6, 9, 10]
 
 
+def test_a_task_scores_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).selectExpr("id AS row_id", "'pieza' || id % 5 AS text")
+    clues = materialize(classifier.learn(rows.selectExpr("text", "string(row_id % 5) AS codigo")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = materialize(classifier.predict(rows, clues))
+    assert tuples(found.drop("confidence")) == [(n, str(n % 5)) for n in range(2000)]
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
+
+
 def test_word_pairs_are_spelt_inside_the_task():
     texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
     [sums] = kernels.sum_by_term(texts.to_batches())
