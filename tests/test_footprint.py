@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import classifier, joins, kernels, nearest, similarity, tfidf
+from stocksieve.operators import classifier, clustering, joins, kernels, nearest, similarity, tfidf
 from stocksieve.operators.postings import Grid
 from stocksieve.plans import diagnosis, diagnosis_sql
 from stocksieve.session import materialize
@@ -107,6 +107,17 @@ def test_a_wide_tile_is_searched_to_its_last_candidate(monkeypatch):
     assert found["match_id"].to_pylist() == [3, 6, 9, 10]
 
 
+def test_crowded_postings_meet_leaders_and_settle_without_a_shuffle(spark):
+    postings = similarity.post(vectors_of(spark, 100, "'tubo' || repeat('!', id)"), 0.7)
+    components = spark.range(90).selectExpr("id AS node", "0L AS component")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        met = similarity.candidates_with(postings, postings.where("text_id = 0"), 0.7)
+        marked = clustering._mark_settled(postings, components, F.lit(False))
+        assert "hashpartitioning" not in final_plan(met) + final_plan(marked)
+    assert tuples(met.drop("tile")) == [(0, n) for n in range(1, 100)]
+    assert tuples(marked.select("text_id", "settled")) == [(n, n < 90) for n in range(100)]
+
+
 def test_a_task_scores_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(classifier, "ROWS_PER_TASK", 50)
     rows = spark.range(2000).selectExpr("id AS row_id", "'pieza' || id % 5 AS text")
