@@ -23,6 +23,10 @@ TILE_POSTINGS = 2048
 # A posting without its vector takes so little room that a tile holds several times as many.
 _POSTING_LOAD = 1 / 8
 CELL_PAIRS = 4000
+# Vectors of more than LONG_TERMS travel in strips of about STRIP_TERMS, to cells of more pairs.
+LONG_TERMS = 96
+STRIP_TERMS = 1 << 18
+_STRIP_CELL_FACTOR = 32
 # Texts whose draws agree with probability p share a key with 1 - (1 - p ** DRAWS) ** KEYS. When
 # their common terms weigh alike, that is at least 95 % at a cosine of 0.7 and 99.9 % at 0.8.
 SAMPLED_KEYS = 24
@@ -166,30 +170,52 @@ def candidates_with(postings: DataFrame, few: DataFrame, threshold: float) -> Da
     return _meet(by_term(postings), sized(few, 4 * few.count()), threshold)
 
 
-def into_cells(pairs: DataFrame) -> tuple[DataFrame, int]:
+def into_cells(pairs: DataFrame, of_strips: bool = False) -> tuple[DataFrame, int]:
     """Replace ``tile`` by a ``cell`` of about ``CELL_PAIRS`` pairs, and count the pairs.
 
     Small tiles share a cell. A large one is cut into a square of cells by both of its pairs' ids.
+    Tiles ``of_strips`` have a bounded number of long vectors, so they keep larger cells alone.
     """
+    cell_pairs = CELL_PAIRS * (_STRIP_CELL_FACTOR if of_strips else 1)
     sizes = pairs.groupBy("tile").count()
-    is_large = F.col("count") > CELL_PAIRS
+    is_large = F.col("count") > cell_pairs
     n_pairs, n_large = sizes.agg(total("count"), F.count_if(is_large)).first()
-    cell = F.pmod("tile", n_pairs // CELL_PAIRS + 1)
+    cell = F.col("tile") if of_strips else F.pmod("tile", n_pairs // cell_pairs + 1)
     if n_large:
         pairs = attach(pairs, sized(sizes.where(is_large), n_large), "tile")
-        side = F.ceil(F.sqrt(F.col("count") / CELL_PAIRS))
+        side = F.ceil(F.sqrt(F.col("count") / cell_pairs))
         square = F.xxhash64("tile", *[F.pmod(F.xxhash64(end), side) for end in _ENDS])
         cell = F.when(is_large, square).otherwise(cell)
     return pairs.withColumn("cell", cell).drop("tile", "count"), n_pairs
 
 
+def _place(pairs: DataFrame, vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Put pairs :func:`into_cells`; those with a long vector by its strip instead of their tile.
+
+    Long texts meet under many terms. Placed by tile, most of them would be sent to every cell.
+    """
+    long = vectors.where(F.size("terms") > LONG_TERMS)
+    n_long, n_terms = long.agg(F.count("*"), total(F.size("terms"))).first()
+    if n_terms <= STRIP_TERMS // 8:
+        return into_cells(pairs)
+    strip = F.pmod(F.xxhash64("text_id", F.lit("strip")), n_terms // STRIP_TERMS + 1)
+    strips, marked = materialize(long.select("text_id", strip)), pairs
+    for end in _ENDS:
+        marked = attach(marked, sized(strips.toDF(end, f"{end}_strip"), n_long), end)
+    met = F.sort_array(F.array_compact(F.array(*[f"{end}_strip" for end in _ENDS])))
+    by_strips = marked.where(F.size(met) > 0).withColumn("tile", F.xxhash64(met))
+    of_long, n_of_long = into_cells(by_strips.select(pairs.columns), of_strips=True)
+    others, n_others = into_cells(marked.where(F.size(met) == 0).select(pairs.columns))
+    return others.unionByName(of_long), n_others + n_of_long
+
+
 def measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The distinct ``pairs``, without their ``tile`` but with their ``similarity``.
 
     A vector is sent once to each cell that needs it, not once for each of its partners.
     """
     pairs = materialize(pairs.groupBy(pairs.drop("tile").columns).agg(F.min("tile").alias("tile")))
-    placed, n_pairs = into_cells(pairs)
+    placed, n_pairs = _place(pairs, vectors)
     if not n_pairs:
         return placed.limit(0).drop("cell").withColumn("similarity", F.lit(0.0))
     ends = placed.select("cell", F.explode(F.array(*_ENDS))).toDF("to_cell", "text_id")

@@ -128,6 +128,23 @@ def test_a_task_scores_a_bounded_number_of_rows(spark, monkeypatch):
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
 
 
+def test_long_vectors_are_sent_to_few_cells_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CELL_PAIRS", 50)
+    monkeypatch.setattr(similarity, "STRIP_TERMS", 3000)
+    vectors = vectors_of(spark, 60, drawn_words("id", 200, 1000))
+    ends = spark.range(60).toDF("left_id").crossJoin(spark.range(60).toDF("right_id"))
+    pairs = ends.where("left_id < right_id").withColumn("tile", F.xxhash64(*ends.columns))
+    placed, n_pairs = similarity._place(pairs, vectors)
+    sent = placed.select("cell", F.explode(F.array(ends.columns))).distinct()
+    sizes = dict(sent.groupBy("cell").count().collect()).values()
+    assert max(sizes) < 45 and sum(sizes) <= 4 * 60
+    assert n_pairs == 60 * 59 // 2
+
+    in_strips = similarity.measure(pairs, vectors)
+    monkeypatch.setattr(similarity, "LONG_TERMS", 1000)
+    assert_same_rows(in_strips, similarity.measure(pairs, vectors))
+
+
 def test_word_pairs_are_spelt_inside_the_task():
     texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
     [sums] = kernels.sum_by_term(texts.to_batches())
