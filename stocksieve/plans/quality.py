@@ -65,8 +65,8 @@ def catalog_staging(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Old codes are moved to current ones, and attributes take the master's names and ranks; those
     that the code does not expect keep their label and have no rank. A material that the master has
     carries its ``master_id``. Writes ``staged_materials`` and, for ``master_update``, the new ones
-    as ``staged_materials_csv``. Every catalogue row is in ``staged_rows``, with its material and
-    the text that is no attribute, or in ``refused_rows``, with its reason.
+    as the gzipped ``staged_materials_csv``. Every catalogue row is in ``staged_rows``, with its
+    material and the text that is no attribute, or in ``refused_rows``, with its reason.
     """
     catalog = read_catalog(spark, data_dir, spread=True)
     store = Store(spark, out_dir)
@@ -78,7 +78,7 @@ def catalog_staging(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store.commit(
         replace={
             "staged_materials": staged,
-            "staged_materials_csv": Output(new, csv=True),
+            "staged_materials_csv": Output(new, csv=True, gzip=True),
             "staged_rows": loading.accepted(rows).select("row_id", "description_hash", "remarks"),
             "refused_rows": loading.refused(rows).select("row_id", "reason"),
         }

@@ -3,16 +3,27 @@
 import re
 import threading
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stocksieve import session
-from stocksieve.operators import classifier, clustering, joins, kernels, nearest, similarity, tfidf
+from stocksieve.operators import (
+    classifier,
+    clustering,
+    joins,
+    kernels,
+    nearest,
+    similarity,
+    staging,
+    tfidf,
+)
 from stocksieve.operators.postings import Grid
-from stocksieve.plans import diagnosis, diagnosis_sql
+from stocksieve.plans import diagnosis, diagnosis_sql, quality
 from stocksieve.session import materialize
+from stocksieve.sources.store import Store
 from tests.support import assert_same_rows, final_plan, run_sql, settings, tuples
 
 
@@ -128,6 +139,24 @@ def test_a_task_scores_a_bounded_number_of_rows(spark, monkeypatch):
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
 
 
+def test_staged_rows_are_not_shuffled_to_meet_a_large_master(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    master = spark.range(1, 5000).selectExpr("id", "-id AS master_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = staging._look_up(spark.range(3), {("id",): master})
+        assert "hashpartitioning" not in final_plan(found)
+    assert tuples(found) == [(0, None), (1, -1), (2, -2)]
+
+
+def test_the_file_of_staged_materials_is_compressed_and_whole(spark, awkward_dir, out_dir):
+    staged = quality.catalog_staging(spark, awkward_dir, out_dir)
+    store = Store(spark, out_dir)
+    [folder] = store.folders("staged_materials_csv")
+    assert {file.suffix for file in Path(folder.removeprefix("file:")).glob("part-*")} == {".gz"}
+    new = staged.where("master_id IS NULL").drop("master_id")
+    assert_same_rows(store.read("staged_materials_csv"), new)
+
+
 def test_long_vectors_are_sent_to_few_cells_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(similarity, "CELL_PAIRS", 50)
     monkeypatch.setattr(similarity, "STRIP_TERMS", 3000)
