@@ -248,7 +248,8 @@ def pair_cosines(pairs: pa.Table, ends: pa.Table) -> pa.Table:
 
     # Every term of a pair's right vector is looked up among the terms of its left one.
     dots = np.zeros(len(pairs))
-    steps = np.cumsum(vectors.sizes[right]) // _PRODUCTS_PER_STEP
+    opened = np.where(np.diff(left, prepend=-1), vectors.sizes[left], 0)
+    steps = np.cumsum(opened + vectors.sizes[right]) // _PRODUCTS_PER_STEP
     for step in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(steps)) + 1):
         own, theirs = vectors.elements(np.unique(left[step])), vectors.elements(right[step])
         pair = np.repeat(np.arange(len(step)), vectors.sizes[right[step]])

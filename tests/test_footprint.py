@@ -2,6 +2,7 @@
 
 import re
 import threading
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 
@@ -174,6 +175,21 @@ def test_long_vectors_are_sent_to_few_cells_of_bounded_size(spark, monkeypatch):
     assert_same_rows(in_strips, similarity.measure(pairs, vectors))
 
 
+def test_long_left_vectors_are_multiplied_in_small_steps():
+    long = {"terms": [n << 20 for n in range(2000)], "weights": [0.5] * 2000}
+    short = {"text_id": 500, "terms": [0], "weights": [0.5]}
+    ends = pa.Table.from_pylist([short, *[long | {"text_id": n} for n in range(500)]])
+    pairs = pa.table({"left_id": range(500), "right_id": [500] * 500})
+    tracemalloc.start()
+    try:
+        found = kernels.pair_cosines(pairs, ends)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["similarity"].to_pylist() == [0.25] * 500
+    assert peak < ends.nbytes
+
+
 def test_word_pairs_are_spelt_inside_the_task():
     texts = pa.table({"block": [0] * 3, "terms": ["? año té año té", "?", "? té"], "df": [1] * 3})
     [sums] = kernels.sum_by_term(texts.to_batches())
