@@ -80,12 +80,14 @@ STAGING_RULES = (
     "value_length",
 )
 
+_PARENTS = sorted({name for rules in MASTER_RULES.values() for name in rules.parents.values()})
+
 
 def _checks(table: str, rules: TableRules) -> dict[str, list[dict]]:
     """Per kind of check, one record for each of the table's rules, with what it needs to see."""
 
-    def check(rule: str, *columns: str, **facts: Column | str) -> dict:
-        return {"rule": rule, "subject": f"{table}.{'+'.join(columns)}", **facts}
+    def check(rule: str, *columns: str, **facts: Column | int) -> dict:
+        return {"name": (rule, f"{table}.{'+'.join(columns)}"), "facts": facts}
 
     def combined(columns: tuple[str, ...]) -> Column:
         """The rule and the row's values as one key. Only the last column may be free text."""
@@ -95,7 +97,7 @@ def _checks(table: str, rules: TableRules) -> dict[str, list[dict]]:
     return {
         "unique": [check("unique", *columns, value=combined(columns)) for columns in rules.unique],
         "reference": [
-            check("reference", column, parent=parent, parent_id=F.col(column))
+            check("reference", column, parent=_PARENTS.index(parent), parent_id=F.col(column))
             for column, parent in rules.parents.items()
         ],
         "local": [check("length", c, broken=F.length(c) > n) for c, n in rules.widths.items()]
@@ -107,48 +109,56 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _declared() -> list[tuple[str, str]]:
+    """The (rule, subject) of every check of the master."""
+    return [
+        check["name"]
+        for table, rules in MASTER_RULES.items()
+        for checks in _checks(table, rules).values()
+        for check in checks
+    ]
+
+
 def master_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(rule, subject, row_key) for each master row and rule that it breaks.
 
-    The rules of one kind share one query over all tables, rather than running one by one.
+    The rules of one kind share one query over all tables, rather than running one by one. Rules
+    and tables travel as numbers, since their names would outweigh the rows that a task sorts.
     """
     checks = {table: _checks(table, rules) for table, rules in MASTER_RULES.items()}
+    declared = _declared()
+
+    def numbered(check: dict) -> dict:
+        return {"check": declared.index(check["name"]), **check["facts"]}
 
     def rows_to_check(kind: str) -> DataFrame:
         return _union(
             tables[table].select(
-                F.col(rules.key).cast("string").alias("row_key"), as_rows(checks[table][kind])
+                F.col(rules.key).cast("string").alias("row_key"),
+                as_rows(map(numbered, checks[table][kind])),
             )
             for table, rules in MASTER_RULES.items()
             if checks[table][kind]
         )
 
     values = rows_to_check("unique")
-    parents = sorted({name for rules in MASTER_RULES.values() for name in rules.parents.values()})
     ids = _union(
-        tables[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("parent_id"))
-        for parent in parents
+        tables[parent].select(F.lit(number).alias("parent"), F.col("id").alias("parent_id"))
+        for number, parent in enumerate(_PARENTS)
     )
     offending = [
         attach(values, repeated_keys(values, "value", ()), "value", "semi"),
         attach(rows_to_check("reference"), ids, ["parent", "parent_id"], "anti"),
         rows_to_check("local").where("broken"),
     ]
-    return _union(rows.select("rule", "subject", "row_key") for rows in offending)
+    rule, subject = (F.get(F.lit(list(names)), "check") for names in zip(*declared, strict=True))
+    found = _union(rows.select("check", "row_key") for rows in offending)
+    return found.select(rule.alias("rule"), subject.alias("subject"), "row_key")
 
 
 def count_master_violations(violations: DataFrame) -> DataFrame:
     """The number of offending rows for every declared rule, 0 included."""
-    declared = constant_rows(
-        violations.sparkSession,
-        "rule, subject",
-        [
-            (check["rule"], check["subject"])
-            for table, rules in MASTER_RULES.items()
-            for checks in _checks(table, rules).values()
-            for check in checks
-        ],
-    )
+    declared = constant_rows(violations.sparkSession, "rule, subject", _declared())
     counts = violations.groupBy("rule", "subject").agg(F.count("*").alias("n_violations"))
     return declared.join(counts, ["rule", "subject"], "left").fillna(0)
 

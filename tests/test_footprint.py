@@ -14,6 +14,7 @@ from stocksieve import session
 from stocksieve.operators import (
     classifier,
     clustering,
+    constraints,
     joins,
     kernels,
     nearest,
@@ -25,6 +26,7 @@ from stocksieve.operators.postings import Grid
 from stocksieve.plans import diagnosis, diagnosis_sql, quality
 from stocksieve.session import materialize
 from stocksieve.sources.store import Store
+from stocksieve.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, run_sql, settings, tuples
 
 
@@ -158,6 +160,14 @@ def test_the_file_of_staged_materials_is_compressed_and_whole(spark, awkward_dir
     assert_same_rows(store.read("staged_materials_csv"), new)
 
 
+def test_rules_are_named_only_after_the_rows_are_checked(spark, awkward_dir):
+    tables = {name: read_table(spark, awkward_dir, name) for name in constraints.MASTER_RULES}
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = final_plan(constraints.master_violations(tables))
+    listing = [line for line in plan.splitlines() if "Generate" in line]
+    assert listing and not any("material_characteristics.cvm_id" in line for line in listing)
+
+
 def test_long_vectors_are_sent_to_few_cells_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(similarity, "CELL_PAIRS", 50)
     monkeypatch.setattr(similarity, "STRIP_TERMS", 3000)
