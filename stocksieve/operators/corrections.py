@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksieve.operators.conformance import migrate_codes
+from stocksieve.operators.joins import flag_likely, keep_likely
 from stocksieve.operators.matching import VERY_SIMILAR
 
 CORRECTED_FIELDS = ("codigo", "producto")
@@ -47,8 +48,20 @@ def decide(
 
 
 def apply(catalog: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The catalogue with the ``new`` fields of :func:`decide` in place."""
+    """The catalogue with the ``new`` fields of :func:`decide` in place.
+
+    Most rows stay as they are, and those are not shuffled.
+    """
     changes = decisions.where(~F.equal_null("old", "new")).selectExpr("row_id", "new AS _new")
     current = F.coalesce("_new", F.struct(*CORRECTED_FIELDS))
-    changed = catalog.join(changes, "row_id", "left")
-    return changed.withColumns({name: current[name] for name in CORRECTED_FIELDS}).drop("_new")
+    flagged = flag_likely(catalog, changes, "row_id", changes.count(), "_likely")
+    changed = flagged.where("_likely").join(changes, "row_id", "left")
+    changed = changed.withColumns({name: current[name] for name in CORRECTED_FIELDS}).drop("_new")
+    return changed.unionByName(flagged.where("NOT _likely")).drop("_likely")
+
+
+def left_for_review(catalog: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The catalogue rows that :func:`decide` could not settle, with any ``codigo_sugerido``."""
+    doubtful = decisions.where(F.col("action") == "review").select("row_id", "codigo_sugerido")
+    likely = keep_likely(catalog.drop("codigo_sugerido"), doubtful, "row_id", doubtful.count())
+    return likely.join(doubtful, "row_id")

@@ -116,13 +116,12 @@ def catalog_correction(
             F.col("before").alias("score_before"),
             (F.col("before") + gain).alias("score_after"),
         )
-        doubtful = decisions.where(F.col("action") == "review").select("row_id", "codigo_sugerido")
         changes = decisions.withColumnRenamed("row_id", "id")
         store.commit(
             replace={
                 "corrected_catalog": corrections.apply(catalog, decisions),
                 "correction_outcomes": outcomes,
-                "rows_for_review": catalog.drop("codigo_sugerido").join(doubtful, "row_id"),
+                "rows_for_review": corrections.left_for_review(catalog, decisions),
             },
             append={"update_history": loading.audit_entries(changes, "catalog_rows")},
             step=step,

@@ -15,6 +15,7 @@ from stocksieve.operators import (
     classifier,
     clustering,
     constraints,
+    corrections,
     joins,
     kernels,
     nearest,
@@ -43,6 +44,19 @@ def drawn_words(seed, n_words, n_known):
     return f"array_join(transform(sequence(1, {n_words}), n -> {word}), ' ')"
 
 
+def with_shuffled_bytes(spark, action):
+    """What ``action`` returns, and the size of the shuffle files that it writes."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = files()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = action()
+    return result, sum(file.stat().st_size for file in files() - before if file.exists())
+
+
 def test_a_sampled_key_of_one_text_alone_gets_no_posting(spark):
     vectors = vectors_of(spark, 300, drawn_words("id % 280", 12, 400) + " || repeat('!', id)")
     postings = similarity.post_samples(vectors, 0.7)
@@ -205,3 +219,23 @@ def test_word_pairs_are_spelt_inside_the_task():
     [sums] = kernels.sum_by_term(texts.to_batches())
     found = dict(zip(sums["term"].to_pylist(), sums["df"].to_pylist(), strict=True))
     assert found == {"?": 3, "año": 1, "té": 2, "año té": 1, "té año": 1}
+
+
+def test_rows_without_a_correction_or_a_doubt_are_not_shuffled(spark):
+    noise = "array_join(transform(sequence(1, 32), n -> md5(id || ' ' || n)), '') AS desc_larga"
+    catalog = spark.range(2000).selectExpr("id AS row_id", "'1' codigo", "'tubo' producto", noise)
+    decisions = catalog.selectExpr(
+        "row_id",
+        "if(row_id >= 1980, 'review', 'current') AS action",
+        "'3' AS codigo_sugerido",
+        "struct(codigo, producto) AS old",
+        "struct(if(row_id < 20, '2', codigo) AS codigo, producto) AS new",
+    )
+    steps = corrections.apply, corrections.left_for_review
+    (corrected, doubtful), n_bytes = with_shuffled_bytes(
+        spark, lambda: [tuples(step(catalog, decisions)) for step in steps]
+    )
+    rows = tuples(catalog)
+    assert corrected == [(n, "2" if n < 20 else code, *others) for n, code, *others in rows]
+    assert doubtful == [(*row, "3") for row in rows if row[0] >= 1980]
+    assert n_bytes < 2000 * 1024 / 4
