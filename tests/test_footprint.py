@@ -239,3 +239,13 @@ def test_rows_without_a_correction_or_a_doubt_are_not_shuffled(spark):
     assert corrected == [(n, "2" if n < 20 else code, *others) for n, code, *others in rows]
     assert doubtful == [(*row, "3") for row in rows if row[0] >= 1980]
     assert n_bytes < 2000 * 1024 / 4
+
+
+def test_word_pairs_are_formed_after_the_texts_are_shuffled(spark):
+    rows = spark.range(300).selectExpr("id AS row_id", f"{drawn_words('id', 200, 10**9)} AS text")
+    texts = tfidf.tokenize(tfidf.distinct_texts(rows), word_pairs=True)
+    statistics = materialize(tfidf.own_statistics(texts, F.lit(True)))
+    assert tuples(tfidf.vectorize(texts, statistics).select(F.size("terms")).distinct()) == [(399,)]
+    markers = statistics.where("df = 300")
+    _, n_bytes = with_shuffled_bytes(spark, tfidf.vectorize(texts, markers).collect)
+    assert n_bytes < 300 * 200 * 12
