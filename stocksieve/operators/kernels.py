@@ -162,8 +162,20 @@ def list_weights(texts: pa.Table, statistics: pa.Table) -> pa.Table:
     )
 
 
-def build_vectors(texts: pa.Table, statistics: pa.Table) -> pa.Table:
+def _add_lone_terms(texts: pa.Table, statistics: pa.Table) -> pa.Table:
+    """Enter the block's terms that ``statistics`` lacks as unmatchable terms of a single row."""
+    terms = pc.list_flatten(texts["terms"])
+    lone = terms.filter(pc.invert(pc.is_in(terms, statistics["term"]))).unique()
+    ones = np.ones(len(lone), np.int64)
+    added = pa.table({"term": lone, "df": ones, "n_texts": ones, "matchable": ones == 0})
+    listed = statistics.select(added.column_names).cast(added.schema)
+    return pa.concat_tables([listed, added])
+
+
+def build_vectors(texts: pa.Table, statistics: pa.Table, *, others_lone: bool = False) -> pa.Table:
     """Turn a block's term lists into the vectors that ``tfidf.vectorize`` describes."""
+    if others_lone:
+        statistics = _add_lone_terms(texts, statistics)
     statistics = statistics.sort_by([("n_texts", "ascending"), ("term", "ascending")])
     cells = _weigh(texts, statistics)
     kept = _array(statistics, "matchable")[cells.rank]

@@ -249,3 +249,20 @@ def test_word_pairs_are_formed_after_the_texts_are_shuffled(spark):
     markers = statistics.where("df = 300")
     _, n_bytes = with_shuffled_bytes(spark, tfidf.vectorize(texts, markers).collect)
     assert n_bytes < 300 * 200 * 12
+
+
+def test_term_frequencies_are_counted_in_one_shuffle(spark):
+    rows = spark.range(100).selectExpr("id AS row_id", "'tubo' || repeat('!', id) AS text")
+    texts = tfidf.tokenize(tfidf.distinct_texts(rows).repartition(4), word_pairs=True)
+    statistics = tfidf.own_statistics(texts, F.col("n_texts") > 1)
+    plan = final_plan(statistics)
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 1 and "Join" not in plan
+    assert tuples(statistics.select("df").distinct()) == [(100,)]
+
+
+def test_terms_of_a_single_row_weigh_in_without_being_listed():
+    block = pa.table({"block": [0, 0], "text_id": [1, 2], "terms": [[0, 5, 6, 6], [0, 5, 7]]})
+    shared = [{"term": term, "df": 2, "n_texts": 2, "matchable": True} for term in (0, 5)]
+    lone = [{"term": term, "df": 1, "n_texts": 1, "matchable": False} for term in (6, 7)]
+    found = kernels.build_vectors(block, pa.Table.from_pylist(shared), others_lone=True)
+    assert found == kernels.build_vectors(block, pa.Table.from_pylist(shared + lone))
