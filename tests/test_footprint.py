@@ -23,7 +23,7 @@ from stocksieve.operators import (
     staging,
     tfidf,
 )
-from stocksieve.operators.postings import Grid
+from stocksieve.operators.postings import Grid, leaders, wide_leaders
 from stocksieve.plans import diagnosis, diagnosis_sql, quality
 from stocksieve.session import materialize
 from stocksieve.sources.store import Store
@@ -266,3 +266,14 @@ def test_terms_of_a_single_row_weigh_in_without_being_listed():
     lone = [{"term": term, "df": 1, "n_texts": 1, "matchable": False} for term in (6, 7)]
     found = kernels.build_vectors(block, pa.Table.from_pylist(shared), others_lone=True)
     assert found == kernels.build_vectors(block, pa.Table.from_pylist(shared + lone))
+
+
+def test_leaders_are_chosen_without_shuffling_their_vectors(spark, monkeypatch):
+    postings = spark.range(900).selectExpr("int(sqrt(id)) term", "id text_id", "array(id % 7) w")
+    strength = F.get("w", 0)
+    expected = tuples(leaders(postings, strength, 5))
+    found = wide_leaders(postings, strength, 5)
+    assert "hashpartitioning" not in final_plan(found)
+    assert tuples(found) == expected
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert tuples(wide_leaders(postings, strength, 5)) == expected
