@@ -19,7 +19,13 @@ def explode_prefixes(vectors: DataFrame, floor: Column | float) -> DataFrame:
     """
     prefix = F.filter("rests", lambda rest: rest >= floor)
     placed = vectors.select("*", F.posexplode(prefix).alias("place", "rest"))
-    return placed.withColumn("term", F.get("terms", "place"))
+    previous = F.get("terms", F.col("place") - 1)
+    return placed.withColumns({"term": F.get("terms", "place"), "previous": previous})
+
+
+def is_redundant() -> Column:
+    """An aggregate: whether a term's postings all have one ``previous`` term, and meet there."""
+    return F.every(F.isnotnull("previous")) & (F.min("previous") == F.max("previous"))
 
 
 def leaders(

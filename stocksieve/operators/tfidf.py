@@ -99,7 +99,12 @@ def _text_key(scope: Sequence[str]) -> Column:
 
 def tokenize(texts: DataFrame, word_pairs: bool, scope: Sequence[str] = ()) -> DataFrame:
     """Prepare distinct ``texts`` for the functions below. A ``text_key`` replaces the text."""
-    hashed = with_terms(spread(texts, "text_id"), word_pairs=False, scope=scope)
+    if scope:
+        # Scopes share no term, so a block that mixed many would hardly repeat any of its terms.
+        dealt = texts.repartitionByRange(*scope, "text_id").sortWithinPartitions(*scope)
+    else:
+        dealt = spread(texts, "text_id")
+    hashed = with_terms(dealt, word_pairs=False, scope=scope)
     keyed = hashed.withColumn("text_key", _text_key(scope)).drop("text")
     return _into_blocks(keyed.withColumn("paired", F.lit(word_pairs)), _corpus_marker(scope))
 

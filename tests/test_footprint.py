@@ -44,6 +44,12 @@ def drawn_words(seed, n_words, n_known):
     return f"array_join(transform(sequence(1, {n_words}), n -> {word}), ' ')"
 
 
+def twins(spark, n_pairs, n_words):
+    """The vectors of texts that have the words of the text ``n_pairs`` further, and no others'."""
+    words = drawn_words(f"id % {n_pairs}", n_words, 10**12)
+    return vectors_of(spark, 2 * n_pairs, f"{words} || repeat('!', id div {n_pairs})")
+
+
 def with_shuffled_bytes(spark, action):
     """What ``action`` returns, and the size of the shuffle files that it writes."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
@@ -277,3 +283,22 @@ def test_leaders_are_chosen_without_shuffling_their_vectors(spark, monkeypatch):
     assert tuples(found) == expected
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert tuples(wide_leaders(postings, strength, 5)) == expected
+
+
+def test_near_copies_are_not_posted_under_every_term_that_they_share(spark):
+    postings = similarity.post(twins(spark, 200, 20), 0.7)
+    calm, crowded = similarity.split_crowded(postings)
+    assert crowded is None and calm.count() < postings.count() / 5
+    pairs = similarity.candidates(calm, 0.7, tiled=False)
+    assert len(re.findall(r"- Exchange hashpartitioning", final_plan(pairs))) == 1
+    assert tuples(pairs.drop("tile")) == [(n, n + 200) for n in range(200)]
+
+
+def test_the_terms_of_a_scope_are_listed_by_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "BLOCK_BITS", 13)
+    text = "'tubo' || repeat('!', id) AS text"
+    rows = spark.range(1280).selectExpr("id AS row_id", "id % 20 AS shop", text)
+    texts = tfidf.tokenize(tfidf.distinct_texts(rows, "shop"), word_pairs=True, scope=["shop"])
+    statistics = tfidf.own_statistics(texts, F.col("n_texts") > 1)
+    assert tuples(statistics.select("df").distinct()) == [(64,)]
+    assert statistics.count() <= 3 * statistics.select("term").distinct().count()
