@@ -18,6 +18,7 @@ from stocksieve.operators import (
     corrections,
     joins,
     kernels,
+    matching,
     nearest,
     similarity,
     staging,
@@ -44,12 +45,31 @@ def drawn_words(seed, n_words, n_known):
     return f"array_join(transform(sequence(1, {n_words}), n -> {word}), ' ')"
 
 
+def master_of(spark, *texts):
+    """Materials with those texts, numbered from 0 and coded by their first word."""
+    rows = [(n, text, text.split()[0], None) for n, text in enumerate(texts)]
+    schema = "id bigint, description_final string, codigo string, description_hash string"
+    return spark.createDataFrame(rows, schema)
+
+
 def twins(spark, n_pairs, n_words):
     """The vectors of texts that have the words of the text ``n_pairs`` further, and no others'."""
     words = drawn_words(f"id % {n_pairs}", n_words, 10**12)
     return vectors_of(spark, 2 * n_pairs, f"{words} || repeat('!', id div {n_pairs})")
 
 
+def calls_to(monkeypatch, module, name):
+    """A list that gets the arguments of each later call of that function."""
+    calls, function = [], getattr(module, name)
+
+    def watched(*arguments):
+        calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, watched)
+    return calls
+
+
 def with_shuffled_bytes(spark, action):
     """What ``action`` returns, and the size of the shuffle files that it writes."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
@@ -302,3 +322,11 @@ def test_the_terms_of_a_scope_are_listed_by_few_blocks(spark, monkeypatch):
     statistics = tfidf.own_statistics(texts, F.col("n_texts") > 1)
     assert tuples(statistics.select("df").distinct()) == [(64,)]
     assert statistics.count() <= 3 * statistics.select("term").distinct().count()
+
+
+def test_vectors_are_not_shuffled_to_learn_the_ids_of_their_copies(spark, monkeypatch):
+    stored = calls_to(monkeypatch, matching, "materialize")
+    found = matching.leave_one_out(master_of(spark, *["tubo de acero"] * 3, "codo"))
+    assert set(tuples(found)) == {(1, 1.0, True), (2, 1.0, True), (1, None, None)}
+    [(vectors,)] = stored
+    assert "Join" not in final_plan(vectors)
