@@ -330,3 +330,13 @@ def test_vectors_are_not_shuffled_to_learn_the_ids_of_their_copies(spark, monkey
     assert set(tuples(found)) == {(1, 1.0, True), (2, 1.0, True), (1, None, None)}
     [(vectors,)] = stored
     assert "Join" not in final_plan(vectors)
+
+
+def test_terms_that_scouting_covers_in_full_are_not_searched_again(spark, monkeypatch):
+    searches, vectors = calls_to(monkeypatch, nearest, "_search"), twins(spark, 50, 4)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_CORE", 0)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_POSTING", 0)
+    found = nearest.nearest(vectors.where("text_id < 50"), vectors.where("text_id >= 50"))
+    assert tuples(found) == [(n, n + 50, 1.0, 1) for n in range(50)]
+    _, (asking, offered, _) = searches
+    assert asking.isEmpty() and offered.isEmpty()
