@@ -340,3 +340,10 @@ def test_terms_that_scouting_covers_in_full_are_not_searched_again(spark, monkey
     assert tuples(found) == [(n, n + 50, 1.0, 1) for n in range(50)]
     _, (asking, offered, _) = searches
     assert asking.isEmpty() and offered.isEmpty()
+
+
+def test_the_index_of_the_master_holds_only_what_a_search_reads(spark):
+    terms, vectors = matching.index_master(master_of(spark, "codo de cobre", "tubo de acero"))
+    assert vectors.columns == ["text_id", "codigo", "terms", "weights", "rests"]
+    asking = spark.createDataFrame([(7, "Tubo de acero nuevo")], "row_id bigint, text string")
+    assert tuples(matching.suggest_from_index(asking, terms, vectors)) == [(7, 1, "tubo", 1.0)]
