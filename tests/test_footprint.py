@@ -347,3 +347,10 @@ def test_the_index_of_the_master_holds_only_what_a_search_reads(spark):
     assert vectors.columns == ["text_id", "codigo", "terms", "weights", "rests"]
     asking = spark.createDataFrame([(7, "Tubo de acero nuevo")], "row_id bigint, text string")
     assert tuples(matching.suggest_from_index(asking, terms, vectors)) == [(7, 1, "tubo", 1.0)]
+
+
+def test_queries_are_not_stored_again_with_what_scouting_found(spark, monkeypatch):
+    stored, vectors = calls_to(monkeypatch, nearest, "materialize"), twins(spark, 50, 4)
+    sides = vectors.where("text_id < 50"), vectors.where("text_id >= 50")
+    assert tuples(nearest.nearest(*sides, quality=0.9)) == [(n, n + 50, 1.0, 1) for n in range(50)]
+    assert stored and not any("weights" in rows.columns for (rows,) in stored)
