@@ -354,3 +354,24 @@ def test_queries_are_not_stored_again_with_what_scouting_found(spark, monkeypatc
     sides = vectors.where("text_id < 50"), vectors.where("text_id >= 50")
     assert tuples(nearest.nearest(*sides, quality=0.9)) == [(n, n + 50, 1.0, 1) for n in range(50)]
     assert stored and not any("weights" in rows.columns for (rows,) in stored)
+
+
+def test_a_near_copy_of_a_candidate_is_sent_to_about_one_tile(spark, monkeypatch):
+    searches, vectors = calls_to(monkeypatch, nearest, "_search"), twins(spark, 50, 20)
+    sides = vectors.where("text_id < 50"), vectors.where("text_id >= 50")
+    found = nearest.nearest(*sides, threshold=0.8)
+    assert tuples(found) == [(n, n + 50, 1.0, 1) for n in range(50)]
+    [(asking, offered, _)] = searches
+    assert asking.count() + offered.count() < 150
+    plan = final_plan(similarity.partnered(*sides, 0.8))
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 1
+
+
+def test_a_search_with_a_threshold_needs_no_broadcast_of_scores(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_CORE", 0)
+    monkeypatch.setattr(nearest, "UNPRUNED_PAIRS_PER_POSTING", 0)
+    vectors = twins(spark, 50, 20)
+    sides = vectors.where("text_id < 50"), vectors.where("text_id >= 80")
+    found = nearest.nearest(*sides, threshold=0.8)
+    assert tuples(found) == [(n, n + 50, 1.0, 1) for n in range(30, 50)]
